@@ -1,10 +1,19 @@
 """Folders of plain text files, read as lines or unpacked from a table of file contents."""
 
+import uuid
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.sources.filesystem import Location
 from tallymark.sources.tables import DEFAULT_BATCH_BYTES
+from tallymark.tasks import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Unpacked files are dealt out over subfolders, as file systems limit the entries of one folder.
 _SUBFOLDERS = 16
@@ -38,31 +47,26 @@ def unpack_files(files: DataFrame, folder: str, subfolders: int = _SUBFOLDERS) -
     """
     target = Location(files.sparkSession, folder)
     target.make_folder()
-    uri = target.uri
-
-    # Self-contained, so that executors can run it without having this package installed.
-    def write_files(batches):
-        import uuid
-
-        from pyarrow import fs
-
-        if uri.startswith("file:"):
-            store, root = fs.LocalFileSystem(), uri.removeprefix("file:")
-        else:
-            store, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            for subfolder in batch["subfolder"].unique():
-                store.create_dir(f"{root}/{subfolder}")
-            for subfolder, file_id, content in zip(*batch.columns):
-                draft = f"{root}/{subfolder}/.{uuid.uuid4().hex}.draft"
-                with store.open_output_stream(draft, compression=None) as stream:
-                    stream.write(content.as_py() or b"")
-                store.move(draft, f"{root}/{subfolder}/{file_id}.txt")
-        yield from ()
-
     subfolder = F.pmod(F.xxhash64("file_id"), F.lit(subfolders)).alias("subfolder")
     rows = files.select(subfolder, F.col("file_id").cast("bigint"), "content")
-    rows.mapInArrow(write_files, "file_id BIGINT").write.format("noop").mode("append").save()
+    written = rows.mapInArrow(partial(_write_files, target.uri), "file_id BIGINT")
+    written.write.format("noop").mode("append").save()
+
+
+def _write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if folder.startswith("file:"):
+        store, root = fs.LocalFileSystem(), folder.removeprefix("file:")
+    else:
+        store, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+    for batch in batches:
+        for subfolder in batch["subfolder"].unique():
+            store.create_dir(f"{root}/{subfolder}")
+        for subfolder, file_id, content in zip(*batch.columns):
+            draft = f"{root}/{subfolder}/.{uuid.uuid4().hex}.draft"
+            with store.open_output_stream(draft, compression=None) as stream:
+                stream.write(content.as_py() or b"")
+            store.move(draft, f"{root}/{subfolder}/{file_id}.txt")
+        yield batch.select(["file_id"])
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
