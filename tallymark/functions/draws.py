@@ -4,9 +4,6 @@ Spark's ``rand(seed)`` changes with partitioning and row order, so a rerun or a
 draw differently. Hashing the key gives each row the same draw on every cluster, every time.
 """
 
-import math
-from itertools import accumulate
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,8 +12,6 @@ from tallymark.functions.columns import ColumnOrName, as_column
 DEFAULT_SEED = 42
 
 _DRAW_BITS = 32
-# P(X <= k) for X ~ Poisson(1). What lies beyond the last entry is finer than a draw can resolve.
-_POISSON_CDF = tuple(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
 
 
 def unit_draw(key: ColumnOrName, name: str, seed: int = DEFAULT_SEED) -> Column:
@@ -31,12 +26,3 @@ def unit_draw(key: ColumnOrName, name: str, seed: int = DEFAULT_SEED) -> Column:
 def sample_draw(key: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
     """The draw that all samples share, so that a smaller sample lies within a larger one."""
     return unit_draw(key, "sample", seed)
-
-
-def poisson_draw(key: ColumnOrName, replicate: ColumnOrName, seed: int = DEFAULT_SEED) -> Column:
-    """How often a key is drawn in one bootstrap replicate: Poisson-distributed with mean 1.
-
-    It is needed for every row in every replicate, hence xxHash in place of MD5.
-    """
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, replicate), 64 - _DRAW_BITS)
-    return sum((bits >= int(p * 2**_DRAW_BITS)).cast("bigint") for p in _POISSON_CDF)

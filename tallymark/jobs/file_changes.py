@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import decode_file
-from tallymark.operators.counting import sum_counts, tokenize, word_count
+from tallymark.operators.counting import tokenize, word_count
 from tallymark.plans.joins import lookup_join
 from tallymark.plans.workspace import materialize
 from tallymark.sources.filesystem import Location, OwnFolder
-from tallymark.sources.stored_table import StoredTable
+from tallymark.sources.stored_table import KeyedTable
 
 _JOURNAL_SCHEMA = (
     "file_id BIGINT, version STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT>, content BINARY"
@@ -26,7 +26,9 @@ class ChangingFileCounts:
     def __init__(self, originals: DataFrame, path: str) -> None:
         self._spark = originals.sparkSession
         self._originals = originals.select("file_id", "content")
-        self._counts = StoredTable(self._spark, path, "word STRING, n BIGINT")
+        self._counts = KeyedTable(
+            self._spark, path, "word STRING, n BIGINT", merge={"n": "sum(n)"}, keep="n != 0"
+        )
         self._journal = Location(self._spark, f"{path}/journal")
 
     def read(self) -> DataFrame:
@@ -59,7 +61,7 @@ class ChangingFileCounts:
             replaced.select("content", F.lit(-1).alias("n"))
         )
         corrections = tokenize(signed, decode_file("content"), ["n"]).drop("pos")
-        self._counts.upsert(corrections, _remaining_words, journal=[*entries, entry.name])
+        self._counts.upsert(corrections, journal=[*entries, entry.name])
 
     def _read_journal(self, entries: list[str]) -> DataFrame:
         paths = (f"{self._journal.uri}/{entry}" for entry in entries)
@@ -88,7 +90,3 @@ def _effective_changes(changes: DataFrame, history: DataFrame) -> DataFrame:
     known = history.groupBy("file_id").agg(F.max("version").alias("known"))
     is_newer = F.col("known").isNull() | (F.col("version") > F.col("known"))
     return latest.join(known, "file_id", "left").where(is_newer).drop("known")
-
-
-def _remaining_words(counts: DataFrame) -> DataFrame:
-    return sum_counts(counts).where(F.col("n") != 0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import decode_file, words
 from tallymark.plans.joins import lookup_join
-from tallymark.sources.stored_table import StoredTable
+from tallymark.sources.stored_table import PartitionedTable
 
 
 class FolderCounts:
@@ -20,12 +20,15 @@ class FolderCounts:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._table = StoredTable(spark, path, "folder STRING, word STRING, n BIGINT", _digest())
+        self._table = PartitionedTable(
+            spark, path, "folder STRING, word STRING, n BIGINT", visible="word IS NOT NULL"
+        )
 
     def read(self, folder: str | None = None) -> DataFrame:
         """The stored counts of all folders, or of one, in which case only its files are opened."""
-        partitions = None if folder is None else [hashlib.sha256(folder.encode()).hexdigest()]
-        return self._table.read(partitions).where(F.col("word").isNotNull())
+        if folder is None:
+            return self._table.read()
+        return self._table.read_partition(hashlib.sha256(folder.encode()).hexdigest())
 
     def count(self, files: DataFrame, steps: int = 2) -> None:
         """Count those folders of ``(folder, content)`` that are not stored yet.
@@ -38,13 +41,18 @@ class FolderCounts:
         pending = self._not_stored(files.select("folder", "content"))
         step = F.pmod(F.xxhash64("folder"), F.lit(steps))
         for (number,) in sorted(pending.select(step).distinct().collect()):
-            self._table.replace(_counts_per_folder(pending.where(step == number)))
+            self._store(pending.where(step == number))
 
     def recount(self, files: DataFrame, folder: str) -> None:
         """Count one folder afresh, even if it has no files any more, and touch no other."""
         own_files = files.where(F.col("folder") == folder).select("folder", "content")
         marker = self._spark.range(0, 1, numPartitions=1).select(F.lit(folder).alias("folder"))
-        self._table.replace(_counts_per_folder(own_files.unionByName(marker, True)))
+        self._store(own_files.unionByName(marker, allowMissingColumns=True))
+
+    def _store(self, files: DataFrame) -> None:
+        found = files.select("folder", F.explode_outer(words(decode_file("content"))).alias("word"))
+        counts = found.groupBy("folder", "word").agg(F.count("word").alias("n"))
+        self._table.replace_partitions(counts, _digest())
 
     def _not_stored(self, files: DataFrame) -> DataFrame:
         stored = [(name,) for name in self._table.partitions]
@@ -56,8 +64,3 @@ class FolderCounts:
 
 def _digest() -> Column:
     return F.sha2("folder", 256)
-
-
-def _counts_per_folder(files: DataFrame) -> DataFrame:
-    found = files.select("folder", F.explode_outer(words(decode_file("content"))).alias("word"))
-    return found.groupBy("folder", "word").agg(F.count("word").alias("n"))

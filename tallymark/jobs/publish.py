@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tallymark.functions.draws import DEFAULT_SEED
 from tallymark.operators.listings import damaged_lines, merge_listings
 from tallymark.operators.sampling import assign_arms, bernoulli_sample
-from tallymark.operators.trials import run_estimates, validate_points
+from tallymark.operators.trials import check_points, run_estimates
 from tallymark.plans.joins import lookup_join
+from tallymark.plans.workspace import materialize
 from tallymark.sources.stored_table import publish
 
 DEFAULT_SAMPLE_RATE = 0.1
@@ -27,10 +28,10 @@ def publish_merged_listings(lines: DataFrame, output_path: str) -> DataFrame:
 
 def publish_run_estimates(points: DataFrame, runs: DataFrame, output_path: str) -> DataFrame:
     """Publish invalid points with a reason as ``quarantine``, and every run's ``estimates``."""
-    validated = validate_points(points, runs)
-    invalid = validated.where(F.col("reason").isNotNull()).select(*points.columns, "reason")
-    publish(invalid.distinct(), f"{output_path}/quarantine")
-    return publish(run_estimates(validated, runs), f"{output_path}/estimates")
+    checked = materialize(check_points(points, runs), "checked-points")
+    invalid = checked.where(F.col("invalid").isNotNull()).select("invalid.*")
+    publish(invalid, f"{output_path}/quarantine")
+    return publish(run_estimates(checked, runs), f"{output_path}/estimates")
 
 
 def source_rate(default_rate: float = DEFAULT_SAMPLE_RATE) -> Column:

@@ -1,7 +1,6 @@
 """Stored summaries of a feed that answer questions after its text is gone."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallymark.functions.columns import day_of
 from tallymark.operators.sketches import (
@@ -10,22 +9,21 @@ from tallymark.operators.sketches import (
     daily_vocabulary_sketches,
     trailing_vocabulary,
 )
-from tallymark.sources.stored_table import StoredTable
+from tallymark.sources.stored_table import KeyedTable
 
 
 class VocabularySummary:
     """One 16 KB sketch of the words received on each day. Adding lines again changes nothing."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, "day DATE, sketch BINARY")
+        self._table = KeyedTable(
+            spark, path, "day DATE, sketch BINARY", merge={"sketch": "hll_union_agg(sketch)"}
+        )
 
     def add(self, lines: DataFrame) -> None:
         """Take in ``(received_at, line)`` rows of new or known days."""
         dated = lines.withColumn("day", day_of("received_at"))
-        self._table.upsert(
-            daily_vocabulary_sketches(dated, "line", "day"),
-            lambda rows: rows.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch")),
-        )
+        self._table.upsert(daily_vocabulary_sketches(dated, "line", "day"))
 
     def sizes(self, days: int = 7) -> DataFrame:
         """Estimate for each ``day`` its ``day_words``, and the ``period_words`` of its last days."""
@@ -36,17 +34,13 @@ class FrequencySummary:
     """A sketch of fixed size that estimates how often any word occurred."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, "cell BIGINT, n BIGINT")
+        self._table = KeyedTable(spark, path, "cell BIGINT, n BIGINT", merge={"n": "sum(n)"})
 
     def add(self, lines: DataFrame, load: str) -> None:
         """Take in the ``line`` column, unless a load of this name was added before."""
         loads = self._table.progress.get("loads", [])
         if load not in loads:
-            self._table.upsert(
-                count_min_sketch(lines, "line"),
-                lambda cells: cells.groupBy("cell").agg(F.sum("n").alias("n")),
-                loads=[*loads, load],
-            )
+            self._table.upsert(count_min_sketch(lines, "line"), loads=[*loads, load])
 
     def lookup(self, terms: DataFrame) -> DataFrame:
         """For each ``term``: an ``estimate`` that is never too low, and the ``total`` of all words."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallymark.functions.draws import DEFAULT_SEED, unit_draw
 from tallymark.functions.text import decode_file
 from tallymark.operators.classifier import NaiveBayesModel
-from tallymark.operators.counting import without_repeats
 from tallymark.operators.estimates import hit_ratio
 from tallymark.operators.themes import discover_themes
 from tallymark.plans.joins import lookup_join
@@ -32,10 +31,8 @@ def classify_lines(
     """
     labelled = lookup_join(lines, sources.select("source_id", "topic"), "source_id", "left")
     for_training = F.col("topic").isNotNull() & (unit_draw("line_id", "holdout", seed) >= holdout)
-    training = without_repeats(labelled.where(for_training), "line_id", "topic", "line")
-    NaiveBayesModel.train(training, "line", "topic").save(f"{output_path}/model")
-
-    model = NaiveBayesModel.load(lines.sparkSession, f"{output_path}/model")
+    model = NaiveBayesModel(lines.sparkSession, f"{output_path}/model")
+    model.train(labelled.where(for_training), "line_id", "line", "topic")
     predictions = model.predict(labelled.where(~for_training), "line_id", "line", ["topic"])
     predictions = publish(predictions, f"{output_path}/predictions")
 

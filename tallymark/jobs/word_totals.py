@@ -1,14 +1,14 @@
 """Keep the word totals of a feed current, load by load."""
 
 import math
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.columns import day_of
 from tallymark.operators.counting import tokenize, without_repeats
-from tallymark.sources.stored_table import StoredTable
+from tallymark.sources.stored_table import KeyedTable
 
 
 class WordTotals:
@@ -20,7 +20,12 @@ class WordTotals:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = StoredTable(spark, path, "word STRING, n BIGINT, first_day DATE, last_day DATE")
+        self._table = KeyedTable(
+            spark,
+            path,
+            "word STRING, n BIGINT, first_day DATE, last_day DATE",
+            merge={"n": "sum(n)", "first_day": "min(first_day)", "last_day": "max(last_day)"},
+        )
 
     @property
     def applied_days(self) -> set[date]:
@@ -50,7 +55,7 @@ class WordTotals:
     def _apply_days(self, lines: DataFrame, days: list[date]) -> None:
         received_at = F.col("received_at")
         # The range lets the scan skip other days' files; the list leaves out gaps within it.
-        in_range = received_at.between(_midnight(days[0]), _midnight(days[-1] + timedelta(days=1)))
+        in_range = received_at.between(str(days[0]), str(days[-1] + timedelta(days=1)))
         load = lines.where(in_range & day_of(received_at).isin(days))
         load = without_repeats(load, "line_id", "line", day_of(received_at).alias("day"))
         occurrences = tokenize(load, "line", ["day"]).select(
@@ -60,16 +65,4 @@ class WordTotals:
             F.col("day").alias("last_day"),
         )
         applied = sorted(day.isoformat() for day in self.applied_days.union(days))
-        self._table.upsert(occurrences, _combine, days=applied)
-
-
-def _midnight(day: date) -> Column:
-    return F.lit(datetime.combine(day, time.min).isoformat())
-
-
-def _combine(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("word").agg(
-        F.sum("n").alias("n"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
+        self._table.upsert(occurrences, days=applied)

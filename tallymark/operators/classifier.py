@@ -1,22 +1,21 @@
 """Multinomial naive Bayes on word counts, with add-one smoothing.
 
-The model is two tables rather than a matrix in one machine's memory, so it keeps every word of a
+The model is a table rather than a matrix in one machine's memory, so it keeps every word of a
 vocabulary of any size, without a cut-off or hashing.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.columns import or_zero
 from tallymark.functions.text import has_word
-from tallymark.operators.counting import tokenize
+from tallymark.operators.counting import tokenize, without_repeats
 from tallymark.plans.joins import lookup_join
+from tallymark.sources.stored_table import StoredTable
 
-_LABELS_SCHEMA = "label STRING, n_texts BIGINT"
 _WORDS_SCHEMA = "word STRING, counts ARRAY<BIGINT>"
 # Each label takes a column in the aggregations.
 _MAX_LABELS = 1000
@@ -25,40 +24,24 @@ _MAX_LABELS = 1000
 _SCORE_UNIT = 2.0**-24
 
 
-@dataclass(frozen=True)
 class NaiveBayesModel:
-    """``labels`` counts the texts of each label; ``words`` counts each word in label order."""
-
-    labels: DataFrame
-    words: DataFrame
-
-    @classmethod
-    def train(cls, texts: DataFrame, text_col: str, label_col: str) -> "NaiveBayesModel":
-        """Learn from all rows that have a label and a word."""
-        label = F.col(label_col).cast("string").alias("label")
-        texts = texts.where(label.isNotNull() & has_word(text_col)).select(label, text_col)
-        sizes = sorted(texts.groupBy("label").count().take(_MAX_LABELS + 1))
-        if len(sizes) > _MAX_LABELS:
+    """The model stored at ``path``: each word's counts by label, and the texts of each label."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path
+        self._table = StoredTable(spark, path, _WORDS_SCHEMA)
+
+    def train(self, texts: DataFrame, key_col: str, text_col: str, label_col: str) -> None:
+        """Learn from each key that has a label and a word, and replace the stored model."""
+        label = F.col(label_col).cast("string")
+        texts = texts.where(label.isNotNull() & has_word(text_col)).withColumn("_label", label)
+        per_label = without_repeats(texts, key_col, "_label").groupBy("_label").count()
+        labels = sorted(per_label.limit(_MAX_LABELS + 1).collect())
+        if len(labels) > _MAX_LABELS:
             raise ValueError(f"column {label_col!r} has more than {_MAX_LABELS} labels")
-        counts = F.array(*(F.count_if(F.col("label") == name) for name, _ in sizes))
-        words = tokenize(texts, text_col, ["label"]).groupBy("word")
-        return cls(
-            texts.sparkSession.createDataFrame(sizes, _LABELS_SCHEMA),
-            words.agg(counts.cast("array<bigint>").alias("counts")),
-        )
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NaiveBayesModel":
-        """Read a model that ``save`` wrote."""
-        return cls(
-            spark.read.schema(_LABELS_SCHEMA).parquet(f"{path}/labels"),
-            spark.read.schema(_WORDS_SCHEMA).parquet(f"{path}/words"),
-        )
-
-    def save(self, path: str) -> None:
-        """Write the model to a new folder."""
-        self.words.write.parquet(f"{path}/words")
-        self.labels.write.parquet(f"{path}/labels")
+        found = tokenize(without_repeats(texts, key_col, "_label", text_col), text_col, ["_label"])
+        counts = F.array(*(F.count_if(F.col("_label") == name) for name, _ in labels))
+        self._table.replace(found.groupBy("word").agg(counts.alias("counts")), labels=labels)
 
     def predict(
         self, texts: DataFrame, key_col: str, text_col: str, keep: Sequence[str] = ()
@@ -68,7 +51,9 @@ class NaiveBayesModel:
         Rows with equal keys are taken to be copies. Unknown words are ignored, ties go to the first
         label, and a model that saw no text predicts null.
         """
-        labels = sorted(self.labels.take(_MAX_LABELS))
+        labels = self._table.progress.get("labels")
+        if labels is None:
+            raise FileNotFoundError(f"no model is stored at {self._path}")
         found = tokenize(texts, text_col, [key_col, *keep])
         scored = lookup_join(found, self._log_likelihoods(len(labels)), "word", "left")
         copies = F.count_if(F.col("pos") == 0)
@@ -85,10 +70,11 @@ class NaiveBayesModel:
         )
 
     def _log_likelihoods(self, n_labels: int) -> DataFrame:
+        words = self._table.read()
         smoothed = [F.col("counts")[i] + 1 for i in range(n_labels)]
-        totals = self.words.agg(F.count("*"), *map(F.sum, smoothed)).first()[1:]
+        totals = words.agg(F.count("*"), *map(F.sum, smoothed)).first()[1:]
         scores = [_in_units(F.log(count / total)) for count, total in zip(smoothed, totals)]
-        return self.words.select("word", *(s.alias(f"score_{i}") for i, s in enumerate(scores)))
+        return words.select("word", *(s.alias(f"score_{i}") for i, s in enumerate(scores)))
 
 
 def _in_units(score: Column) -> Column:

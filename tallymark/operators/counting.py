@@ -34,11 +34,6 @@ def word_count(
     return tokenize(df, text_col, by, mode).groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
-def sum_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up rows of ``(by..., word, n)`` that name the same word."""
-    return counts.groupBy(*by, "word").agg(F.sum("n").alias("n"))
-
-
 def word_count_per_row(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
     """The counts within each row's own text: the ``keep`` columns, ``word`` and ``n``.
 

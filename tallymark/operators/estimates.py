@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.columns import ColumnOrName, as_column, or_zero
-from tallymark.functions.draws import DEFAULT_SEED, poisson_draw, sample_draw
+from tallymark.functions.draws import DEFAULT_SEED, sample_draw
 from tallymark.functions.geometry import within_radius
 from tallymark.operators.counting import without_repeats
 from tallymark.operators.sampling import check_key, uniform_draws
@@ -58,35 +58,6 @@ def weighted_hit_ratio(
     return tally.withColumn("share", F.try_divide("estimated_hits", "estimated_n"))
 
 
-def bootstrap_ratio(
-    units: DataFrame,
-    key_col: str,
-    size_col: str,
-    hits_col: str,
-    replicates: int = 100,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Resample the units, one row each, and return ``replicate``, ``n``, ``hits`` and ``share``.
-
-    This is the Poisson bootstrap: each unit decides by itself how often it is drawn. All replicates
-    are thus summed in one pass, and each task shuffles one row per replicate.
-    """
-    if replicates < 1:
-        raise ValueError(f"need at least one replicate, got {replicates}")
-    replicate = F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate")
-    # One unit without size gives every replicate its row, even if there is no other.
-    nothing = units.sparkSession.range(0, 1, numPartitions=1).select()
-    padded = units.select(key_col, size_col, hits_col).unionByName(nothing, allowMissingColumns=True)
-    draws = padded.select("*", replicate).withColumn(
-        "_times", poisson_draw(key_col, "replicate", seed)
-    )
-    tally = draws.groupBy("replicate").agg(
-        or_zero(F.sum(F.col("_times") * F.col(size_col))).alias("n"),
-        or_zero(F.sum(F.col("_times") * F.col(hits_col))).alias("hits"),
-    )
-    return tally.withColumn("share", F.try_divide("hits", "n"))
-
-
 def estimate_to_precision(
     df: DataFrame,
     key_col: str,
@@ -109,30 +80,33 @@ def estimate_to_precision(
     small, so the second examines them whole and works out all their samples at once.
     """
     check_key(df, key_col)
-    draw = sample_draw(key_col, seed)
-    group = F.struct(*by) if by else F.lit(0)
-
-    def first_good_sample(rows: DataFrame, last: int) -> DataFrame:
-        entry = sum(((F.col("_u") >= 2.0 ** (k - doublings)).cast("int") for k in range(last)), F.lit(0))
-        share = F.col("hits") / F.col("n")
-        samples = (
-            examine(rows)
-            .withColumn("_u", draw)
-            .groupBy(*by, entry.alias("entry"))
-            .agg(F.count("*").alias("n"), F.count_if("hit").alias("hits"))
-            .withColumn("doublings", F.explode(F.sequence("entry", F.lit(last))))
-            .groupBy(*by, "doublings")
-            .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
-            .withColumns({"share": share, "margin": _Z_95 * F.sqrt(share * (1 - share) / F.col("n"))})
-            .withColumn("reached", (F.col("n") >= min_n) & (F.col("margin") <= margin))
-        )
-        place = F.row_number().over(Window.partitionBy(*by).orderBy("doublings"))
-        stops = samples.where(F.col("reached") | (F.col("doublings") == doublings))
-        return stops.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
     df = df.where(F.col(key_col).isNotNull())
-    settled = materialize(first_good_sample(df.where(draw < 2.0**-doublings), 0), "settled-groups")
-    still_open = lookup_join(
-        df.withColumn("_group", group), settled.select(group.alias("_group")), "_group", "anti"
+    # A key enters the sample after as many doublings as its scaled draw has binary digits.
+    scaled_draw = F.floor(sample_draw(key_col, seed) * 2.0**doublings)
+    entry = F.length(F.bin(2 * scaled_draw + 1)) - 1
+
+    def samples(rows: DataFrame, last: int) -> DataFrame:
+        tallies = _nested_tallies(examine(rows).withColumn("entry", entry), by, last)
+        return tallies.withColumn("reached", (F.col("n") >= min_n) & (F.col("margin") <= margin))
+
+    settled = materialize(samples(df.where(scaled_draw == 0), 0).where("reached"), "settled-groups")
+    # A struct, unlike a plain column, joins where a group is null.
+    group = (F.struct(*by) if by else F.lit(0)).alias("_group")
+    still_open = lookup_join(df.select("*", group), settled.select(group), "_group", "anti")
+    stops = samples(still_open.drop("_group"), doublings).where(
+        F.col("reached") | (F.col("doublings") == doublings)
+    )
+    first_stop = F.min(F.struct(*(name for name in stops.columns if name not in by)))
+    return settled.unionByName(stops.groupBy(*by).agg(first_stop.alias("stop")).select(*by, "stop.*"))
+
+
+def _nested_tallies(examined: DataFrame, by: Sequence[str], last: int) -> DataFrame:
+    """The tally of each group's sample after every number of ``doublings`` up to ``last``."""
+    share = F.col("hits") / F.col("n")
+    return (
+        hit_ratio(examined, "hit", by=[*by, "entry"])
+        .withColumn("doublings", F.explode(F.sequence("entry", F.lit(last))))
+        .groupBy(*by, "doublings")
+        .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        .withColumns({"share": share, "margin": _Z_95 * F.sqrt(share * (1 - share) / F.col("n"))})
     )
-    return settled.unionByName(first_good_sample(still_open.drop("_group"), doublings))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.text import words
 from tallymark.operators.terms import without_terms
 from tallymark.plans.joins import ROWS_PER_SHARD, lookup_join, setting
-from tallymark.plans.workspace import materialize
+from tallymark.plans.workspace import held, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -47,7 +47,8 @@ def word_links(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     A word is not linked to itself, and stop words have no links.
     """
-    linked = pairs.where(F.col("first_word") != F.col("second_word"))
+    # From a plain != Spark would derive a null check that splits the text a second time.
+    linked = pairs.where(~F.col("first_word").eqNullSafe(F.col("second_word")))
     for side in pairs.columns:
         linked = without_terms(linked, stop_words, side)
     links = linked.groupBy(
@@ -105,22 +106,19 @@ def _iterate(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float
     has_hubs = not nodes.where(F.col("shards") > 1).isEmpty()
     keys = ["node", "shard"] if has_hubs else ["node"]
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.repartition(partitions, *keys).sortWithinPartitions(*keys).persist()
+    edges = edges.repartition(partitions, *keys).sortWithinPartitions(*keys)
     scores = nodes.select("node", "shards", F.lit(1.0).alias("score"))
+    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     new_score = (1 - damping) + damping * F.sum(F.col("score") * F.col("portion"))
-    try:
+    with held(edges):
         for iteration in range(1, iterations + 1):
-            if has_hubs:
-                every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-                scores = scores.withColumn("shard", every_shard)
+            sent = scores.withColumn("shard", every_shard) if has_hubs else scores
             scores = (
-                edges.join(scores.hint("merge"), keys)
-                .groupBy("target", "target_shards")
-                .agg(new_score)
+                edges.join(sent.hint("merge"), keys)
+                .groupBy("target")
+                .agg(F.max("target_shards"), new_score)
                 .toDF("node", "shards", "score")
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores, "scores")
-    finally:
-        edges.unpersist()
     return scores

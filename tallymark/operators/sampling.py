@@ -18,6 +18,8 @@ from tallymark.plans.joins import lookup_join
 from tallymark.plans.ranking import top_k, top_k_per_group
 from tallymark.plans.workspace import materialize
 
+_MAX_BROADCAST_KEYS = 500_000
+
 
 def check_key(df: DataFrame, key_col: str) -> None:
     """Fail unless the column exists and is an integer or a string, whose text form is stable."""
@@ -84,11 +86,13 @@ def fixed_size_sample(df: DataFrame, key_col: str, size: int, seed: int = DEFAUL
     """The ``size`` keys with the smallest draw ``u``: a uniform sample without replacement.
 
     The sample of a union is the sample of its parts' samples, so it can be kept up batch by batch.
+    Only keys are shuffled; the chosen ones are then broadcast to fetch their rows.
     """
     check_key(df, key_col)
-    candidates = df.where(F.col(key_col).isNotNull()).distinct()
-    drawn = candidates.withColumn("u", sample_draw(key_col, seed))
-    return top_k(drawn, ["u", key_col], size).drop("place")
+    keys = without_repeats(df.where(F.col(key_col).isNotNull()), key_col)
+    chosen = top_k(keys.withColumn("u", sample_draw(key_col, seed)), ["u", key_col], size)
+    chosen = F.broadcast(chosen) if size <= _MAX_BROADCAST_KEYS else chosen
+    return df.join(chosen, key_col).select(*df.columns, "u").distinct()
 
 
 def stratified_sample(

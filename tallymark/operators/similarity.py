@@ -18,7 +18,7 @@ from tallymark.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 _GROUPS_PER_BLOCK = 256
-_COUNTS_PER_TILE = 1_000_000
+_COUNTS_PER_TILE = 500_000
 _WORDS_PER_PRODUCT = 4096
 
 
@@ -34,7 +34,8 @@ def cosine_similarity(
     counts = materialize(counts.where(F.col("group").isNotNull()), "group-counts")
     n_counts, n_groups = counts.agg(F.count("*"), F.approx_count_distinct("group")).first()
     blocks = max(1, math.ceil(n_groups / groups_per_block))
-    word_shards = max(1, math.ceil(n_counts / _COUNTS_PER_TILE))
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    word_shards = max(cores, math.ceil(n_counts / _COUNTS_PER_TILE))
 
     block = F.pmod(F.xxhash64("group"), F.lit(blocks))
     tiles = (

@@ -26,11 +26,11 @@ def run_settings(runs: DataFrame) -> DataFrame:
     return runs.select("run_id", "half_width", "radius").fillna(1.0, ["half_width", "radius"])
 
 
-def validate_points(points: DataFrame, runs: DataFrame) -> DataFrame:
-    """Check each row against its run.
+def check_points(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """Check every point against its run in one pass, tallying the valid and keeping the invalid.
 
-    Adds the run's settings, the ``reason`` why the point is invalid (null if it is valid) and
-    whether it is a ``hit`` (null if it is invalid).
+    A run's valid points become one row per value of ``hit``, with their number as ``points``. Each
+    invalid point stays a row of its own, with its columns and the ``reason`` in ``invalid``.
     """
     x, y = F.col("x"), F.col("y")
     valid = within_square(x, y, F.col("half_width"))
@@ -42,8 +42,13 @@ def validate_points(points: DataFrame, runs: DataFrame) -> DataFrame:
         .when(~finite, "not_finite")
         .when(~valid, "outside_square")
     )
-    return lookup_join(points, run_settings(runs), "run_id", "left").withColumns(
-        {"reason": reason, "hit": F.when(valid, within_radius(x, y, F.col("radius")))}
+    hit = F.when(valid, within_radius(x, y, F.col("radius"))).alias("hit")
+    invalid = F.when(~valid, F.struct(*points.columns, reason.alias("reason"))).alias("invalid")
+    with_settings = lookup_join(points, run_settings(runs), "run_id", "left")
+    return (
+        without_repeats(with_settings, "point_id", "run_id", hit, invalid)
+        .groupBy("run_id", "hit", "invalid")
+        .agg(F.count("*").alias("points"))
     )
 
 
@@ -59,19 +64,16 @@ def area_estimate() -> Column:
     return F.try_divide(_square_area() * F.col("hits"), "n")
 
 
-def run_estimates(validated: DataFrame, runs: DataFrame) -> DataFrame:
-    """Sum up the result of ``validate_points``, with a row for every run.
+def run_estimates(checked: DataFrame, runs: DataFrame) -> DataFrame:
+    """Sum up the result of ``check_points``, with a row for every run.
 
     Returns ``n`` valid and ``rejected`` points, ``hits``, ``estimate`` and ``std_error``.
     """
-    tallies = (
-        without_repeats(validated, "point_id", "run_id", "hit")
-        .groupBy("run_id")
-        .agg(
-            F.count("hit").alias("n"),
-            F.count_if(F.col("hit").isNull()).alias("rejected"),
-            F.count_if("hit").alias("hits"),
-        )
+    hit, points = F.col("hit"), F.col("points")
+    tallies = checked.groupBy("run_id").agg(
+        F.sum(F.when(hit.isNotNull(), points)).alias("n"),
+        F.sum(F.when(hit.isNull(), points)).alias("rejected"),
+        F.sum(F.when(hit, points)).alias("hits"),
     )
     counts = ["n", "rejected", "hits"]
     share = F.try_divide("hits", "n")

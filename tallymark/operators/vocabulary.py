@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymark.functions.columns import or_zero
@@ -21,7 +21,7 @@ def top_words(counts: DataFrame, k: int, stop_words: DataFrame | None = None) ->
     Returns ``word``, ``place``, ``n`` and its ``share`` of all words, stop words included.
     """
     candidates = counts if stop_words is None else without_terms(counts, stop_words)
-    share = F.col("n") / _total(counts)
+    share = F.col("n") / counts.agg(F.sum("n")).scalar()
     return top_k(candidates, _by_frequency(), k).select("word", "place", "n", share.alias("share"))
 
 
@@ -44,12 +44,9 @@ def frequency_spectrum(counts: DataFrame) -> DataFrame:
     """How many ``words`` occur ``n`` times, with their ``vocabulary_share`` and ``text_share``."""
     spectrum = _spectrum(counts)
     occurrences = F.col("n") * F.col("words")
-    everything = Window.partitionBy()
+    totals = spectrum.agg(F.array(F.sum("words"), F.sum(occurrences))).scalar()
     return spectrum.withColumns(
-        {
-            "vocabulary_share": F.col("words") / F.sum("words").over(everything),
-            "text_share": occurrences / F.sum(occurrences).over(everything),
-        }
+        {"vocabulary_share": F.col("words") / totals[0], "text_share": occurrences / totals[1]}
     )
 
 
@@ -143,16 +140,14 @@ def trending_words(daily: DataFrame, min_count: int = 5, min_growth: float = 3)
     raised by one so that new words have a ratio too. The threshold is applied in whole numbers,
     so a word that lies exactly on it is never lost to rounding.
     """
-    next_day = F.date_add("day", 1).alias("day")
+    daily = daily.where(F.col("day").isNotNull())
     totals = daily.groupBy("day").agg(F.sum("n").alias("total"))
-    both_totals = totals.join(totals.select(next_day, F.col("total").alias("previous_total")), "day")
-    previous = daily.select(next_day, "word", F.col("n").alias("previous_n"))
+    totals = totals.withColumn("previous_total", _on_day_before("total", Window.partitionBy()))
     compared = (
-        daily.where(F.col("n") >= min_count)
-        .join(previous, ["day", "word"], "left")
-        # One row per calendar day.
-        .join(F.broadcast(both_totals), "day")
-        .withColumn("previous_n", or_zero("previous_n"))
+        daily.withColumn("previous_n", or_zero(_on_day_before("n", Window.partitionBy("word"))))
+        .where(F.col("n") >= min_count)
+        # Like both windows, the totals hold one row per calendar day at most.
+        .join(F.broadcast(totals), "day")
     )
     rise = F.col("n").cast("decimal(19)") * F.col("previous_total")
     base = (F.col("previous_n") + 1).cast("decimal(19)") * F.col("total")
@@ -166,8 +161,9 @@ def _by_frequency() -> list[Column]:
     return [F.desc("n"), F.asc("word")]
 
 
-def _total(counts: DataFrame) -> Column:
-    return counts.agg(F.sum("n")).scalar()
+def _on_day_before(column: str, window: WindowSpec) -> Column:
+    days = window.orderBy("day")
+    return F.when(F.datediff("day", F.lag("day").over(days)) == 1, F.lag(column).over(days))
 
 
 def _spectrum(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +40,15 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``df`` for the actions in a block. Its lineage stays, so lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tallymark-")

@@ -7,6 +7,7 @@ from tallymark.functions import geometry
 from tallymark.jobs.pi import estimate_pi
 from tallymark.jobs.publish import source_rate
 from tallymark.operators import estimates
+from tallymark.operators.bootstrap import bootstrap_ratio
 from tallymark.operators.sampling import sample_at_rate
 from tallymark.operators.terms import count_listed_words
 from tallymark.queries import sql
@@ -89,7 +90,7 @@ def bootstrap_word_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop words' share of the text in each of 100 resamples of the feed's lines."""
     stop_words = word_list(spark, data_dir, "stop")
     lines = count_listed_words(feed_text(spark, data_dir), "line_id", "line", stop_words)
-    return estimates.bootstrap_ratio(lines, "line_id", "n_words", "n_listed")
+    return bootstrap_ratio(lines, "n_words", "n_listed")
 
 
 def _lines_with_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Parquet table that a job can update in steps and resume after a stop.
+"""Parquet tables that a job can update in steps and resume after a stop.
 
 Plain Parquet cannot replace rows that are being read, and a write that stops halfway leaves a
 damaged table. Here every change is written to a fresh folder and then made visible by one small
@@ -8,7 +8,7 @@ progress thus change together or not at all, which makes a repeated step safe to
 A table has one writer at a time, and any number of readers.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,32 +17,25 @@ from pyspark.sql.types import StructType
 
 from tallymark.sources.filesystem import Location, OwnFolder
 
-_PART = "part"
 # A replaced folder stays for this many further commits, so that running readers can finish.
-_GRACE_COMMITS = 10
+GRACE_COMMITS = 10
 
 
 class StoredTable:
-    """The table at ``path``, which is empty until the first change.
+    """The table at ``path``, which is empty until its first change.
 
-    ``partition_by`` is an expression over the table's columns whose value is never null and is fit
-    for a folder name. With it, a change rewrites only the partitions that it touches.
+    Rows that fail the SQL condition ``visible`` are the job's own; readers do not get them.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        partition_by: Column | None = None,
+        self, spark: SparkSession, path: str, schema: StructType | str, visible: str = "true"
     ) -> None:
         self._spark = spark
+        self._root = Location(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = None if partition_by is None else partition_by.cast("string")
-        self._data = Location(spark, f"{path}/data")
-        self._commits = Location(spark, f"{path}/commits")
+        self._definition: dict[str, Any] = {"schema": self._schema.jsonValue(), "visible": visible}
         self._version = 0
-        self._commit: dict[str, Any] = {"parts": {}, "progress": {}}
+        self._commit: dict[str, Any] = {"folders": {}, "progress": {}}
         self._last_used: dict[OwnFolder, int] = {}
 
     @property
@@ -50,95 +43,127 @@ class StoredTable:
         """What the job recorded along with its changes so far."""
         return dict(self._latest()["progress"])
 
-    @property
-    def partitions(self) -> list[str]:
-        """The names of the stored partitions."""
-        return list(self._latest()["parts"])
-
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The committed rows of the whole table, or of some partitions only."""
-        parts = self._latest()["parts"]
-        names = parts if partitions is None else [name for name in partitions if name in parts]
-        return self._spark.read.schema(self._schema).parquet(
-            *(f"{self._data.uri}/{parts[name]}" for name in names)
-        )
+    def read(self) -> DataFrame:
+        """The committed rows."""
+        return self._visible(self._scan(self._latest()["folders"]))
 
     def replace(self, rows: DataFrame, **progress: Any) -> None:
-        """Replace the partitions that ``rows`` fall into, or all of a table without partitions."""
-        folder = self._write(rows)
-        if self._partition is None:
-            parts = {folder.name: folder.name}
-        else:
-            written = [name for name in folder.names() if name.startswith(f"{_PART}=")]
-            parts = self._latest()["parts"] | {
-                name.removeprefix(f"{_PART}="): f"{folder.name}/{name}" for name in written
-            }
-        self._make_current(folder, parts, progress)
-
-    def append(self, rows: DataFrame, **progress: Any) -> None:
-        """Add rows to a table without partitions."""
-        if self._partition is not None:
-            raise ValueError("a partitioned table is changed with upsert or replace")
-        folder = self._write(rows)
-        self._make_current(folder, self._latest()["parts"] | {folder.name: folder.name}, progress)
-
-    def upsert(
-        self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], **progress: Any
-    ) -> None:
-        """Merge in ``updates``; ``combine`` reduces stored and new rows to one row per key."""
-        if self._partition is None:
-            self.replace(combine(self.read().unionByName(updates)), **progress)
-            return
-        updates.persist()
-        try:
-            touched = [name for (name,) in updates.select(self._partition).distinct().collect()]
-            self.replace(combine(self.read(touched).unionByName(updates)), **progress)
-        finally:
-            updates.unpersist()
-
-    def _write(self, rows: DataFrame) -> OwnFolder:
-        folder = OwnFolder(self._data)
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        if self._partition is None:
-            rows.write.parquet(folder.uri)
-        else:
-            # Rebalancing gives few files per partition, yet splits a large one between tasks.
-            rows = rows.withColumn(_PART, self._partition).hint("rebalance", _PART)
-            rows.write.partitionBy(_PART).parquet(folder.uri)
-        return folder
+        """Make ``rows``, which may be computed from the present ones, the whole table."""
+        self._latest()
+        self._make_current({self._write(rows).name: 1}, progress)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self._definition["visible"])
 
-    def _commit_file(self, version: int) -> Location:
-        return self._commits / f"{version:012d}.json"
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = (f"{self._root.uri}/data/{folder}" for folder in folders)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, *partition_cols: str) -> OwnFolder:
+        folder = OwnFolder(self._root / "data")
+        columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
+        rows.select(*columns, *partition_cols).write.parquet(folder.uri, partitionBy=partition_cols)
+        self._last_used[folder] = self._version
+        return folder
 
     def _latest(self) -> dict[str, Any]:
-        if self._commit_file(self._version + 1).exists():
-            self._version, self._commit = _newest_commit(self._commits)
+        version = _newest_version(self._root, self._version)
+        if version > self._version:
+            self._version, self._commit = version, _commit_file(self._root, version).read_json()
         return self._commit
 
-    def _make_current(
-        self, folder: OwnFolder, parts: dict[str, str], progress: dict[str, Any]
-    ) -> None:
-        commit = {
-            "schema": self._schema.jsonValue(),
-            "parts": parts,
-            "progress": self.progress | progress,
-        }
-        self._commit_file(self._version + 1).create_json(commit)
-        self._commit, self._version = commit, self._version + 1
-        self._last_used[folder] = self._version
+    def _make_current(self, folders: dict[str, Any], progress: dict[str, Any]) -> None:
+        """Commit the table's folders, each with a note that is up to the kind of table.
+
+        This fails if another writer has committed since the change began.
+        """
+        progress = self._commit["progress"] | progress
+        commit = self._definition | {"folders": folders, "progress": progress}
+        _commit_file(self._root, self._version + 1).create_json(commit)
+        self._version, self._commit = self._version + 1, commit
         self._remove_replaced_folders()
 
     def _remove_replaced_folders(self) -> None:
         """Keep a long-running job from piling up copies. Folders of earlier runs are left alone."""
-        in_use = {path.partition("/")[0] for path in self._commit["parts"].values()}
+        in_use = {path.partition("/")[0] for path in self._commit["folders"]}
         for folder, version in list(self._last_used.items()):
             if folder.name in in_use:
                 self._last_used[folder] = self._version
-            elif self._version - version > _GRACE_COMMITS:
+            elif self._version - version > GRACE_COMMITS:
                 folder.remove()
                 del self._last_used[folder]
 
 
+class KeyedTable(StoredTable):
+    """A table with one row per key, which takes upserts.
+
+    ``merge`` gives each value column an SQL aggregate, such as ``sum(n)``, that may be applied in
+    stages; the other columns are the key. Merged rows that fail the condition ``keep`` are deleted.
+
+    Rewriting a large table for every small update would cost far more than the update. So updates
+    are stored in layers that are merged like the digits of a binary counter. After k upserts each
+    has been rewritten at most log2(k) times, and a reader has at most log2(k) + 1 layers to merge.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        merge: Mapping[str, str],
+        keep: str = "true",
+        visible: str = "true",
+    ) -> None:
+        super().__init__(spark, path, schema, visible)
+        self._definition |= {"merge": dict(merge), "keep": keep}
+
+    def read(self) -> DataFrame:
+        """The committed rows, one per key."""
+        layers = self._latest()["folders"]
+        rows = self._scan(layers)
+        return self._visible(self._merge(rows) if len(layers) > 1 else rows)
+
+    def upsert(self, updates: DataFrame, **progress: Any) -> None:
+        """Insert the new keys of ``updates`` and merge the known ones. A key may be repeated."""
+        layers = dict(self._latest()["folders"])
+        absorbed, n_upserts = [], 1
+        while layers and min(layers.values()) <= n_upserts:
+            newest, held = layers.popitem()
+            absorbed.append(newest)
+            n_upserts += held
+        rows = self._scan(absorbed).unionByName(updates, allowMissingColumns=True)
+        self._make_current(layers | {self._write(self._merge(rows)).name: n_upserts}, progress)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        merge = self._definition["merge"]
+        keys = [name for name in self._schema.names if name not in merge]
+        merged = rows.groupBy(keys).agg(*(F.expr(rule).alias(name) for name, rule in merge.items()))
+        return merged.where(self._definition["keep"]).select(self._schema.names)
+
+
+class PartitionedTable(StoredTable):
+    """A table whose partitions are read and replaced separately."""
+
+    @property
+    def partitions(self) -> list[str]:
+        """The names of the stored partitions."""
+        return list(self._latest()["folders"].values())
+
+    def read_partition(self, name: str) -> DataFrame:
+        """The committed rows of one partition; no other partition's files are opened."""
+        paths = [path for path, held in self._latest()["folders"].items() if held == name]
+        return self._visible(self._scan(paths))
+
+    def replace_partitions(self, rows: DataFrame, partition: Column) -> None:
+        """Replace the partitions that ``rows`` fall into. Their names must be fit for folders."""
+        paths = {name: path for path, name in self._latest()["folders"].items()}
+        # Rebalancing gives few files per partition, yet splits a large one between tasks.
+        folder = self._write(rows.withColumn("part", partition).hint("rebalance", "part"), "part")
+        written = [name for name in folder.names() if name.startswith("part=")]
+        paths |= {name.removeprefix("part="): f"{folder.name}/{name}" for name in written}
+        self._make_current({path: name for name, path in paths.items()}, {})
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the whole content of the table at ``path``, and return them as stored."""
     table = StoredTable(rows.sparkSession, path, rows.schema)
@@ -148,12 +173,27 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``, whichever job keeps it."""
-    _, commit = _newest_commit(Location(spark, f"{path}/commits"))
-    return StoredTable(spark, path, StructType.fromJson(commit["schema"])).read()
-
-
-def _newest_commit(commits: Location) -> tuple[int, dict[str, Any]]:
-    names = [name for name in commits.names() if name.endswith(".json")]
-    if not names:
-        raise FileNotFoundError(f"nothing is committed in {commits.uri}")
-    return int(names[-1].removesuffix(".json")), (commits / names[-1]).read_json()
+    root = Location(spark, path)
+    version = _newest_version(root, 0)
+    if not version:
+        raise FileNotFoundError(f"no table is stored at {path}")
+    commit = _commit_file(root, version).read_json()
+    schema, visible = StructType.fromJson(commit["schema"]), commit["visible"]
+    if "merge" in commit:
+        return KeyedTable(spark, path, schema, commit["merge"], commit["keep"], visible).read()
+    return StoredTable(spark, path, schema, visible).read()
+
+
+def _commit_file(root: Location, version: int) -> Location:
+    return root / f"commits/{version:012d}.json"
+
+
+def _newest_version(root: Location, known: int) -> int:
+    """Versions have no gaps, so growing strides find the last one without listing them all."""
+    stride = 1
+    while stride:
+        if _commit_file(root, known + stride).exists():
+            known, stride = known + stride, stride * 2
+        else:
+            stride //= 2
+    return known

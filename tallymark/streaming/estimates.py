@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.draws import DEFAULT_SEED, sample_draw
 from tallymark.operators.sampling import fixed_size_sample
-from tallymark.operators.trials import area_estimate, valid_points
+from tallymark.operators.trials import valid_points
+from tallymark.plans.workspace import held
+from tallymark.sources.stored_table import KeyedTable, StoredTable
 from tallymark.streaming.job import StreamJob, drop_repeats
 
 
-class RunningEstimates(StreamJob):
+class RunningEstimates(StreamJob[KeyedTable]):
     """Each run's ``n``, ``hits``, ``estimate`` and ``last_drawn_at`` while its points stream in.
 
     A point counts once, however late or often it arrives. Points outside their run's square, and
@@ -21,30 +23,33 @@ class RunningEstimates(StreamJob):
             "run_id BIGINT, half_width DOUBLE, n BIGINT, hits BIGINT, estimate DOUBLE,"
             " last_drawn_at TIMESTAMP_NTZ"
         )
-        super().__init__(runs.sparkSession, path, schema)
+        merge = {
+            "n": "sum(n)",
+            "hits": "sum(hits)",
+            "estimate": "4 * half_width * half_width * sum(hits) / sum(n)",
+            "last_drawn_at": "max(last_drawn_at)",
+        }
+        super().__init__(KeyedTable(runs.sparkSession, path, schema, merge), path)
         self._runs = runs
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return drop_repeats(stream, ["point_id"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Held, because a join with many runs reads the batch twice.
-        batch.persist()
-        try:
+        # The stream's state needs the batch run once and in full, whichever way the join is done.
+        with held(batch):
+            batch.count()
             trials = valid_points(batch, self._runs).select(
                 "run_id",
                 "half_width",
                 F.lit(1).alias("n"),
                 F.col("hit").cast("int").alias("hits"),
-                F.lit(None).alias("estimate"),
                 F.col("drawn_at").alias("last_drawn_at"),
             )
-            self._table.upsert(trials, _sum_runs, batch_id=batch_id)
-        finally:
-            batch.unpersist()
+            self._table.upsert(trials, batch_id=batch_id)
 
 
-class RunningSample(StreamJob):
+class RunningSample(StreamJob[StoredTable]):
     """A uniform sample of ``size`` lines from all that a feed has delivered, with their draws ``u``.
 
     It equals the sample drawn from the whole feed at once, and needs no state but itself: a repeat
@@ -54,27 +59,13 @@ class RunningSample(StreamJob):
     def __init__(
         self, spark: SparkSession, path: str, size: int = 500, seed: int = DEFAULT_SEED
     ) -> None:
-        super().__init__(spark, path, "line_id BIGINT, source_id BIGINT, line STRING, u DOUBLE")
+        schema = "line_id BIGINT, source_id BIGINT, line STRING, u DOUBLE"
+        super().__init__(StoredTable(spark, path, schema), path)
         self._size = size
         self._seed = seed
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Once the sample is full, a line must beat its largest draw to be worth shuffling.
-        to_beat = self.read().agg(F.when(F.count("*") >= self._size, F.max("u")).otherwise(1.0))
-        drawn = batch.select(
-            "line_id", "source_id", "line", sample_draw("line_id", self._seed).alias("u")
-        )
-        self._table.upsert(
-            drawn.where(F.col("u") <= to_beat.scalar()),
-            lambda lines: fixed_size_sample(lines, "line_id", self._size, self._seed),
-            batch_id=batch_id,
-        )
-
-
-def _sum_runs(tallies: DataFrame) -> DataFrame:
-    runs = tallies.groupBy("run_id", "half_width").agg(
-        F.sum("n").alias("n"),
-        F.sum("hits").alias("hits"),
-        F.max("last_drawn_at").alias("last_drawn_at"),
-    )
-    return runs.withColumn("estimate", area_estimate())
+        kept = self.read().drop("u")
+        candidates = kept.unionByName(batch.select(kept.columns))
+        sample = fixed_size_sample(candidates, "line_id", self._size, self._seed)
+        self._table.replace(sample, batch_id=batch_id)

@@ -4,10 +4,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallymark.sources.stored_table import StoredTable
@@ -15,6 +16,8 @@ from tallymark.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Table = TypeVar("Table", bound=StoredTable)
+
 # Seen keys outgrow the heap, so they are kept in RocksDB unless the session chooses otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,19 +26,18 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-class StreamJob(ABC):
-    """Folds a stream into the stored table at ``path``, which also holds the stream's checkpoint.
+class StreamJob(ABC, Generic[Table]):
+    """Folds a stream into a stored table, whose folder ``path`` also holds the stream's checkpoint.
 
     After a crash Spark delivers its last batch again, under the same number. The table records that
     number along with the batch's rows, so each batch takes effect exactly once.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Column | None = None
-    ) -> None:
-        self._table = StoredTable(spark, path, schema, partition_by)
+    def __init__(self, table: Table, path: str) -> None:
+        self._table = table
         self._checkpoint_path = f"{path}/checkpoint"
 
     def read(self) -> DataFrame:
@@ -44,12 +46,14 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the result."""
-        self._start(stream, availableNow=True).awaitTermination()
+        with _stream_settings(stream.sparkSession):
+            self._start(stream, availableNow=True).awaitTermination()
         return self.read()
 
     def follow(self, stream: DataFrame, interval: str = "1 minute") -> StreamingQuery:
         """Process new input every ``interval`` until the returned query is stopped."""
-        return self._start(stream, processingTime=interval)
+        with _stream_settings(stream.sparkSession):
+            return self._start(stream, processingTime=interval)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, which are those that need its state."""
@@ -60,28 +64,22 @@ class StreamJob(ABC):
         """Commit a batch to the table, passing ``batch_id`` as its progress."""
 
     def _start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        writer = (
+        return (
             self._prepare(stream)
             .writeStream.foreachBatch(self._apply_once)
             .option("checkpointLocation", self._checkpoint_path)
             .trigger(**trigger)
+            .start()
         )
-        with _state_settings(stream.sparkSession):
-            return writer.start()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if holds_batch(self._table, batch_id):
+        if batch_id <= self._table.progress.get("batch_id", -1):
             # The batch must still be run, or the stream's state would miss its keys.
             batch.write.format("noop").mode("append").save()
         else:
             self._apply(batch, batch_id)
 
 
-def holds_batch(table: StoredTable, batch_id: int) -> bool:
-    """Whether a batch is committed to a table already."""
-    return table.progress.get("batch_id", -1) >= batch_id
-
-
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row with each key, however much later its copies arrive.
 
@@ -100,10 +98,13 @@ def _thin_out(keys: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they are needed only that long."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A query keeps those that it starts with."""
+    # Left alone, Spark launches a task for every new file just to look up its size.
+    listing_tasks = str(spark.sparkContext.defaultParallelism)
+    wanted = _STATE_SETTINGS | {_LISTING_TASKS: listing_tasks}
     chosen = spark.conf.getAll
-    missing = {name: value for name, value in _STATE_SETTINGS.items() if name not in chosen}
+    missing = {name: value for name, value in wanted.items() if name not in chosen}
     for name, value in missing.items():
         spark.conf.set(name, value)
     try:

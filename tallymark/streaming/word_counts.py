@@ -10,78 +10,69 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.functions.columns import day_of
-from tallymark.operators.counting import sum_counts, tokenize, word_count
-from tallymark.operators.terms import term_occurrences
-from tallymark.sources.stored_table import StoredTable
+from tallymark.operators.counting import tokenize, word_count_per_row
+from tallymark.plans.joins import lookup_join
+from tallymark.plans.workspace import held
+from tallymark.sources.filesystem import Location
+from tallymark.sources.stored_table import KeyedTable
 from tallymark.sources.tables import SCHEMAS
-from tallymark.streaming.job import StreamJob, drop_repeats, holds_batch
+from tallymark.streaming.job import StreamJob, drop_repeats
 
 
-class RunningWordCounts(StreamJob):
+class RunningWordCounts(StreamJob[KeyedTable]):
     """``(word, n)`` over every ``line`` so far, such as those of files that land in a folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, "word STRING, n BIGINT")
+        super().__init__(KeyedTable(spark, path, "word STRING, n BIGINT", {"n": "sum(n)"}), path)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        occurrences = tokenize(batch, "line").select("word", F.lit(1).alias("n"))
-        self._table.upsert(occurrences, sum_counts, batch_id=batch_id)
+        self._table.upsert(_occurrences(batch), batch_id=batch_id)
 
 
-class HourlyWordCounts(StreamJob):
+class HourlyWordCounts(StreamJob[KeyedTable]):
     """``(window_start, word, n)`` per clock hour of a feed's ``written_at``, each line once.
 
     A line without that time, or received more than ``max_delay`` after it, is set aside instead.
-    Only the line's own columns decide this, so a replay gives the same result as the live run. The
-    table is partitioned by day, and a batch rewrites only the days that it has lines for.
+    Only the line's own columns decide this, so a replay gives the same result as the live run.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, max_delay: timedelta = timedelta(hours=2)
     ) -> None:
         schema = "window_start TIMESTAMP_NTZ, word STRING, n BIGINT"
-        super().__init__(spark, path, schema, partition_by=day_of("window_start"))
+        super().__init__(KeyedTable(spark, path, schema, {"n": "sum(n)"}), path)
+        self._spark = spark
         self._max_delay = max_delay
-        self._quarantine = StoredTable(
-            spark, f"{path}/quarantine", f"{SCHEMAS['feed_lines']}, reason STRING"
-        )
+        self._quarantine = Location(spark, f"{path}/quarantine")
 
     def quarantined(self) -> DataFrame:
         """The lines that were set aside, with the ``reason``: 'undated' or 'late'."""
-        return self._quarantine.read()
+        paths = [self._quarantine.uri] if self._quarantine.exists() else []
+        reader = self._spark.read.schema(f"{SCHEMAS['feed_lines']}, reason STRING")
+        # A batch that is repeated after a crash appends its lines a second time.
+        return reader.parquet(*paths).distinct()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         written_at = F.col("written_at")
-        reason = F.when(written_at.isNull(), "undated").when(
-            F.col("received_at") > written_at + self._max_delay, "late"
-        )
+        is_late = F.col("received_at") > written_at + self._max_delay
+        reason = F.when(written_at.isNull(), "undated").when(is_late, "late")
         return drop_repeats(stream, ["line_id"]).withColumn("reason", reason)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         set_aside = F.col("reason").isNotNull()
-        batch.persist()
-        try:
-            if not holds_batch(self._quarantine, batch_id):
-                self._quarantine.append(batch.where(set_aside), batch_id=batch_id)
-            hours = batch.where(~set_aside).select(
-                F.window("written_at", "1 hour")["start"].alias("window_start"), "line"
-            )
-            self._table.upsert(
-                word_count(hours, "line", by=["window_start"]),
-                lambda counts: sum_counts(counts, ["window_start"]),
-                batch_id=batch_id,
-            )
-        finally:
-            batch.unpersist()
-
-
-class WatchAlerts(StreamJob):
+        hour = F.window("written_at", "1 hour")["start"]
+        with held(batch):
+            batch.where(set_aside).write.mode("append").parquet(self._quarantine.uri)
+            counted = batch.where(~set_aside).withColumn("window_start", hour)
+            self._table.upsert(_occurrences(counted, "window_start"), batch_id=batch_id)
+
+
+class WatchAlerts(StreamJob[KeyedTable]):
     """An alert for each sliding window of ``written_at`` in which a term occurs ``min_count`` times.
 
     Alerts have ``window_start``, ``term``, its ``n`` occurrences and the ``n_lines`` that hold it.
-    Windows below the threshold are stored too, since a late line may lift them over it. Terms are
-    matched before repeats are dropped, so the state holds only the keys of matches.
+    Windows below the threshold are stored unseen, since a late line may lift them over it. Terms
+    are matched before repeats are dropped, so the state holds only the keys of matches.
     """
 
     def __init__(
@@ -92,30 +83,28 @@ class WatchAlerts(StreamJob):
         window: str = "60 minutes",
         slide: str = "15 minutes",
     ) -> None:
-        schema = "window_start TIMESTAMP_NTZ, term STRING, n BIGINT, n_lines BIGINT"
-        super().__init__(terms.sparkSession, path, schema)
+        table = KeyedTable(
+            terms.sparkSession,
+            path,
+            "window_start TIMESTAMP_NTZ, term STRING, n BIGINT, n_lines BIGINT",
+            merge={"n": "sum(n)", "n_lines": "sum(n_lines)"},
+            visible=f"n >= {min_count:d}",
+        )
+        super().__init__(table, path)
         self._terms = terms
-        self._min_count = min_count
-        self._window = F.window("written_at", window, slide)
-
-    def read(self) -> DataFrame:
-        """The alerts as of the last finished batch."""
-        return super().read().where(F.col("n") >= self._min_count)
+        self._window_start = F.window("written_at", window, slide)["start"].alias("window_start")
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("written_at").isNotNull())
-        found = term_occurrences(dated, "line", self._terms, ["line_id", "written_at"])
-        return drop_repeats(found, ["line_id", "pos"])
+        counts = word_count_per_row(dated, "line", ["line_id", "written_at"])
+        found = lookup_join(counts.withColumnRenamed("word", "term"), self._terms, "term")
+        return drop_repeats(found, ["line_id", "term"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        per_line = batch.groupBy("line_id", "written_at", "term").agg(F.count("*").alias("n"))
-        windows = per_line.select(
-            self._window["start"].alias("window_start"), "term", "n", F.lit(1).alias("n_lines")
-        )
-        self._table.upsert(windows, _sum_windows, batch_id=batch_id)
+        windows = batch.select(self._window_start, "term", "n", F.lit(1).alias("n_lines"))
+        self._table.upsert(windows, batch_id=batch_id)
 
 
-def _sum_windows(windows: DataFrame) -> DataFrame:
-    return windows.groupBy("window_start", "term").agg(
-        F.sum("n").alias("n"), F.sum("n_lines").alias("n_lines")
-    )
+def _occurrences(lines: DataFrame, *keep: str) -> DataFrame:
+    """Each word with a count of 1, for the upsert to add up in the same shuffle as stored counts."""
+    return tokenize(lines, "line", keep).select(*keep, "word", F.lit(1).alias("n"))
