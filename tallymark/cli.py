@@ -206,7 +206,5 @@ def _parser() -> argparse.ArgumentParser:
         add("watch-runs", _watch_runs, "data_dir", "store"),
         add("watch-sample", _watch_sample, "data_dir", "store"),
     ):
-        command.add_argument(
-            "--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; else catch up and stop"
-        )
+        command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     return parser

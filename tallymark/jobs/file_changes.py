@@ -19,7 +19,7 @@ class ChangingFileCounts:
     """A stored table of ``(word, n)`` over ``originals``, a fixed table of ``(file_id, content)``.
 
     The changes that took effect are kept in a journal. It tells what a file held before its next
-    change, and it exposes a change that is repeated or was overtaken by a later one. A journal entry
+    change, and it exposes a change that is repeated or was overtaken by a later one. An entry
     is valid only once the commit of the counts names it, so the two never disagree.
     """
 
@@ -79,7 +79,7 @@ class ChangingFileCounts:
 
 
 def _effective_changes(changes: DataFrame, history: DataFrame) -> DataFrame:
-    """Each file's latest change, if it is newer than all in ``history``. Deleted content is null."""
+    """Each file's latest change, if newer than all in ``history``. Deleted content is null."""
     version = F.struct("changed_at", "change_id")
     content = F.when(F.col("change_type") == "put", F.col("content"))
     latest = (

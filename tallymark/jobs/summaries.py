@@ -26,7 +26,7 @@ class VocabularySummary:
         self._table.upsert(daily_vocabulary_sketches(dated, "line", "day"))
 
     def sizes(self, days: int = 7) -> DataFrame:
-        """Estimate for each ``day`` its ``day_words``, and the ``period_words`` of its last days."""
+        """Estimate each ``day``'s ``day_words``, and the ``period_words`` of its last days."""
         return trailing_vocabulary(self._table.read(), days)
 
 
@@ -43,5 +43,5 @@ class FrequencySummary:
             self._table.upsert(count_min_sketch(lines, "line"), loads=[*loads, load])
 
     def lookup(self, terms: DataFrame) -> DataFrame:
-        """For each ``term``: an ``estimate`` that is never too low, and the ``total`` of all words."""
+        """For each ``term``: an ``estimate`` that is never too low, and the words' ``total``."""
         return count_min_lookup(self._table.read(), terms)

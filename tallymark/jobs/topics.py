@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.draws import DEFAULT_SEED, unit_draw
 from tallymark.functions.text import decode_file
-from tallymark.operators.classifier import NaiveBayesModel
+from tallymark.jobs.naive_bayes import NaiveBayesModel
 from tallymark.operators.estimates import hit_ratio
 from tallymark.operators.themes import discover_themes
 from tallymark.plans.joins import lookup_join
@@ -48,10 +48,12 @@ def find_file_themes(
     """Publish the ``theme_words`` of a tree of files and the ``file_mixes``.
 
     Returns them together: each ``file_id``, ``theme`` and ``share``, with the theme's ``words``.
+    A file that holds no word of any theme has one row, with nulls for these.
     """
     themes = discover_themes(files, "file_id", decode_file("content"), stop_words, n_themes)
     theme_words = publish(themes.words, f"{output_path}/theme_words")
-    mixes = publish(themes.mixes, f"{output_path}/file_mixes")
+    every_file = files.select("file_id").join(themes.mixes, "file_id", "left")
+    mixes = publish(every_file, f"{output_path}/file_mixes")
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
     labels = theme_words.groupBy("theme").agg(in_order.alias("words"))
-    return lookup_join(mixes, labels, "theme").select("file_id", "theme", "share", "words")
+    return lookup_join(mixes, labels, "theme", "left").select("file_id", "theme", "share", "words")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import decode_file
-from tallymark.operators.counting import tokenize
+from tallymark.operators.counting import word_positions
 from tallymark.sources.filesystem import Location
 
 _SCHEMA = "word STRING, file_id BIGINT, n BIGINT, positions ARRAY<INT>, bucket INT"
@@ -23,18 +23,16 @@ class WordIndex:
         self._layout = Location(spark, f"{path}/layout.json")
 
     def build(self, files: DataFrame, buckets: int = 16) -> None:
-        """Index ``(file_id, content)`` into a new folder. Allow a bucket for every few GB of text."""
+        """Index ``(file_id, content)`` into a new folder. Allow a bucket per few GB of text."""
         if buckets < 1:
             raise ValueError(f"need at least one bucket, got {buckets}")
-        # Shuffling whole files by id is cheaper than shuffling their words to group them.
         postings = (
-            tokenize(files.repartition("file_id"), decode_file("content"), ["file_id"])
-            .groupBy("word", "file_id")
-            .agg(F.count("*").alias("n"), F.sort_array(F.collect_list("pos")).alias("positions"))
+            word_positions(files, decode_file("content"), ["file_id"])
             .withColumn("bucket", _bucket(F.col("word"), buckets))
+            .hint("rebalance", "bucket")
+            .sortWithinPartitions("bucket", "word", "file_id")
         )
-        ordered = postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "word", "file_id")
-        ordered.write.partitionBy("bucket").parquet(self._postings_path)
+        postings.write.partitionBy("bucket").parquet(self._postings_path)
         self._layout.create_json({"buckets": buckets})
 
     def read(self) -> DataFrame:

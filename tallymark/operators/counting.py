@@ -1,8 +1,8 @@
 """Split text into tokens and count them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.columns import ColumnOrName, or_zero
@@ -34,27 +34,20 @@ def word_count(
     return tokenize(df, text_col, by, mode).groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
-def word_count_per_row(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
-    """The counts within each row's own text: the ``keep`` columns, ``word`` and ``n``.
+def word_count_per_row(
+    df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The counts within each row's own text, without a shuffle: ``keep``, ``word`` and ``n``."""
+    return _runs_of_equal_words(df, keep, words(text_col), lambda word: word).drop("run")
 
-    There is no shuffle. A text's words are sorted, and each run of equal words is measured.
-    """
-    ordered, run_ends = F.col("_ordered"), F.col("_run_ends")
-    find_run_ends = F.filter(
-        F.sequence(F.lit(1), F.size(ordered)),
-        lambda i: ~F.get(ordered, i - 1).eqNullSafe(F.get(ordered, i)),
-    )
-    runs = (
-        df.select(*keep, F.sort_array(words(text_col)).alias("_ordered"))
-        .withColumn("_run_ends", find_run_ends)
-        # From a plain explode Spark would derive a filter that splits the text once per word.
-        .select("*", F.posexplode_outer(run_ends).alias("_run", "_end"))
-        .where(F.col("_end").isNotNull())
-    )
-    start = or_zero(F.get(run_ends, F.col("_run") - 1))
-    return runs.select(
-        *keep, F.get(ordered, start).alias("word"), (F.col("_end") - start).cast("bigint").alias("n")
+
+def word_positions(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
+    """Like ``word_count_per_row``, with the word's ascending ``positions`` from 0."""
+    numbered = F.transform(
+        words(text_col), lambda word, pos: F.struct(word.alias("word"), pos.alias("pos"))
     )
+    runs = _runs_of_equal_words(df, keep, numbered, lambda item: item["word"])
+    return runs.select(*keep, "word", "n", F.col("run.pos").alias("positions"))
 
 
 def fold_case(counts: DataFrame) -> DataFrame:
@@ -93,3 +86,31 @@ def file_stats(files: DataFrame, content_col: str, keep: Sequence[str] = ()) ->
         *(size.cast("bigint").alias(name) for name, size in sizes.items()),
         F.is_valid_utf8(F.col(content_col).cast("string")).alias("valid_utf8"),
     )
+
+
+def _runs_of_equal_words(
+    df: DataFrame, keep: Sequence[str], items: Column, word_of: Callable[[Column], Column]
+) -> DataFrame:
+    """Sort each row's items, and emit every ``run`` of ``n`` items that have the same ``word``."""
+    ordered, run_ends = F.col("_ordered"), F.col("_run_ends")
+
+    def word_at(index: Column) -> Column:
+        return word_of(F.get(ordered, index))
+
+    places = F.sequence(F.lit(1), F.size(ordered))
+    runs = (
+        df.select(*keep, F.sort_array(items).alias("_ordered"))
+        .withColumn("_run_ends", F.filter(places, lambda i: ~word_at(i - 1).eqNullSafe(word_at(i))))
+        # From a plain explode Spark would derive a filter that splits the text once per word.
+        .select("*", F.posexplode_outer(run_ends).alias("_number", "_end"))
+        .where(F.col("_end").isNotNull())
+    )
+    start = or_zero(F.get(run_ends, F.col("_number") - 1))
+    n = F.col("_end") - start
+    return runs.select(
+        *keep,
+        # Never null, and declared so: a join on it would else derive that same filter.
+        F.coalesce(word_at(start), F.lit("")).alias("word"),
+        n.cast("bigint").alias("n"),
+        F.slice(ordered, start + 1, n).alias("run"),
+    )

@@ -97,7 +97,8 @@ def estimate_to_precision(
         F.col("reached") | (F.col("doublings") == doublings)
     )
     first_stop = F.min(F.struct(*(name for name in stops.columns if name not in by)))
-    return settled.unionByName(stops.groupBy(*by).agg(first_stop.alias("stop")).select(*by, "stop.*"))
+    others = stops.groupBy(*by).agg(first_stop.alias("stop")).where(F.col("stop").isNotNull())
+    return settled.unionByName(others.select(*by, "stop.*"))
 
 
 def _nested_tallies(examined: DataFrame, by: Sequence[str], last: int) -> DataFrame:

@@ -82,7 +82,9 @@ def bernoulli_sample(
     return sample_at_rate(df, key_col, rate, seed).distinct()
 
 
-def fixed_size_sample(df: DataFrame, key_col: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def fixed_size_sample(
+    df: DataFrame, key_col: str, size: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """The ``size`` keys with the smallest draw ``u``: a uniform sample without replacement.
 
     The sample of a union is the sample of its parts' samples, so it can be kept up batch by batch.

@@ -25,9 +25,9 @@ _MIN_SHARE = 1e-5
 
 def daily_vocabulary_sketches(lines: DataFrame, text_col: str, day_col: str) -> DataFrame:
     """One HyperLogLog ``sketch`` of the words of each ``day`` that has a row."""
-    found = lines.select(F.col(day_col).alias("day"), F.explode_outer(words(text_col)).alias("word"))
     return (
-        found.withColumn("merge_group", _merge_group())
+        lines.select(F.col(day_col).alias("day"), F.explode_outer(words(text_col)).alias("word"))
+        .withColumn("merge_group", _merge_group())
         .groupBy("day", "merge_group")
         .agg(F.hll_sketch_agg("word", _HLL_LG_REGISTERS).alias("sketch"))
         .groupBy("day")
@@ -103,7 +103,7 @@ def count_min_lookup(sketch: DataFrame, terms: DataFrame) -> DataFrame:
 def histogram_quantiles(
     df: DataFrame, value: ColumnOrName, by: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Quantiles of a size, such as words per line: ``percent``, the group's ``n`` and the ``value``.
+    """Quantiles of a size, such as words per line: ``percent``, the group's ``n`` and ``value``.
 
     Null sizes are left out. Sizes that sum to T take at most sqrt(2T) + 1 different values, so
     their histogram is a summary as small as a quantile sketch, and it has no error.

@@ -117,13 +117,12 @@ def phrase_count(lines: DataFrame, key_col: str, text_col: str, phrases: DataFra
     places = _words_with_their_line(lines, key_col, text_col).select(
         key_col, "pos", "word", F.slice("_words", F.col("pos") + 1, longest).alias("ahead")
     )
-    cuts = lookup_join(places, phrases.select("word", "length").distinct(), "word")
-    # A cut that runs into the end of the line is too short, and is told apart by its length.
-    cut = F.concat_ws(" ", F.col("length").cast("string"), F.slice("ahead", 1, F.col("length")))
-    phrases = phrases.withColumn("phrase", F.concat_ws(" ", F.col("length").cast("string"), "phrase"))
-    matches = lookup_join(
-        cuts.select(key_col, "pos", cut.alias("phrase")), phrases.select("phrase").distinct(), "phrase"
+    cuts = (
+        lookup_join(places, phrases.select("word", "length").distinct(), "word")
+        .where(F.size("ahead") >= F.col("length"))
+        .select(key_col, "pos", F.array_join(F.slice("ahead", 1, "length"), " ").alias("phrase"))
     )
+    matches = lookup_join(cuts, phrases.select("phrase").distinct(), "phrase")
     totals = (
         matches.groupBy("phrase", key_col, "pos")
         .agg(F.count("*").alias("copies"))

@@ -72,8 +72,8 @@ def discover_themes(
     for _ in range(iterations if len(words) else 0):
         themes = _refit_themes(vectors, themes)
 
-    id_type = texts.schema[id_col].dataType.simpleString()
-    mixes = vectors.mapInArrow(partial(_emit_mixes, themes), f"id {id_type}, theme INT, share DOUBLE")
+    schema = f"id {texts.schema[id_col].dataType.simpleString()}, theme INT, share DOUBLE"
+    mixes = vectors.mapInArrow(partial(_emit_mixes, themes), schema)
     leading = texts.sparkSession.createDataFrame(_leading_words(themes, words, words_per_theme))
     return Themes(leading, mixes.withColumnRenamed("id", id_col))
 

@@ -122,7 +122,8 @@ def point_uniformity(points: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("n"), F.sum(count * count).alias("squares"))
     )
     n = F.col("n")
-    chi_square = F.try_divide((_CELLS * F.col("squares") - n.cast("decimal(18)") * n).cast("double"), n)
+    excess = _CELLS * F.col("squares") - n.cast("decimal(18)") * n
+    chi_square = F.try_divide(excess.cast("double"), n)
     suspect = F.when(n >= _MIN_POINTS, chi_square > _CHI_SQUARE_LIMIT)
     return (
         runs.join(tallies, "run_id", "left")
@@ -132,7 +133,7 @@ def point_uniformity(points: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def radius_sweep(points: DataFrame, steps: int = 48, step_width: float = 1 / 32) -> DataFrame:
-    """For each ``step`` and its ``radius``: the ``n`` points, the ``hits`` within and their ``share``.
+    """For each ``step`` and ``radius``: all ``n`` points, the ``hits`` within and their ``share``.
 
     Points with a null coordinate are left out. Each point is counted once, under the first step
     that reaches it, and the ``steps`` counts are then accumulated.

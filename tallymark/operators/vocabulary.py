@@ -151,9 +151,10 @@ def trending_words(daily: DataFrame, min_count: int = 5, min_growth: float = 3)
     )
     rise = F.col("n").cast("decimal(19)") * F.col("previous_total")
     base = (F.col("previous_n") + 1).cast("decimal(19)") * F.col("total")
+    growth = rise.cast("double") / base.cast("double")
     threshold = Fraction(str(min_growth))
     return compared.where(rise * threshold.denominator >= base * threshold.numerator).select(
-        "day", "word", "n", "previous_n", (rise.cast("double") / base.cast("double")).alias("growth")
+        "day", "word", "n", "previous_n", growth.alias("growth")
     )
 
 
@@ -167,5 +168,5 @@ def _on_day_before(column: str, window: WindowSpec) -> Column:
 
 
 def _spectrum(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Words per count. T occurrences allow only sqrt(2T) different counts, so windows can hold it."""
+    """Words per count. This is small: T occurrences allow only sqrt(2T) different counts."""
     return counts.groupBy(*by, "n").agg(F.count("*").alias("words"))

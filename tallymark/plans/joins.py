@@ -47,10 +47,10 @@ def lookup_join(
 
     if rows.isStreaming:
         # The keys of a stream cannot be counted ahead, so each one is treated as hot.
-        rows, lookup = (side.withColumn("_shards", F.lit(_STREAM_SHARDS)) for side in (rows, lookup))
+        rows, lookup = (df.withColumn("_shards", F.lit(_STREAM_SHARDS)) for df in (rows, lookup))
     else:
-        hot_keys = _hot_keys(key_counts or rows.select(key, F.lit(1)), key)
-        rows, lookup = (_with_shard_count(side, key, hot_keys) for side in (rows, lookup))
+        hot_keys = _hot_keys(rows.select(key, F.lit(1)) if key_counts is None else key_counts, key)
+        rows, lookup = (_with_shard_count(df, key, hot_keys) for df in (rows, lookup))
     # The task number separates even identical rows, and it is the same when the task is retried.
     rows = rows.withColumn("_shard", F.pmod(F.spark_partition_id(), "_shards"))
     lookup = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))

@@ -7,7 +7,7 @@ from tallymark.operators import counting
 from tallymark.operators.weights import word_weights
 from tallymark.plans.workspace import new_work_folder
 from tallymark.queries import sql
-from tallymark.queries.inputs import feed_counts, feed_text
+from tallymark.queries.inputs import feed_counts
 from tallymark.sources.tables import read_table
 
 
@@ -21,7 +21,8 @@ TOKENIZE_SQL = f"SELECT doc_id, pos, word FROM {sql.occurrences('documents', 'te
 
 def tokenize_space(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the feed cut at single spaces into positioned tokens, losing no character."""
-    return counting.tokenize(feed_text(spark, data_dir), "line", keep=["line_id"], mode="space")
+    lines = read_table(spark, data_dir, "feed_lines")
+    return counting.tokenize(lines, "line", keep=["line_id"], mode="space")
 
 
 TOKENIZE_SPACE_SQL = f"SELECT line_id, pos, word FROM {sql.space_occurrences('feed_lines')}"
@@ -51,10 +52,11 @@ def word_count_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # DuckDB maps letters one by one, so the dotted capital I and the final sigma are spelled out.
+_FINAL_SIGMA = r"([\p{Lu}\p{Ll}]\p{M}*)Σ(\p{M}*(?:$|[^\p{Lu}\p{Ll}\p{M}]))"
 WORD_COUNT_IGNORE_CASE_SQL = rf"""
 WITH spellings AS (
-    SELECT word AS spelling, n, lower(regexp_replace(replace(word, 'İ', 'i' || chr(775)),
-        '([\p{{Lu}}\p{{Ll}}]\p{{M}}*)Σ(\p{{M}}*(?:$|[^\p{{Lu}}\p{{Ll}}\p{{M}}]))', '\1ς\2', 'g')) AS folded
+    SELECT word AS spelling, n, replace(word, 'İ', 'i' || chr(775)) AS dotted,
+           lower(regexp_replace(dotted, '{_FINAL_SIGMA}', '\1ς\2', 'g')) AS folded
     FROM {sql.FEED_COUNTS})
 SELECT folded AS word, CAST(sum(n) AS BIGINT) AS n, count(*) AS spellings,
        first(spelling ORDER BY n DESC, spelling) AS usual_spelling

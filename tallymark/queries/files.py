@@ -67,7 +67,7 @@ SELECT folder, word, n FROM {sql.word_counts(sql.FILE_TEXTS, "text", by="folder"
 
 
 def word_count_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored word counts of the files, corrected for the saves and deletions in ``file_changes``."""
+    """Stored word counts of the files, corrected for their later saves and deletions."""
     counts = ChangingFileCounts(_files(spark, data_dir), new_work_folder(spark, "file-counts"))
     counts.initialise()
     counts.apply(read_table(spark, data_dir, "file_changes"))
@@ -77,7 +77,8 @@ def word_count_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 _FINAL_FILES = """(
     WITH latest AS (
         SELECT * FROM file_changes WHERE change_type IN ('put', 'delete')
-        QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY changed_at DESC, change_id DESC) = 1)
+        QUALIFY row_number() OVER (
+            PARTITION BY file_id ORDER BY changed_at DESC, change_id DESC) = 1)
     SELECT content FROM text_files ANTI JOIN latest USING (file_id)
     UNION ALL
     SELECT content FROM latest WHERE change_type = 'put')"""

@@ -54,7 +54,8 @@ SELECT word, CAST(strength AS BIGINT) AS strength, score FROM scores WHERE itera
 def source_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine between the word counts of any two sources that share a word, stop words apart."""
     counts = feed_counts(spark, data_dir, "source_id")
-    pairs = cosine_similarity(without_terms(counts, word_list(spark, data_dir, "stop")), "source_id")
+    counts = without_terms(counts, word_list(spark, data_dir, "stop"))
+    pairs = cosine_similarity(counts, "source_id")
     return pairs.withColumnsRenamed({"group_a": "source_a", "group_b": "source_b"})
 
 

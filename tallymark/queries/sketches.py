@@ -32,8 +32,9 @@ def approx_word_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_line_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the 90th and 99th percentile of words per line, for each source."""
+    lines = feed_text(spark, data_dir)
     n_words = F.array_size(words("line")).cast("bigint")
-    quantiles = histogram_quantiles(feed_text(spark, data_dir), n_words, ["source_id"], [50, 90, 99])
+    quantiles = histogram_quantiles(lines, n_words, ["source_id"], [50, 90, 99])
     return quantiles.withColumnRenamed("value", "n_words")
 
 

@@ -36,7 +36,8 @@ def word_counts(table: str, text: str = "line", by: str = "") -> str:
 
 def terms(list_name: str) -> str:
     """The different non-null terms of a word list."""
-    return f"(SELECT DISTINCT term FROM word_lists WHERE list_name = '{list_name}' AND term NOTNULL)"
+    return f"""(
+    SELECT DISTINCT term FROM word_lists WHERE list_name = '{list_name}' AND term NOTNULL)"""
 
 
 def unit_draw(name: str, key: str) -> str:
@@ -54,18 +55,21 @@ def points(table: str, key: str) -> str:
 def circle_ratio(table: str) -> str:
     """The query for four times the share of a table's points that lie in the unit circle."""
     return f"""
-    SELECT count(inside) AS n, count(*) FILTER (inside) AS hits, 4e0 * hits / nullif(n, 0) AS estimate
+    SELECT count(inside) AS n, count(*) FILTER (inside) AS hits,
+           4e0 * hits / nullif(n, 0) AS estimate
     FROM (SELECT x * x + y * y <= 1 AS inside FROM {table})"""
 
 
 def decoded(table: str) -> str:
     """The table with the ``text`` and the ``lines`` of its ``content``."""
-    runs = f"regexp_extract_all(regexp_replace(hex(content), '^EFBBBF', ''), '((?:{_VALID})+)|{_INVALID}', 1)"
+    body = "regexp_replace(hex(content), '^EFBBBF', '')"
+    runs = f"regexp_extract_all({body}, '((?:{_VALID})+)|{_INVALID}', 1)"
     repaired = f"list_transform({runs}, lambda run: coalesce(nullif(run, ''), 'EFBFBD'))"
-    return rf"""(
-    SELECT *, CASE WHEN text = '' THEN [] ELSE
-        regexp_split_to_array(regexp_replace(text, '(\r\n|\r|\n)\z', ''), '\r\n|\r|\n') END AS lines
-    FROM (SELECT *, decode(unhex(coalesce(array_to_string({repaired}, ''), ''))) AS text FROM {table}))"""
+    text = f"decode(unhex(coalesce(array_to_string({repaired}, ''), '')))"
+    lines = r"regexp_split_to_array(regexp_replace(text, '(\r\n|\r|\n)\z', ''), '\r\n|\r|\n')"
+    return f"""(
+    SELECT *, CASE WHEN text = '' THEN [] ELSE {lines} END AS lines
+    FROM (SELECT *, {text} AS text FROM {table}))"""
 
 
 FEED_COUNTS = word_counts("feed_lines")

@@ -10,8 +10,8 @@ from tallymark.sources.tables import read_table
 
 def line_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted topic for each line that is unlabelled or was held out of training."""
-    sources = read_table(spark, data_dir, "text_sources")
-    return classify_lines(feed_text(spark, data_dir), sources, new_work_folder(spark, "line-topics"))
+    lines, sources = feed_text(spark, data_dir), read_table(spark, data_dir, "text_sources")
+    return classify_lines(lines, sources, new_work_folder(spark, "line-topics"))
 
 
 def file_topics(spark: SparkSession, data_dir: str) -> DataFrame:

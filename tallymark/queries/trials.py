@@ -48,7 +48,8 @@ def estimate_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ESTIMATE_CONVERGENCE_SQL = f"""
 SELECT run_id, row_number() OVER drawn AS n,
-       CAST(sum(CAST(hit AS INTEGER)) OVER drawn AS BIGINT) AS hits, 4 * h * h * hits / n AS estimate
+       CAST(sum(CAST(hit AS INTEGER)) OVER drawn AS BIGINT) AS hits,
+       4 * h * h * hits / n AS estimate
 FROM {sql.CHECKED_POINTS} WHERE valid
 WINDOW drawn AS (PARTITION BY run_id ORDER BY drawn_at, point_id)
 QUALIFY n & (n - 1) = 0 OR n = count(*) OVER (PARTITION BY run_id)

@@ -86,8 +86,8 @@ GROUP BY lang
 
 def word_totals_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, words and exact vocabulary size per source, per language and overall."""
-    sources = read_table(spark, data_dir, "text_sources")
-    totals = vocabulary.totals_rollup(feed_text(spark, data_dir), "line", sources, "source_id", "lang")
+    lines, sources = feed_text(spark, data_dir), read_table(spark, data_dir, "text_sources")
+    totals = vocabulary.totals_rollup(lines, "line", sources, "source_id", "lang")
     level = F.get(F.lit(["all", "lang", "source"]), "depth").alias("level")
     return totals.select(level, "lang", "source_id", "n_lines", "n_words", "n_distinct")
 
@@ -109,7 +109,7 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VOCABULARY_GROWTH_SQL = f"""
-WITH dated AS (SELECT CAST(written_at AS DATE) AS day, line FROM feed_lines WHERE written_at NOTNULL),
+WITH dated AS (SELECT CAST(written_at AS DATE) AS day, line FROM feed_lines WHERE day NOTNULL),
      found AS (SELECT day, word FROM {sql.occurrences("dated")}),
      first_seen AS (SELECT min(day) AS day FROM found GROUP BY word)
 SELECT day,

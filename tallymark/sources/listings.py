@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.functions.listing import format_entry
+from tallymark.functions.listing import entry_count, entry_word, format_entry
 from tallymark.functions.text import split_lines
 from tallymark.sources.filesystem import Location
 
@@ -39,3 +39,9 @@ def read_listing(spark: SparkSession, path: str) -> DataFrame:
     """
     files = spark.read.text(path, wholetext=True)
     return files.select(F.explode(split_lines("value")).alias("line"))
+
+
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``(word, n)`` rows that ``write_counts`` wrote. A damaged line gives two nulls."""
+    lines = read_listing(spark, path)
+    return lines.select(entry_word("line").alias("word"), entry_count("line").alias("n"))

@@ -6,6 +6,7 @@ A data folder holds each table as ``<name>.parquet``, which is one file or a fol
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallymark.sources.filesystem import Location
 
@@ -66,8 +67,12 @@ def stream_table(
     if Location(spark, path).is_file():
         # The stream reader takes a folder or a glob, so a lone file is named by a glob.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    return file_stream(spark, batch_bytes).schema(SCHEMAS[name]).parquet(path)
+
+
+def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
+    """A reader of new files. Unlike Spark's default, it also takes those dated over a week back."""
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
 def _tasks_to_spread_over(spark: SparkSession, path: str) -> int | None:

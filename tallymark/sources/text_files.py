@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.sources.filesystem import Location
-from tallymark.sources.tables import DEFAULT_BATCH_BYTES
+from tallymark.sources.tables import DEFAULT_BATCH_BYTES, file_stream
 from tallymark.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,8 +34,7 @@ def stream_lines(
     spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """Like ``read_lines``, but as a stream of the files that land in a folder tree."""
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    return _as_lines(reader.text(path, recursiveFileLookup=True))
+    return _as_lines(file_stream(spark, batch_bytes).text(path, recursiveFileLookup=True))
 
 
 def unpack_files(files: DataFrame, folder: str, subfolders: int = _SUBFOLDERS) -> None:

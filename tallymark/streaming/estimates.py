@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.functions.draws import DEFAULT_SEED, sample_draw
+from tallymark.functions.draws import DEFAULT_SEED
 from tallymark.operators.sampling import fixed_size_sample
 from tallymark.operators.trials import valid_points
 from tallymark.plans.workspace import held
@@ -50,7 +50,7 @@ class RunningEstimates(StreamJob[KeyedTable]):
 
 
 class RunningSample(StreamJob[StoredTable]):
-    """A uniform sample of ``size`` lines from all that a feed has delivered, with their draws ``u``.
+    """A uniform sample of ``size`` lines from all that a feed delivered, with their draws ``u``.
 
     It equals the sample drawn from the whole feed at once, and needs no state but itself: a repeat
     either meets its copy in the sample or loses to the same lines as before.

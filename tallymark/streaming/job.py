@@ -84,7 +84,7 @@ def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass on the first row with each key, however much later its copies arrive.
 
     No watermark could promise that, so the state keeps every key, though nothing else of a row.
-    On a stream Spark shuffles all copies of a row to one task, so each task first thins out its own.
+    On a stream Spark sends all copies of a row to one task, so each task first thins out its own.
     """
     keys = list(keys)
     return stream.mapInArrow(partial(_thin_out, keys), stream.schema).dropDuplicates(keys)

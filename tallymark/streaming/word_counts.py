@@ -68,7 +68,7 @@ class HourlyWordCounts(StreamJob[KeyedTable]):
 
 
 class WatchAlerts(StreamJob[KeyedTable]):
-    """An alert for each sliding window of ``written_at`` in which a term occurs ``min_count`` times.
+    """An alert whenever a term occurs ``min_count`` times in a sliding window of ``written_at``.
 
     Alerts have ``window_start``, ``term``, its ``n`` occurrences and the ``n_lines`` that hold it.
     Windows below the threshold are stored unseen, since a late line may lift them over it. Terms
@@ -106,5 +106,5 @@ class WatchAlerts(StreamJob[KeyedTable]):
 
 
 def _occurrences(lines: DataFrame, *keep: str) -> DataFrame:
-    """Each word with a count of 1, for the upsert to add up in the same shuffle as stored counts."""
+    """Each word with a count of 1; the upsert sums these and the stored counts in one shuffle."""
     return tokenize(lines, "line", keep).select(*keep, "word", F.lit(1).alias("n"))

@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All of it, the corrupt bytes included, is made up for the tests."""
+"""Small tables full of odd rows. All of it, corrupt bytes included, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
@@ -104,7 +104,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "word_lists": [
             *(("stop", term) for term in ["ve", "ve", None, "", " ki", "w1"]),
-            *(("watch", term) for term in ["ki", "ki", "ve", "w3", "w3 ", "a b", "", None, "unseen"]),
+            *(("watch", term) for term in ["ki", "ki", "ve", "w3", "w3 ", "a b", "", None, "no"]),
             *(("phrase", term) for term in ["ve ve", "ve, ve", "ki", "ki ve", "ki ve ki ve ki"]),
             *(("phrase", term) for term in ["w0 w0", "w0 w0", "...", "", None, "never seen"]),
             ("other", "w0"),
@@ -119,7 +119,8 @@ def _prose(rng: random.Random) -> str:
 def _feed_lines(rng: random.Random) -> list[tuple]:
     lines = []
     for text in [*ODD_TEXTS * 3, *(_prose(rng) for _ in range(700))]:
-        written_at = SHORT_DAY + timedelta(days=rng.choice([-9, -2, -1, 0]), minutes=rng.randrange(300))
+        day = SHORT_DAY + timedelta(days=rng.choice([-9, -2, -1, 0]))
+        written_at = day + timedelta(minutes=rng.randrange(300))
         delay = rng.choice([-60, 0, 1, 1, 7200, 7200.000001, 200_000])
         received_at = written_at + timedelta(seconds=delay)
         written_at = None if rng.random() < 0.03 else written_at
@@ -138,7 +139,10 @@ def _text_files(rng: random.Random) -> list[tuple]:
     contents = [*ODD_CONTENTS * 2, *(_prose(rng).encode() for _ in range(20))]
     files = [(folders[i % len(folders)], content) for i, content in enumerate(contents)]
     files.append(("wordless", b"?"))
-    return [(i - 3, folder, "_same.gz", SHORT_DAY, content) for i, (folder, content) in enumerate(files)]
+    return [
+        (file_id, folder, "_same.gz", SHORT_DAY, content)
+        for file_id, (folder, content) in enumerate(files, start=-3)
+    ]
 
 
 def _file_changes() -> list[tuple]:
@@ -167,7 +171,8 @@ def _archived_lines() -> list[tuple]:
     valid += ["next\x85line\u2028: 6", "\ufeffa: 8"]
     damaged = [None, "", " ", "a", "a:1", "a: ", "a:  1", "a: -1", "a: +1", "a: 1.0", "a: 1,000"]
     damaged += ["a: ７", "a: 1 ", "a: 1\n", "a: 1\r", "a\n: 1", "a: 1\x85", "a: " + "1" * 19]
-    listings = {1: valid + damaged, 2: ["a: 5000000000", "b: 1"], 3: damaged, 4: ["huge: " + "9" * 18] * 10}
+    overflowing = ["huge: " + "9" * 18] * 10
+    listings = {1: valid + damaged, 2: ["a: 5000000000", "b: 1"], 3: damaged, 4: overflowing}
     rows = [(key, i + 1, line) for key, lines in listings.items() for i, line in enumerate(lines)]
     return rows + rows[:1] * 30 + rows[10:12]
 

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallymark import tokenize, word_count
-from tallymark.operators.counting import file_stats, fold_case, word_count_per_row
+from tallymark.operators.counting import file_stats, fold_case, word_count_per_row, word_positions
 from tallymark.sources.tables import read_table
 from tests.awkward_tables import ODD_TEXTS
 from tests.helpers import count_words, executed_plan, rows, split_words
@@ -79,6 +79,13 @@ def test_counts_per_row_need_no_shuffle_and_split_once(spark):
     assert plan.count("regexp_extract_all") == 1
 
 
+@pytest.mark.parametrize("operator", [word_count_per_row, word_positions])
+def test_joining_on_the_word_does_not_split_the_text_again(spark, operator):
+    wanted = spark.range(3).select(F.hex("id").alias("word"))
+    joined = operator(texts(spark, ["1 b 1"]), "text").join(wanted, "word")
+    assert executed_plan(joined).count("regexp_extract_all") == 1
+
+
 def test_case_is_folded_by_the_full_unicode_mapping(spark):
     spellings = ["İz", "ΟΔΟΣ", "Σ", "Straße", "STRASSE", "ẞ", "ǅ", "𐐀", "É", "E\u0301"]
     folded = fold_case(word_count(texts(spark, spellings), "text"))
@@ -104,6 +111,8 @@ def test_file_stats(spark):
 
 def test_odd_texts_split_like_brute_force(spark):
     expected = [
-        (i, pos, word) for i, text in enumerate(ODD_TEXTS) for pos, word in enumerate(split_words(text))
+        (i, pos, word)
+        for i, text in enumerate(ODD_TEXTS)
+        for pos, word in enumerate(split_words(text))
     ]
     assert rows(tokenize(texts(spark, ODD_TEXTS), "text", ["id"])) == expected

@@ -45,16 +45,17 @@ def test_totals_survive_a_stop_and_overlapping_loads(
 
 
 @pytest.mark.parametrize("first", [0, 1])
-def test_changes_may_come_in_any_order_and_again(spark, awkward_dir, tmp_path, crash_at_commit, first):
+def test_changes_in_any_order_and_repeated(spark, awkward_dir, tmp_path, crash_at_commit, first):
     originals = read_table(spark, awkward_dir, "text_files")
     changes = read_table(spark, awkward_dir, "file_changes")
-    ChangingFileCounts(originals, str(tmp_path)).apply(changes.where(F.col("change_id") % 2 == first))
+    comes_first = F.col("change_id") % 2 == first
+    ChangingFileCounts(originals, str(tmp_path)).apply(changes.where(comes_first))
     crash_at_commit(1)
     with pytest.raises(ConnectionError):
         ChangingFileCounts(originals, str(tmp_path)).apply(changes)
 
     counts = ChangingFileCounts(originals, str(tmp_path))
-    counts.apply(changes.where(F.col("change_id") % 2 != first))
+    counts.apply(changes.where(~comes_first))
     counts.apply(changes)
     assert commits(tmp_path) == 3
     assert_matches_sql(counts.read(), WORD_COUNT_FILE_CHANGES_SQL, awkward_dir)

@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from tallymark.jobs.naive_bayes import NaiveBayesModel
 from tallymark.jobs.topics import classify_lines
-from tallymark.operators.classifier import NaiveBayesModel
 from tallymark.operators.themes import discover_themes
 from tallymark.queries.topics import file_topics
 from tallymark.sources.stored_table import read_stored
@@ -29,7 +29,8 @@ def naive_bayes(examples):
     def scores(words):
         known = [word for word in words if word in vocabulary]
         return {
-            label: math.log(prior) + sum(math.log((counts[label][w] + 1) / sizes[label]) for w in known)
+            label: math.log(prior)
+            + sum(math.log((counts[label][word] + 1) / sizes[label]) for word in known)
             for label, prior in priors.items()
         }
 
@@ -62,7 +63,7 @@ def test_held_out_lines_get_the_topics_of_plain_naive_bayes(spark, request, tmp_
     assert rows(read_stored(spark, str(tmp_path / "accuracy"))) == [report]
 
 
-def test_saved_model_labels_later_texts_even_if_too_large_to_broadcast(spark, tmp_path, nothing_fits):
+def test_saved_model_labels_later_texts_without_a_broadcast(spark, tmp_path, nothing_fits):
     examples = [(1, "x x", "a"), (2, "y", "b"), (3, "y", "b"), (4, "?", "c"), (5, "z", None)]
     NaiveBayesModel(spark, str(tmp_path)).train(
         spark.createDataFrame(examples + examples[:1] * 9, LABELLED), "id", "text", "label"
@@ -104,10 +105,14 @@ def test_planted_themes_and_their_mixes_are_recovered(spark):
 
 
 def test_every_file_mix_sums_to_one_over_themes_without_stop_words(spark, data_dir):
+    result = file_topics(spark, data_dir)
+    file_ids = {file["file_id"] for file in records(data_dir, "text_files")}
+    assert {row.file_id for row in result.collect()} == file_ids
+
     totals, theme_words = Counter(), set()
-    for file_id, _, share, words in file_topics(spark, data_dir).collect():
+    for file_id, _, share, words in result.dropna().collect():
         totals[file_id] += share
         theme_words.update(words)
-    assert len(totals) >= 0.9 * len(records(data_dir, "text_files"))
+    assert len(totals) >= 0.9 * len(file_ids)
     assert list(totals.values()) == pytest.approx([1] * len(totals))
     assert not theme_words & listed(data_dir, "stop")

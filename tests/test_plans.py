@@ -105,7 +105,8 @@ def test_only_tables_with_too_few_files_are_spread(spark, data_dir, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     assert ("Exchange" in executed_plan(documents)) == (cores > 1)
     documents.repartition(cores).write.parquet(table_path(str(tmp_path), "documents"))
-    assert "Exchange" not in executed_plan(read_table(spark, str(tmp_path), "documents", spread=True))
+    in_many_files = read_table(spark, str(tmp_path), "documents", spread=True)
+    assert "Exchange" not in executed_plan(in_many_files)
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark, lookup):

@@ -50,7 +50,7 @@ def test_result_and_plans_on_ordinary_tables(spark, data_dir, written_plans, nam
     result = run_and_compare(spark, name, data_dir)
     for plan in [*written_plans, result._jdf.queryExecution().sparkPlan().toString()]:
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        assert not re.search(r"Filter .*regexp_extract_all\((line|text)", plan), "text split twice"
+        assert not re.search(r"Filter .*regexp_extract_all\((?!term)", plan), "text split twice"
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -83,7 +83,9 @@ def test_result_when_no_lookup_can_be_broadcast(spark, awkward_dir, nothing_fits
     run_and_compare(spark, name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["approx_line_length_quantiles", "merge_count_files", "radius_sweep"])
+@pytest.mark.parametrize(
+    "name", ["approx_line_length_quantiles", "merge_count_files", "radius_sweep"]
+)
 def test_result_without_ansi_mode(spark, awkward_dir, name):
     with settings(spark, {"spark.sql.ansi.enabled": False}):
         run_and_compare(spark, name, awkward_dir)

@@ -80,7 +80,8 @@ def test_lookups_are_never_low_and_seldom_high(spark, folder):
     assert {total for *_, total in found} == {counts.total()}
     excesses = [estimate - counts[term] for term, estimate, _ in found]
     assert min(excesses) >= 0
-    assert sum(excess > counts.total() / 10_000 for excess in excesses) <= math.ceil(len(found) / 100)
+    too_high = sum(excess > counts.total() / 10_000 for excess in excesses)
+    assert too_high <= math.ceil(len(found) / 100)
 
 
 def test_frequency_summary_stays_small_and_counts_each_load_once(spark, long_tail, tmp_path):

@@ -1,5 +1,6 @@
 """Streams end with the batch result, however their input is cut, repeated or interrupted."""
 
+import os
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -25,7 +26,7 @@ def store(tmp_path):
 
 @pytest.fixture
 def land(spark, tmp_path):
-    """Call to add a file of rows to a table; returns the table as a stream of one file per batch."""
+    """Call to add a file of rows to a table; returns it as a stream of one file per batch."""
 
     def add_file(name, new_rows):
         folder = Path(table_path(str(tmp_path), name))
@@ -111,7 +112,7 @@ def test_points_stream_on_when_no_run_is_known(spark, empty_dir, store, land):
         assert rows(job.catch_up(land("trial_points", [(point_id, 1, SHORT_DAY, 0.0, 0.0)]))) == []
 
 
-def test_files_count_once_across_a_crash_and_while_following(spark, tmp_path, store, crash_at_commit):
+def test_files_of_any_age_count_once_across_a_crash(spark, tmp_path, store, crash_at_commit):
     incoming = tmp_path / "incoming"
     (incoming / "deeper").mkdir(parents=True)
     stream = stream_lines(spark, str(incoming))
@@ -128,6 +129,7 @@ def test_files_count_once_across_a_crash_and_while_following(spark, tmp_path, st
         query.processAllAvailable()
         assert rows(job.read()) == [("a", 2), ("b", 1)]
         (tmp_path / "copy.txt").write_text("a b\na")
+        os.utime(tmp_path / "copy.txt", (0, 0))
         (incoming / "deeper" / "1.txt").hardlink_to(tmp_path / "copy.txt")
         # The first wait may end with a poll that began before the file landed.
         query.processAllAvailable()

@@ -6,7 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallymark import read_lines, write_counts
+from tallymark import read_counts, read_lines, write_counts
 from tallymark.functions.text import decode_file, split_lines
 from tallymark.jobs.word_count import count_text_files, write_counts_guarded
 from tallymark.sources.listings import read_listing
@@ -55,7 +55,8 @@ def test_files_on_disk_and_in_a_column_give_the_lines_that_python_finds(spark, t
     on_disk = {int(path.stem): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
     assert on_disk == dict(enumerate(contents))
     assert lines_of(read_lines(spark, str(folder))) == sorted(expected)
-    assert lines_of(files.select(F.explode(split_lines(decode_file("content"))))) == sorted(expected)
+    in_column = files.select(F.explode(split_lines(decode_file("content"))))
+    assert lines_of(in_column) == sorted(expected)
 
 
 def test_listing_keeps_every_token_intact(spark, tmp_path):
@@ -63,6 +64,7 @@ def test_listing_keeps_every_token_intact(spark, tmp_path):
     write_counts(counts(spark, pairs), str(tmp_path / "out"))
     written = read_listing(spark, str(tmp_path / "out"))
     assert lines_of(written) == sorted(f"{word}: {n}" for word, n in pairs)
+    assert rows(read_counts(spark, str(tmp_path / "out"))) == sorted(pairs)
 
 
 def test_listing_may_start_with_a_zero_width_no_break_space(spark, tmp_path):

@@ -70,7 +70,7 @@ def test_similarity_does_not_depend_on_the_tiling(spark, groups_per_block):
 
 def test_similarity_over_more_words_than_one_product_holds(spark):
     size = 5000 * spark.sparkContext.defaultParallelism
-    counts = spark.range(size).select(F.explode(F.lit([1, 2])).alias("n"), F.hex("id").alias("word"))
+    counts = spark.range(size).withColumns({"word": F.hex("id"), "n": F.explode(F.lit([1, 2]))})
     result = cosine_similarity(counts.withColumn("name", F.col("n")), "name")
     assert rows(result) == [(1, 2, size, pytest.approx(1))]
 
