@@ -50,6 +50,27 @@ def word_positions(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] =
     return runs.select(*keep, "word", "n", F.col("run.pos").alias("positions"))
 
 
+def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The words on which two tables of ``(word, n)`` disagree; none if they are equal.
+
+    Returns ``word``, ``n_before``, ``n_after`` and the ``change``: added, removed, rose or fell.
+    """
+    old, new = F.col("n_before"), F.col("n_after")
+    change = (
+        F.when(old == 0, "added")
+        .when(new == 0, "removed")
+        .when(new > old, "rose")
+        .otherwise("fell")
+    )
+    return (
+        before.select("word", F.col("n").alias("n_before"))
+        .join(after.select("word", F.col("n").alias("n_after")), "word", "full")
+        .fillna(0, ["n_before", "n_after"])
+        .where(old != new)
+        .withColumn("change", change)
+    )
+
+
 def fold_case(counts: DataFrame) -> DataFrame:
     """Merge ``(word, n)`` rows that differ only in case.
 

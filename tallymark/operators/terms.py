@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.functions.columns import or_zero
-from tallymark.functions.text import words
-from tallymark.operators.counting import tokenize, without_repeats
+from tallymark.functions.text import lower_case, words
+from tallymark.operators.counting import fold_case, tokenize, without_repeats
 from tallymark.plans.joins import lookup_join
+from tallymark.plans.workspace import materialize
 
 
 def listed_terms(word_lists: DataFrame, list_name: str) -> DataFrame:
@@ -21,6 +22,45 @@ def listed_terms(word_lists: DataFrame, list_name: str) -> DataFrame:
     return word_lists.where(on_list).select("term").distinct()
 
 
+def audit_terms(entries: DataFrame, counts: DataFrame) -> DataFrame:
+    """Check hand-kept ``(list_name, term)`` entries, each meant as one word, against word counts.
+
+    Returns each entry once, with its ``copies``, its ``n`` occurrences and the ``problem`` that
+    keeps it from matching: 'no_word', 'several_words', 'stray_characters', 'unseen' or null. Where
+    the text has the word in another case or without the stray characters, that is ``suggested``.
+    """
+    term_words = words("term")
+    only_word = F.when(F.size(term_words) == 1, F.get(term_words, 0))
+    problem = (
+        F.when(or_zero(F.array_size(term_words)) == 0, "no_word")
+        .when(only_word.isNull(), "several_words")
+        .when(only_word != F.col("term"), "stray_characters")
+        .when(F.col("n").isNull(), "unseen")
+    )
+    entries = (
+        entries.groupBy("list_name", "term")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("folded", lower_case(only_word))
+    )
+    folded_counts = counts.withColumn("folded", lower_case("word"))
+    spellings = materialize(
+        lookup_join(folded_counts, entries.select("folded").distinct(), "folded"), "spellings"
+    )
+    usual = fold_case(spellings).select(F.col("word").alias("folded"), "usual_spelling")
+    return (
+        entries.join(spellings.select(F.col("word").alias("term"), "n"), "term", "left")
+        .join(usual, "folded", "left")
+        .select(
+            "list_name",
+            "term",
+            "copies",
+            or_zero("n").alias("n"),
+            problem.alias("problem"),
+            F.when(problem.isNotNull(), F.col("usual_spelling")).alias("suggested"),
+        )
+    )
+
+
 def without_terms(df: DataFrame, terms: DataFrame, word_col: str = "word") -> DataFrame:
     """The rows whose word is not on the list.
 

@@ -8,8 +8,10 @@ the circle's ``radius``, each of which is 1 if null.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymark.functions.columns import or_zero
 from tallymark.functions.geometry import squared_distance, within_radius, within_square
 from tallymark.operators.counting import without_repeats
+from tallymark.operators.estimates import hit_ratio
 from tallymark.plans.joins import lookup_join
 from tallymark.plans.ranking import running_totals
 
@@ -59,11 +61,6 @@ def valid_points(points: DataFrame, runs: DataFrame) -> DataFrame:
     return valid.withColumn("hit", within_radius("x", "y", F.col("radius")))
 
 
-def area_estimate() -> Column:
-    """The area that ``hits`` among ``n`` points in a square of ``half_width`` suggest."""
-    return F.try_divide(_square_area() * F.col("hits"), "n")
-
-
 def run_estimates(checked: DataFrame, runs: DataFrame) -> DataFrame:
     """Sum up the result of ``check_points``, with a row for every run.
 
@@ -82,7 +79,7 @@ def run_estimates(checked: DataFrame, runs: DataFrame) -> DataFrame:
         run_settings(runs)
         .join(tallies, "run_id", "left")
         .fillna(0, counts)
-        .select("run_id", *counts, area_estimate().alias("estimate"), std_error.alias("std_error"))
+        .select("run_id", *counts, _area_estimate().alias("estimate"), std_error.alias("std_error"))
     )
 
 
@@ -97,7 +94,7 @@ def estimate_convergence(points: DataFrame, runs: DataFrame) -> DataFrame:
     return (
         running.withColumnRenamed("place", "n")
         .where((F.bit_count(n) == 1) | (n == F.col("group_size")))
-        .select("run_id", n, "hits", area_estimate().alias("estimate"))
+        .select("run_id", n, "hits", _area_estimate().alias("estimate"))
     )
 
 
@@ -107,28 +104,51 @@ def point_uniformity(points: DataFrame, runs: DataFrame) -> DataFrame:
     Returns Pearson's ``chi_square`` over 16 cells, and whether the run is ``suspect`` at the 0.1%
     level, which is null if there are too few points to tell.
     """
+    return _tested_runs(points, runs).select("run_id", "n", "chi_square", "suspect")
 
-    def band(axis: str) -> Column:
-        return sum((F.col(axis) >= F.col("half_width") * cut).cast("int") for cut in _CUTS)
 
-    cell = (band("x") * (len(_CUTS) + 1) + band("y")).alias("cell")
-    cells = without_repeats(valid_points(points, runs), "point_id", "run_id", cell)
-    # In decimals, because the statistic is a small difference between two huge sums.
-    count = F.col("count").cast("decimal(18)")
-    tallies = (
-        cells.groupBy("run_id", "cell")
-        .count()
-        .groupBy("run_id")
-        .agg(F.sum("count").alias("n"), F.sum(count * count).alias("squares"))
+def run_accuracy(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """Hold each run's ``estimate`` against the ``true_area`` of its circle within its square.
+
+    ``z_score`` is the error in standard errors of ``n`` fair points. It is null without points, and
+    where the circle covers the square, so that no estimate can be wrong.
+    """
+    h, r = F.col("half_width"), F.col("radius")
+    beyond_one_side = r * r * F.acos(h / r) - h * F.sqrt(r * r - h * h)
+    true_area = (
+        F.when(r <= h, F.pi() * r * r)
+        .when(r * r < 2 * h * h, F.least(F.pi() * r * r - 4 * beyond_one_side, _square_area()))
+        .otherwise(_square_area())
     )
-    n = F.col("n")
-    excess = _CELLS * F.col("squares") - n.cast("decimal(18)") * n
-    chi_square = F.try_divide(excess.cast("double"), n)
-    suspect = F.when(n >= _MIN_POINTS, chi_square > _CHI_SQUARE_LIMIT)
+    area = F.col("true_area")
+    std_error = F.sqrt(F.try_divide(area * (_square_area() - area), "n"))
+    z_score = F.try_divide(F.col("estimate") - area, std_error)
+    return (
+        _tested_runs(points, runs)
+        .withColumns({"estimate": _area_estimate(), "true_area": true_area})
+        .select("run_id", "n", "estimate", "true_area", z_score.alias("z_score"))
+    )
+
+
+def pooled_pi_estimate(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """Estimate pi from all runs together: ``runs``, ``n``, ``hits``, ``estimate``, ``std_error``.
+
+    A run takes part if it has points, they are not suspect, and its circle fits into its square.
+    Each of its points then hits with probability pi times ``radius^2 / square area``.
+    """
+    n, hits, radius = F.col("n"), F.col("hits"), F.col("radius")
+    usable = (n > 0) & ~F.col("suspect").eqNullSafe(True) & (radius <= F.col("half_width"))
+    hits_per_pi = F.sum(n * radius * radius / _square_area())
     return (
-        runs.join(tallies, "run_id", "left")
-        .fillna(0, ["n"])
-        .select("run_id", n, chi_square.alias("chi_square"), suspect.alias("suspect"))
+        _tested_runs(points, runs)
+        .where(usable)
+        .agg(
+            F.count("*").alias("runs"),
+            or_zero(F.sum(n)).alias("n"),
+            or_zero(F.sum(hits)).alias("hits"),
+            F.try_divide(F.sum(hits), hits_per_pi).alias("estimate"),
+            F.try_divide(F.sqrt(F.sum(hits * (1 - hits / n))), hits_per_pi).alias("std_error"),
+        )
     )
 
 
@@ -167,5 +187,35 @@ def radius_sweep(points: DataFrame, steps: int = 48, step_width: float = 1 / 32)
     return sweep.where(F.col("step") <= steps).withColumn("share", F.try_divide("hits", "n"))
 
 
+def _tested_runs(points: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every run with its settings, ``n``, ``hits``, ``chi_square`` and ``suspect``, in one pass."""
+
+    def band(axis: str) -> Column:
+        return sum((F.col(axis) >= F.col("half_width") * cut).cast("int") for cut in _CUTS)
+
+    cell = (band("x") * (len(_CUTS) + 1) + band("y")).alias("cell")
+    trials = without_repeats(valid_points(points, runs), "point_id", "run_id", cell, "hit")
+    n = F.col("n")
+    # In decimals, because the statistic is a small difference between two huge sums.
+    n_squared = n.cast("decimal(18)") * n.cast("decimal(18)")
+    tallies = (
+        hit_ratio(trials, "hit", by=["run_id", "cell"])
+        .groupBy("run_id")
+        .agg(F.sum(n).alias("n"), F.sum("hits").alias("hits"), F.sum(n_squared).alias("squares"))
+    )
+    chi_square = F.try_divide((_CELLS * F.col("squares") - n_squared).cast("double"), n)
+    suspect = F.when(n >= _MIN_POINTS, chi_square > _CHI_SQUARE_LIMIT)
+    return (
+        run_settings(runs)
+        .join(tallies, "run_id", "left")
+        .fillna(0, ["n", "hits"])
+        .withColumns({"chi_square": chi_square, "suspect": suspect})
+    )
+
+
+def _area_estimate() -> Column:
+    return F.try_divide(_square_area() * F.col("hits"), "n")
+
+
 def _square_area() -> Column:
     return 4 * F.col("half_width") * F.col("half_width")

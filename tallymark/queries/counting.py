@@ -51,16 +51,11 @@ def word_count_ignore_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return counting.fold_case(feed_counts(spark, data_dir))
 
 
-# DuckDB maps letters one by one, so the dotted capital I and the final sigma are spelled out.
-_FINAL_SIGMA = r"([\p{Lu}\p{Ll}]\p{M}*)Σ(\p{M}*(?:$|[^\p{Lu}\p{Ll}\p{M}]))"
-WORD_COUNT_IGNORE_CASE_SQL = rf"""
-WITH spellings AS (
-    SELECT word AS spelling, n, replace(word, 'İ', 'i' || chr(775)) AS dotted,
-           lower(regexp_replace(dotted, '{_FINAL_SIGMA}', '\1ς\2', 'g')) AS folded
-    FROM {sql.FEED_COUNTS})
+WORD_COUNT_IGNORE_CASE_SQL = f"""
 SELECT folded AS word, CAST(sum(n) AS BIGINT) AS n, count(*) AS spellings,
        first(spelling ORDER BY n DESC, spelling) AS usual_spelling
-FROM spellings GROUP BY folded
+FROM (SELECT word AS spelling, {sql.lower_case("word")} AS folded, n FROM {sql.FEED_COUNTS})
+GROUP BY folded
 """
 
 

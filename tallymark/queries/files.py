@@ -6,7 +6,7 @@ from tallymark.jobs.file_changes import ChangingFileCounts
 from tallymark.jobs.folder_counts import FolderCounts
 from tallymark.jobs.word_count import count_text_files
 from tallymark.jobs.word_index import WordIndex
-from tallymark.operators.counting import file_stats
+from tallymark.operators.counting import compare_counts, file_stats
 from tallymark.plans.workspace import new_work_folder
 from tallymark.queries import sql
 from tallymark.sources.listings import read_listing
@@ -87,6 +87,24 @@ SELECT word, n FROM {sql.word_counts(sql.decoded(_FINAL_FILES), "text")}
 """
 
 
+def word_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words whose stored counts the later saves and deletions changed, before and after."""
+    counts = ChangingFileCounts(_files(spark, data_dir), new_work_folder(spark, "file-counts"))
+    counts.initialise()
+    before = counts.read()
+    counts.apply(read_table(spark, data_dir, "file_changes"))
+    return compare_counts(before, counts.read())
+
+
+WORD_COUNT_DRIFT_SQL = f"""
+SELECT word, coalesce(old.n, 0) AS n_before, coalesce(new.n, 0) AS n_after,
+       CASE WHEN old.n ISNULL THEN 'added' WHEN new.n ISNULL THEN 'removed'
+            WHEN new.n > old.n THEN 'rose' ELSE 'fell' END AS change
+FROM {sql.FILE_COUNTS} AS old FULL JOIN ({WORD_COUNT_FILE_CHANGES_SQL}) AS new USING (word)
+WHERE old.n IS DISTINCT FROM new.n
+"""
+
+
 def file_text_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes, lines and words of every file, and whether it is valid UTF-8."""
     return file_stats(_files(spark, data_dir), "content", keep=["file_id"])

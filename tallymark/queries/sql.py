@@ -16,6 +16,13 @@ def words(text: str) -> str:
     return rf"regexp_extract_all({text}, '[\p{{L}}\p{{M}}\p{{N}}]+')"
 
 
+def lower_case(word: str) -> str:
+    """Unicode's full mapping. DuckDB maps letter by letter, so two special cases are added."""
+    final_sigma = r"([\p{Lu}\p{Ll}]\p{M}*)Σ(\p{M}*(?:$|[^\p{Lu}\p{Ll}\p{M}]))"
+    with_dots = f"replace({word}, 'İ', 'i' || chr(775))"
+    return rf"lower(regexp_replace({with_dots}, '{final_sigma}', '\1ς\2', 'g'))"
+
+
 def occurrences(table: str, text: str = "line", split: str | None = None) -> str:
     """The table with one row per ``word`` and ``pos``; ``tokens`` lists the words of the row."""
     return f"""(

@@ -1,11 +1,13 @@
 """Queries that follow the listed words and phrases through the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymark.functions.columns import day_of
 from tallymark.operators import terms
 from tallymark.queries import sql
-from tallymark.queries.inputs import feed_text, word_list
+from tallymark.queries.inputs import feed_counts, feed_text, word_list
+from tallymark.sources.tables import read_table
 
 
 def phrase_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +57,27 @@ FROM (SELECT CAST(written_at AS DATE) AS day, tokens,
             WHERE line NOTNULL AND written_at NOTNULL))
 GROUP BY term, day
 """
+
+
+def word_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stop words and watched words never match, why not, and what was probably meant."""
+    entries = read_table(spark, data_dir, "word_lists")
+    single_words = entries.where(F.col("list_name").isin("stop", "watch"))
+    return terms.audit_terms(single_words, feed_counts(spark, data_dir))
+
+
+WORD_LIST_AUDIT_SQL = f"""
+WITH counts AS (SELECT *, {sql.lower_case("word")} AS folded FROM {sql.FEED_COUNTS}),
+     usual AS (SELECT folded, first(word ORDER BY n DESC, word) AS usual FROM counts GROUP BY ALL),
+     entries AS (
+        SELECT list_name, term, {sql.words("term")} AS tokens, count(*) AS copies
+        FROM word_lists WHERE list_name IN ('stop', 'watch') GROUP BY ALL)
+SELECT list_name, term, copies, coalesce(counts.n, 0) AS n,
+       CASE WHEN term ISNULL OR len(tokens) = 0 THEN 'no_word'
+            WHEN len(tokens) > 1 THEN 'several_words'
+            WHEN tokens[1] <> term THEN 'stray_characters'
+            WHEN word ISNULL THEN 'unseen' END AS problem,
+       CASE WHEN problem IN ('stray_characters', 'unseen') THEN usual END AS suggested
+FROM entries LEFT JOIN counts ON word = term
+LEFT JOIN usual ON usual.folded = {sql.lower_case("tokens[1]")}
+"""

@@ -73,6 +73,38 @@ FROM trial_runs LEFT JOIN cells USING (run_id) GROUP BY run_id
 """
 
 
+def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each run's estimate lies from the area that it should find, in standard errors."""
+    return trials.run_accuracy(_points(spark, data_dir), _runs(spark, data_dir))
+
+
+# An eighth of the area is a triangle up to where the circle leaves the square, and a sector.
+RUN_ACCURACY_SQL = f"""
+SELECT run_id, n, estimate, true_area,
+       (estimate - true_area) / nullif(sqrt(true_area * (4 * h * h - true_area) / n), 0) AS z_score
+FROM (SELECT *, least(sqrt(greatest(r * r - h * h, 0)), h) AS edge,
+             4 * h * edge + 4 * r * r * (pi() / 4 - atan(edge / h)) AS true_area
+      FROM ({RUN_ESTIMATES_SQL}) JOIN {sql.RUN_SETTINGS} USING (run_id))
+"""
+
+
+def pooled_pi_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One estimate of pi from all runs whose points can be trusted."""
+    return trials.pooled_pi_estimate(_points(spark, data_dir), _runs(spark, data_dir))
+
+
+POOLED_PI_ESTIMATE_SQL = f"""
+SELECT count(*) AS runs, CAST(coalesce(sum(run.n), 0) AS BIGINT) AS n,
+       CAST(coalesce(sum(run.hits), 0) AS BIGINT) AS hits,
+       sum(run.hits) / sum(run.n * pow(r / h / 2, 2)) AS estimate,
+       sqrt(sum(pow(run.n * run.std_error / (4 * h * h), 2)))
+           / sum(run.n * pow(r / h / 2, 2)) AS std_error
+FROM ({RUN_ESTIMATES_SQL}) AS run JOIN {sql.RUN_SETTINGS} USING (run_id)
+WHERE run.n > 0 AND r <= h
+  AND run_id NOT IN (SELECT run_id FROM ({POINT_UNIFORMITY_SQL}) WHERE suspect)
+"""
+
+
 def radius_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all points within each of 48 radii, from 1/32 to 1.5."""
     return trials.radius_sweep(_points(spark, data_dir))

@@ -101,9 +101,10 @@ def awkward_tables() -> dict[str, list[tuple]]:
             (3, SHORT_DAY, 0.5, None),
             (4, SHORT_DAY, 1.0, 1.0),
             (5, SHORT_DAY, 1.0, 1.0),
+            (6, SHORT_DAY, 1.0, 1.25),
         ],
         "word_lists": [
-            *(("stop", term) for term in ["ve", "ve", None, "", " ki", "w1"]),
+            *(("stop", term) for term in ["ve", "ve", None, "", " ki", "w1", "W2"]),
             *(("watch", term) for term in ["ki", "ki", "ve", "w3", "w3 ", "a b", "", None, "no"]),
             *(("phrase", term) for term in ["ve ve", "ve, ve", "ki", "ki ve", "ki ve ki ve ki"]),
             *(("phrase", term) for term in ["w0 w0", "w0 w0", "...", "", None, "never seen"]),
@@ -182,7 +183,7 @@ def _trial_points(rng: random.Random) -> list[tuple]:
     points = [(rng.choice([1, 2, 3, 77]), x, y) for x in edges for y in edges]
     points += [(1, rng.uniform(-1, 1), rng.uniform(-1, 1)) for _ in range(300)]
     points += [(2, rng.uniform(0, 2), rng.uniform(-2, 2)) for _ in range(100)]
-    points += [(1, 0.6, 0.8), (1, 3 / 32, 4 / 32), (4, None, 0.0)]
+    points += [(1, 0.6, 0.8), (1, 3 / 32, 4 / 32), (4, None, 0.0), (6, 0.9, 0.9), (6, 0.9, 0.8)]
     rows = [
         (i, run_id, SHORT_DAY + timedelta(minutes=50 * rng.randrange(5)), x, y)
         for i, (run_id, x, y) in enumerate(points)
