@@ -21,6 +21,7 @@ from tallymark.jobs.word_index import WordIndex
 from tallymark.jobs.word_totals import WordTotals
 from tallymark.queries import catalog
 from tallymark.queries.inputs import word_list
+from tallymark.session import session_builder
 from tallymark.sources.listings import WRITE_MODES
 from tallymark.sources.tables import read_table, stream_table
 from tallymark.sources.text_files import stream_lines
@@ -45,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallymark").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"tallymark {args.command}").getOrCreate()
+    spark = session_builder(f"tallymark {args.command}").getOrCreate()
     try:
         args.run(spark, args)
     except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:

@@ -38,7 +38,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         if pa.types.is_floating(got.type):
             assert got.is_null().equals(wanted.is_null()), name
             np.testing.assert_allclose(got, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
-        else:
+        elif not got.equals(wanted):
             differences = [(a, b) for a, b in zip(got.to_pylist(), wanted.to_pylist()) if a != b]
             assert not differences[:5], name
 

@@ -3,9 +3,9 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tallymark.plans.joins import BROADCAST_BYTES, ROWS_PER_SHARD
+from tallymark.session import session_builder
 from tallymark.sources.filesystem import Location
 from tests.awkward_tables import awkward_tables, write_data_dir
 from tests.helpers import settings
@@ -15,11 +15,11 @@ from tests.helpers import settings
 def spark():
     """A time zone with summer time shows any result that wrongly depends on the session's."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tallymark tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
