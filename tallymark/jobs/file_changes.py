@@ -52,11 +52,14 @@ class ChangingFileCounts:
         entry = OwnFolder(self._journal)
         _effective_changes(changes, history).write.parquet(entry.uri)
         accepted = self._read_journal([entry.name])
-        if accepted.isEmpty():
+        lowest, highest = accepted.agg(F.min("file_id"), F.max("file_id")).first()
+        if lowest is None:
             entry.remove()
             return
 
-        replaced = self._content_before(accepted, history)
+        # The range of ids reaches the scans, which skip the row groups that lie outside it.
+        in_range = F.col("file_id").between(lowest, highest)
+        replaced = self._content_before(accepted, history).where(in_range)
         signed = accepted.select("content", F.lit(1).alias("n")).unionByName(
             replaced.select("content", F.lit(-1).alias("n"))
         )

@@ -6,10 +6,10 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from tallymark import hit_ratio, within_radius
+from tallymark import hit_ratio, uniform_draws, within_radius
 from tallymark.operators.bootstrap import bootstrap_ratio
 from tallymark.operators.estimates import estimate_to_precision, pi_estimate
-from tallymark.operators.trials import radius_sweep
+from tallymark.operators.trials import pooled_pi_estimate, radius_sweep, run_accuracy
 from tallymark.queries.estimates import bootstrap_word_share
 from tests.awkward_tables import INF, NAN
 from tests.helpers import draw, executed_plan, listed, records, rows, split_words
@@ -110,6 +110,23 @@ def test_bootstrap_depends_on_the_seed_but_not_on_partitioning(spark):
     assert rows(bootstrap_ratio(units.limit(0), "w", "h", 2)) == [(1, 0, 0, None), (2, 0, 0, None)]
 
 
+def test_fair_runs_are_accurate_and_a_biased_one_is_kept_out_of_the_pool(spark):
+    radii = [0.5, 1.0, 1.2, 2.0, 1.0]
+    runs = spark.createDataFrame(
+        [(run_id, 1.0, radius) for run_id, radius in enumerate(radii)],
+        ["run_id", "half_width", "radius"],
+    )
+    drawn = uniform_draws(spark.range(50_000).toDF("point_id"), "point_id")
+    drawn = drawn.withColumn("run_id", F.col("point_id") % 5)
+    drawn = drawn.withColumn("x", F.col("x") * F.when(F.col("run_id") == 4, 0.5).otherwise(1))
+
+    *fair, covered, biased = [z_score for *_, z_score in rows(run_accuracy(drawn, runs))]
+    assert max(map(abs, fair)) < 4 and covered is None and biased > 10
+    pooled = pooled_pi_estimate(drawn, runs).first()
+    assert (pooled.runs, pooled.n) == (2, 20_000)
+    assert abs(pooled.estimate - math.pi) < 4 * pooled.std_error < 0.1
+
+
 def test_sweep_is_exact_one_bit_either_side_of_every_radius(spark):
     radii = [step * 0.1 for step in range(1, 21)]
     xs = [x for r in radii for x in (math.nextafter(r, 0), r, math.nextafter(r, 9))]

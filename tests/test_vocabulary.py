@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymark.operators.neighbours import adjacent_pairs, graph_rank, word_links
 from tallymark.operators.similarity import cosine_similarity
-from tallymark.operators.terms import phrase_count, word_in_context
+from tallymark.operators.terms import audit_terms, phrase_count, word_in_context
 from tallymark.operators.vocabulary import top_words, trending_words, zipf_fit
 from tests.helpers import rows
 
@@ -89,6 +89,20 @@ def test_phrases_overlap_and_count_in_every_copy_of_a_line(spark):
     assert rows(result) == [("?", 0, 0), ("a", 7, 3), ("a a a a", 0, 0), ("a-a", 4, 2)]
 
 
+def test_audit_tells_why_a_term_never_matches(spark):
+    counts = spark.createDataFrame([("kelo", 5), ("Kelo", 1)], ["word", "n"])
+    entries = terms(spark, None, "KELO", "Kelo", "Kelo", "a b", "kelo ", "nowhere")
+    audit = audit_terms(entries.withColumn("list_name", F.lit("watch")), counts)
+    assert rows(audit.drop("list_name")) == [
+        (None, 1, 0, "no_word", None),
+        ("KELO", 1, 0, "unseen", "kelo"),
+        ("Kelo", 2, 1, None, None),
+        ("a b", 1, 0, "several_words", None),
+        ("kelo ", 1, 0, "stray_characters", "kelo"),
+        ("nowhere", 1, 0, "unseen", None),
+    ]
+
+
 def test_context_stops_at_the_edges_of_its_line(spark):
     lines = spark.createDataFrame([(1, "x a, b c x")] * 2, ["id", "text"])
     result = word_in_context(lines, "id", "text", terms(spark, "x"), width=2)
