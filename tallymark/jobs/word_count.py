@@ -24,10 +24,10 @@ def count_text_files(
     """
     check_token_mode(token_mode)
     check_output(spark, output_path, write_mode)
-    source, target = Location(spark, input_path), Location(spark, output_path)
-    if not source.matches_anything():
+    sources, target = Location(spark, input_path).matches(), Location(spark, output_path)
+    if not sources:
         raise FileNotFoundError(f"no input at {input_path}")
-    if target.holds(source) or source.holds(target):
+    if any(target.holds(source) or source.holds(target) for source in sources):
         raise ValueError(f"input {input_path} and output {output_path} must not overlap")
     counts = word_count(read_lines(spark, input_path), "line", token_mode)
     write_counts(counts, output_path, write_mode)

@@ -38,16 +38,31 @@ def word_count_per_row(
     df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The counts within each row's own text, without a shuffle: ``keep``, ``word`` and ``n``."""
-    return _runs_of_equal_words(df, keep, words(text_col), lambda word: word).drop("run")
+    ordered = F.col("_ordered")
+
+    def count(start: Column, end: Column) -> Column:
+        return F.struct(ordered[start].alias("word"), (end - start).cast("bigint").alias("n"))
+
+    rows = df.select(*keep, F.sort_array(words(text_col)).alias("_ordered"))
+    return _explode_runs(rows, keep, lambda word: word, count)
 
 
 def word_positions(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``word_count_per_row``, with the word's ascending ``positions`` from 0."""
+    ordered = F.col("_ordered")
+
+    def posting(start: Column, end: Column) -> Column:
+        return F.struct(
+            ordered[start]["word"].alias("word"),
+            (end - start).cast("bigint").alias("n"),
+            F.slice(ordered, start + 1, end - start)["pos"].alias("positions"),
+        )
+
     numbered = F.transform(
         words(text_col), lambda word, pos: F.struct(word.alias("word"), pos.alias("pos"))
     )
-    runs = _runs_of_equal_words(df, keep, numbered, lambda item: item["word"])
-    return runs.select(*keep, "word", "n", F.col("run.pos").alias("positions"))
+    rows = df.select(*keep, F.sort_array(numbered).alias("_ordered"))
+    return _explode_runs(rows, keep, lambda item: item["word"], posting)
 
 
 def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -109,29 +124,17 @@ def file_stats(files: DataFrame, content_col: str, keep: Sequence[str] = ()) ->
     )
 
 
-def _runs_of_equal_words(
-    df: DataFrame, keep: Sequence[str], items: Column, word_of: Callable[[Column], Column]
+def _explode_runs(
+    rows: DataFrame,
+    keep: Sequence[str],
+    word_of: Callable[[Column], Column],
+    describe: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Sort each row's items, and emit every ``run`` of ``n`` items that have the same ``word``."""
-    ordered, run_ends = F.col("_ordered"), F.col("_run_ends")
-
-    def word_at(index: Column) -> Column:
-        return word_of(F.get(ordered, index))
-
-    places = F.sequence(F.lit(1), F.size(ordered))
-    runs = (
-        df.select(*keep, F.sort_array(items).alias("_ordered"))
-        .withColumn("_run_ends", F.filter(places, lambda i: ~word_at(i - 1).eqNullSafe(word_at(i))))
-        # From a plain explode Spark would derive a filter that splits the text once per word.
-        .select("*", F.posexplode_outer(run_ends).alias("_number", "_end"))
-        .where(F.col("_end").isNotNull())
-    )
-    start = or_zero(F.get(run_ends, F.col("_number") - 1))
-    n = F.col("_end") - start
-    return runs.select(
-        *keep,
-        # Never null, and declared so: a join on it would else derive that same filter.
-        F.coalesce(word_at(start), F.lit("")).alias("word"),
-        n.cast("bigint").alias("n"),
-        F.slice(ordered, start + 1, n).alias("run"),
-    )
+    """One row for each run of equal words in the array ``_ordered``: ``describe(start, end)``."""
+
+    def ends_run(i: Column) -> Column:
+        return ~word_of(F.get("_ordered", i - 1)).eqNullSafe(word_of(F.get("_ordered", i)))
+
+    ends = F.filter(F.sequence(F.lit(1), F.size("_ordered")), ends_run)
+    runs = F.transform("_ends", lambda end, i: describe(or_zero(F.get("_ends", i - 1)), end))
+    return rows.withColumn("_ends", ends).select(*keep, F.inline(runs))

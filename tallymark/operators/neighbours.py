@@ -13,11 +13,10 @@ _ITERATIONS_PER_CHECKPOINT = 5
 
 def adjacent_pairs(lines: DataFrame, text_col: str) -> DataFrame:
     """One row of ``first_word`` and ``second_word`` for each word and the next in its line."""
+    n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = F.arrays_zip(F.slice("words", 1, n_pairs), F.slice("words", 2, n_pairs))
     split = lines.select(words(text_col).alias("words"))
-    found = split.select("words", F.posexplode_outer("words").alias("pos", "second_word"))
-    return found.where(F.col("pos") > 0).select(
-        F.get("words", F.col("pos") - 1).alias("first_word"), "second_word"
-    )
+    return split.select(F.inline(pairs).alias("first_word", "second_word"))
 
 
 def pair_lift(pairs: DataFrame) -> DataFrame:
@@ -47,8 +46,7 @@ def word_links(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
 
     A word is not linked to itself, and stop words have no links.
     """
-    # From a plain != Spark would derive a null check that splits the text a second time.
-    linked = pairs.where(~F.col("first_word").eqNullSafe(F.col("second_word")))
+    linked = pairs.where(F.col("first_word") != F.col("second_word"))
     for side in pairs.columns:
         linked = without_terms(linked, stop_words, side)
     links = linked.groupBy(

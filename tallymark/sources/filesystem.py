@@ -35,9 +35,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._fs.exists(self._path)
 
-    def matches_anything(self) -> bool:
-        """Like ``exists``, but the path may be a glob."""
-        return bool(self._fs.globStatus(self._path))
+    def matches(self) -> list["Location"]:
+        """What exists at this path, which may be a glob."""
+        found = self._fs.globStatus(self._path) or ()
+        return [Location(self._spark, status.getPath().toString()) for status in found]
 
     def is_file(self) -> bool:
         """Whether there is a file here."""

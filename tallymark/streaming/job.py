@@ -73,11 +73,17 @@ class StreamJob(ABC, Generic[Table]):
         )
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= self._table.progress.get("batch_id", -1):
+        committed = self._table.progress.get("batch_id", -1)
+        if batch_id == committed + 1:
+            self._apply(batch, batch_id)
+        elif batch_id == committed:
             # The batch must still be run, or the stream's state would miss its keys.
             batch.write.format("noop").mode("append").save()
         else:
-            self._apply(batch, batch_id)
+            raise RuntimeError(
+                f"the table holds batch {committed}, but {self._checkpoint_path} goes on with"
+                f" batch {batch_id}; the two must be kept, moved and restored together"
+            )
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Every ready-made query against its SQL, on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -22,45 +23,55 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.fixture
-def written_plans(monkeypatch):
-    """The physical plans of all that a query writes on its way to its result."""
-    plans = []
-    parquet = DataFrameWriter.parquet
-
-    def recording(writer, *args, **kwargs):
-        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
-        parquet(writer, *args, **kwargs)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    return plans
+def check_plan(df):
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Filter .*regexp_extract_all\((?!term)", plan), "text is split twice"
 
 
 def run_and_compare(spark, name, folder):
     result = QUERIES[name](spark, folder)
+    check_plan(result)
     if name in WITHOUT_SQL:
         result.collect()
     else:
         assert_matches_sql(result, sql_beside(QUERIES[name]), folder)
-    return result
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_result_and_plans_on_ordinary_tables(spark, data_dir, written_plans, name):
-    result = run_and_compare(spark, name, data_dir)
-    for plan in [*written_plans, result._jdf.queryExecution().sparkPlan().toString()]:
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-        assert not re.search(r"Filter .*regexp_extract_all\((?!term)", plan), "text split twice"
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """Also check the plans of all that a query writes on its way to its result."""
+    parquet = DataFrameWriter.parquet
 
+    def checking(writer, *args, **kwargs):
+        check_plan(writer._df)
+        parquet(writer, *args, **kwargs)
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_result_on_awkward_tables(spark, awkward_dir, name):
-    run_and_compare(spark, name, awkward_dir)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checking)
+        yield
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, data_dir, awkward_dir, empty_dir):
+    """Run the selected cases of ``test_result`` side by side, as one leaves most cores idle."""
+    folders = {"ordinary": data_dir, "awkward": awkward_dir, "empty": empty_dir}
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_result
+    ]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (name, tables): pool.submit(run_and_compare, spark, name, folders[tables])
+            for name, tables in cases
+        }
 
 
+@pytest.mark.parametrize("tables", ["ordinary", "awkward", "empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_result_on_empty_tables(spark, empty_dir, name):
-    run_and_compare(spark, name, empty_dir)
+def test_result(outcomes, name, tables):
+    outcomes[name, tables].result()
 
 
 @pytest.mark.parametrize(

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallymark.queries import streams
 from tallymark.queries.inputs import word_list
+from tallymark.sources.stored_table import StoredTable
 from tallymark.sources.tables import read_table, stream_table, table_path
 from tallymark.sources.text_files import stream_lines
 from tallymark.streaming.estimates import RunningEstimates, RunningSample
@@ -112,6 +113,13 @@ def test_points_stream_on_when_no_run_is_known(spark, empty_dir, store, land):
         assert rows(job.catch_up(land("trial_points", [(point_id, 1, SHORT_DAY, 0.0, 0.0)]))) == []
 
 
+def test_table_without_its_checkpoint_is_refused(spark, store, land):
+    job = RunningSample(spark, store)
+    StoredTable(spark, store, job.read().schema).replace(job.read(), batch_id=5)
+    with pytest.raises(StreamingQueryException, match="restored together"):
+        job.catch_up(land("feed_lines", [(1, None, None, SHORT_DAY, None)]))
+
+
 def test_files_of_any_age_count_once_across_a_crash(spark, tmp_path, store, crash_at_commit):
     incoming = tmp_path / "incoming"
     (incoming / "deeper").mkdir(parents=True)

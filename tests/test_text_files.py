@@ -107,6 +107,7 @@ def test_count_replaces_output_only_when_told_to(spark, tmp_path):
         ("in", "out", ["letters"], ValueError),
         ("in", "out", ["words", "append"], ValueError),
         ("in", "in/out", [], ValueError),
+        ("*/a.txt", "in", ["words", "overwrite"], ValueError),
         ("in/a.txt", "in", ["words", "overwrite"], ValueError),
     ],
 )
