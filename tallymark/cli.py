@@ -15,7 +15,12 @@ from tallymark.functions.text import TOKEN_MODES
 from tallymark.jobs.file_changes import ChangingFileCounts
 from tallymark.jobs.folder_counts import FolderCounts
 from tallymark.jobs.pi import estimate_pi
-from tallymark.jobs.publish import publish_merged_listings, publish_run_estimates
+from tallymark.jobs.publish import (
+    publish_line_sample,
+    publish_merged_listings,
+    publish_run_estimates,
+)
+from tallymark.jobs.topics import classify_lines, find_file_themes
 from tallymark.jobs.word_count import count_text_files
 from tallymark.jobs.word_index import WordIndex
 from tallymark.jobs.word_totals import WordTotals
@@ -23,6 +28,7 @@ from tallymark.queries import catalog
 from tallymark.queries.inputs import word_list
 from tallymark.session import session_builder
 from tallymark.sources.listings import WRITE_MODES
+from tallymark.sources.stored_table import read_stored, unused_folders
 from tallymark.sources.tables import read_table, stream_table
 from tallymark.sources.text_files import stream_lines
 from tallymark.streaming.estimates import RunningEstimates, RunningSample
@@ -117,6 +123,36 @@ def _estimate_runs(spark: SparkSession, args: Namespace) -> None:
     publish_run_estimates(points, read_table(spark, args.data_dir, "trial_runs"), args.output)
 
 
+def _sample_feed(spark: SparkSession, args: Namespace) -> None:
+    """Publish a repeatable sample of the feed, drawn at each source's own rate."""
+    lines = read_table(spark, args.data_dir, "feed_lines")
+    sources = read_table(spark, args.data_dir, "text_sources")
+    publish_line_sample(lines, sources, args.output, seed=args.seed)
+
+
+def _classify_lines(spark: SparkSession, args: Namespace) -> None:
+    """Learn topics from labelled sources; publish the model, its predictions and its accuracy."""
+    lines = read_table(spark, args.data_dir, "feed_lines")
+    classify_lines(lines, read_table(spark, args.data_dir, "text_sources"), args.output)
+
+
+def _find_themes(spark: SparkSession, args: Namespace) -> None:
+    """Publish the themes of the files and each file's mix of them."""
+    files = read_table(spark, args.data_dir, "text_files")
+    find_file_themes(files, word_list(spark, args.data_dir, "stop"), args.output, args.themes)
+
+
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Show some rows of a table that a job stored."""
+    read_stored(spark, args.store).show(truncate=60)
+
+
+def _list_unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of a stored table that can be expired while no job uses it."""
+    for folder in unused_folders(spark, args.store):
+        print(folder)
+
+
 def _watch_folder(spark: SparkSession, args: Namespace) -> None:
     """Keep word counts current while text files land in a folder."""
     _run_stream(RunningWordCounts(spark, args.store), stream_lines(spark, args.input), args)
@@ -195,10 +231,19 @@ def _parser() -> argparse.ArgumentParser:
     command = add("build-index", _build_index, "data_dir", "store")
     command.add_argument("--buckets", type=int, default=16, help="one for every few GB of text")
 
+    command = add("sample-feed", _sample_feed, "data_dir", "output")
+    command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+
+    command = add("find-themes", _find_themes, "data_dir", "output")
+    command.add_argument("--themes", type=int, default=16, help="how many to look for")
+
     add("find-word", _find_word, "store", "word")
     add("apply-changes", _apply_changes, "data_dir", "store")
     add("merge-listings", _merge_listings, "data_dir", "output")
     add("estimate-runs", _estimate_runs, "data_dir", "output")
+    add("classify-lines", _classify_lines, "data_dir", "output")
+    add("show", _show, "store")
+    add("list-unused", _list_unused, "store")
 
     for command in (
         add("watch-folder", _watch_folder, "input", "store"),

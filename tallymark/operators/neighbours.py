@@ -1,6 +1,6 @@
 """Words that stand next to each other: their counts, their lift and the graph they form."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import words
@@ -9,6 +9,7 @@ from tallymark.plans.joins import ROWS_PER_SHARD, lookup_join, setting
 from tallymark.plans.workspace import held, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
+_MIN_EDGES_PER_TASK = 1_000_000
 
 
 def adjacent_pairs(lines: DataFrame, text_col: str) -> DataFrame:
@@ -98,12 +99,13 @@ def _numbered_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _iterate(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The edges are partitioned and sorted once, and stay in place while the scores move.
 
-    Without hubs the sums of one iteration arrive where the next one joins them, so an iteration is
-    one shuffle. With hubs a second, smaller shuffle copies each score to the shards of its node.
+    An iteration sums the scores by target and sends each sum to the shards of that node. Spark
+    leaves out this second, smaller shuffle when there are no hubs and the partitions line up.
     """
-    has_hubs = not nodes.where(F.col("shards") > 1).isEmpty()
+    n_edges, most_shards = nodes.agg(F.sum("degree"), F.max("shards")).fillna(0).first()
+    has_hubs = most_shards > 1
     keys = ["node", "shard"] if has_hubs else ["node"]
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _edge_partitions(edges.sparkSession, n_edges)
     edges = edges.repartition(partitions, *keys).sortWithinPartitions(*keys)
     scores = nodes.select("node", "shards", F.lit(1.0).alias("score"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
@@ -112,7 +114,7 @@ def _iterate(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float
         for iteration in range(1, iterations + 1):
             sent = scores.withColumn("shard", every_shard) if has_hubs else scores
             scores = (
-                edges.join(sent.hint("merge"), keys)
+                edges.join(sent.repartition(partitions, *keys).hint("merge"), keys)
                 .groupBy("target")
                 .agg(F.max("target_shards"), new_score)
                 .toDF("node", "shards", "score")
@@ -120,3 +122,10 @@ def _iterate(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 scores = materialize(scores, "scores")
     return scores
+
+
+def _edge_partitions(spark: SparkSession, n_edges: int) -> int:
+    """Spark cannot merge cached partitions later, so a small graph is given few from the start."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = max(spark.sparkContext.defaultParallelism, n_edges // _MIN_EDGES_PER_TASK)
+    return min(configured, needed)

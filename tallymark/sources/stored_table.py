@@ -85,7 +85,7 @@ class StoredTable:
 
     def _remove_replaced_folders(self) -> None:
         """Keep a long-running job from piling up copies. Folders of earlier runs are left alone."""
-        in_use = {path.partition("/")[0] for path in self._commit["folders"]}
+        in_use = _folders_in_use(self._commit)
         for folder, version in list(self._last_used.items()):
             if folder.name in in_use:
                 self._last_used[folder] = self._version
@@ -173,17 +173,31 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of the table at ``path``, whichever job keeps it."""
-    root = Location(spark, path)
-    version = _newest_version(root, 0)
-    if not version:
-        raise FileNotFoundError(f"no table is stored at {path}")
-    commit = _commit_file(root, version).read_json()
+    commit = _newest_commit(Location(spark, path))
     schema, visible = StructType.fromJson(commit["schema"]), commit["visible"]
     if "merge" in commit:
         return KeyedTable(spark, path, schema, commit["merge"], commit["keep"], visible).read()
     return StoredTable(spark, path, schema, visible).read()
 
 
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """What earlier or failed runs left behind. It can be expired while no job uses the table."""
+    root = Location(spark, path)
+    in_use = _folders_in_use(_newest_commit(root))
+    return [f"{root.uri}/data/{name}" for name in (root / "data").names() if name not in in_use]
+
+
+def _folders_in_use(commit: dict[str, Any]) -> set[str]:
+    return {path.partition("/")[0] for path in commit["folders"]}
+
+
+def _newest_commit(root: Location) -> dict[str, Any]:
+    version = _newest_version(root, 0)
+    if not version:
+        raise FileNotFoundError(f"no table is stored at {root.uri}")
+    return _commit_file(root, version).read_json()
+
+
 def _commit_file(root: Location, version: int) -> Location:
     return root / f"commits/{version:012d}.json"
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tallymark.cli import main
-from tallymark.queries import catalog, counting, files, listings, streams, trials
+from tallymark.queries import catalog, counting, files, listings, sampling, streams, trials
 from tallymark.sources.listings import read_listing
 from tallymark.sources.stored_table import read_stored
 from tallymark.sources.tables import table_path
@@ -63,6 +63,7 @@ def test_query_is_listed_shown_and_written(spark, awkward_dir, tmp_path, capsys)
         ("count-folders", "", files.WORD_COUNT_BY_FOLDER_SQL),
         ("merge-listings", "totals", listings.MERGE_COUNT_FILES_SQL),
         ("estimate-runs", "estimates", trials.RUN_ESTIMATES_SQL),
+        ("sample-feed", "sample", sampling.BERNOULLI_SAMPLE_SQL),
         ("watch-hours", "", streams.STREAM_HOURLY_WORD_COUNT_SQL),
         ("watch-words", "", streams.STREAM_WATCH_WORD_WINDOWS_SQL),
         ("watch-runs", "", streams.STREAM_HIT_RATIO_SQL),
@@ -76,6 +77,17 @@ def test_job_stores_its_result(spark, awkward_dir, tmp_path, command, table, sql
     assert_matches_sql(stored.drop("half_width"), sql, awkward_dir)
 
 
+def test_learned_results_can_be_shown(spark, awkward_dir, tmp_path, capsys):
+    assert main(["classify-lines", awkward_dir, str(tmp_path)]) == 0
+    assert main(["find-themes", awkward_dir, str(tmp_path), "--themes", "2"]) == 0
+    assert main(["list-unused", str(tmp_path / "model")]) == 0
+    assert capsys.readouterr().out == ""
+    assert main(["show", str(tmp_path / "accuracy")]) == 0
+    assert "held_out" in capsys.readouterr().out
+    themes = read_stored(spark, str(tmp_path / "theme_words")).select("theme").distinct()
+    assert rows(themes) == [(0,), (1,)]
+
+
 def test_index_and_watched_folder(spark, awkward_dir, tmp_path, capsys):
     assert main(["build-index", awkward_dir, str(tmp_path / "index")]) == 0
     assert main(["find-word", str(tmp_path / "index"), "nul"]) == 0

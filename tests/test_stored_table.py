@@ -10,6 +10,7 @@ from tallymark.sources.stored_table import (
     StoredTable,
     publish,
     read_stored,
+    unused_folders,
 )
 from tests.helpers import rows
 
@@ -36,6 +37,8 @@ def test_publishing_again_replaces_the_rows_but_not_under_a_reader(spark, tmp_pa
     publish(one_row(spark, "b", 2), str(tmp_path))
     assert rows(read_stored(spark, str(tmp_path))) == [("b", 2)]
     assert rows(earlier) == [("a", 1)]
+    (unused,) = unused_folders(spark, str(tmp_path))
+    assert rows(spark.read.parquet(unused)) == [("a", 1)]
 
 
 def test_rows_and_progress_change_together_or_not_at_all(spark, tmp_path, crash_at_commit):
