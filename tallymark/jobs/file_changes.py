@@ -9,6 +9,7 @@ from tallymark.plans.joins import lookup_join
 from tallymark.plans.workspace import materialize
 from tallymark.sources.filesystem import Location, OwnFolder
 from tallymark.sources.stored_table import KeyedTable
+from tallymark.sources.tables import read_folders
 
 _JOURNAL_SCHEMA = (
     "file_id BIGINT, version STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT>, content BINARY"
@@ -67,14 +68,13 @@ class ChangingFileCounts:
         self._counts.upsert(corrections, journal=[*entries, entry.name])
 
     def _read_journal(self, entries: list[str]) -> DataFrame:
-        paths = (f"{self._journal.uri}/{entry}" for entry in entries)
-        return self._spark.read.schema(_JOURNAL_SCHEMA).parquet(*paths)
+        paths = [f"{self._journal.uri}/{entry}" for entry in entries]
+        return read_folders(self._spark, paths, _JOURNAL_SCHEMA)
 
     def _content_before(self, accepted: DataFrame, history: DataFrame) -> DataFrame:
         """What the changed files held so far: their last journal entry, or else their original."""
-        known = history.groupBy("file_id").agg(F.max("version").alias("known"))
         # Stored without content, the ids are often small enough to spare the files a shuffle.
-        changed = materialize(accepted.select("file_id").join(known, "file_id", "left"), "changed")
+        changed = materialize(_with_known_version(accepted.select("file_id"), history), "changed")
         versions = self._originals.unionByName(history, allowMissingColumns=True)
         return lookup_join(versions, changed, "file_id").where(
             F.col("version").eqNullSafe(F.col("known"))
@@ -90,6 +90,10 @@ def _effective_changes(changes: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(F.max(version).alias("version"), F.max_by(content, version).alias("content"))
     )
-    known = history.groupBy("file_id").agg(F.max("version").alias("known"))
     is_newer = F.col("known").isNull() | (F.col("version") > F.col("known"))
-    return latest.join(known, "file_id", "left").where(is_newer).drop("known")
+    return _with_known_version(latest, history).where(is_newer).drop("known")
+
+
+def _with_known_version(files: DataFrame, history: DataFrame) -> DataFrame:
+    known = history.groupBy("file_id").agg(F.max("version").alias("known"))
+    return files.join(known, "file_id", "left")

@@ -33,15 +33,14 @@ class FolderCounts:
     def count(self, files: DataFrame, steps: int = 2) -> None:
         """Count those folders of ``(folder, content)`` that are not stored yet.
 
-        They are dealt out over ``steps`` commits, and a stop loses only the step under way. Each
-        file is split once, but each step scans ``files`` unless that is partitioned by folder.
+        They are cut into ``steps`` ranges of names, each committed alone, so a stop loses only the
+        step under way. Where ``files`` is stored by folder, a step reads nothing outside its range.
         """
         if steps < 1:
             raise ValueError(f"need at least one step, got {steps}")
         pending = self._not_stored(files.select("folder", "content"))
-        step = F.pmod(F.xxhash64("folder"), F.lit(steps))
-        for (number,) in sorted(pending.select(step).distinct().collect()):
-            self._store(pending.where(step == number))
+        for first, last in _folder_ranges(pending, steps):
+            self._store(pending.where(F.col("folder").between(first, last)))
 
     def recount(self, files: DataFrame, folder: str) -> None:
         """Count one folder afresh, even if it has no files any more, and touch no other."""
@@ -64,3 +63,16 @@ class FolderCounts:
 
 def _digest() -> Column:
     return F.sha2("folder", 256)
+
+
+def _folder_ranges(files: DataFrame, n: int) -> list[tuple[str, str]]:
+    """At most ``n`` separate ranges of names, first and last included, that cover all folders."""
+    names = files.select("folder").distinct().repartitionByRange(n, "folder")
+    ranges = (
+        names.groupBy(F.spark_partition_id())
+        .agg(F.min("folder"), F.max("folder"), F.bool_or(F.isnull("folder")))
+        .collect()
+    )
+    if any(has_null for *_, has_null in ranges):
+        raise ValueError("every file needs a folder")
+    return sorted((first, last) for _, first, last, _ in ranges)

@@ -56,7 +56,7 @@ class WordTotals:
         received_at = F.col("received_at")
         # The range lets the scan skip other days' files; the list leaves out gaps within it.
         in_range = received_at.between(str(days[0]), str(days[-1] + timedelta(days=1)))
-        load = lines.where(in_range & day_of(received_at).isin(days))
+        load = lines.where(in_range & day_of(received_at).isin([str(day) for day in days]))
         load = without_repeats(load, "line_id", "line", day_of(received_at).alias("day"))
         occurrences = tokenize(load, "line", ["day"]).select(
             "word",

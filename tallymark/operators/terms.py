@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.columns import or_zero
 from tallymark.functions.text import lower_case, words
-from tallymark.operators.counting import fold_case, tokenize, without_repeats
+from tallymark.operators.counting import fold_case, without_repeats
 from tallymark.plans.joins import lookup_join
 from tallymark.plans.workspace import materialize
 
@@ -70,14 +70,6 @@ def without_terms(df: DataFrame, terms: DataFrame, word_col: str = "word") -> Da
     return _flag_listed(df, terms, word_col).where(F.col("_listed").isNull()).drop("_listed")
 
 
-def term_occurrences(
-    lines: DataFrame, text_col: str, terms: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """One row per word that equals a term: the ``keep`` columns, ``pos`` and ``term``."""
-    found = tokenize(lines, text_col, keep).withColumnRenamed("word", "term")
-    return lookup_join(found, terms, "term").select(*keep, "pos", "term")
-
-
 def count_listed_words(
     lines: DataFrame, key_col: str, text_col: str, terms: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -102,15 +94,17 @@ def daily_term_share(
     Lines without text or day are left out. A term that is absent on a day has zero hits.
     """
     lines = lines.where(F.col(text_col).isNotNull() & F.col(day_col).isNotNull())
-    found = term_occurrences(lines, text_col, terms, [key_col, day_col])
-    hits = (
-        without_repeats(found, key_col, day_col, "term")
-        .groupBy("term", day_col)
-        .agg(F.count("*").alias("hits"))
-    )
-    days = without_repeats(lines, key_col, day_col).groupBy(day_col).agg(F.count("*").alias("n"))
+    # A null word stands for the line itself, so that one pass counts both the lines and the hits.
+    term = F.col("term")
+    with_marker = F.array_prepend(words(text_col), F.lit(None).cast("string"))
+    found = lines.select(key_col, day_col, F.explode(with_marker).alias("term"))
+    found = _flag_listed(found, terms, "term").where(term.isNull() | F.col("_listed"))
+    tallies = without_repeats(found, key_col, day_col, "term").groupBy("term", day_col).count()
+    tallies = materialize(tallies, "daily-terms")
+    hits = tallies.withColumnRenamed("count", "hits")
     # The calendar has one entry per day, however many lines there are.
-    calendar = days.agg(F.collect_list(F.struct(day_col, "n"))).scalar()
+    day = F.struct(day_col, F.col("count").alias("n"))
+    calendar = tallies.where(term.isNull()).agg(F.collect_list(day)).scalar()
     report = terms.withColumn("calendar", calendar).select("term", F.inline("calendar"))
     return (
         report.join(hits, ["term", day_col], "left")

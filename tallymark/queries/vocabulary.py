@@ -123,7 +123,7 @@ FROM (SELECT DISTINCT day FROM dated) AS days
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words whose share of a day's text at least tripled against the day before."""
-    dated = read_table(spark, data_dir, "feed_lines").dropna(subset=["written_at"])
+    dated = read_table(spark, data_dir, "feed_lines").where(F.col("written_at").isNotNull())
     lines = without_repeats(dated, "line_id", day_of("written_at").alias("day"), "line")
     return vocabulary.trending_words(word_count(lines, "line", by=["day"]))
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallymark.sources.filesystem import Location, OwnFolder
+from tallymark.sources.tables import read_folders
 
 # A replaced folder stays for this many further commits, so that running readers can finish.
 GRACE_COMMITS = 10
@@ -56,8 +57,8 @@ class StoredTable:
         return rows.where(self._definition["visible"])
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = (f"{self._root.uri}/data/{folder}" for folder in folders)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        paths = [f"{self._root.uri}/data/{folder}" for folder in folders]
+        return read_folders(self._spark, paths, self._schema)
 
     def _write(self, rows: DataFrame, *partition_cols: str) -> OwnFolder:
         folder = OwnFolder(self._root / "data")

@@ -4,9 +4,11 @@ A data folder holds each table as ``<name>.parquet``, which is one file or a fol
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tallymark.sources.filesystem import Location
 
@@ -59,6 +61,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table.repartition(tasks) if tasks else table
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """Read any number of Parquet folders. If there are none, Spark drops the scan from its plan."""
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if paths else rows.limit(0)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:

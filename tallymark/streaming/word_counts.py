@@ -15,7 +15,7 @@ from tallymark.plans.joins import lookup_join
 from tallymark.plans.workspace import held
 from tallymark.sources.filesystem import Location
 from tallymark.sources.stored_table import KeyedTable
-from tallymark.sources.tables import SCHEMAS
+from tallymark.sources.tables import SCHEMAS, read_folders
 from tallymark.streaming.job import StreamJob, drop_repeats
 
 
@@ -48,9 +48,9 @@ class HourlyWordCounts(StreamJob[KeyedTable]):
     def quarantined(self) -> DataFrame:
         """The lines that were set aside, with the ``reason``: 'undated' or 'late'."""
         paths = [self._quarantine.uri] if self._quarantine.exists() else []
-        reader = self._spark.read.schema(f"{SCHEMAS['feed_lines']}, reason STRING")
+        lines = read_folders(self._spark, paths, f"{SCHEMAS['feed_lines']}, reason STRING")
         # A batch that is repeated after a crash appends its lines a second time.
-        return reader.parquet(*paths).distinct()
+        return lines.distinct()
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         written_at = F.col("written_at")

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymark.jobs.file_changes import ChangingFileCounts
@@ -14,13 +15,14 @@ from tallymark.jobs.publish import (
 )
 from tallymark.jobs.word_index import WordIndex
 from tallymark.jobs.word_totals import WordTotals
+from tallymark.queries import catalog
 from tallymark.queries.counting import WORD_COUNT_INCREMENTAL_SQL
 from tallymark.queries.files import WORD_COUNT_BY_FOLDER_SQL, WORD_COUNT_FILE_CHANGES_SQL
 from tallymark.sources.stored_table import read_stored
 from tallymark.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import INF, NAN, SHORT_DAY
 from tests.comparison import assert_matches_sql
-from tests.helpers import draw, executed_plan, rows
+from tests.helpers import draw, executed_plan, rows, settings
 
 
 def commits(folder):
@@ -87,6 +89,37 @@ def test_folder_run_resumes_without_redoing_folders(spark, awkward_dir, tmp_path
     assert commits(tmp_path) == before
 
 
+def test_rows_that_a_job_could_not_place_are_refused(spark, tmp_path):
+    files = spark.createDataFrame([(None, b"a")], "folder STRING, content BINARY")
+    with pytest.raises(ValueError, match="needs a folder"):
+        FolderCounts(spark, str(tmp_path)).count(files)
+    lines = spark.createDataFrame([(1, 1, None, None, "a")], SCHEMAS["feed_lines"])
+    with pytest.raises(ValueError, match="needs a received_at"):
+        WordTotals(spark, str(tmp_path)).apply(lines)
+
+
+@pytest.mark.parametrize(
+    ("query", "column"),
+    [
+        ("word_count_by_folder", "folder"),
+        ("word_count_file_changes", "file_id"),
+        ("word_count_incremental", "received_at"),
+    ],
+)
+def test_last_step_pushes_its_range_to_the_scan(spark, awkward_dir, monkeypatch, query, column):
+    written = []
+    parquet = DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        written.append(writer._df)
+        parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        catalog()[query](spark, awkward_dir)
+        assert f"GreaterThanOrEqual({column}," in executed_plan(written[-1])
+
+
 def test_recount_replaces_one_folder_only(spark, tmp_path):
     def files(*entries):
         return spark.createDataFrame(entries, "folder STRING, content BINARY")
