@@ -66,7 +66,9 @@ def graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         raise ValueError("need at least one iteration and a damping factor from 0 to 1")
     links = materialize(links, "links")
     nodes = _numbered_nodes(links)
-    scores = _iterate(_numbered_edges(links, nodes), nodes, iterations, damping)
+    # Stored, so that the cached edges of a lost executor come back without redoing the joins.
+    edges = materialize(_numbered_edges(links, nodes), "edges")
+    scores = _iterate(edges, nodes, iterations, damping)
     return nodes.join(scores.select("node", "score"), "node").select("word", "strength", "score")
 
 
