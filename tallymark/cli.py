@@ -6,6 +6,7 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,8 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 def _add_load(spark: SparkSession, args: Namespace) -> None:
     """Merge the feed's days that are not counted yet into stored word totals."""
     lines = read_table(spark, args.data_dir, "feed_lines")
+    if args.before:
+        lines = lines.where(lines["received_at"] < str(args.before))
     days = WordTotals(spark, args.store).apply(lines, args.loads)
     print(f"Applied {len(days)} new days")
 
@@ -223,6 +226,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("add-load", _add_load, "data_dir", "store")
     command.add_argument("--loads", type=int, default=1, help="commits to cut the new days into")
+    command.add_argument(
+        "--before", type=date.fromisoformat, help="the first day that is not complete yet"
+    )
 
     command = add("count-folders", _count_folders, "data_dir", "store")
     command.add_argument("--steps", type=int, default=2, help="commits to cut the run into")

@@ -1,6 +1,8 @@
 """Operators take DataFrames and return DataFrames. They know nothing of paths or table names.
 
-Operators on text count every row that they are given. Where a feed may deliver a row more than
-once, pass it through ``counting.without_repeats`` first. Operators that take a ``key_col`` do that
-themselves, after reducing each row to the few numbers they need, so that no text is shuffled.
+An operator counts every row that it is given, unless it says that it counts each key once. Where a
+feed may deliver a row again, pass it through ``counting.without_repeats`` first.
+
+Most operators are lazy. Those that use a costly intermediate result more than once compute it
+right away and store it in the shared folder; see ``plans.workspace``.
 """

@@ -3,6 +3,7 @@
 import pytest
 
 from tallymark.cli import main
+from tallymark.jobs.word_totals import WordTotals
 from tallymark.queries import catalog, counting, files, listings, sampling, streams, trials
 from tallymark.sources.listings import read_listing
 from tallymark.sources.stored_table import read_stored
@@ -58,7 +59,6 @@ def test_query_is_listed_shown_and_written(spark, awkward_dir, tmp_path, capsys)
 @pytest.mark.parametrize(
     ("command", "table", "sql"),
     [
-        ("add-load", "", counting.WORD_COUNT_INCREMENTAL_SQL),
         ("apply-changes", "", files.WORD_COUNT_FILE_CHANGES_SQL),
         ("count-folders", "", files.WORD_COUNT_BY_FOLDER_SQL),
         ("merge-listings", "totals", listings.MERGE_COUNT_FILES_SQL),
@@ -77,6 +77,14 @@ def test_job_stores_its_result(spark, awkward_dir, tmp_path, command, table, sql
     assert_matches_sql(stored.drop("half_width"), sql, awkward_dir)
 
 
+def test_incomplete_days_wait_for_a_later_load(spark, awkward_dir, tmp_path):
+    assert main(["add-load", awkward_dir, str(tmp_path), "--before", "2025-03-09"]) == 0
+    assert str(max(WordTotals(spark, str(tmp_path)).applied_days)) == "2025-03-08"
+    assert main(["add-load", awkward_dir, str(tmp_path)]) == 0
+    totals = read_stored(spark, str(tmp_path))
+    assert_matches_sql(totals, counting.WORD_COUNT_INCREMENTAL_SQL, awkward_dir)
+
+
 def test_learned_results_can_be_shown(spark, awkward_dir, tmp_path, capsys):
     assert main(["classify-lines", awkward_dir, str(tmp_path)]) == 0
     assert main(["find-themes", awkward_dir, str(tmp_path), "--themes", "2"]) == 0
