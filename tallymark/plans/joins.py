@@ -1,16 +1,19 @@
 """Look up a key for each of many rows, however large the lookup and however hot the key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tallymark.functions.columns import or_zero
 from tallymark.plans.workspace import materialize
 from tallymark.sources.filesystem import Location
 
-# Session settings: the stored size up to which a lookup is broadcast, and the number of rows with
-# one key that a single task may be given.
+# Session settings: the decoded size and the number of rows up to which a lookup is broadcast, and
+# the number of rows with one key that a single task may be given.
 BROADCAST_BYTES = "spark.tallymark.broadcastBytes"
+BROADCAST_ROWS = "spark.tallymark.broadcastRows"
 ROWS_PER_SHARD = "spark.tallymark.rowsPerShard"
-_DEFAULTS = {BROADCAST_BYTES: 10 << 20, ROWS_PER_SHARD: 100_000}
+_DEFAULTS = {BROADCAST_BYTES: 24 << 20, BROADCAST_ROWS: 500_000, ROWS_PER_SHARD: 100_000}
 
 # Any key outside the most frequent 100,000 holds less than a 100,000th of the rows.
 _HOT_KEYS = 100_000
@@ -19,7 +22,7 @@ _STREAM_SHARDS = 32
 
 
 def setting(df: DataFrame, name: str) -> int:
-    """The value of ``BROADCAST_BYTES`` or ``ROWS_PER_SHARD`` in the session of ``df``."""
+    """The value of one of this module's settings in the session of ``df``."""
     return int(df.sparkSession.conf.get(name, str(_DEFAULTS[name])))
 
 
@@ -29,21 +32,25 @@ def lookup_join(
     key: str,
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    unique_keys: bool = False,
 ) -> DataFrame:
     """Join ``rows`` with ``lookup`` on ``key``; ``how`` is inner, left, semi or anti.
 
-    ``lookup`` must be no larger than the files it reads: a stored table, perhaps filtered or
-    projected. If it reads no files it is stored first. When those files are small it is broadcast,
-    and ``rows`` is not shuffled. Otherwise the join is shuffled, with each hot key of ``rows`` cut
-    into shards. Finding those keys takes a pass over ``rows``, unless the caller has counted them
-    already and passes ``key_counts`` as ``(key, n)``.
+    ``lookup`` is read twice, so it should be a stored table, perhaps filtered or projected. If it
+    reads no files it is stored first. When it ``fits_broadcast``, ``rows`` is not shuffled.
+    Otherwise the join is shuffled, with each hot key of ``rows`` cut into shards. Finding those
+    keys takes a pass over ``rows``, unless the caller passes ``key_counts`` as ``(key, n)`` or
+    knows that ``rows`` has ``unique_keys``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
     if not lookup.inputFiles():
         lookup = materialize(lookup, "lookup")
-    if _is_small(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
+    # Without the hints, Spark would still broadcast a lookup whose compressed files look small.
+    if unique_keys:
+        return rows.join(lookup.hint("merge"), key, how)
 
     if rows.isStreaming:
         # The keys of a stream cannot be counted ahead, so each one is treated as hot.
@@ -54,16 +61,42 @@ def lookup_join(
     # The task number separates even identical rows, and it is the same when the task is retried.
     rows = rows.withColumn("_shard", F.pmod(F.spark_partition_id(), "_shards"))
     lookup = lookup.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-    return rows.drop("_shards").join(lookup.drop("_shards"), [key, "_shard"], how).drop("_shard")
+    lookup = lookup.drop("_shards").hint("merge")
+    return rows.drop("_shards").join(lookup, [key, "_shard"], how).drop("_shard")
 
 
-def _is_small(lookup: DataFrame) -> bool:
-    room = setting(lookup, BROADCAST_BYTES)
-    for uri in lookup.inputFiles():
-        room -= sum(Location.from_uri(lookup.sparkSession, uri).file_sizes())
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within the session's limits on rows and on decoded bytes.
+
+    Large files settle the question unread. Small files prove nothing, as they may be highly
+    compressed, so their rows are measured.
+    """
+    room = limit = setting(table, BROADCAST_BYTES)
+    for uri in table.inputFiles():
+        room -= sum(Location.from_uri(table.sparkSession, uri).file_sizes())
         if room < 0:
             return False
-    return True
+    row_bytes = _decoded_bytes(F.struct("*"), table.schema)
+    n_rows, n_bytes = table.coalesce(1).agg(F.count("*"), F.sum(row_bytes)).collect()[0]
+    return n_rows <= setting(table, BROADCAST_ROWS) and (n_bytes or 0) <= limit
+
+
+def _decoded_bytes(value: Column, kind: T.DataType) -> Column:
+    """About how much memory a value takes in a row: eight bytes, and its content if that varies."""
+    content = F.lit(0)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum((_decoded_bytes(value[f.name], f.dataType) for f in kind), content)
+    elif isinstance(kind, T.MapType):
+        content = _decoded_bytes(F.map_keys(value), T.ArrayType(kind.keyType))
+        content += _decoded_bytes(F.map_values(value), T.ArrayType(kind.valueType))
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = F.array_size(value).cast("long") * 8
+    elif isinstance(kind, T.ArrayType):
+        zero = F.lit(0).cast("long")
+        content = F.aggregate(value, zero, lambda n, x: n + _decoded_bytes(x, kind.elementType))
+    return or_zero(content).cast("long") + 8
 
 
 def _hot_keys(key_counts: DataFrame, key: str) -> DataFrame:

@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymark.sources.filesystem import Location, OwnFolder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
@@ -25,8 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/tallymark/{application}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -34,10 +35,34 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage as a checkpoint does, and leaves files whose size can be checked.
     """
-    spark = df.sparkSession
-    path = new_work_folder(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _store(df, new_work_folder(df.sparkSession, purpose))
+
+
+class Scratch:
+    """Stored tables that are needed only within a ``with`` block, and are removed at its end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._parent = Location(spark, _application_folder(spark))
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release(*self._folders)
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like ``materialize``, for a table that no result of the block reads."""
+        folder = OwnFolder(self._parent)
+        stored = _store(df, folder.uri)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early. Those that ``store`` did not return are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
 
 
 @contextmanager
@@ -49,6 +74,15 @@ def held(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tallymark/{spark.sparkContext.applicationId}"
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tallymark-")

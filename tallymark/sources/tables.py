@@ -49,14 +49,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read a table under its declared schema.
+    """Read one of a data folder's tables under its declared schema; see ``read_parquet``."""
+    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name], spread)
+
+
+def read_parquet(
+    spark: SparkSession, path: str, schema: str | None = None, spread: bool = False
+) -> DataFrame:
+    """Read the columns that ``schema`` declares, or all of them.
 
     Ask for ``spread`` ahead of work that is heavy per row, such as splitting text. A table with too
     few row groups to keep half the cores busy is then dealt out over them. Larger tables are never
     shuffled for this.
     """
-    path = table_path(data_dir, name)
-    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     tasks = _tasks_to_spread_over(spark, path) if spread else None
     return table.repartition(tasks) if tasks else table
 
