@@ -3,6 +3,8 @@
 Nearness is the exact cosine of TF-IDF vectors. Over all words that would compare subjects, because
 abuse is a few words among hundreds. So the vectors are made of the terms that the labels single
 out: words and word stems that toxic examples hold significantly more often than others do.
+A cosine ignores length and could not tell one slip from a tirade, so every vector that has a term
+also has one fixed anchor term. Its angle to the anchor then shows how much it holds.
 """
 
 import math
@@ -14,18 +16,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import blocks, find, list_array, list_parts, mix, offsets_of, owners, runs
 from tallymark.llm.block_max import BlockMaxIndex, SparseRows
 from tallymark.llm.corpus import id_and_text, labelled_sample, unwrapped
+from tallymark.llm.minhash import sketch
 from tallymark.llm.ordinal import fit_cumulative_link, sigmoid
 from tallymark.llm.words import WHITE_SPACE, Words
 from tallymark.plans.workspace import Scratch
 
 _STEM_BYTES = range(4, 9)
 _MIN_EXAMPLES_PER_TERM = 3
+# About twice the IDF of a term that one text in fifty holds.
+_ANCHOR_WEIGHT = 10.0
 _SCORED = (
     "score DOUBLE, evidence ARRAY<STRUCT<doc_id: BIGINT, similarity: DOUBLE, toxic: BOOLEAN>>"
 )
@@ -93,6 +98,7 @@ def fit_toxicity(
     )
     with Scratch(docs.sparkSession) as scratch:
         sample = labelled_sample(texts, known, max_examples, scratch)
+        sample = scratch.store(_without_near_copies(sample))
         base_rate = sample.agg((F.count_if("label") + 0.5) / (F.count("*") + 1)).first()[0]
         vocabulary = _telling_terms(sample, base_rate, max_terms, false_discovery_rate, scratch)
         schema = "example BIGINT, doc_id BIGINT, label BOOLEAN, terms ARRAY<INT>, counts ARRAY<INT>"
@@ -100,7 +106,7 @@ def fit_toxicity(
     idf = _idf(texts, vocabulary)
     examples = _alike_together(examples, idf)
     vectors, is_toxic = _vectors_of(examples, idf), examples["label"].to_numpy()
-    index = BlockMaxIndex(vectors, len(vocabulary))
+    index = BlockMaxIndex(vectors, len(vocabulary) + 1)
     ids = examples["doc_id"].to_numpy()
     return _calibrated(ToxicityModel(vocabulary, idf, index, ids, is_toxic, base_rate, k), vectors)
 
@@ -125,6 +131,18 @@ def score_toxicity(
     return unwrapped(rows, {name: F.col("scored")[name] for name in ("score", "evidence")})
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """Many variants of one toxic text would make each of its words look telling."""
+    sketches = sketch(sample.select(F.col("example").alias("doc_id"), "text"), 5, n_half_keys=4)
+    keys = F.array(*(F.substring("half_keys", 4 * place + 1, 4) for place in range(4)))
+    keyed = sketches.select(F.col("doc_id").alias("example"), F.explode(keys).alias("key"))
+    # The window and both broadcasts hold no more than a few rows per example.
+    first = F.min("example").over(Window.partitionBy("key", "label"))
+    labelled = keyed.join(F.broadcast(sample.select("example", "label")), "example")
+    later = labelled.withColumn("first", first).where("example != first").select("example")
+    return sample.join(F.broadcast(later), "example", "anti")
+
+
 def _telling_terms(
     sample: DataFrame, base_rate: float, max_terms: int, error_rate: float, scratch: Scratch
 ) -> np.ndarray:
@@ -169,11 +187,11 @@ def _idf(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 
 def _alike_together(examples: pa.Table, idf: np.ndarray) -> pa.Table:
     """Order examples by their heaviest term, which keeps the blocks' maxima tight."""
-    vectors = _vectors_of(examples, idf)
-    row = owners(np.diff(vectors.offsets))
-    by_weight = np.lexsort((-vectors.weights, row))[runs(row)[0]]
+    (offsets, terms), (_, counts) = (list_parts(examples[name]) for name in ("terms", "counts"))
+    row = owners(np.diff(offsets))
+    by_weight = np.lexsort((-counts * idf[terms], row))[runs(row)[0]]
     heaviest = np.full(len(examples), len(idf))
-    heaviest[row[by_weight]] = vectors.terms[by_weight]
+    heaviest[row[by_weight]] = terms[by_weight]
     return examples.take(np.lexsort((examples["example"].to_numpy(), heaviest)))
 
 
@@ -197,7 +215,7 @@ def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     row, lengths = owners(words.counts), words.lengths
     yield row, words.hashes().view(np.int64)
     for n_bytes in _STEM_BYTES:
-        has_stem = lengths >= n_bytes
+        has_stem = lengths > n_bytes
         yield row[has_stem], mix(words.prefixes(n_bytes)[has_stem]).view(np.int64)
 
 
@@ -219,8 +237,12 @@ def _count_terms(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, .
 def _tf_idf(
     offsets: np.ndarray, terms: np.ndarray, counts: np.ndarray, idf: np.ndarray
 ) -> SparseRows:
-    row, weights = owners(np.diff(offsets)), (1 + np.log(counts)) * idf[terms]
-    return SparseRows(offsets, terms, weights / np.sqrt(np.bincount(row, weights**2))[row])
+    """Vectors of length 1. The anchor is the term after the vocabulary's last."""
+    sizes = np.diff(offsets)
+    ends, sizes = offsets[1:][sizes > 0], sizes + (sizes > 0)
+    weights = np.insert((1 + np.log(counts)) * idf[terms], ends, _ANCHOR_WEIGHT)
+    lengths = np.sqrt(np.bincount(owners(sizes), weights**2))[owners(sizes)]
+    return SparseRows(offsets_of(sizes), np.insert(terms, ends, len(idf)), weights / lengths)
 
 
 def _vectors_of(examples: pa.Table, idf: np.ndarray) -> SparseRows:
