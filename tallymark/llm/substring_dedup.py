@@ -127,7 +127,8 @@ def _cut_batch(texts: pa.Array, intervals: pa.Array) -> pa.Array:
     n_removed = np.zeros(len(texts), np.int64)
     for block in blocks([pa.record_batch({"text": texts, "intervals": intervals})]):
         words, done = Words.split(block["text"]), len(n_words)
-        for row in np.flatnonzero(pc.list_value_length(block["intervals"])):
+        n_intervals = pc.list_value_length(block["intervals"]).to_numpy()
+        for row in np.flatnonzero((n_intervals > 0) & (words.counts > 0)):
             cuts = block["intervals"][row].as_py()
             shortened[done + row], n_removed[done + row] = _cut_text(words, row, cuts)
         n_words += words.counts.tolist()
