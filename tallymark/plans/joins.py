@@ -20,6 +20,12 @@ _HOT_KEYS = 100_000
 _MAX_SHARDS = 10_000
 _STREAM_SHARDS = 32
 
+# A Bloom filter has one 64-bit slot for a few keys, up to 64 MB of slots and their numbers.
+_KEYS_PER_SLOT = 4
+_MAX_SLOTS = 4 << 20
+
+_SHORT_KEY_BYTES = 32
+
 
 def setting(df: DataFrame, name: str) -> int:
     """The value of one of this module's settings in the session of ``df``."""
@@ -65,6 +71,34 @@ def lookup_join(
     return rows.drop("_shards").join(lookup, [key, "_shard"], how).drop("_shard")
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, key: str, n_keys: int) -> DataFrame:
+    """Drop, without a shuffle, nearly all ``rows`` whose key is not among about ``n_keys`` keys.
+
+    This goes ahead of a join that keeps few of many wide rows, when even the keys are too many to
+    broadcast. A Bloom filter of bounded size is broadcast instead. It never drops a match; of the
+    other rows it lets one in 200 through up to 16 million keys, and more beyond that.
+    """
+    slots = min(_MAX_SLOTS, n_keys // _KEYS_PER_SLOT + 1)
+    hashed = {"_hash": F.xxhash64(F.col(key).cast("string"))}
+    slot = F.pmod(F.shiftright("_hash", 24), F.lit(slots)).alias("_slot")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(_hash >> {6 * i} & 63))" for i in range(4)))
+    bloom = keys.withColumns(hashed).groupBy(slot).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.withColumns(hashed).select("*", slot).join(F.broadcast(bloom), "_slot")
+    return tested.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
+
+
+def frequent_part(lookup: DataFrame, key: str, frequency: Column) -> DataFrame:
+    """Store as many of a lookup's most frequent rows as may be broadcast.
+
+    The key must be a string, and the other columns numbers. In natural text these rows answer most
+    lookups, so that only the long tail is left for a shuffled join.
+    """
+    row_bytes = 8 * (len(lookup.columns) + 1) + _SHORT_KEY_BYTES
+    room = min(setting(lookup, BROADCAST_ROWS), setting(lookup, BROADCAST_BYTES) // row_bytes)
+    short = lookup.where(F.octet_length(key) <= _SHORT_KEY_BYTES)
+    return materialize(short.orderBy(frequency.desc(), key).limit(room), "frequent-keys")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is within the session's limits on rows and on decoded bytes.
 

@@ -6,7 +6,8 @@ They go through Hadoop's file system, so they accept the same paths and credenti
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from contextlib import closing
 from typing import Any
 from urllib.parse import unquote
 
@@ -37,7 +38,7 @@ class Location:
 
     def matches(self) -> list["Location"]:
         """What exists at this path, which may be a glob."""
-        found = self._fs.globStatus(self._path) or ()
+        found = self._glob(self.uri)
         return [Location(self._spark, status.getPath().toString()) for status in found]
 
     def is_file(self) -> bool:
@@ -56,13 +57,36 @@ class Location:
 
     def file_sizes(self) -> Iterator[int]:
         """The sizes of the data files at or below this location, listed only as far as needed."""
-        pending = [self._path]
-        while pending:
-            for status in self._fs.listStatus(pending.pop()):
-                if status.isDirectory():
-                    pending.append(status.getPath())
-                elif not status.getPath().getName().startswith(("_", ".")):
-                    yield status.getLen()
+        return (status.getLen() for status in self._data_files())
+
+    def parquet_columns(self) -> list[str] | None:
+        """The column names in the footer of one data file here; None if there is no file."""
+        for status in self._data_files():
+            parquet = self._spark._jvm.org.apache.parquet.hadoop
+            source = parquet.util.HadoopInputFile.fromStatus(status, self._fs.getConf())
+            with closing(parquet.ParquetFileReader.open(source)) as reader:
+                schema = reader.getFileMetaData().getSchema()
+                return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+        return None
+
+    def hidden_entries(self) -> Iterator[str]:
+        """What Spark's readers pass over below this folder, apart from Spark's own marker files."""
+        level = self.uri
+        while self._glob(f"{level}/*"):
+            for status in self._glob(f"{level}/[_.]*"):
+                path = status.getPath().toString()
+                if not path.endswith(("/_SUCCESS", ".crc")):
+                    yield path
+            level += "/[^_.]*"
+
+    def sibling(self, name: str) -> "Location":
+        """Another entry of the folder that holds this one."""
+        return Location(self._spark, f"{self._path.getParent()}/{name}")
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder; never replace anything."""
+        if target.exists() or not self._fs.rename(self._path, target._path):
+            raise FileExistsError(f"{target.uri} exists already")
 
     def make_folder(self) -> None:
         """Create this folder and its parents if they are missing."""
@@ -78,21 +102,34 @@ class Location:
 
     def create_json(self, content: Any) -> None:
         """Create a small JSON file that appears whole or not at all; never replace one."""
-        draft = Location(self._spark, f"{self._path.getParent()}/.{uuid.uuid4().hex}.draft")
+        draft = self.sibling(f".{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft._path, self._path):
-            raise FileExistsError(f"{self.uri} exists already")
+        draft.move_to(self)
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._fs.globStatus(Location(self._spark, pattern)._path) or ()
+
+    def _data_files(self) -> Iterator:
+        pending = [self._path]
+        while pending:
+            for status in self._fs.listStatus(pending.pop()):
+                if status.getPath().getName().startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield status
 
 
 class OwnFolder(Location):
     """A folder under a fresh random name: the only kind of path that the library ever removes."""
 
-    def __init__(self, parent: Location) -> None:
-        self.name = uuid.uuid4().hex
+    def __init__(self, parent: Location, prefix: str = "") -> None:
+        self.name = prefix + uuid.uuid4().hex
         super().__init__(parent._spark, f"{parent.uri}/{self.name}")
 
     def remove(self) -> None:

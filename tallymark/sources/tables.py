@@ -56,13 +56,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 def read_parquet(
     spark: SparkSession, path: str, schema: str | None = None, spread: bool = False
 ) -> DataFrame:
-    """Read the columns that ``schema`` declares, or all of them.
+    """Read the columns that ``schema`` declares, or all of them. A declared one must be there.
 
     Ask for ``spread`` ahead of work that is heavy per row, such as splitting text. A table with too
     few row groups to keep half the cores busy is then dealt out over them. Larger tables are never
     shuffled for this.
     """
     table = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    if schema:
+        _check_columns(table, path)
     tasks = _tasks_to_spread_over(spark, path) if spread else None
     return table.repartition(tasks) if tasks else table
 
@@ -78,10 +80,11 @@ def stream_table(
 ) -> DataFrame:
     """Read a table's present and future files as a stream, about ``batch_bytes`` per batch."""
     path = table_path(data_dir, name)
-    if Location(spark, path).is_file():
-        # The stream reader takes a folder or a glob, so a lone file is named by a glob.
-        path = table_path(data_dir, f"{{{name}}}")
-    return file_stream(spark, batch_bytes).schema(SCHEMAS[name]).parquet(path)
+    # The stream reader takes a folder or a glob, so a lone file is named by a glob.
+    source = table_path(data_dir, f"{{{name}}}") if Location(spark, path).is_file() else path
+    stream = file_stream(spark, batch_bytes).schema(SCHEMAS[name]).parquet(source)
+    _check_columns(stream, path)
+    return stream
 
 
 def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
@@ -89,6 +92,18 @@ def file_stream(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
 
 
+def _check_columns(table: DataFrame, path: str) -> None:
+    """Spark would read a column that the files lack as nulls."""
+    present = Location(table.sparkSession, path).parquet_columns() or table.columns
+    present = {name.lower() for name in present}
+    missing = [name for name in table.columns if name.lower() not in present]
+    if missing:
+        # Columns may also come from the names of partition folders, which takes a listing to see.
+        missing = sorted(set(missing) - set(table.sparkSession.read.parquet(path).columns))
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+
+
 def _tasks_to_spread_over(spark: SparkSession, path: str) -> int | None:
     cores = spark.sparkContext.defaultParallelism
     row_groups = total_bytes = 0

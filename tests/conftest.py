@@ -3,12 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallymark.plans.joins import BROADCAST_BYTES, ROWS_PER_SHARD
 from tallymark.session import session_builder
 from tallymark.sources.filesystem import Location
 from tests.awkward_tables import awkward_tables, write_data_dir
-from tests.helpers import settings
+from tests.helpers import executed_plan, settings
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +31,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -51,6 +54,20 @@ def nothing_fits(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """The executed plans of all the Parquet tables that are written from now on."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans.append(executed_plan(writer._df))
+        parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        yield plans
+
+
 @pytest.fixture
 def crash_at_commit(monkeypatch):
     """Call with n to stop the job at its nth commit from now, just before it or just after it."""

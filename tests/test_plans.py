@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallymark.plans.joins import lookup_join
+from tallymark.plans.joins import BROADCAST_ROWS, fits_broadcast, lookup_join, narrowed
 from tallymark.plans.ranking import running_totals, top_k, top_k_per_group
-from tallymark.plans.workspace import materialize, shared_folder
-from tallymark.sources.tables import read_table, table_path
+from tallymark.plans.workspace import Scratch, materialize, shared_folder
+from tallymark.sources.filesystem import Location
+from tallymark.sources.tables import read_table, stream_table, table_path
 from tests.helpers import executed_plan, rows, settings
 
 
@@ -57,6 +58,35 @@ def test_large_lookup_spreads_identical_rows(skewed, lookup, nothing_fits, many_
     assert largest_task_share(lookup_join(copies, lookup, "key", "left")) < 0.2
 
 
+@pytest.mark.parametrize("wrap", ["{}", "array(struct({}))", "map(1, {})"])
+def test_gigabyte_that_compresses_to_nothing_is_not_broadcast(spark, skewed, wrap):
+    value = F.expr(wrap.format("repeat('x', 50000)")).alias("value")
+    bulky = materialize(spark.range(20_000).select(F.col("id").alias("key"), value), "bulky")
+    sizes = (Location.from_uri(spark, uri).file_sizes() for uri in bulky.inputFiles())
+    assert sum(map(sum, sizes)) < 1 << 20
+    plan = lookup_join(skewed, bulky, "key", unique_keys=True)._jdf.queryExecution().sparkPlan()
+    assert "Broadcast" not in plan.toString()
+
+
+def test_too_many_rows_are_not_broadcast(spark, lookup):
+    stored = materialize(lookup, "numbers")
+    with settings(spark, {BROADCAST_ROWS: 99}):
+        assert not fits_broadcast(stored)
+        assert fits_broadcast(stored.where("key > 0"))
+
+
+def test_unique_keys_need_no_salt(spark, lookup, nothing_fits):
+    joined = lookup_join(spark.range(99, 101).toDF("key"), lookup, "key", "left", unique_keys=True)
+    assert rows(joined) == [(99, "63"), (100, None)]
+    assert "_shard" not in executed_plan(joined)
+
+
+def test_narrowing_keeps_every_match_and_few_other_rows(spark):
+    kept = narrowed(spark.range(100_000), spark.range(0, 100_000, 50), "id", 2000)
+    assert kept.where("id % 50 = 0").count() == 2000
+    assert kept.count() < 3000
+
+
 def test_join_that_would_repeat_lookup_rows_is_refused(skewed, lookup):
     with pytest.raises(ValueError, match="join type"):
         lookup_join(skewed, lookup, "key", "full")
@@ -115,6 +145,29 @@ def test_intermediate_results_go_to_the_shared_folder(spark, lookup):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_scratch_removes_its_own_tables_only(spark, lookup):
+    def exists(path):
+        return Location.from_uri(spark, path).exists()
+
+    lasting = materialize(lookup, "numbers")
+    with Scratch(spark) as scratch:
+        early, late = scratch.store(lookup), scratch.store(lookup)
+        paths = [table.inputFiles()[0] for table in (lasting, early, late)]
+        scratch.release(lasting, early)
+        assert list(map(exists, paths)) == [True, False, True]
+    assert list(map(exists, paths)) == [True, False, False]
+
+
+def test_missing_column_is_an_error_unless_folders_supply_it(spark, tmp_path):
+    entries = spark.createDataFrame([("stop", "a")], "list_name STRING, term STRING")
+    entries.write.partitionBy("list_name").parquet(table_path(str(tmp_path), "word_lists"))
+    entries.write.parquet(table_path(str(tmp_path), "documents"))
+    assert read_table(spark, str(tmp_path), "word_lists").first().list_name == "stop"
+    for read in (read_table, stream_table):
+        with pytest.raises(ValueError, match="has no column doc_id, lang, source, text"):
+            read(spark, str(tmp_path), "documents")
+
+
 def test_cluster_must_name_its_shared_folder():
     def session(master, conf):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
