@@ -8,6 +8,7 @@ progress thus change together or not at all, which makes a repeated step safe to
 A table has one writer at a time, and any number of readers.
 """
 
+import time
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -18,8 +19,9 @@ from pyspark.sql.types import StructType
 from tallymark.sources.filesystem import Location, OwnFolder
 from tallymark.sources.tables import read_folders
 
-# A replaced folder stays for this many further commits, so that running readers can finish.
-GRACE_COMMITS = 10
+# Session setting: how many seconds a replaced folder stays, so that running readers can finish.
+RETENTION_SECONDS = "spark.tallymark.retentionSeconds"
+_DEFAULT_RETENTION = 24 * 60 * 60
 
 
 class StoredTable:
@@ -37,7 +39,7 @@ class StoredTable:
         self._definition: dict[str, Any] = {"schema": self._schema.jsonValue(), "visible": visible}
         self._version = 0
         self._commit: dict[str, Any] = {"folders": {}, "progress": {}}
-        self._last_used: dict[OwnFolder, int] = {}
+        self._replaced_at: dict[OwnFolder, float | None] = {}
 
     @property
     def progress(self) -> dict[str, Any]:
@@ -53,6 +55,10 @@ class StoredTable:
         self._latest()
         self._make_current({self._write(rows).name: 1}, progress)
 
+    def record(self, **progress: Any) -> None:
+        """Commit progress that leaves the rows as they are."""
+        self._make_current(self._latest()["folders"], progress)
+
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where(self._definition["visible"])
 
@@ -64,7 +70,7 @@ class StoredTable:
         folder = OwnFolder(self._root / "data")
         columns = (F.col(field.name).cast(field.dataType) for field in self._schema)
         rows.select(*columns, *partition_cols).write.parquet(folder.uri, partitionBy=partition_cols)
-        self._last_used[folder] = self._version
+        self._replaced_at[folder] = None
         return folder
 
     def _latest(self) -> dict[str, Any]:
@@ -86,13 +92,16 @@ class StoredTable:
 
     def _remove_replaced_folders(self) -> None:
         """Keep a long-running job from piling up copies. Folders of earlier runs are left alone."""
-        in_use = _folders_in_use(self._commit)
-        for folder, version in list(self._last_used.items()):
+        in_use, now = _folders_in_use(self._commit), time.monotonic()
+        retention = float(self._spark.conf.get(RETENTION_SECONDS, str(_DEFAULT_RETENTION)))
+        for folder, replaced_at in list(self._replaced_at.items()):
             if folder.name in in_use:
-                self._last_used[folder] = self._version
-            elif self._version - version > GRACE_COMMITS:
+                continue
+            if replaced_at is None:
+                self._replaced_at[folder] = now
+            elif now - replaced_at >= retention:
                 folder.remove()
-                del self._last_used[folder]
+                del self._replaced_at[folder]
 
 
 class KeyedTable(StoredTable):

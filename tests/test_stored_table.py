@@ -1,10 +1,13 @@
 """Tables that change by commits."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallymark.sources import stored_table
 from tallymark.sources.stored_table import (
+    RETENTION_SECONDS,
     KeyedTable,
     PartitionedTable,
     StoredTable,
@@ -12,7 +15,7 @@ from tallymark.sources.stored_table import (
     read_stored,
     unused_folders,
 )
-from tests.helpers import rows
+from tests.helpers import rows, settings
 
 SCHEMA = "word STRING, n BIGINT"
 
@@ -88,11 +91,18 @@ def test_partitions_are_replaced_and_read_separately(spark, tmp_path):
 
 
 def test_only_replaced_folders_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "GRACE_COMMITS", 1)
+    clock = SimpleNamespace(monotonic=lambda: 0)
+    monkeypatch.setattr(stored_table, "time", clock)
     earlier_run = publish(one_row(spark, "earlier", 0), str(tmp_path))
     table = StoredTable(spark, str(tmp_path), SCHEMA)
-    for n in range(4):
-        table.replace(one_row(spark, "a", n))
+    with settings(spark, {RETENTION_SECONDS: 60}):
+        table.replace(one_row(spark, "a", 0))
+        slow_reader = table.read()
+        for n in range(12):
+            table.replace(one_row(spark, "a", n))
+        assert rows(slow_reader) == [("a", 0)]
+        clock.monotonic = lambda: 60
+        table.replace(one_row(spark, "a", 99))
     assert len(list((tmp_path / "data").iterdir())) == 3
     assert rows(earlier_run) == [("earlier", 0)]
-    assert rows(table.read()) == [("a", 3)]
+    assert rows(table.read()) == [("a", 99)]
