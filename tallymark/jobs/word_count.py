@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.functions.listing import is_writable
 from tallymark.functions.text import check_token_mode
 from tallymark.operators.counting import word_count
-from tallymark.plans.workspace import materialize
+from tallymark.plans.workspace import Scratch
 from tallymark.sources.filesystem import Location
-from tallymark.sources.listings import check_output, write_counts
-from tallymark.sources.text_files import read_lines
+from tallymark.sources.listings import check_output, new_output, write_counts
+from tallymark.sources.text_files import read_lines, report_skipped
 
 
 def count_text_files(
@@ -29,6 +29,7 @@ def count_text_files(
         raise FileNotFoundError(f"no input at {input_path}")
     if any(target.holds(source) or source.holds(target) for source in sources):
         raise ValueError(f"input {input_path} and output {output_path} must not overlap")
+    report_skipped(spark, input_path)
     counts = word_count(read_lines(spark, input_path), "line", token_mode)
     write_counts(counts, output_path, write_mode)
 
@@ -40,8 +41,9 @@ def write_counts_guarded(
 
     Those go to a Parquet table at ``quarantine_path``, unrepaired and with their counts.
     """
-    for path in (output_path, quarantine_path):
-        check_output(counts.sparkSession, path, write_mode)
-    counts = materialize(counts, "counts")
-    counts.where(~is_writable("word")).write.mode(write_mode).parquet(quarantine_path)
-    write_counts(counts.where(is_writable("word")), output_path, write_mode)
+    spark = counts.sparkSession
+    check_output(spark, output_path, write_mode)
+    with new_output(spark, quarantine_path, write_mode) as quarantine, Scratch(spark) as scratch:
+        counts = scratch.store(counts)
+        counts.where(~is_writable("word")).write.parquet(quarantine)
+        write_counts(counts.where(is_writable("word")), output_path, write_mode)

@@ -1,16 +1,24 @@
 """Count listings: folders of text files with one ``word: n`` line per word."""
 
+import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.listing import entry_count, entry_word, format_entry
-from tallymark.functions.text import split_lines
-from tallymark.sources.filesystem import Location
+from tallymark.sources.filesystem import Location, OwnFolder
 
 # Appending is not offered, because it would name words twice.
 WRITE_MODES = ("errorifexists", "overwrite")
 
-_LINES_PER_FILE = 500_000
+_BOM = "\ufeff"
+# The low bits of a monotonically increasing id number the rows of a task.
+_ROW_IN_TASK = (1 << 33) - 1
+
+_log = logging.getLogger(__name__)
 
 
 def check_output(spark: SparkSession, path: str, mode: str) -> None:
@@ -21,24 +29,45 @@ def check_output(spark: SparkSession, path: str, mode: str) -> None:
         raise FileExistsError(f"{path} exists already; use write mode 'overwrite' to replace it")
 
 
-def write_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``(word, n)`` rows as a listing, every task to its own files.
+@contextmanager
+def new_output(spark: SparkSession, path: str, mode: str) -> Iterator[str]:
+    """A fresh folder to write to, which takes the place of ``path`` if the block succeeds.
 
-    Nothing is quoted or escaped, so a word that is null or holds CR or LF fails the write.
+    After a failure ``path`` is as it was. What it held before a success is moved to a hidden folder
+    beside it, for its owner to expire.
     """
-    check_output(counts.sparkSession, path, mode)
-    lines = counts.select(format_entry("word", "n").alias("line"))
-    lines.write.mode(mode).option("maxRecordsPerFile", _LINES_PER_FILE).text(path)
+    check_output(spark, path, mode)
+    target = Location(spark, path)
+    draft = OwnFolder(target.sibling(""), prefix=".draft-")
+    try:
+        yield draft.uri
+        if mode == "overwrite" and target.exists():
+            kept = target.sibling(f".replaced-{uuid.uuid4().hex}")
+            target.move_to(kept)
+            _log.info("The earlier content of %s is now at %s", path, kept.uri)
+        draft.move_to(target)
+    finally:
+        draft.remove()
 
 
-def read_listing(spark: SparkSession, path: str) -> DataFrame:
-    """Read back what ``write_counts`` wrote, one ``line`` per row.
+def write_counts(counts: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ``(word, n)`` rows as a listing, every task to its own file, as a ``new_output``.
 
-    Spark's line reader would take a first word that starts with U+FEFF for a BOM and cut it. So the
-    files, whose length the writer limits, are read whole and split here.
+    Nothing is quoted or escaped, so a word that is null or holds CR or LF fails the write. Readers
+    take a file's first U+FEFF for a BOM; a file whose first word starts with one gets a real BOM.
     """
-    files = spark.read.text(path, wholetext=True)
-    return files.select(F.explode(split_lines("value")).alias("line"))
+    lines = counts.select(
+        format_entry("word", "n").alias("line"),
+        (F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0).alias("first"),
+    )
+    bom = F.when(F.col("first") & F.col("line").startswith(_BOM), _BOM).otherwise("")
+    with new_output(counts.sparkSession, path, mode) as folder:
+        lines.select(F.concat(bom, "line")).write.option("maxRecordsPerFile", 0).text(folder)
+
+
+def read_listing(spark: SparkSession, path: str) -> DataFrame:
+    """Read back what ``write_counts`` wrote, one ``line`` per row. Large files are split."""
+    return spark.read.text(path).toDF("line")
 
 
 def read_counts(spark: SparkSession, path: str) -> DataFrame:

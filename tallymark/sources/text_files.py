@@ -1,8 +1,10 @@
 """Folders of plain text files, read as lines or unpacked from a table of file contents."""
 
+import logging
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +19,9 @@ ship_with_tasks(__name__)
 
 # Unpacked files are dealt out over subfolders, as file systems limit the entries of one folder.
 _SUBFOLDERS = 16
+_REPORTED_NAMES = 100
+
+_log = logging.getLogger(__name__)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -25,11 +30,20 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     LF, CRLF and CR end a line. Blank lines count, a final line end adds none, one leading BOM per
     file is dropped and invalid UTF-8 is read as U+FFFD. As everywhere in Spark, large files are
     split between tasks, compressed files are recognised by their extension, and names that start
-    with ``_`` or ``.`` are skipped.
+    with ``_`` or ``.`` are skipped; ``report_skipped`` names them.
     """
     return _as_lines(spark.read.text(path, recursiveFileLookup=True))
 
 
+def report_skipped(spark: SparkSession, path: str) -> None:
+    """Warn of the files and folders below ``path`` that are not read because of their names."""
+    hidden = (name for found in Location(spark, path).matches() for name in found.hidden_entries())
+    for name in islice(hidden, _REPORTED_NAMES):
+        _log.warning("Skipped %s, as its name starts with _ or a dot", name)
+    if next(hidden, None):
+        _log.warning("Skipped more such names")
+
+
 def stream_lines(
     spark: SparkSession, path: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tallymark.jobs.word_count import count_text_files, write_counts_guarded
 from tallymark.sources.listings import read_listing
 from tallymark.sources.text_files import unpack_files
 from tests.awkward_tables import BOM, ODD_CONTENTS
-from tests.helpers import rows
+from tests.helpers import rows, settings
 
 
 def lines_of(df):
@@ -68,8 +68,34 @@ def test_listing_keeps_every_token_intact(spark, tmp_path):
 
 
 def test_listing_may_start_with_a_zero_width_no_break_space(spark, tmp_path):
-    write_counts(counts(spark, [("\ufeffa", 1)]), str(tmp_path / "out"))
-    assert lines_of(read_listing(spark, str(tmp_path / "out"))) == ["\ufeffa: 1"]
+    pairs = [("\ufeffa", 1), ("\ufeffb", 2), ("\ufeff\ufeff", 3)]
+    write_counts(counts(spark, pairs).repartition(2), str(tmp_path / "out"))
+    assert rows(read_counts(spark, str(tmp_path / "out"))) == pairs
+
+
+def test_one_large_listing_file_is_read_by_several_tasks(spark, tmp_path):
+    (tmp_path / "listing.txt").write_text("word: 1\n" * 10_000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        tasks = read_listing(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+        assert [n for _, n in rows(tasks)] == pytest.approx([2500] * 4, abs=1)
+
+
+def test_failed_write_can_be_retried_and_keeps_the_old_listing(spark, tmp_path):
+    path, broken = str(tmp_path / "out"), counts(spark, [("b", 2), ("\n", 3)])
+    with pytest.raises(Exception, match="cannot list"):
+        write_counts(broken, path)
+    write_counts(counts(spark, [("a", 1)]), path)
+    with pytest.raises(Exception, match="cannot list"):
+        write_counts(broken, path, "overwrite")
+    assert rows(read_counts(spark, path)) == [("a", 1)]
+
+
+def test_count_names_the_files_that_it_skips(spark, tmp_path, caplog):
+    for name in ("a.txt", "_SUCCESS", "_index.md", "blog/_posts/b.txt", "blog/c/.notes"):
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("word")
+    count_text_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert re.findall("Skipped .*/in/(.*),", caplog.text) == ["_index.md", "blog/_posts", "blog/c/.notes"]
 
 
 @pytest.mark.parametrize("pair", [(None, 1), ("a\nb", 1), ("a\r", 1), ("a", None), ("a", -1)])
