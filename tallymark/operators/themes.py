@@ -2,8 +2,11 @@
 
 Each text is approximated by a non-negative mix of a few themes, and each theme is a non-negative
 weighting of words. Mixes and themes are fitted in turn by least squares (Cichocki and Phan, 2009).
-One iteration is one Spark job over all texts: tasks fit the mixes of their own texts, and Spark
-adds up what the next themes need. Only the themes travel, and their size is set by parameters.
+
+Both factors are tables. Texts are dealt into blocks of bounded size, and an iteration sends each
+block the weights of its own words. The block fits its mixes and answers with one row per word, which
+Spark sums. So even the most frequent word travels once per block, and only matrices of themes by
+themes ever leave the executors.
 """
 
 from collections.abc import Iterator
@@ -12,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,16 +24,20 @@ from tallymark.functions.draws import DEFAULT_SEED
 from tallymark.operators.counting import word_count_per_row
 from tallymark.operators.terms import without_terms
 from tallymark.operators.weights import document_frequencies
-from tallymark.plans.joins import lookup_join
-from tallymark.plans.ranking import top_k
-from tallymark.plans.workspace import materialize
+from tallymark.plans.joins import ROWS_PER_SHARD, lookup_join, setting
+from tallymark.plans.ranking import top_k_per_group
+from tallymark.plans.workspace import Scratch, materialize
 from tallymark.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Themes times vocabulary: 80 MB of doubles.
-_MAX_MODEL_SIZE = 10_000_000
+_MAX_THEMES = 500
 _SWEEPS = 10
+# No weight falls to zero, so a text of words that no theme took up still has a mix: an even one.
+_LEAST_WEIGHT = 1e-30
+_LEAST_SHARE = 1e-6
+# Per word, mixes times texts. The negative indexes hold the rows of mixes times mixes.
+_ANSWER = "index BIGINT, sums ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -51,130 +59,182 @@ def discover_themes(
     stop_words: DataFrame,
     n_themes: int = 16,
     words_per_theme: int = 10,
-    vocabulary_size: int = 10_000,
     iterations: int = 10,
     seed: int = DEFAULT_SEED,
 ) -> Themes:
     """Find up to ``n_themes`` themes, and the mix of them in each text.
 
-    Themes are made of the ``vocabulary_size`` words that occur in the most texts, and in two at
-    least, stop words apart. A text with none of the themes' words has no mix.
+    Every word but the stop words takes part, and every text with such a word has a mix.
     """
-    if min(n_themes, iterations) < 1 or n_themes * vocabulary_size > _MAX_MODEL_SIZE:
-        raise ValueError(
-            f"need a theme, an iteration and n_themes * vocabulary_size <= {_MAX_MODEL_SIZE}"
+    if not 1 <= n_themes <= _MAX_THEMES or iterations < 1:
+        raise ValueError(f"need 1 to {_MAX_THEMES} themes and at least one iteration")
+    with Scratch(texts.sparkSession) as scratch:
+        vocabulary = _vocabulary(texts, text_col, stop_words, scratch)
+        entries = scratch.store(_entries(texts, id_col, text_col, vocabulary, seed))
+        routes = scratch.store(entries.select("index", "block").distinct())
+        answers = entries.groupBy("block").applyInArrow(
+            lambda block: _first_answer(n_themes, block), _ANSWER
         )
-    vocabulary = _vocabulary(texts, text_col, stop_words, vocabulary_size)
-    vectors = _vectors(texts, id_col, text_col, vocabulary)
-    words = vocabulary.select("index", "word").toArrow().sort_by("index")["word"]
+        sums = None
+        for _ in range(iterations):
+            earlier, sums = sums, scratch.store(_summed(answers, n_themes))
+            scratch.release(earlier)
+            model = _solve(sums, n_themes)
+            at_blocks = entries.groupBy("block").cogroup(
+                routes.join(sums.hint("merge"), "index").groupBy("block")
+            )
+            answers = at_blocks.applyInArrow(partial(_Model.answer, model), _ANSWER)
+        schema = f"id {texts.schema[id_col].dataType.simpleString()}, theme INT, share DOUBLE"
+        mixes = at_blocks.applyInArrow(partial(_Model.shares, model), schema)
+        mixes = mixes.withColumnRenamed("id", id_col)
+        leading = _leading_words(model, sums.join(vocabulary, "index"), words_per_theme)
+        return Themes(materialize(leading, "theme-words"), materialize(mixes, "theme-mixes"))
+
+
+@dataclass(frozen=True)
+class _Model:
+    """The small matrices that turn a word's sums into its weights, and weights into mixes."""
+
+    mix_gram: np.ndarray
+    theme_gram: np.ndarray
+    theme_totals: np.ndarray
+
+    def answer(self, block: pa.Table, sums: pa.Table) -> pa.Table:
+        texts = _Texts(block)
+        return texts.answer(self._fit_mixes(texts, sums))
+
+    def shares(self, block: pa.Table, sums: pa.Table) -> pa.Table:
+        texts = _Texts(block)
+        mixes = self._fit_mixes(texts, sums)
+        mixes[mixes < _LEAST_SHARE * mixes.sum(axis=0)] = 0
+        theme, text = np.nonzero(mixes)
+        share = mixes[theme, text] / mixes.sum(axis=0)[text]
+        return pa.table({"id": texts.ids.take(text), "theme": np.int32(theme), "share": share})
+
+    def _fit_mixes(self, texts: "_Texts", sums: pa.Table) -> np.ndarray:
+        """Themes are scaled to length 1, so that their shares in a mix can be compared."""
+        lengths = np.sqrt(self.theme_gram.diagonal())
+        scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)[:, None]
+        themes = scale * np.maximum(_weights(self.mix_gram, sums.sort_by("index")), _LEAST_WEIGHT)
+        overlaps = [np.bincount(texts.text, theme[texts.word] * texts.weight) for theme in themes]
+        return _solve_non_negative(self.theme_gram * scale * scale.T, np.array(overlaps))
+
 
-    themes = _unit_rows(np.random.default_rng(seed).random((n_themes, len(words))))
-    for _ in range(iterations if len(words) else 0):
-        themes = _refit_themes(vectors, themes)
+class _Texts:
+    """A block as a sparse matrix. Texts are scaled to length 1, so long ones do not dominate."""
 
-    schema = f"id {texts.schema[id_col].dataType.simpleString()}, theme INT, share DOUBLE"
-    mixes = vectors.mapInArrow(partial(_emit_mixes, themes), schema)
-    leading = texts.sparkSession.createDataFrame(_leading_words(themes, words, words_per_theme))
-    return Themes(leading, mixes.withColumnRenamed("id", id_col))
+    def __init__(self, block: pa.Table) -> None:
+        ids = block["id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self.ids, self.text = ids.dictionary, ids.indices.to_numpy()
+        self.indexes, self.word = np.unique(block["index"].to_numpy(), return_inverse=True)
+        weight = block["weight"].to_numpy()
+        self.weight = weight / np.sqrt(np.bincount(self.text, weight * weight))[self.text]
+
+    def answer(self, mixes: np.ndarray) -> pa.Table:
+        by_word = np.array([np.bincount(self.word, mix[self.text] * self.weight) for mix in mixes])
+        sums = np.hstack([mixes @ mixes.T, by_word]).T
+        indexes = np.append(np.arange(-len(mixes), 0), self.indexes)
+        return pa.table({"index": indexes, "sums": _list_column(sums)})
 
 
 def _vocabulary(
-    texts: DataFrame, text_col: ColumnOrName, stop_words: DataFrame, size: int
+    texts: DataFrame, text_col: ColumnOrName, stop_words: DataFrame, scratch: Scratch
 ) -> DataFrame:
-    frequencies = materialize(document_frequencies(texts, text_col), "document-frequencies")
-    candidates = without_terms(frequencies.where(F.col("n_documents") > 1), stop_words)
+    frequencies = scratch.store(document_frequencies(texts, text_col))
     rarity = F.log1p(frequencies.agg(F.sum("n_first")).scalar() / F.col("n_documents"))
-    vocabulary = top_k(candidates, [F.desc("n_documents"), "word"], size).select(
-        "word", (F.col("place") - 1).alias("index"), rarity.alias("rarity")
-    )
-    return materialize(vocabulary, "theme-vocabulary")
+    numbered = {"index": F.monotonically_increasing_id(), "rarity": rarity}
+    return scratch.store(without_terms(frequencies, stop_words).withColumns(numbered))
 
 
-def _vectors(
-    texts: DataFrame, id_col: str, text_col: ColumnOrName, vocabulary: DataFrame
+def _entries(
+    texts: DataFrame, id_col: str, text_col: ColumnOrName, vocabulary: DataFrame, seed: int
 ) -> DataFrame:
-    """Each text as a list of ``(index, weight)``, which is no longer than the vocabulary."""
-    counts = lookup_join(word_count_per_row(texts, text_col, [id_col]), vocabulary, "word")
-    entry = F.struct("index", ((1 + F.log("n")) * F.col("rarity")).alias("weight"))
-    vectors = counts.groupBy(F.col(id_col).alias("id")).agg(F.collect_list(entry).alias("entries"))
-    return materialize(vectors, "text-vectors")
-
-
-def _refit_themes(vectors: DataFrame, themes: np.ndarray) -> np.ndarray:
-    n_themes, n_words = themes.shape
-    cells = (
-        vectors.mapInArrow(partial(_emit_sums, themes), "cell BIGINT, total DOUBLE")
-        .groupBy("cell")
-        .agg(F.sum("total").alias("total"))
-        .toArrow()
+    n_entries = vocabulary.agg(F.sum("n_documents")).first()[0] or 0
+    n_blocks = n_entries // (10 * setting(texts, ROWS_PER_SHARD)) + 1
+    counts = lookup_join(
+        word_count_per_row(texts, text_col, [id_col]),
+        vocabulary.select("word", "index", "rarity"),
+        "word",
+        key_counts=vocabulary.select("word", "n_documents"),
+    )
+    draw = F.xxhash64(id_col, F.lit(seed))
+    return counts.select(
+        F.pmod(F.hash(id_col), F.lit(n_blocks)).alias("block"),
+        F.col(id_col).alias("id"),
+        draw.alias("draw"),
+        "index",
+        ((1 + F.log("n")) * F.col("rarity")).alias("weight"),
     )
-    sums = np.zeros((n_themes, n_themes + n_words))
-    sums.flat[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    return _unit_rows(_solve_non_negative(sums[:, :n_themes], sums[:, n_themes:], themes))
 
 
-def _emit_sums(themes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A task's part of the normal equations: mixes times mixes, beside mixes times texts."""
-    n_themes, n_words = themes.shape
-    sums = np.zeros((n_themes, n_themes + n_words))
-    for batch in batches:
-        text, word, weight = _entries(batch)
-        mixes = _fit_mixes(themes, text, word, weight)
-        sums[:, :n_themes] += mixes @ mixes.T
-        sums[:, n_themes:] += [np.bincount(word, mix[text] * weight, n_words) for mix in mixes]
-    cells = np.flatnonzero(sums)
-    yield pa.record_batch({"cell": cells, "total": sums.flat[cells]})
+def _first_answer(n_themes: int, block: pa.Table) -> pa.Table:
+    """Start from a random mix for each text, which depends on its id alone."""
+    texts = _Texts(block)
+    draws = np.zeros(len(texts.ids), np.uint64)
+    draws[texts.text] = block["draw"].to_numpy().view(np.uint64)
+    mixes = [np.random.default_rng(draw).dirichlet(np.full(n_themes, 0.1)) for draw in draws]
+    return texts.answer(np.array(mixes).T)
+
+
+def _summed(answers: DataFrame, n_themes: int) -> DataFrame:
+    sums = (F.sum(F.col("sums")[theme]) for theme in range(n_themes))
+    return answers.groupBy("index").agg(F.array(*sums).alias("sums"))
+
 
+def _solve(sums: DataFrame, n_themes: int) -> _Model:
+    def small_matrix(rows: DataFrame, height: int) -> np.ndarray:
+        matrix = np.zeros((height, n_themes))
+        for index, values in rows.collect():
+            matrix[index] = values
+        return matrix
 
-def _emit_mixes(themes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    mix_gram = small_matrix(sums.where("index < 0"), n_themes)
+    products = sums.where("index >= 0").mapInArrow(partial(_emit_products, mix_gram), _ANSWER)
+    products = small_matrix(_summed(products, n_themes), n_themes + 1)
+    return _Model(mix_gram, products[:-1], products[-1])
+
+
+def _emit_products(
+    mix_gram: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A batch's part of themes times themes, and below it of each theme's total weight."""
     for batch in batches:
-        mixes = _fit_mixes(themes, *_entries(batch))
-        theme, text = np.nonzero(mixes)
-        share = mixes[theme, text] / mixes.sum(axis=0)[text]
-        yield pa.record_batch(
-            {"id": batch["id"].take(text), "theme": theme.astype(np.int32), "share": share}
-        )
+        themes = _weights(mix_gram, batch)
+        rows = np.vstack([themes @ themes.T, themes.sum(axis=1)])
+        yield pa.record_batch({"index": np.arange(len(rows)), "sums": _list_column(rows)})
+
 
+def _leading_words(model: _Model, words: DataFrame, per_theme: int) -> DataFrame:
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            themes = _weights(model.mix_gram, batch)
+            last_leader = np.sort(themes, axis=1)[:, -min(per_theme, len(batch)), None]
+            theme, word = np.nonzero((themes >= last_leader) & (themes > 0))
+            weight = themes[theme, word] / model.theme_totals[theme]
+            yield pa.record_batch(
+                {"theme": np.int32(theme), "word": batch["word"].take(word), "weight": weight}
+            )
 
-def _entries(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A batch as a sparse matrix. Texts are scaled to length 1, so long ones do not dominate."""
-    entries = batch["entries"].flatten()
-    text = np.repeat(np.arange(len(batch)), batch["entries"].value_lengths())
-    weight = entries.field("weight").to_numpy()
-    lengths = np.sqrt(np.bincount(text, weight * weight))
-    return text, entries.field("index").to_numpy(), weight / lengths[text]
+    leaders = words.select("word", "sums").mapInArrow(emit, "theme INT, word STRING, weight DOUBLE")
+    best = top_k_per_group(leaders, ["theme"], [F.desc("weight"), "word"], per_theme)
+    return best.select("theme", "place", "word", "weight")
 
 
-def _fit_mixes(
-    themes: np.ndarray, text: np.ndarray, word: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    overlaps = np.array([np.bincount(text, theme[word] * weight) for theme in themes])
-    return _solve_non_negative(themes @ themes.T, overlaps, np.zeros_like(overlaps))
+def _weights(mix_gram: np.ndarray, words: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Themes by words."""
+    sums = pc.list_flatten(words["sums"]).to_numpy().reshape(-1, len(mix_gram))
+    return _solve_non_negative(mix_gram, sums.T.copy())
 
 
-def _solve_non_negative(gram: np.ndarray, target: np.ndarray, start: np.ndarray) -> np.ndarray:
+def _solve_non_negative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Least squares from its normal equations ``gram @ x = target``, by coordinate descent."""
-    x = start.copy()
+    x = np.zeros_like(target)
     for _ in range(_SWEEPS):
         for row in np.flatnonzero(gram.diagonal()):
             x[row] = np.maximum(0, x[row] + (target[row] - gram[row] @ x) / gram[row, row])
     return x
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(lengths > 0, lengths, 1)
-
-
-def _leading_words(themes: np.ndarray, words: pa.ChunkedArray, per_theme: int) -> pa.Table:
-    leaders = np.argsort(-themes, axis=1, kind="stable")[:, :per_theme]
-    theme, place = np.nonzero(np.take_along_axis(themes, leaders, axis=1))
-    word = leaders[theme, place]
-    return pa.table(
-        {
-            "theme": theme.astype(np.int32),
-            "place": place.astype(np.int32) + 1,
-            "word": words.take(word),
-            "weight": themes[theme, word] / themes.sum(axis=1)[theme],
-        }
-    )
+def _list_column(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
