@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import or_zero
 from tallymark.functions.text import has_word
 from tallymark.operators.counting import tokenize, without_repeats
-from tallymark.plans.joins import lookup_join
+from tallymark.plans.joins import fits_broadcast, frequent_part, lookup_join
+from tallymark.plans.workspace import materialize
 from tallymark.sources.stored_table import StoredTable
 
 _WORDS_SCHEMA = "word STRING, counts ARRAY<BIGINT>"
@@ -55,8 +56,9 @@ class NaiveBayesModel:
         if labels is None:
             raise FileNotFoundError(f"no model is stored at {self._path}")
         found = tokenize(texts, text_col, [key_col, *keep])
-        scored = lookup_join(found, self._log_likelihoods(len(labels)), "word", "left")
-        copies = F.count_if(F.col("pos") == 0)
+        found = found.withColumn("copies", (F.col("pos") == 0).cast("bigint")).drop("pos")
+        scored = _with_scores(found, [key_col, *keep], self._log_likelihoods(len(labels)))
+        copies = F.sum("copies")
         scores = [
             copies * round(math.log(n_texts) / _SCORE_UNIT) + or_zero(F.sum(f"score_{i}"))
             for i, (_, n_texts) in enumerate(labels)
@@ -74,7 +76,32 @@ class NaiveBayesModel:
         smoothed = [F.col("counts")[i] + 1 for i in range(n_labels)]
         totals = words.agg(F.count("*"), *map(F.sum, smoothed)).first()[1:]
         scores = [_in_units(F.log(count / total)) for count, total in zip(smoothed, totals)]
-        return words.select("word", *(s.alias(f"score_{i}") for i, s in enumerate(scores)))
+        frequency = sum(smoothed, F.lit(0)).alias("frequency")
+        named = (score.alias(f"score_{i}") for i, score in enumerate(scores))
+        return words.select("word", frequency, *named)
+
+
+def _with_scores(found: DataFrame, keys: list[str], model: DataFrame) -> DataFrame:
+    """Rows whose scores and ``copies`` add up, per key, to those of its word occurrences.
+
+    Of a model that is too large to broadcast, the frequent words still are. One pass then reduces
+    each text to a row for all of those and a row per other word, and only the latter are joined.
+    """
+    if fits_broadcast(model):
+        return found.join(F.broadcast(model), "word", "left")
+    scores = model.drop("word", "frequency").columns
+    frequent = frequent_part(model, "word", F.col("frequency"))
+    rare_word = F.when(F.col("frequency").isNull(), F.col("word")).alias("word")
+    reduced = materialize(
+        found.join(F.broadcast(frequent), "word", "left")
+        .groupBy(*keys, rare_word)
+        .agg(F.count("*").alias("n"), *(F.sum(name).alias(name) for name in ("copies", *scores))),
+        "reduced-texts",
+    )
+    is_rare = F.col("word").isNotNull()
+    rare = lookup_join(reduced.where(is_rare).drop(*scores), model, "word", "left")
+    rare = rare.withColumns({name: F.col("n") * F.col(name) for name in scores})
+    return reduced.where(~is_rare).union(rare.select(reduced.columns))
 
 
 def _in_units(score: Column) -> Column:
