@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.functions.draws import DEFAULT_SEED
+from tallymark.functions.draws import DEFAULT_SEED, sample_draw
 from tallymark.operators.sampling import fixed_size_sample
 from tallymark.operators.trials import valid_points
 from tallymark.plans.workspace import held
@@ -53,7 +53,8 @@ class RunningSample(StreamJob[StoredTable]):
     """A uniform sample of ``size`` lines from all that a feed delivered, with their draws ``u``.
 
     It equals the sample drawn from the whole feed at once, and needs no state but itself: a repeat
-    either meets its copy in the sample or loses to the same lines as before.
+    either meets its copy in the sample or loses to the same lines as before. Once the sample is
+    full, lines whose draw is above its largest are dropped as they are read.
     """
 
     def __init__(
@@ -66,6 +67,9 @@ class RunningSample(StreamJob[StoredTable]):
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         kept = self.read().drop("u")
+        n_kept, largest = self.read().agg(F.count("*"), F.max("u")).first()
+        if n_kept >= self._size:
+            batch = batch.where(sample_draw("line_id", self._seed) <= largest)
         candidates = kept.unionByName(batch.select(kept.columns))
         sample = fixed_size_sample(candidates, "line_id", self._size, self._seed)
         self._table.replace(sample, batch_id=batch_id)

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallymark.operators.sampling import fixed_size_sample
 from tallymark.queries import streams
 from tallymark.queries.inputs import word_list
 from tallymark.sources.stored_table import StoredTable
@@ -95,6 +96,21 @@ def test_sample_is_current_after_every_batch(spark, store, land):
         assert [line_id for line_id, *_ in rows(job.catch_up(stream))] == sorted(smallest)
 
 
+def test_full_sample_is_offered_only_lines_that_can_enter_it(spark, store, land, monkeypatch):
+    offered = []
+
+    def recording(candidates, *arguments):
+        offered.append({row.line_id for row in candidates.collect()})
+        return fixed_size_sample(candidates, *arguments)
+
+    monkeypatch.setattr("tallymark.streaming.estimates.fixed_size_sample", recording)
+    job = RunningSample(spark, store, size=5)
+    for keys in (range(200), range(200, 400)):
+        job.catch_up(land("feed_lines", [(key, None, None, SHORT_DAY, None) for key in keys]))
+    largest = sorted(draw("sample", key) for key in range(200))[4]
+    assert offered[1] == {key for key in range(400) if draw("sample", key) <= largest}
+
+
 def test_late_line_raises_an_alert_and_a_later_one_updates_it(spark, awkward_dir, store, land):
     job = WatchAlerts(word_list(spark, awkward_dir, "watch"), store, slide="60 minutes")
     next_year = SHORT_DAY + timedelta(days=365)
