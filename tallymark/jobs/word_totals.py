@@ -17,6 +17,9 @@ class WordTotals:
     A load holds whole days of ``received_at``. The days that are applied are recorded in the same
     commit as their counts, so a load that is repeated, overlaps an earlier one or was stopped
     halfway counts exactly once. Copies of a line share their day and thus meet in one load.
+
+    With each day goes the number and a checksum of its ids. A load that shows an applied day with
+    other lines is refused, since skipping that day would lose them unnoticed.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -43,16 +46,25 @@ class WordTotals:
         """
         if loads < 1:
             raise ValueError(f"need at least one load, got {loads}")
-        received = {day for (day,) in lines.select(day_of("received_at")).distinct().collect()}
+        received = _ids_by_day(lines)
         if None in received:
             raise ValueError("every line needs a received_at")
-        pending = sorted(received - self.applied_days)
+        recorded = self._table.progress.get("ids", {})
+        for day, ids in received.items():
+            if recorded.get(str(day), ids) != ids:
+                raise ValueError(
+                    f"{day} was applied with {recorded[str(day)][0]} lines and now has {ids[0]},"
+                    " or other ones; a load must hold whole days"
+                )
+        pending = sorted(received.keys() - self.applied_days)
         days_per_load = max(1, math.ceil(len(pending) / loads))
         for first in range(0, len(pending), days_per_load):
-            self._apply_days(lines, pending[first : first + days_per_load])
+            days = pending[first : first + days_per_load]
+            recorded = recorded | {str(day): received[day] for day in days}
+            self._apply_days(lines, days, recorded)
         return pending
 
-    def _apply_days(self, lines: DataFrame, days: list[date]) -> None:
+    def _apply_days(self, lines: DataFrame, days: list[date], ids: dict[str, list[int]]) -> None:
         received_at = F.col("received_at")
         # The range lets the scan skip other days' files; the list leaves out gaps within it.
         in_range = received_at.between(str(days[0]), str(days[-1] + timedelta(days=1)))
@@ -65,4 +77,10 @@ class WordTotals:
             F.col("day").alias("last_day"),
         )
         applied = sorted(day.isoformat() for day in self.applied_days.union(days))
-        self._table.upsert(occurrences, days=applied)
+        self._table.upsert(occurrences, days=applied, ids=ids)
+
+
+def _ids_by_day(lines: DataFrame) -> dict[date | None, list[int]]:
+    ids = without_repeats(lines, "line_id", day_of("received_at").alias("day"))
+    days = ids.groupBy("day").agg(F.count("*"), F.bit_xor(F.xxhash64("line_id")))
+    return {day: [n_ids, checksum] for day, n_ids, checksum in days.collect()}

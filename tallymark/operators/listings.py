@@ -22,11 +22,12 @@ def damaged_lines(lines: DataFrame) -> DataFrame:
 def merge_listings(lines: DataFrame) -> DataFrame:
     """Add up the well-formed lines: ``word``, its total ``n`` and the ``listings`` that name it.
 
-    A total that does not fit into a BIGINT is null; it neither wraps around nor fails the rest.
+    Totals are decimals of 38 digits, so they stay exact beyond 64 bits.
     """
     entries = lines.where(is_entry("line")).select(*_COLUMNS).distinct()
     return entries.groupBy(entry_word("line").alias("word")).agg(
-        F.try_sum(entry_count("line")).alias("n"), F.count_distinct("listing_id").alias("listings")
+        F.sum(entry_count("line").cast("decimal(38, 0)")).alias("n"),
+        F.count_distinct("listing_id").alias("listings"),
     )
 
 

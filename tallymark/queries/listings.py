@@ -52,7 +52,7 @@ def merge_count_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MERGE_COUNT_FILES_SQL = f"""
-SELECT word, TRY_CAST(sum(n) AS BIGINT) AS n, count(DISTINCT listing_id) AS listings
+SELECT word, CAST(sum(n) AS DECIMAL(38, 0)) AS n, count(DISTINCT listing_id) AS listings
 FROM {_PARSED_LINES} WHERE valid GROUP BY word
 """
 
