@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import decode_file
 from tallymark.operators.counting import tokenize, word_count
-from tallymark.plans.joins import lookup_join
-from tallymark.plans.workspace import materialize
+from tallymark.plans.joins import lookup_join, narrowed
+from tallymark.plans.workspace import Scratch, materialize
 from tallymark.sources.filesystem import Location, OwnFolder
 from tallymark.sources.stored_table import KeyedTable
 from tallymark.sources.tables import read_folders
@@ -14,6 +14,7 @@ from tallymark.sources.tables import read_folders
 _JOURNAL_SCHEMA = (
     "file_id BIGINT, version STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT>, content BINARY"
 )
+_MAX_JOURNAL_ENTRIES = 32
 
 
 class ChangingFileCounts:
@@ -41,59 +42,85 @@ class ChangingFileCounts:
         if "journal" not in self._counts.progress:
             self._counts.replace(word_count(self._originals, decode_file("content")), journal=[])
 
-    def apply(self, changes: DataFrame) -> None:
+    def apply(self, changes: DataFrame) -> DataFrame:
         """Apply each file's latest 'put' or 'delete', by ``changed_at`` and then ``change_id``.
 
-        Only the old and new content of the changed files is split into words.
+        Returns the corrections ``(word, n)`` that are not zero. Only the old and new content of the
+        changed files is shuffled and split into words.
         """
         self.initialise()
-        entries = self._counts.progress["journal"]
-        history = self._read_journal(entries)
-
-        entry = OwnFolder(self._journal)
-        _effective_changes(changes, history).write.parquet(entry.uri)
-        accepted = self._read_journal([entry.name])
-        lowest, highest = accepted.agg(F.min("file_id"), F.max("file_id")).first()
-        if lowest is None:
-            entry.remove()
-            return
-
-        # The range of ids reaches the scans, which skip the row groups that lie outside it.
-        in_range = F.col("file_id").between(lowest, highest)
-        replaced = self._content_before(accepted, history).where(in_range)
-        signed = accepted.select("content", F.lit(1).alias("n")).unionByName(
-            replaced.select("content", F.lit(-1).alias("n"))
-        )
-        corrections = tokenize(signed, decode_file("content"), ["n"]).drop("pos")
-        self._counts.upsert(corrections, journal=[*entries, entry.name])
+        if len(self._entries) >= _MAX_JOURNAL_ENTRIES:
+            self.compact_journal()
+        history = self._read_journal(self._entries)
+        with Scratch(self._spark) as scratch:
+            changed = scratch.store(_newer_versions(_as_versions(changes), history))
+            if changed.isEmpty():
+                return self.read().limit(0)
+            entry = OwnFolder(self._journal)
+            _fetch(_as_versions(changes), changed, "version").distinct().write.parquet(entry.uri)
+            earlier = self._originals.unionByName(history, allowMissingColumns=True)
+            removed = _fetch(earlier, changed, "known", unique_keys=True).withColumn("n", F.lit(-1))
+            added = self._read_journal([entry.name]).withColumn("n", F.lit(1))
+            signed = tokenize(added.union(removed), decode_file("content"), ["n"])
+            corrections = signed.groupBy("word").agg(F.sum("n").alias("n")).where("n != 0")
+            corrections = materialize(corrections, "corrections")
+        self._counts.upsert(corrections, journal=[*self._entries, entry.name])
+        return corrections
+
+    def compact_journal(self) -> None:
+        """Replace the journal by one entry with each file's last change. ``apply`` does so in time."""
+        if len(self._entries) > 1:
+            history, entry = self._read_journal(self._entries), OwnFolder(self._journal)
+            with Scratch(self._spark) as scratch:
+                last = scratch.store(_last_versions(history, "known"))
+                _fetch(history, last, "known", unique_keys=True).write.parquet(entry.uri)
+            self._counts.record(journal=[entry.name])
+
+    def unused_journal_folders(self) -> list[str]:
+        """What compaction and failed runs left behind. It can be expired while no job runs."""
+        unused = set(self._journal.names()) - set(self._entries)
+        return [f"{self._journal.uri}/{name}" for name in sorted(unused)]
+
+    @property
+    def _entries(self) -> list[str]:
+        return self._counts.progress.get("journal", [])
 
     def _read_journal(self, entries: list[str]) -> DataFrame:
         paths = [f"{self._journal.uri}/{entry}" for entry in entries]
         return read_folders(self._spark, paths, _JOURNAL_SCHEMA)
 
-    def _content_before(self, accepted: DataFrame, history: DataFrame) -> DataFrame:
-        """What the changed files held so far: their last journal entry, or else their original."""
-        # Stored without content, the ids are often small enough to spare the files a shuffle.
-        changed = materialize(_with_known_version(accepted.select("file_id"), history), "changed")
-        versions = self._originals.unionByName(history, allowMissingColumns=True)
-        return lookup_join(versions, changed, "file_id").where(
-            F.col("version").eqNullSafe(F.col("known"))
-        )
-
 
-def _effective_changes(changes: DataFrame, history: DataFrame) -> DataFrame:
-    """Each file's latest change, if newer than all in ``history``. Deleted content is null."""
-    version = F.struct("changed_at", "change_id")
-    content = F.when(F.col("change_type") == "put", F.col("content"))
-    latest = (
-        changes.where(F.col("change_type").isin("put", "delete"))
-        .groupBy("file_id")
-        .agg(F.max(version).alias("version"), F.max_by(content, version).alias("content"))
+def _as_versions(changes: DataFrame) -> DataFrame:
+    """Changes in the journal's form, in which deleted content is null."""
+    return changes.where(F.col("change_type").isin("put", "delete")).select(
+        "file_id",
+        F.struct("changed_at", "change_id").alias("version"),
+        F.when(F.col("change_type") == "put", F.col("content")).alias("content"),
     )
-    is_newer = F.col("known").isNull() | (F.col("version") > F.col("known"))
-    return _with_known_version(latest, history).where(is_newer).drop("known")
 
 
-def _with_known_version(files: DataFrame, history: DataFrame) -> DataFrame:
-    known = history.groupBy("file_id").agg(F.max("version").alias("known"))
-    return files.join(known, "file_id", "left")
+def _newer_versions(changes: DataFrame, history: DataFrame) -> DataFrame:
+    """Each file's latest ``version``, if newer than the one ``known``. No content is read."""
+    latest = _last_versions(changes, "version")
+    both = latest.join(_last_versions(history, "known"), "file_id", "left")
+    return both.where(F.col("known").isNull() | (F.col("version") > F.col("known")))
+
+
+def _last_versions(versions: DataFrame, name: str) -> DataFrame:
+    return versions.groupBy("file_id").agg(F.max("version").alias(name))
+
+
+def _fetch(
+    versions: DataFrame, files: DataFrame, version_col: str, unique_keys: bool = False
+) -> DataFrame:
+    """The rows of ``versions`` that a stored table of ``files`` names; null names an original.
+
+    The scan skips what lies outside their range of ids, and a Bloom filter drops other files before
+    the join, so those are never shuffled however many ids there are.
+    """
+    n_files, lowest, highest = files.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+    wanted = files.select("file_id", F.col(version_col).alias("wanted"))
+    in_range = versions.where(F.col("file_id").between(lowest, highest))
+    likely = narrowed(in_range, wanted, "file_id", n_files)
+    found = lookup_join(likely, wanted, "file_id", unique_keys=unique_keys)
+    return found.where("version <=> wanted").select("file_id", "version", "content")

@@ -1,52 +1,101 @@
 """A stored index that tells in which files, and where in them, each word occurs."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymark.functions.text import decode_file
-from tallymark.operators.counting import word_positions
+from tallymark.operators.counting import tokenize, word_positions
+from tallymark.plans.joins import lookup_join
+from tallymark.plans.ranking import top_k_per_group
+from tallymark.plans.workspace import materialize
 from tallymark.sources.filesystem import Location
 
-_SCHEMA = "word STRING, file_id BIGINT, n BIGINT, positions ARRAY<INT>, bucket INT"
+_SCHEMA = "word STRING, file_id BIGINT, n BIGINT, positions ARRAY<INT>, n_words INT, bucket INT"
+_COLUMNS = ("word", "file_id", "n", "positions")
+
+# The usual constants of BM25: how soon repeats stop counting, and how much a file's length matters.
+_SATURATION = 1.2
+_LENGTH_WEIGHT = 0.75
 
 
 class WordIndex:
     """One row per ``word`` and ``file_id``, with its ``n`` ascending ``positions`` from 0.
 
-    The table is partitioned by a hash bucket of the word and sorted by word, so a lookup opens one
-    bucket and skips most of it. The bucket of a very frequent word is spread over many files.
+    The table has a folder per hash bucket of the word, whose files each hold one range of words. A
+    lookup lists one folder and reads about one file; a very frequent word fills several.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._postings_path = f"{path}/postings"
+        self._postings = Location(spark, f"{path}/postings")
         self._layout = Location(spark, f"{path}/layout.json")
 
-    def build(self, files: DataFrame, buckets: int = 16) -> None:
-        """Index ``(file_id, content)`` into a new folder. Allow a bucket per few GB of text."""
+    def build(
+        self, files: DataFrame, buckets: int | None = None, bucket_bytes: int = 1 << 30
+    ) -> None:
+        """Index ``(file_id, content)`` into a new folder, by default a bucket per ``bucket_bytes``."""
+        if buckets is None:
+            buckets = (files.agg(F.sum(F.length("content"))).first()[0] or 0) // bucket_bytes + 1
         if buckets < 1:
             raise ValueError(f"need at least one bucket, got {buckets}")
+        order = ["bucket", "word", "file_id"]
         postings = (
             word_positions(files, decode_file("content"), ["file_id"])
             .withColumn("bucket", _bucket(F.col("word"), buckets))
-            .hint("rebalance", "bucket")
-            .sortWithinPartitions("bucket", "word", "file_id")
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
         )
-        postings.write.partitionBy("bucket").parquet(self._postings_path)
-        self._layout.create_json({"buckets": buckets})
+        postings.write.partitionBy("bucket").parquet(self._postings.uri)
+        opens_file = F.col("positions")[0] == 0
+        totals = self._read(range(buckets)).agg(F.count_if(opens_file), F.sum("n")).first()
+        self._layout.create_json({"buckets": buckets, "files": totals[0], "words": totals[1] or 0})
 
     def read(self) -> DataFrame:
         """The whole index."""
-        return self._postings().drop("bucket")
+        return self._read(range(self._layout.read_json()["buckets"])).select(*_COLUMNS)
 
     def lookup(self, word: str) -> DataFrame:
         """The rows of one word."""
-        bucket = _bucket(F.lit(word), self._layout.read_json()["buckets"])
-        wanted = (F.col("bucket") == bucket) & (F.col("word") == word)
-        return self._postings().where(wanted).drop("bucket")
+        wanted = self._spark.range(0, 1, numPartitions=1).select(F.lit(word).alias("word"))
+        return self._buckets_of(wanted).where(F.col("word") == word).select(*_COLUMNS)
+
+    def search(self, terms: DataFrame, k: int = 10) -> DataFrame:
+        """For each different ``term``, the ``k`` files with the highest BM25 score for its words.
+
+        Returns ``term``, ``place``, ``file_id`` and ``score``. Scores that agree to nine decimals
+        tie, and ties go to the lower id. A term that matches nothing has no rows.
+        """
+        layout = self._layout.read_json()
+        searched = materialize(tokenize(terms, "term", ["term"]).drop("pos").distinct(), "searches")
+        postings = self._buckets_of(searched)
+        holders = lookup_join(postings, searched, "word", "semi").groupBy("word").count()
+        rarity = F.log1p((layout["files"] - F.col("count") + 0.5) / (F.col("count") + 0.5))
+        holders = materialize(holders.withColumn("rarity", rarity), "searched-words")
+        weighted = materialize(lookup_join(searched, holders, "word"), "weighted-searches")
+
+        relative_length = F.col("n_words") * (layout["files"] / max(layout["words"], 1))
+        damping = _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * relative_length)
+        gain = F.col("rarity") * (_SATURATION + 1) * F.col("n") / (F.col("n") + damping)
+        scores = (
+            lookup_join(postings, weighted, "word", key_counts=holders.select("word", "count"))
+            .groupBy("term", "file_id")
+            .agg(F.sum(gain).alias("score"))
+        )
+        best = top_k_per_group(scores, ["term"], [F.round("score", 9).desc(), "file_id"], k)
+        return best.select("term", "place", "file_id", "score")
+
+    def _buckets_of(self, words: DataFrame) -> DataFrame:
+        bucket = _bucket(F.col("word"), self._layout.read_json()["buckets"])
+        buckets = [number for (number,) in words.select(bucket).distinct().collect()]
+        return self._read(buckets).where(F.col("bucket").isin(buckets))
 
-    def _postings(self) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(self._postings_path)
+    def _read(self, buckets: Iterable[int]) -> DataFrame:
+        folders = (self._postings / f"bucket={number}" for number in buckets)
+        paths = [folder.uri for folder in folders if folder.exists()]
+        reader = self._spark.read.schema(_SCHEMA).option("basePath", self._postings.uri)
+        return reader.parquet(*paths)
 
 
 def _bucket(word: Column, buckets: int) -> Column:

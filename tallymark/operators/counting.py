@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.columns import ColumnOrName, or_zero
 from tallymark.functions.text import decode_file, lower_case, split_lines, tokens, words
+from tallymark.plans.joins import narrowed
 
 
 def without_repeats(df: DataFrame, key_col: str, *columns: ColumnOrName) -> DataFrame:
@@ -48,7 +49,7 @@ def word_count_per_row(
 
 
 def word_positions(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
-    """Like ``word_count_per_row``, with the word's ascending ``positions`` from 0."""
+    """Like ``word_count_per_row``, with the word's ascending ``positions`` among ``n_words``."""
     ordered = F.col("_ordered")
 
     def posting(start: Column, end: Column) -> Column:
@@ -56,6 +57,7 @@ def word_positions(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] =
             ordered[start]["word"].alias("word"),
             (end - start).cast("bigint").alias("n"),
             F.slice(ordered, start + 1, end - start)["pos"].alias("positions"),
+            F.size(ordered).alias("n_words"),
         )
 
     numbered = F.transform(
@@ -65,10 +67,11 @@ def word_positions(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] =
     return _explode_runs(rows, keep, lambda item: item["word"], posting)
 
 
-def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The words on which two tables of ``(word, n)`` disagree; none if they are equal.
+def count_drift(before: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What stored, non-zero ``corrections`` do to a table of ``(word, n)``.
 
     Returns ``word``, ``n_before``, ``n_after`` and the ``change``: added, removed, rose or fell.
+    The words without a correction are dropped as ``before`` is read.
     """
     old, new = F.col("n_before"), F.col("n_after")
     change = (
@@ -77,11 +80,11 @@ def compare_counts(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(new > old, "rose")
         .otherwise("fell")
     )
+    touched = narrowed(before, corrections, "word", corrections.count())
     return (
-        before.select("word", F.col("n").alias("n_before"))
-        .join(after.select("word", F.col("n").alias("n_after")), "word", "full")
-        .fillna(0, ["n_before", "n_after"])
-        .where(old != new)
+        corrections.join(touched.withColumnRenamed("n", "n_before"), "word", "left")
+        .fillna(0, ["n_before"])
+        .select("word", old, (old + F.col("n")).alias("n_after"))
         .withColumn("change", change)
     )
 

@@ -16,9 +16,9 @@ from tallymark.plans.joins import lookup_join
 from tallymark.plans.workspace import materialize
 
 
-def listed_terms(word_lists: DataFrame, list_name: str) -> DataFrame:
-    """The different non-null terms of one list in ``(list_name, term)``, exactly as typed."""
-    on_list = (F.col("list_name") == list_name) & F.col("term").isNotNull()
+def listed_terms(word_lists: DataFrame, *list_names: str) -> DataFrame:
+    """The different non-null terms of some lists in ``(list_name, term)``, exactly as typed."""
+    on_list = F.col("list_name").isin(*list_names) & F.col("term").isNotNull()
     return word_lists.where(on_list).select("term").distinct()
 
 

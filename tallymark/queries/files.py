@@ -6,9 +6,10 @@ from tallymark.jobs.file_changes import ChangingFileCounts
 from tallymark.jobs.folder_counts import FolderCounts
 from tallymark.jobs.word_count import count_text_files
 from tallymark.jobs.word_index import WordIndex
-from tallymark.operators.counting import compare_counts, file_stats
+from tallymark.operators.counting import count_drift, file_stats
 from tallymark.plans.workspace import new_work_folder
 from tallymark.queries import sql
+from tallymark.queries.inputs import word_list
 from tallymark.sources.listings import read_listing
 from tallymark.sources.tables import read_table
 from tallymark.sources.text_files import read_lines, unpack_files
@@ -68,8 +69,7 @@ SELECT folder, word, n FROM {sql.word_counts(sql.FILE_TEXTS, "text", by="folder"
 
 def word_count_file_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored word counts of the files, corrected for their later saves and deletions."""
-    counts = ChangingFileCounts(_files(spark, data_dir), new_work_folder(spark, "file-counts"))
-    counts.initialise()
+    counts = _stored_counts(spark, data_dir)
     counts.apply(read_table(spark, data_dir, "file_changes"))
     return counts.read()
 
@@ -89,11 +89,9 @@ SELECT word, n FROM {sql.word_counts(sql.decoded(_FINAL_FILES), "text")}
 
 def word_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words whose stored counts the later saves and deletions changed, before and after."""
-    counts = ChangingFileCounts(_files(spark, data_dir), new_work_folder(spark, "file-counts"))
-    counts.initialise()
+    counts = _stored_counts(spark, data_dir)
     before = counts.read()
-    counts.apply(read_table(spark, data_dir, "file_changes"))
-    return compare_counts(before, counts.read())
+    return count_drift(before, counts.apply(read_table(spark, data_dir, "file_changes")))
 
 
 WORD_COUNT_DRIFT_SQL = f"""
@@ -122,7 +120,7 @@ FROM {sql.FILE_TEXTS}
 def word_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored index of the files and positions at which each word occurs."""
     index = WordIndex(spark, new_work_folder(spark, "word-index"))
-    index.build(read_table(spark, data_dir, "text_files"))
+    index.build(_files(spark, data_dir))
     return index.read()
 
 
@@ -132,6 +130,38 @@ FROM {sql.occurrences(sql.FILE_TEXTS, "text")} GROUP BY word, file_id
 """
 
 
+def file_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten files that best match each listed phrase and watched word, found in the index."""
+    index = WordIndex(spark, new_work_folder(spark, "word-index"))
+    index.build(_files(spark, data_dir))
+    return index.search(word_list(spark, data_dir, "phrase", "watch"), k=10)
+
+
+FILE_SEARCH_SQL = f"""
+WITH postings AS (
+        SELECT *, sum(n) OVER (PARTITION BY file_id) AS size, count(*) OVER (PARTITION BY word) AS d,
+               count(DISTINCT file_id) OVER () AS files, sum(n) OVER () AS total
+        FROM {sql.word_counts(sql.FILE_TEXTS, "text", by="file_id")}),
+     searches AS (
+        SELECT DISTINCT term, unnest({sql.words("term")}) AS word
+        FROM word_lists WHERE list_name IN ('phrase', 'watch')),
+     scores AS (
+        SELECT term, file_id, sum(ln(1 + (files - d + 0.5e0) / (d + 0.5e0)) * 2.2 * n
+                                  / (n + 1.2 * (0.25 + 0.75 * size / (total / files)))) AS score
+        FROM searches JOIN postings USING (word) GROUP BY ALL)
+SELECT term, CAST(row_number() OVER best AS INTEGER) AS place, file_id, score
+FROM scores WINDOW best AS (PARTITION BY term ORDER BY round(score, 9) DESC, file_id)
+QUALIFY place <= 10
+"""
+
+
+def _stored_counts(spark: SparkSession, data_dir: str) -> ChangingFileCounts:
+    """Only the first count splits every file, so only that one has them spread over the tasks."""
+    path = new_work_folder(spark, "file-counts")
+    ChangingFileCounts(_files(spark, data_dir), path).initialise()
+    return ChangingFileCounts(read_table(spark, data_dir, "text_files"), path)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "text_files", spread=True)
 

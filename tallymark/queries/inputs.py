@@ -18,9 +18,9 @@ def feed_counts(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     return word_count(feed_text(spark, data_dir), "line", by=by)
 
 
-def word_list(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The terms of the 'stop', 'watch' or 'phrase' list."""
-    return listed_terms(read_table(spark, data_dir, "word_lists"), name)
+def word_list(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The terms of the named lists, of which there are 'stop', 'watch' and 'phrase'."""
+    return listed_terms(read_table(spark, data_dir, "word_lists"), *names)
 
 
 def with_source(df: DataFrame, data_dir: str, *columns: str) -> DataFrame:

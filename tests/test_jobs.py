@@ -1,9 +1,10 @@
 """Batch jobs: what they set aside, and what happens when they are stopped or run again."""
 
+import math
+import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallymark.jobs.file_changes import ChangingFileCounts
@@ -22,7 +23,7 @@ from tallymark.sources.stored_table import read_stored
 from tallymark.sources.tables import SCHEMAS, read_table
 from tests.awkward_tables import INF, NAN, SHORT_DAY
 from tests.comparison import assert_matches_sql
-from tests.helpers import draw, executed_plan, rows, settings
+from tests.helpers import draw, executed_plan, rows
 
 
 def commits(folder):
@@ -106,18 +107,54 @@ def test_rows_that_a_job_could_not_place_are_refused(spark, tmp_path):
         ("word_count_incremental", "received_at"),
     ],
 )
-def test_last_step_pushes_its_range_to_the_scan(spark, awkward_dir, monkeypatch, query, column):
-    written = []
-    parquet = DataFrameWriter.parquet
+def test_step_pushes_its_range_to_the_scan(spark, awkward_dir, written_plans, query, column):
+    catalog()[query](spark, awkward_dir)
+    scans = [plan for plan in written_plans if re.search("(text_files|feed_lines).parquet", plan)]
+    assert f"GreaterThanOrEqual({column}," in scans[-1]
 
-    def recording(writer, *args, **kwargs):
-        written.append(writer._df)
-        parquet(writer, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        catalog()[query](spark, awkward_dir)
-        assert f"GreaterThanOrEqual({column}," in executed_plan(written[-1])
+def test_untouched_files_are_dropped_before_any_shuffle(
+    spark, awkward_dir, nothing_fits, written_plans
+):
+    drift = catalog()["word_count_drift"](spark, awkward_dir)
+    _, update = (plan for plan in written_plans if "text_files.parquet" in plan)
+    above_scan, _, scan = update.partition("text_files.parquet")
+    assert "GreaterThanOrEqual(file_id," in scan.splitlines()[0]
+    assert "SortMergeJoin" in above_scan
+    assert re.search("BroadcastHashJoin .*_bits", above_scan.rpartition("Exchange hash")[2])
+    assert not any(re.search("SortAggregate.*content", plan) for plan in written_plans)
+    assert "FullOuter" not in executed_plan(drift)
+
+
+def test_compacted_journal_still_knows_each_files_last_change(spark, tmp_path):
+    def change(number, file_id, content):
+        row = (number, file_id, SHORT_DAY, "put" if content else "delete", content)
+        return spark.createDataFrame([row], SCHEMAS["file_changes"]).coalesce(1)
+
+    originals = spark.createDataFrame([(1, b"a"), (2, b"b")], "file_id BIGINT, content BINARY")
+    counts = ChangingFileCounts(originals.coalesce(1), str(tmp_path))
+    counts.apply(change(1, 1, b"c").union(change(5, 2, None)))
+    counts.apply(change(2, 1, b"d d"))
+    counts.compact_journal()
+    assert len(counts.unused_journal_folders()) == 2
+    assert rows(counts.apply(change(3, 1, b"d e").union(change(4, 2, b"stale")))) == [
+        ("d", -1),
+        ("e", 1),
+    ]
+    assert rows(counts.read()) == [("d", 1), ("e", 1)]
+
+
+@pytest.mark.parametrize("later_ids", [[1, 2], [2]])
+def test_new_lines_of_an_applied_day_are_not_lost_in_silence(spark, tmp_path, later_ids):
+    def load(ids):
+        return spark.createDataFrame([(n, 1, None, SHORT_DAY, "a") for n in ids], SCHEMAS["feed_lines"])
+
+    totals = WordTotals(spark, str(tmp_path))
+    totals.apply(load([1]))
+    assert totals.apply(load([1, 1])) == []
+    with pytest.raises(ValueError, match="2025-03-09 was applied with 1 lines"):
+        totals.apply(load(later_ids))
+    assert rows(totals.read().select("word", "n")) == [("a", 1)]
 
 
 def test_recount_replaces_one_folder_only(spark, tmp_path):
@@ -145,6 +182,34 @@ def test_index_lookup_opens_one_bucket(spark, tmp_path):
     assert rows(index.lookup("absent")) == []
 
 
+def test_index_gets_more_buckets_for_more_text(spark, tmp_path):
+    def build(n_files):
+        content = F.format_string("word%06d", "id").cast("binary").alias("content")
+        index = WordIndex(spark, str(tmp_path / str(n_files)))
+        index.build(spark.range(n_files).select(F.col("id").alias("file_id"), content), None, 1000)
+        assert len(index.lookup("word000007").inputFiles()) == 1
+        return len(list((tmp_path / str(n_files)).glob("postings/bucket=*")))
+
+    assert (build(50), build(950)) == (1, 10)
+
+
+def test_search_ranks_by_bm25_from_the_index_alone(spark, tmp_path):
+    files = [(4, b"a b"), (1, b"b a"), (2, b"a a c c"), (3, b"?")]
+    WordIndex(spark, str(tmp_path)).build(spark.createDataFrame(files, "file_id BIGINT, content BINARY"))
+    terms = spark.createDataFrame([("b, b",), ("c a",), ("...",), ("absent",)], "term STRING")
+    found = rows(WordIndex(spark, str(tmp_path)).search(terms, k=2))
+    assert [row[:3] for row in found] == [("b, b", 1, 1), ("b, b", 2, 4), ("c a", 1, 2), ("c a", 2, 1)]
+    once, twice = 2.2 / (1 + 0.975), 4.4 / (2 + 1.65)
+    a, b, c = math.log(8 / 7), math.log(1.6), math.log(8 / 3)
+    assert [row[3] for row in found] == pytest.approx([b * once, b * once, (a + c) * twice, a * once])
+
+
+def test_merged_totals_stay_exact_beyond_64_bits(spark, tmp_path):
+    lines = [(1, number, "kelo: " + "9" * 18) for number in range(10)]
+    lines = spark.createDataFrame(lines, SCHEMAS["archived_lines"])
+    assert rows(publish_merged_listings(lines, str(tmp_path))) == [("kelo", 10**19 - 10, 1)]
+
+
 def test_damaged_listing_lines_are_set_aside_once_with_a_reason(spark, tmp_path):
     # The damage is made up for the test.
     texts = ["a: 1", None, "a: 1\n", "a:1", "a: 1.5", "a: 2"]
