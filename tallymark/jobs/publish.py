@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tallymark.functions.draws import DEFAULT_SEED
 from tallymark.operators.listings import damaged_lines, merge_listings
 from tallymark.operators.sampling import assign_arms, bernoulli_sample
-from tallymark.operators.trials import check_points, run_estimates
+from tallymark.operators.spacing import nearest_neighbours
+from tallymark.operators.trials import check_points, run_estimates, valid_points
 from tallymark.plans.joins import lookup_join
 from tallymark.plans.workspace import materialize
 from tallymark.sources.stored_table import publish
@@ -34,6 +35,22 @@ def publish_run_estimates(points: DataFrame, runs: DataFrame, output_path: str)
     return publish(run_estimates(checked, runs), f"{output_path}/estimates")
 
 
+def publish_point_spacing(points: DataFrame, runs: DataFrame, output_path: str) -> DataFrame:
+    """Publish and return the valid points' nearest ``neighbours``, and publish each run's ``spacing``.
+
+    That is its ``n`` points, their ``mean_distance`` and how many are ``coinciding`` with another.
+    """
+    nearest = nearest_neighbours(valid_points(points, runs))
+    nearest = publish(nearest, f"{output_path}/neighbours")
+    spacing = nearest.groupBy("run_id").agg(
+        F.count("*").alias("n"),
+        F.avg("distance").alias("mean_distance"),
+        F.count_if(F.col("distance") == 0).alias("coinciding"),
+    )
+    publish(spacing, f"{output_path}/spacing")
+    return nearest
+
+
 def source_rate(default_rate: float = DEFAULT_SAMPLE_RATE) -> Column:
     """A line's sampling rate once it is joined with its source: ``sample_rate``, or the default."""
     return F.coalesce("sample_rate", F.lit(default_rate))

@@ -133,21 +133,28 @@ def run_accuracy(points: DataFrame, runs: DataFrame) -> DataFrame:
 def pooled_pi_estimate(points: DataFrame, runs: DataFrame) -> DataFrame:
     """Estimate pi from all runs together: ``runs``, ``n``, ``hits``, ``estimate``, ``std_error``.
 
-    A run takes part if it has points, they are not suspect, and its circle fits into its square.
-    Each of its points then hits with probability pi times ``radius^2 / square area``.
+    A run takes part if it has enough points to be tested for uniformity, passes that test, and has
+    a circle that fits into its square. Each of its points then hits with probability pi times
+    ``radius^2 / square area``. The variance comes from those probabilities at the pooled estimate,
+    kept half a point away from 0 and 1 so that no finite sample claims to be exact.
     """
     n, hits, radius = F.col("n"), F.col("hits"), F.col("radius")
-    usable = (n > 0) & ~F.col("suspect").eqNullSafe(True) & (radius <= F.col("half_width"))
-    hits_per_pi = F.sum(n * radius * radius / _square_area())
+    chance_per_pi = radius * radius / _square_area()
+    hits_per_pi = F.sum(n * chance_per_pi)
+    plausible_pi = F.least(
+        F.try_divide(F.greatest(F.sum(hits), F.lit(0.5)), hits_per_pi),
+        F.try_divide(1 - 0.5 / F.sum(n), F.max(chance_per_pi)),
+    )
+    variance = plausible_pi * (hits_per_pi - plausible_pi * F.sum(n * chance_per_pi**2))
     return (
         _tested_runs(points, runs)
-        .where(usable)
+        .where(~F.col("suspect") & (radius <= F.col("half_width")))
         .agg(
             F.count("*").alias("runs"),
             or_zero(F.sum(n)).alias("n"),
             or_zero(F.sum(hits)).alias("hits"),
             F.try_divide(F.sum(hits), hits_per_pi).alias("estimate"),
-            F.try_divide(F.sqrt(F.sum(hits * (1 - hits / n))), hits_per_pi).alias("std_error"),
+            F.try_divide(F.sqrt(variance), hits_per_pi).alias("std_error"),
         )
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.functions.geometry import within_radius
-from tallymark.jobs.publish import publish_run_estimates
+from tallymark.jobs.publish import publish_point_spacing, publish_run_estimates
 from tallymark.operators import trials
 from tallymark.operators.estimates import hit_ratio
 from tallymark.plans.workspace import new_work_folder
@@ -94,14 +94,37 @@ def pooled_pi_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POOLED_PI_ESTIMATE_SQL = f"""
+WITH passed AS (
+        SELECT n, hits, pow(r / h / 2, 2) AS chance
+        FROM ({RUN_ESTIMATES_SQL}) JOIN {sql.RUN_SETTINGS} USING (run_id)
+        WHERE r <= h AND run_id IN (SELECT run_id FROM ({POINT_UNIFORMITY_SQL}) WHERE NOT suspect)),
+     run AS (
+        SELECT *, chance * least(greatest(sum(hits) OVER (), 0.5e0) / sum(n * chance) OVER (),
+                                 (1 - 0.5e0 / sum(n) OVER ()) / max(chance) OVER ()) AS p
+        FROM passed)
 SELECT count(*) AS runs, CAST(coalesce(sum(run.n), 0) AS BIGINT) AS n,
        CAST(coalesce(sum(run.hits), 0) AS BIGINT) AS hits,
-       sum(run.hits) / sum(run.n * pow(r / h / 2, 2)) AS estimate,
-       sqrt(sum(pow(run.n * run.std_error / (4 * h * h), 2)))
-           / sum(run.n * pow(r / h / 2, 2)) AS std_error
-FROM ({RUN_ESTIMATES_SQL}) AS run JOIN {sql.RUN_SETTINGS} USING (run_id)
-WHERE run.n > 0 AND r <= h
-  AND run_id NOT IN (SELECT run_id FROM ({POINT_UNIFORMITY_SQL}) WHERE suspect)
+       sum(run.hits) / sum(run.n * chance) AS estimate,
+       sqrt(sum(run.n * p * (1 - p))) / sum(run.n * chance) AS std_error
+FROM run
+"""
+
+
+def nearest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid point's nearest neighbour in its run, which exposes rounded or repeated draws."""
+    output_path = new_work_folder(spark, "point-spacing")
+    return publish_point_spacing(_points(spark, data_dir), _runs(spark, data_dir), output_path)
+
+
+NEAREST_POINTS_SQL = f"""
+WITH used AS (SELECT point_id, run_id, x, y FROM {sql.CHECKED_POINTS} WHERE valid),
+     pairs AS (
+        SELECT a.point_id, a.run_id, b.point_id AS other,
+               (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS squared
+        FROM used AS a LEFT JOIN used AS b ON a.run_id = b.run_id AND a.point_id <> b.point_id)
+SELECT point_id, run_id, first(other ORDER BY squared, other) AS neighbour_id,
+       sqrt(min(squared)) AS distance
+FROM pairs GROUP BY ALL
 """
 
 
