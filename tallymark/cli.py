@@ -15,13 +15,15 @@ from tallymark.functions.draws import DEFAULT_SEED
 from tallymark.functions.text import TOKEN_MODES
 from tallymark.jobs.file_changes import ChangingFileCounts
 from tallymark.jobs.folder_counts import FolderCounts
+from tallymark.jobs.next_word import NextWordModel
 from tallymark.jobs.pi import estimate_pi
 from tallymark.jobs.publish import (
     publish_line_sample,
     publish_merged_listings,
+    publish_point_spacing,
     publish_run_estimates,
 )
-from tallymark.jobs.topics import classify_lines, find_file_themes
+from tallymark.jobs.topics import classify_lines, find_file_themes, label_lines, learn_next_words
 from tallymark.jobs.word_count import count_text_files
 from tallymark.jobs.word_index import WordIndex
 from tallymark.jobs.word_totals import WordTotals
@@ -31,7 +33,7 @@ from tallymark.session import session_builder
 from tallymark.sources.listings import WRITE_MODES
 from tallymark.sources.stored_table import read_stored, unused_folders
 from tallymark.sources.tables import read_table, stream_table
-from tallymark.sources.text_files import stream_lines
+from tallymark.sources.text_files import report_skipped, stream_lines
 from tallymark.streaming.estimates import RunningEstimates, RunningSample
 from tallymark.streaming.job import StreamJob
 from tallymark.streaming.word_counts import HourlyWordCounts, RunningWordCounts, WatchAlerts
@@ -45,6 +47,8 @@ _ARGUMENT_HELP = {
     "data_dir": "the folder that holds the tables as <name>.parquet",
     "store": "the folder in which the job keeps its results and its progress",
     "word": "the word to find",
+    "text": "one or more words",
+    "model": "the folder 'model' that a learning job published",
 }
 
 
@@ -94,6 +98,9 @@ def _apply_changes(spark: SparkSession, args: Namespace) -> None:
     """Correct the stored word counts of files for their later saves and deletions."""
     counts = ChangingFileCounts(read_table(spark, args.data_dir, "text_files"), args.store)
     counts.apply(read_table(spark, args.data_dir, "file_changes"))
+    if args.compact:
+        counts.compact_journal()
+        print(*counts.unused_journal_folders(), sep="\n")
 
 
 def _count_folders(spark: SparkSession, args: Namespace) -> None:
@@ -115,6 +122,12 @@ def _find_word(spark: SparkSession, args: Namespace) -> None:
     WordIndex(spark, args.store).lookup(args.word).orderBy("n", ascending=False).show(truncate=60)
 
 
+def _search_files(spark: SparkSession, args: Namespace) -> None:
+    """Show the files of an index that best match some words."""
+    terms = spark.createDataFrame([(args.text,)], "term STRING")
+    WordIndex(spark, args.store).search(terms).orderBy("place").show(truncate=60)
+
+
 def _merge_listings(spark: SparkSession, args: Namespace) -> None:
     """Add up archived listings, setting damaged lines aside."""
     publish_merged_listings(read_table(spark, args.data_dir, "archived_lines"), args.output)
@@ -126,6 +139,12 @@ def _estimate_runs(spark: SparkSession, args: Namespace) -> None:
     publish_run_estimates(points, read_table(spark, args.data_dir, "trial_runs"), args.output)
 
 
+def _measure_spacing(spark: SparkSession, args: Namespace) -> None:
+    """Publish each trial point's nearest neighbour and each run's spacing."""
+    points = read_table(spark, args.data_dir, "trial_points")
+    publish_point_spacing(points, read_table(spark, args.data_dir, "trial_runs"), args.output)
+
+
 def _sample_feed(spark: SparkSession, args: Namespace) -> None:
     """Publish a repeatable sample of the feed, drawn at each source's own rate."""
     lines = read_table(spark, args.data_dir, "feed_lines")
@@ -139,6 +158,22 @@ def _classify_lines(spark: SparkSession, args: Namespace) -> None:
     classify_lines(lines, read_table(spark, args.data_dir, "text_sources"), args.output)
 
 
+def _label_lines(spark: SparkSession, args: Namespace) -> None:
+    """Publish a topic for each line of a feed, by a saved model."""
+    label_lines(read_table(spark, args.data_dir, "feed_lines"), args.model, args.output)
+
+
+def _learn_next_words(spark: SparkSession, args: Namespace) -> None:
+    """Learn which word comes next; publish the model, its predictions and its accuracy."""
+    learn_next_words(read_table(spark, args.data_dir, "feed_lines"), args.output)
+
+
+def _complete(spark: SparkSession, args: Namespace) -> None:
+    """Show the word that a saved model expects after a text."""
+    text = spark.createDataFrame([(args.text,)], "text STRING")
+    NextWordModel(spark, args.model).complete(text, "text", ["text"]).show(truncate=60)
+
+
 def _find_themes(spark: SparkSession, args: Namespace) -> None:
     """Publish the themes of the files and each file's mix of them."""
     files = read_table(spark, args.data_dir, "text_files")
@@ -158,6 +193,7 @@ def _list_unused(spark: SparkSession, args: Namespace) -> None:
 
 def _watch_folder(spark: SparkSession, args: Namespace) -> None:
     """Keep word counts current while text files land in a folder."""
+    report_skipped(spark, args.input)
     _run_stream(RunningWordCounts(spark, args.store), stream_lines(spark, args.input), args)
 
 
@@ -235,7 +271,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--recount", metavar="FOLDER", help="replace this folder's counts only")
 
     command = add("build-index", _build_index, "data_dir", "store")
-    command.add_argument("--buckets", type=int, default=16, help="one for every few GB of text")
+    command.add_argument("--buckets", type=int, help="by default one for every GB of text")
+
+    command = add("apply-changes", _apply_changes, "data_dir", "store")
+    command.add_argument(
+        "--compact", action="store_true", help="then merge the journal and list its unused folders"
+    )
 
     command = add("sample-feed", _sample_feed, "data_dir", "output")
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
@@ -244,10 +285,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--themes", type=int, default=16, help="how many to look for")
 
     add("find-word", _find_word, "store", "word")
-    add("apply-changes", _apply_changes, "data_dir", "store")
+    add("search-files", _search_files, "store", "text")
     add("merge-listings", _merge_listings, "data_dir", "output")
     add("estimate-runs", _estimate_runs, "data_dir", "output")
     add("classify-lines", _classify_lines, "data_dir", "output")
+    add("label-lines", _label_lines, "data_dir", "model", "output")
+    add("learn-next-words", _learn_next_words, "data_dir", "output")
+    add("complete", _complete, "model", "text")
+    add("measure-spacing", _measure_spacing, "data_dir", "output")
     add("show", _show, "store")
     add("list-unused", _list_unused, "store")
 

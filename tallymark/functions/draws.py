@@ -14,12 +14,13 @@ DEFAULT_SEED = 42
 _DRAW_BITS = 32
 
 
-def unit_draw(key: ColumnOrName, name: str, seed: int = DEFAULT_SEED) -> Column:
+def unit_draw(key: ColumnOrName, name: str, seed: int | Column = DEFAULT_SEED) -> Column:
     """A uniform number in [0, 1): the first 32 bits of ``md5('<seed>:<name>:<key>')`` over 2^32.
 
     Different names give independent draws for one key. A null key gives a null draw.
     """
-    digest = F.md5(F.concat(F.lit(f"{seed}:{name}:"), as_column(key).cast("string")))
+    prefix = F.concat_ws(":", F.lit(seed).cast("string"), F.lit(f"{name}:"))
+    digest = F.md5(F.concat(prefix, as_column(key).cast("string")))
     return F.conv(F.substring(digest, 1, _DRAW_BITS // 4), 16, 10).cast("bigint") / 2.0**_DRAW_BITS
 
 

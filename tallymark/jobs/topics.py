@@ -1,4 +1,4 @@
-"""Jobs that learn from word counts: topics for a feed's lines, and themes for a tree of files."""
+"""Jobs that learn from text: a feed's topics and next words, and themes for a tree of files."""
 
 import logging
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallymark.functions.draws import DEFAULT_SEED, unit_draw
 from tallymark.functions.text import decode_file
 from tallymark.jobs.naive_bayes import NaiveBayesModel
+from tallymark.jobs.next_word import NextWordModel
+from tallymark.operators.counting import without_repeats
 from tallymark.operators.estimates import hit_ratio
 from tallymark.operators.themes import discover_themes
 from tallymark.plans.joins import lookup_join
@@ -42,13 +44,40 @@ def classify_lines(
     return predictions
 
 
+def label_lines(lines: DataFrame, model_path: str, output_path: str) -> DataFrame:
+    """Publish ``line_id`` and ``predicted`` for new lines, by a model that ``classify_lines`` saved."""
+    model = NaiveBayesModel(lines.sparkSession, model_path)
+    return publish(model.predict(lines, "line_id", "line"), output_path)
+
+
+def learn_next_words(
+    lines: DataFrame, output_path: str, holdout: float = 0.2, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Learn which word comes next, and predict each word of a repeatable ``holdout`` of the lines.
+
+    The output folder gets the ``model``, the ``predictions``, which are also returned, and their
+    ``accuracy``.
+    """
+    lines = without_repeats(lines, "line_id", "line")
+    for_training = unit_draw("line_id", "holdout", seed) >= holdout
+    model = NextWordModel(lines.sparkSession, f"{output_path}/model")
+    model.train(lines.where(for_training), "line")
+    predictions = model.predict(lines.where(~for_training), "line", ["line_id"])
+    predictions = publish(predictions, f"{output_path}/predictions")
+
+    accuracy = hit_ratio(predictions, F.col("predicted").eqNullSafe(F.col("word")))
+    accuracy = publish(accuracy.toDF("held_out", "correct", "accuracy"), f"{output_path}/accuracy")
+    _log.info("Of %s held-out words %s were predicted (accuracy %s)", *accuracy.first())
+    return predictions
+
+
 def find_file_themes(
     files: DataFrame, stop_words: DataFrame, output_path: str, n_themes: int = 16
 ) -> DataFrame:
     """Publish the ``theme_words`` of a tree of files and the ``file_mixes``.
 
     Returns them together: each ``file_id``, ``theme`` and ``share``, with the theme's ``words``.
-    A file that holds no word of any theme has one row, with nulls for these.
+    A file with nothing but stop words has one row, with nulls for these.
     """
     themes = discover_themes(files, "file_id", decode_file("content"), stop_words, n_themes)
     theme_words = publish(themes.words, f"{output_path}/theme_words")

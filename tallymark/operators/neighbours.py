@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.text import words
 from tallymark.operators.terms import without_terms
 from tallymark.plans.joins import ROWS_PER_SHARD, lookup_join, setting
-from tallymark.plans.workspace import held, materialize
+from tallymark.plans.workspace import Scratch, held, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 _MIN_EDGES_PER_TASK = 1_000_000
@@ -64,12 +64,13 @@ def graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     if iterations < 1 or not 0 <= damping <= 1:
         raise ValueError("need at least one iteration and a damping factor from 0 to 1")
-    links = materialize(links, "links")
-    nodes = _numbered_nodes(links)
-    # Stored, so that the cached edges of a lost executor come back without redoing the joins.
-    edges = materialize(_numbered_edges(links, nodes), "edges")
-    scores = _iterate(edges, nodes, iterations, damping)
-    return nodes.join(scores.select("node", "score"), "node").select("word", "strength", "score")
+    with Scratch(links.sparkSession) as scratch:
+        links = scratch.store(links)
+        nodes = scratch.store(_numbered_nodes(links))
+        # Stored, so that the cached edges of a lost executor come back without redoing the joins.
+        edges = scratch.store(_numbered_edges(links, nodes))
+        scores = _iterate(edges, nodes, iterations, damping, scratch).select("node", "score")
+        return materialize(nodes.join(scores, "node").select("word", "strength", "score"), "ranks")
 
 
 def _numbered_nodes(links: DataFrame) -> DataFrame:
@@ -78,9 +79,7 @@ def _numbered_nodes(links: DataFrame) -> DataFrame:
         F.sum("weight").alias("strength"), F.count("*").alias("degree")
     )
     shards = F.ceil(F.col("degree") / setting(links, ROWS_PER_SHARD)).cast("int")
-    return materialize(
-        nodes.withColumns({"node": F.monotonically_increasing_id(), "shards": shards}), "nodes"
-    )
+    return nodes.withColumns({"node": F.monotonically_increasing_id(), "shards": shards})
 
 
 def _numbered_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -98,7 +97,9 @@ def _numbered_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _iterate(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float) -> DataFrame:
+def _iterate(
+    edges: DataFrame, nodes: DataFrame, iterations: int, damping: float, scratch: Scratch
+) -> DataFrame:
     """The edges are partitioned and sorted once, and stay in place while the scores move.
 
     An iteration sums the scores by target and sends each sum to the shards of that node. Spark
@@ -112,6 +113,7 @@ def _iterate(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float
     scores = nodes.select("node", "shards", F.lit(1.0).alias("score"))
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
     new_score = (1 - damping) + damping * F.sum(F.col("score") * F.col("portion"))
+    stored = None
     with held(edges):
         for iteration in range(1, iterations + 1):
             sent = scores.withColumn("shard", every_shard) if has_hubs else scores
@@ -122,7 +124,9 @@ def _iterate(edges: DataFrame, nodes: DataFrame, iterations: int, damping: float
                 .toDF("node", "shards", "score")
             )
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                scores = materialize(scores, "scores")
+                scores = scratch.store(scores)
+                scratch.release(stored)
+                stored = scores
     return scores
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymark.operators.neighbours import adjacent_pairs, graph_rank, pair_lift, word_links
 from tallymark.operators.similarity import cosine_similarity
 from tallymark.operators.terms import without_terms
+from tallymark.operators.word_sets import closed_word_sets
 from tallymark.queries import sql
 from tallymark.queries.inputs import feed_counts, feed_text, word_list
 
@@ -51,6 +52,12 @@ SELECT word, CAST(strength AS BIGINT) AS strength, score FROM scores WHERE itera
 """
 
 
+def frequent_word_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sets of words, of any size, that one line in 5,000 holds, stop words apart."""
+    lines, stop_words = feed_text(spark, data_dir), word_list(spark, data_dir, "stop")
+    return closed_word_sets(lines, "line_id", "line", stop_words, min_count=5, one_in=5000)
+
+
 def source_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cosine between the word counts of any two sources that share a word, stop words apart."""
     counts = feed_counts(spark, data_dir, "source_id")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import words
 from tallymark.jobs.publish import publish_assignment, publish_line_sample
-from tallymark.operators import sampling
+from tallymark.operators import randomization, sampling
 from tallymark.plans.workspace import new_work_folder
 from tallymark.queries import sql
 from tallymark.queries.inputs import feed_counts, feed_text
@@ -40,6 +40,32 @@ FROM events GROUP BY arm
 """
 
 
+def randomization_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether chance explains the two arms' gap in each type of event, by 1,000 assignments."""
+    events = read_table(spark, data_dir, "events")
+    return randomization.randomization_test(events, "user_id", "event_type", assignments=1000)
+
+
+RANDOMIZATION_TEST_SQL = """
+WITH counts AS (
+        SELECT user_id, event_type, count(*) AS n FROM events
+        WHERE user_id NOTNULL AND event_type NOTNULL GROUP BY ALL),
+     arms AS (
+        SELECT seed, event_type, sum(n) AS n,
+               sum(CASE WHEN md5(seed || ':arm:' || user_id) < '8' THEN n ELSE 0 END) AS a
+        FROM counts, range(42, 1042) AS seeds(seed) GROUP BY ALL),
+     shares AS (
+        SELECT seed, event_type, a / nullif(sum(a) OVER (PARTITION BY seed), 0) AS share_a,
+               (n - a) / nullif(sum(n - a) OVER (PARTITION BY seed), 0) AS share_b,
+               coalesce(abs(share_a - share_b), 0) AS gap
+        FROM arms)
+SELECT event_type, actual.share_a, actual.share_b,
+       count(*) FILTER (other.gap >= actual.gap) AS as_large, as_large / 1000 AS p_value
+FROM shares AS actual JOIN shares AS other USING (event_type) WHERE actual.seed = 42
+GROUP BY event_type, actual.share_a, actual.share_b
+"""
+
+
 def bernoulli_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored sample of the feed at each source's own rate, with weights."""
     return publish_line_sample(

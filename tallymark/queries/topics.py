@@ -1,9 +1,10 @@
-"""Topics and themes learned from word counts."""
+"""Topics, themes and next words, learned from word counts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymark.jobs.topics import classify_lines, find_file_themes
+from tallymark.jobs.topics import classify_lines, find_file_themes, learn_next_words
 from tallymark.plans.workspace import new_work_folder
+from tallymark.queries import sql
 from tallymark.queries.inputs import feed_text, word_list
 from tallymark.sources.tables import read_table
 
@@ -19,3 +20,25 @@ def file_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "text_files", spread=True)
     stop_words = word_list(spark, data_dir, "stop")
     return find_file_themes(files, stop_words, new_work_folder(spark, "file-themes"))
+
+
+def next_word_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word of the held-out lines, the one that the words before it would suggest."""
+    lines = read_table(spark, data_dir, "feed_lines")
+    return learn_next_words(lines, new_work_folder(spark, "next-words"))
+
+
+NEXT_WORD_PREDICTION_SQL = f"""
+WITH seen AS (
+        SELECT line_id, pos, word, CAST(size AS INTEGER) AS size,
+               tokens[pos - size + 1 : pos][:size] AS context,
+               {sql.unit_draw("holdout", "line_id")} >= 0.2e0 AS trains
+        FROM {sql.occurrences(sql.DISTINCT_FEED)}, range(3) AS sizes(size) WHERE size <= pos),
+     model AS (
+        SELECT context, size AS context_words, word AS predicted, count(*) AS n
+        FROM seen WHERE trains GROUP BY context, size, word
+        QUALIFY row_number() OVER (PARTITION BY context ORDER BY count(*) DESC, word) = 1)
+SELECT line_id, pos, word, context_words, predicted, n
+FROM seen LEFT JOIN model USING (context) WHERE NOT trains
+QUALIFY row_number() OVER (PARTITION BY line_id, pos ORDER BY context_words DESC NULLS LAST) = 1
+"""

@@ -63,6 +63,7 @@ def test_query_is_listed_shown_and_written(spark, awkward_dir, tmp_path, capsys)
         ("count-folders", "", files.WORD_COUNT_BY_FOLDER_SQL),
         ("merge-listings", "totals", listings.MERGE_COUNT_FILES_SQL),
         ("estimate-runs", "estimates", trials.RUN_ESTIMATES_SQL),
+        ("measure-spacing", "neighbours", trials.NEAREST_POINTS_SQL),
         ("sample-feed", "sample", sampling.BERNOULLI_SAMPLE_SQL),
         ("watch-hours", "", streams.STREAM_HOURLY_WORD_COUNT_SQL),
         ("watch-words", "", streams.STREAM_WATCH_WORD_WINDOWS_SQL),
@@ -96,10 +97,25 @@ def test_learned_results_can_be_shown(spark, awkward_dir, tmp_path, capsys):
     assert rows(themes) == [(0,), (1,)]
 
 
+def test_saved_models_serve_later_commands(spark, awkward_dir, tmp_path, capsys):
+    topics, words, labelled = (str(tmp_path / name) for name in ("topics", "words", "labelled"))
+    assert main(["label-lines", awkward_dir, f"{topics}/model", labelled]) == 1
+    assert main(["classify-lines", awkward_dir, topics]) == 0
+    assert main(["label-lines", awkward_dir, f"{topics}/model", labelled]) == 0
+    held_out = read_stored(spark, f"{topics}/predictions").drop("topic")
+    assert set(rows(held_out)) < set(rows(read_stored(spark, labelled)))
+
+    assert main(["learn-next-words", awkward_dir, words]) == 0
+    assert main(["complete", f"{words}/model", "it ends with"]) == 0
+    assert " ki|" in capsys.readouterr().out
+
+
 def test_index_and_watched_folder(spark, awkward_dir, tmp_path, capsys):
     assert main(["build-index", awkward_dir, str(tmp_path / "index")]) == 0
     assert main(["find-word", str(tmp_path / "index"), "nul"]) == 0
     assert capsys.readouterr().out.count("nul") == 2
+    assert main(["search-files", str(tmp_path / "index"), "nul absent"]) == 0
+    assert capsys.readouterr().out.count("nul absent") == 2
 
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "a.txt").write_text("a a")

@@ -7,12 +7,14 @@ from collections import Counter, defaultdict
 import pytest
 
 from tallymark.jobs.naive_bayes import NaiveBayesModel
+from tallymark.jobs.next_word import NextWordModel
 from tallymark.jobs.topics import classify_lines
 from tallymark.operators.themes import discover_themes
+from tallymark.plans.joins import BROADCAST_ROWS, ROWS_PER_SHARD
 from tallymark.queries.topics import file_topics
 from tallymark.sources.stored_table import read_stored
 from tallymark.sources.tables import read_table
-from tests.helpers import draw, listed, records, rows, split_words
+from tests.helpers import draw, executed_plan, listed, records, rows, settings, split_words
 
 LABELLED = "id INT, text STRING, label STRING"
 
@@ -37,8 +39,11 @@ def naive_bayes(examples):
     return scores
 
 
+@pytest.mark.parametrize("broadcast_rows", [500_000, 130])
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
-def test_held_out_lines_get_the_topics_of_plain_naive_bayes(spark, request, tmp_path, tables):
+def test_held_out_lines_get_the_topics_of_plain_naive_bayes(
+    spark, request, tmp_path, tables, broadcast_rows
+):
     folder = request.getfixturevalue(tables)
     topics = {row["source_id"]: row["topic"] for row in records(folder, "text_sources")}
     training, others = {}, {}
@@ -50,7 +55,8 @@ def test_held_out_lines_get_the_topics_of_plain_naive_bayes(spark, request, tmp_
     score = naive_bayes(training.values())
 
     lines, sources = (read_table(spark, folder, name) for name in ("feed_lines", "text_sources"))
-    predictions = rows(classify_lines(lines, sources, str(tmp_path)))
+    with settings(spark, {BROADCAST_ROWS: broadcast_rows}):
+        predictions = rows(classify_lines(lines, sources, str(tmp_path)))
     assert [(key, topic) for key, topic, _ in predictions] == [
         (key, others[key][1]) for key in sorted(others)
     ]
@@ -63,15 +69,20 @@ def test_held_out_lines_get_the_topics_of_plain_naive_bayes(spark, request, tmp_
     assert rows(read_stored(spark, str(tmp_path / "accuracy"))) == [report]
 
 
-def test_saved_model_labels_later_texts_without_a_broadcast(spark, tmp_path, nothing_fits):
+def test_large_saved_model_labels_texts_in_one_pass(spark, tmp_path, nothing_fits, written_plans):
     examples = [(1, "x x", "a"), (2, "y", "b"), (3, "y", "b"), (4, "?", "c"), (5, "z", None)]
     NaiveBayesModel(spark, str(tmp_path)).train(
         spark.createDataFrame(examples + examples[:1] * 9, LABELLED), "id", "text", "label"
     )
     later = [(1, "x " * 50), (1, "x " * 50), (2, "unknown z"), (3, "..."), (4, None)]
     texts = spark.createDataFrame(later, "id INT, text STRING")
+    written_plans.clear()
     predicted = NaiveBayesModel(spark, str(tmp_path)).predict(texts, "id", "text")
     assert rows(predicted) == [(1, "a"), (2, "b")]
+    plans = [*written_plans, executed_plan(predicted)]
+    (splitting,) = (plan for plan in plans if "regexp_extract_all" in plan)
+    below_shuffle = splitting.partition("regexp_extract_all")[0].rpartition("Exchange hash")[2]
+    assert "HashAggregate" in below_shuffle
 
 
 def test_model_must_be_trained_and_predicts_null_without_examples(spark, tmp_path):
@@ -99,20 +110,46 @@ def test_planted_themes_and_their_mixes_are_recovered(spark):
     mixes = defaultdict(dict)
     for key, theme, share in rows(themes.mixes):
         mixes[key][dict(subjects)[theme]] = share
-    assert sorted(mixes) == list(range(61))
+    assert sorted(mixes) == [*range(61), 62]
     assert all(mixes[i]["abc"[i % 3]] > 0.9 for i in range(60))
     assert (mixes[60]["a"], mixes[60]["b"]) == pytest.approx((0.5, 0.5), abs=0.1)
 
 
-def test_every_file_mix_sums_to_one_over_themes_without_stop_words(spark, data_dir):
-    result = file_topics(spark, data_dir)
-    file_ids = {file["file_id"] for file in records(data_dir, "text_files")}
-    assert {row.file_id for row in result.collect()} == file_ids
+def test_minority_theme_below_ten_thousand_wider_words_is_found(spark):
+    common, rare = (" ".join(f"{kind}{n}" for n in range(size)) for kind, size in [("a", 10_000), ("я", 50)])
+    df = spark.createDataFrame(list(enumerate([common] * 6 + [rare] * 5)), "id INT, text STRING")
+    with settings(spark, {ROWS_PER_SHARD: 1500}):
+        themes = discover_themes(df, "id", "text", spark.createDataFrame([], "term STRING"), 2)
+    subjects = {row.theme: row.word[0] for row in themes.words.collect()}
+    main = [(key, subjects[theme]) for key, theme, share in rows(themes.mixes) if share > 0.99]
+    assert main == list(enumerate("a" * 6 + "я" * 5))
+
+
+def test_every_file_with_a_word_has_a_mix_over_themes_without_stop_words(spark, data_dir):
+    result, stop_words = file_topics(spark, data_dir), listed(data_dir, "stop")
+    file_words = {
+        file["file_id"]: set(split_words(file["content"].decode(errors="replace"))) - stop_words
+        for file in records(data_dir, "text_files")
+    }
+    assert {row.file_id for row in result.collect()} == file_words.keys()
 
     totals, theme_words = Counter(), set()
     for file_id, _, share, words in result.dropna().collect():
         totals[file_id] += share
         theme_words.update(words)
-    assert len(totals) >= 0.9 * len(file_ids)
-    assert list(totals.values()) == pytest.approx([1] * len(totals))
-    assert not theme_words & listed(data_dir, "stop")
+    assert totals == pytest.approx({file_id: 1 for file_id, words in file_words.items() if words})
+    assert not theme_words & stop_words
+
+
+def test_saved_model_completes_texts_from_their_longest_known_context(spark, tmp_path):
+    def texts(*values):
+        return spark.createDataFrame(list(enumerate(values)), "id INT, text STRING")
+
+    NextWordModel(spark, str(tmp_path)).train(texts("a b d", "a b c", "b e", "b e"), "text")
+    later = texts("x a b", "x b", "e", None)
+    assert rows(NextWordModel(spark, str(tmp_path)).complete(later, "text", ["id"])) == [
+        (0, 2, "c", 1),
+        (1, 1, "e", 2),
+        (2, 0, "b", 4),
+        (3, 0, "b", 4),
+    ]

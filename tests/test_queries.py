@@ -12,13 +12,14 @@ from tests.helpers import executed_plan, settings
 
 QUERIES = catalog()
 
-# Learned, random or approximate; each is checked against brute force in a file of its own.
+# Learned, random, approximate or recursive; each is checked against brute force in a file of its own.
 WITHOUT_SQL = {
     "approx_frequent_words",
     "approx_vocabulary_size",
     "approx_word_lookup",
     "bootstrap_word_share",
     "file_topics",
+    "frequent_word_sets",
     "line_topic_classifier",
 }
 
@@ -79,11 +80,15 @@ def test_result(outcomes, name, tables):
     [
         "document_word_weights",
         "estimate_to_precision",
+        "file_search",
+        "nearest_points",
+        "next_word_prediction",
         "phrase_count",
         "run_estimates",
         "stratified_sample",
         "stream_hit_ratio",
         "stream_watch_word_windows",
+        "word_count_drift",
         "word_count_file_changes",
         "word_graph_rank",
         "word_in_context",
