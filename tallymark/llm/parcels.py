@@ -6,7 +6,6 @@ would hold next to nothing; the records then travel in several hops, as in a rad
 """
 
 import math
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -15,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallymark.llm.arrays import runs
+from tallymark.llm.arrays import mix, runs
 
 # Session settings: the records that one bucket should hold, and the parcels that a hop may make.
 BUCKET_RECORDS = "spark.tallymark.bucketRecords"
@@ -52,7 +51,9 @@ def group_records(
 
     A step takes its bucket's columns as int64 arrays. It returns ``Records`` for a later step or,
     if it is the last, an Arrow table of ``schema``. The number of buckets follows ``n_records``, an
-    estimate. Routes must be well-mixed hashes, and ``emit`` must thin out frequent ones.
+    estimate. Routes must be well-mixed hashes, and ``emit`` must thin out frequent ones. If what it
+    emits depends on the order of ``rows``, they must be stored or sorted, so that a task that is
+    run again after the loss of an executor sends the same parcels.
     """
     spark = rows.sparkSession
     per_bucket = int(spark.conf.get(BUCKET_RECORDS, "1500000"))
@@ -104,12 +105,15 @@ def _pack(records: Records, buckets: int, span: int) -> pa.Table:
     planes = np.empty((len(columns), 8, len(order)), np.uint8)
     for plane, column in zip(planes, columns):
         plane[:] = column[order].view(np.uint8).reshape(-1, 8).T
+    starts, lengths = runs(target[order])
+    # A sum spreads parcels over their span in a way that the order of arrival cannot change.
+    checksums = mix(np.add.reduceat(sum(c.view(np.uint64) for c in columns)[order], starts))
     parcels = []
-    for start, length in zip(*runs(target[order])):
+    for start, length, checksum in zip(starts, lengths, checksums.tolist()):
         content = planes[:, :, start : start + length].tobytes()
         payload = pa.compress(content, "zstd", asbytes=True)
         first = int(target[order[start]]) * span
-        address = first + zlib.crc32(payload) % min(span, buckets - first)
+        address = first + checksum % min(span, buckets - first)
         values = (records.step, address, len(columns), length, payload)
         parcels.append(dict(zip(_PARCEL_TYPES.names, values)))
     return pa.Table.from_pylist(parcels, _PARCEL_TYPES)

@@ -40,7 +40,7 @@ def repeated_intervals(
     texts = id_and_text(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return group_records(
-        texts,
+        texts.sortWithinPartitions("doc_id", "text"),
         partial(_hash_windows, window),
         [_count_windows, partial(_merge_windows, window)],
         "doc_id BIGINT, intervals ARRAY<STRUCT<start: BIGINT, end: BIGINT>>",
@@ -76,7 +76,7 @@ def remove_repeated_passages(
 
 
 def _hash_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-    for block in blocks(batches):
+    for block in map(_without_repeated_rows, blocks(batches)):
         words = Words.split(block["text"])
         n_windows = np.maximum(words.counts - window + 1, 0)
         hashes, starts = words.hashes(), ranges(words.offsets[:-1], n_windows)
@@ -88,6 +88,11 @@ def _hash_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Re
         yield Records(_COUNT, route[first], [key[first], doc_id[first], position[first]])
 
 
+def _without_repeated_rows(block: pa.RecordBatch) -> pa.RecordBatch:
+    differs = pc.or_(*(pc.not_equal(column[1:], column[:-1]) for column in block.columns))
+    return block.filter(np.append(True, differs))
+
+
 def _count_windows(key: np.ndarray, doc_id: np.ndarray, position: np.ndarray) -> Records:
     repeats = _has_earlier_holder(doc_id, key)
     return _to_document(doc_id[repeats], position[repeats])
