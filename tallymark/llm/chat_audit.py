@@ -7,7 +7,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymark.llm.chat import parse_turns, unescape
@@ -30,12 +30,10 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     masked = F.transform(
         "loss_spans", lambda span: unescape(F.substr("text", span.start + 1, span.end - span.start))
     )
-    lines = F.transform(turns, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    read_back = formatted.withColumns(
-        {"lines": lines, "under_mask": F.array_join(masked, "")},
-    )
+    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    read_back = formatted.withColumns({"lines": lines, "under_mask": F.array_join(masked, "")})
 
-    def digest_if_whole(content):
+    def digest_if_whole(content: Column) -> Column:
         """Only the parts of a long conversation take their text through the shuffle."""
         return F.when(F.col("whole"), F.sha2(content, 256)).otherwise(content)
 

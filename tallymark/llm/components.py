@@ -54,7 +54,7 @@ def _stars_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
     """Link each node straight to the smallest one that these links connect it with."""
-    nodes, ends = np.unique(np.stack([end.to_numpy() for end in links.columns]), return_inverse=True)
+    nodes, ends = np.unique([end.to_numpy() for end in links.columns], return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while (ends[0] != ends[1]).any():
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

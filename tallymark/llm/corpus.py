@@ -32,7 +32,7 @@ def words_of(text: ColumnOrName) -> Column:
 
 
 def with_facts(docs: DataFrame, key: Column, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Join stored ``facts``, whose first column matches ``key``, to documents wrapped as ``row``."""
+    """Wrap each document as ``row``, and join the stored ``facts`` that start with its ``key``."""
     name = facts.columns[0]
     return lookup_join(docs.select(key.alias(name), F.struct("*").alias("row")), facts, name, how)
 

@@ -172,7 +172,7 @@ def _insert(points: np.ndarray, layers: list[np.ndarray], batch: np.ndarray, ef:
 def _choose_links(
     points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, n: int, degree: int
 ) -> np.ndarray:
-    """Prefer candidates that are nearer to the node than to any chosen one, then fill up to ``n``."""
+    """Take ``n`` candidates, first those that are nearer to the node than to any chosen one."""
     rows = np.arange(len(nodes))[:, None]
     scores = _scores(points, points[nodes], candidates)
     order = np.argsort(-scores, axis=1)

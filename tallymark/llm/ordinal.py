@@ -30,7 +30,7 @@ def fit_cumulative_link(
     counts, n_cuts = np.diff(offsets), levels.max()
 
     def split(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The thresholds are the first one and the logarithms of their gaps, so they stay ordered."""
+        """Gaps between thresholds are held as logarithms, so the thresholds stay ordered."""
         return parameters[n_cuts:], np.append(parameters[0], np.exp(parameters[1:n_cuts]))
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:

@@ -32,7 +32,7 @@ def cut_into_pieces(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``(doc_id, piece, start, length, ids)``: each row's tokens and ``end_id``, cut only if needed.
+    """``(doc_id, piece, start, length, ids)``: each row's tokens and ``end_id``, cut if too long.
 
     The first piece of a long document is the short one; all later ones fill a sequence. ``ids``
     holds little-endian unsigned 32-bit integers, ready for ``numpy.frombuffer(ids, "<u4")``.

@@ -35,8 +35,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | str, text_col: str = "te
     found in the corpus, except that given names are swapped among themselves.
 
     Adds ``replaced``, the ``(start, end, kind)`` of each mention in characters of the original
-    text, in place of any column of that name. Texts are read whole and ids are not used, so repeated
-    rows come out alike. Null texts and texts without a mention pass unchanged.
+    text, in place of any column of that name. Texts are read whole and ids are not used, so
+    repeated rows come out alike. Null texts and texts without a mention pass unchanged.
     """
     if not key:
         raise ValueError("stand-ins need a key")

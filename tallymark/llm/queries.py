@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a data folder, as a function of ``(spark, data_dir)``."""
+"""Each operator applied to a whole table, as a function of ``(spark, data_dir)``."""
 
 import logging
 
@@ -25,7 +25,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 GOOD_GRADE = 1
 
-# The session setting with the key of the stand-ins. Spark hides settings of such a name in its logs.
+# The session setting with the key of the stand-ins. Spark hides a setting so named in its logs.
 SURROGATE_SECRET = "spark.tallymark.surrogateSecret"
 
 
@@ -37,7 +37,7 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 10 largest inner products for every hundredth id, on embeddings cut to steps of 1/1024."""
+    """The 10 largest inner products for every hundredth id, on embeddings in steps of 1/1024."""
     embeddings = read_table(spark, data_dir, "embeddings")
     integers = embeddings.select("vec_id", quantize("embedding", 1024).alias("embedding"))
     return exact_top_k(integers, integers.where(F.col("vec_id") % 100 == 0), k=10)
@@ -133,6 +133,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as text and ids, with a loss mask on what the assistant says."""
+    turns = read_table(spark, data_dir, "conversations")
+    return format_conversations(turns, tokenizer_path(BYTE_TOKENIZER))
+
+
 def audit_chat_format(turns: DataFrame) -> DataFrame:
     """Format conversations with a mask on the assistant's texts alone, and read them back."""
     formatted = format_conversations(turns, tokenizer_path(BYTE_TOKENIZER), train_on_end=False)

@@ -33,7 +33,7 @@ _STARTS_NO_SPACE = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for b
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
 
-# Byte-level vocabularies spell the bytes that are blank in Latin-1 as the characters from U+0100 on.
+# Byte-level vocabularies spell the bytes that are blank in Latin-1 as characters from U+0100 on.
 _BLANK_BYTES = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
 _BYTE_SYMBOLS = {byte: 256 + place for place, byte in enumerate(_BLANK_BYTES)}
 
@@ -66,7 +66,7 @@ class Encoder:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """The library's tokenizer. Spark gives a task one core, so it gets no threads of its own."""
+        """The library's tokenizer. A task has one core, so it gets no threads of its own."""
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()

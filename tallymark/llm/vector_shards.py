@@ -146,12 +146,14 @@ def _search_tile(search: Search, k: int, stored: pa.Table, block: pa.Table) -> p
     answers = []
     for first in range(0, len(block), _QUERIES_AT_ONCE):
         queries = block.slice(first, _QUERIES_AT_ONCE)
+        targets = _matrix(queries["vector"], vectors.shape[1])
         # One more than k, since a query may find itself.
-        query, node, score = search(shard, arrays, _matrix(queries["vector"], vectors.shape[1]), k + 1)
+        query, node, score = search(shard, arrays, targets, k + 1)
         copies = np.minimum(np.diff(shard.id_offsets)[node], k + 1)
         vec_id = shard.ids[ranges(shard.id_offsets[node], copies)]
         query_id, score = queries["vec_id"].to_numpy()[query].repeat(copies), score.repeat(copies)
         other = np.flatnonzero(query_id != vec_id)
         best = other[first_per_group(query_id[other], k, -score[other], vec_id[other])]
-        answers.append(pa.table({"query_id": query_id, "vec_id": vec_id, "score": score}).take(best))
+        found = pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
+        answers.append(found.take(best))
     return pa.concat_tables(answers)

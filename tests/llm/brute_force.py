@@ -69,7 +69,8 @@ def nearest(vectors: dict[int, list], query_ids, k: int) -> list[tuple]:
     for query_id in sorted(query_ids):
         scores = (matrix * vectors[query_id]).sum(axis=1)
         best = [place for place in np.lexsort((ids, -scores))[: k + 1] if ids[place] != query_id]
-        answers += [(query_id, n, ids[p].item(), scores[p].item()) for n, p in enumerate(best[:k], 1)]
+        for rank, place in enumerate(best[:k], 1):
+            answers.append((query_id, rank, ids[place].item(), scores[place].item()))
     return answers
 
 

@@ -17,9 +17,9 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "Don't  shout,\n\n\nIt's 3.14... <|endoftext|> !'s\r\n",
-    "no\xa0break  wide \x85next 　 \x1funit \x00nul",
-    "caf\xe9 café ́ CAF\xc9 İz ΟΔΟΣ Straße ÿ Ёж Й",
-    "云计算 课程 😀👍🏽 각 각 ạ̣́́",
+    "no\xa0break \u2003wide \x85next \u3000 \x1funit \x00nul",
+    "caf\xe9 cafe\u0301 \u0301 CAF\xc9 İz ΟΔΟΣ Straße ÿ Ёж Й",
+    "云计算 课程 😀👍🏽 각 \u1100\u1161\u11a8 a\u0301\u0323\u0301\u0323",
     "x" * 3000,
 ]
 

@@ -16,8 +16,8 @@ from tests.helpers import rows
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashing_columns
 
 FRAGMENTS = [
-    *["a", "the", "Ing", "é", "Я", "́", "̣", "Σ", "İ", "云", "😀", "ᄀ", "ᅡ"],
-    *[" ", "\n", "\t", "\xa0", " ", "\x85", "\x1c", "'", "'s", "'ll", ",", ".", "!", "7"],
+    *["a", "the", "Ing", "é", "Я", "\u0301", "\u0323", "Σ", "İ", "云", "😀", "\u1100", "\u1161"],
+    *[" ", "\n", "\t", "\xa0", "\u2003", "\x85", "\x1c", "'", "'s", "'ll", ",", ".", "!", "7"],
     *["<|endoftext|>", "<|startoftext|>", "<|", "|>"],
 ]
 runs_of_fragments = st.lists(

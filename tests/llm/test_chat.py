@@ -43,12 +43,14 @@ def test_masked_tokens_decode_to_the_assistants_texts(spark, library, train_on_e
 
 
 def test_texts_and_roles_cannot_forge_markers(spark, library):
-    said = [(role, text or "") for text in FORGERIES + ODD_TEXTS for role in ("assistant", MARKERS[1])]
+    roles = ("assistant", MARKERS[1])
+    said = [(role, text or "") for text in FORGERIES + ODD_TEXTS for role in roles]
     turns = [(1, number, *turn) for number, turn in enumerate(said)]
     result = formatted(spark, turns, train_on_end=False)
     ((ids, parsed),) = result.select("ids", parse_turns("text")).collect()
     assert parsed == said
-    assert [library.id_to_token(token) for token in ids if token >= 50_256] == [*MARKERS] * len(said)
+    special = [library.id_to_token(token) for token in ids if token >= 50_256]
+    assert special == [*MARKERS] * len(said)
     assert conversation_digests(result).first()[1:5] == brute_force.chat_digests(said)
 
 

@@ -57,7 +57,7 @@ def test_bins_are_those_of_plain_matching_and_best_fit(lengths):
 
 def test_odd_and_long_documents_come_back_from_their_sequences(spark):
     rng, path = random.Random(1), tokenizer_path(BYTE_TOKENIZER)
-    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, prose(rng, 9000), *(prose(rng, 9) for _ in range(50))]
+    texts = [*ODD_TEXTS, " a" * 63, " a" * 64, *(prose(rng, n) for n in [9000] + [9] * 50)]
     packed = pack_pieces(cut_into_pieces(documents(spark, enumerate(texts)), path, 2, 64), 64)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     placed, restored = packed.collect(), defaultdict(list)

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tallymark.llm import bpe, hnsw, minhash, pii, queries, set_links, substring_dedup, toxicity
+from tallymark.llm.__main__ import main
 from tallymark.llm.tables import read_table
 from tallymark.llm.tokenization import tokenizer_path
 from tallymark.sources.tables import table_path
@@ -115,6 +116,12 @@ def test_chat_format(spark, data_dir):
     }
 
 
+def test_command_line_writes_a_result(spark, data_dir, tmp_path):
+    main(["chat-examples", data_dir, table_path(str(tmp_path), "examples")])
+    examples, turns = records(str(tmp_path), "examples"), records(data_dir, "conversations")
+    assert sorted(row["conv_id"] for row in examples) == sorted({row["conv_id"] for row in turns})
+
+
 def test_tasks_run_where_the_package_is_not_installed():
     helpers = [
         bpe._join_leaves,

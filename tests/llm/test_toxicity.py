@@ -22,7 +22,8 @@ INSULTS = ["zog", "vek", "quü"]
 
 
 def sparse(matrix):
-    return SparseRows(offsets_of((matrix > 0).sum(axis=1)), np.nonzero(matrix)[1], matrix[matrix > 0])
+    filled = matrix > 0
+    return SparseRows(offsets_of(filled.sum(axis=1)), np.nonzero(filled)[1], matrix[filled])
 
 
 def labels(spark, pairs):
@@ -45,7 +46,8 @@ def model(spark, texts):
 @pytest.mark.parametrize("k", [1, 7, 400])
 def test_index_returns_exactly_the_best_rows(k):
     rng = np.random.default_rng(k)
-    indexed, queries = (rng.integers(1, 4, (n, 40)) * (rng.random((n, 40)) < 0.06) for n in (300, 90))
+    weights = rng.integers(1, 4, (390, 40)) * (rng.random((390, 40)) < 0.06)
+    indexed, queries = weights[:300], weights[300:]
     found, scores = BlockMaxIndex(sparse(indexed / 4), 40, block_rows=16).top_k(sparse(queries), k)
     for query, own, own_scores in zip(queries, found, scores):
         products = indexed / 4 @ query
@@ -73,7 +75,8 @@ def test_held_out_texts_get_calibrated_scores_and_evidence(spark, texts, model):
 
 def test_similarity_is_the_cosine_with_idf_from_all_documents(spark):
     texts = {n: f"n{n} " + ("zog zog vek" if n < 12 else "zog" * (n >= 80)) for n in range(100)}
-    model = fit_toxicity(documents(spark, texts), labels(spark, ((n, +(n < 12)) for n in range(80))))
+    known = labels(spark, ((n, int(n < 12)) for n in range(80)))
+    model = fit_toxicity(documents(spark, texts), known)
     zog, vek = (1 + math.log(101 / (1 + holders)) for holders in (32, 12))
     example, text = ((1 + math.log(2)) * zog, vek, 10), (0, vek, 10)
     cosine = np.dot(example, text) / math.hypot(*example) / math.hypot(*text)

@@ -85,7 +85,7 @@ def test_bounds_spare_most_exact_products(monkeypatch):
 
 
 def test_odd_vectors_and_clashing_columns(spark):
-    odd = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (1, [0.5, 9.0]), (2, [3.0]), (3, [3.0, 0.0]), (4, [0.0])]
+    odd = [(1, [1.0, 2.0])] * 2 + [(1, [0.5, 9.0]), (2, [3.0]), (3, [3.0, 0.0]), (4, [0.0])]
     vectors = with_clashing_columns(table(spark, odd + UNUSABLE))
     first = [(1, 1, 2, 3.0), (1, 2, 3, 3.0)]
     others = [(2, 1, 3, 9.0), (2, 2, 1, 3.0), (3, 1, 2, 9.0), (3, 2, 1, 3.0)]

@@ -46,8 +46,8 @@ def test_records_of_one_route_meet_however_many_hops_they_take(spark, fan_out, h
             yield Records(0, mix(numbers % 500), [numbers % 500, -numbers])
 
     def total(keys, values):
-        sums = pa.table({"key": keys, "value": values}).group_by("key").aggregate([("value", "sum")])
-        return sums.select(["key", "value_sum"])
+        groups = pa.table({"key": keys, "value": values}).group_by("key")
+        return groups.aggregate([("value", "sum")]).select(["key", "value_sum"])
 
     with helpers.settings(spark, {BUCKET_RECORDS: 40, FAN_OUT: fan_out}):
         numbers = spark.range(2000, numPartitions=3)
