@@ -18,7 +18,7 @@ from tallymark.llm.quality import fit_quality, select_by_quality
 from tallymark.llm.queries import GOOD_GRADE, checksummed_pieces, surrogate_key
 from tallymark.llm.substring_dedup import remove_repeated_passages
 from tallymark.llm.tables import read_table
-from tallymark.plans.workspace import Scratch, materialize
+from tallymark.plans.workspace import Scratch
 from tallymark.session import session_builder
 
 
@@ -44,7 +44,7 @@ def replace_entities(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its ids and its place. A null or empty text is the end token alone."""
+    """One row per piece, with its ids and place. A null or empty text is the end token alone."""
     return pack_pieces(checksummed_pieces(docs))
 
 
@@ -60,17 +60,18 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder. An empty table gives no rows."""
     docs = read_table(spark, sf_dir, "documents")
-    *cleaning, (_, last_stage) = STAGES
     with Scratch(spark) as scratch:
-        for _, stage in cleaning:
+        for _, stage in STAGES[:-1]:
             before, docs = docs, scratch.store(stage(spark, docs, sf_dir))
             scratch.release(before)
-        return materialize(last_stage(spark, docs, sf_dir), "training-corpus")
+        # Packing stores its pieces itself, so its result outlives the table that it read.
+        return STAGES[-1][1](spark, docs, sf_dir)
 
 
 def _beside_originals(docs: DataFrame) -> DataFrame:
     """Tuck all columns away, so that those which an operator adds cannot replace any."""
-    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("columns"))
+    columns = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", columns.alias("columns"))
 
 
 def _with_new_text(rewritten: DataFrame) -> DataFrame:
