@@ -3,13 +3,14 @@
 Each text is approximated by a non-negative mix of a few themes, and each theme is a non-negative
 weighting of words. Mixes and themes are fitted in turn by least squares (Cichocki and Phan, 2009).
 
-Both factors are tables. Texts are dealt into blocks of bounded size, and an iteration sends each
-block the weights of its own words. The block fits its mixes and answers with one row per word, which
-Spark sums. So even the most frequent word travels once per block, and only matrices of themes by
-themes ever leave the executors.
+Both factors stay distributed. Texts are dealt into blocks and words into shards, all of bounded
+size, and the two sides exchange messages as in blocked ALS. A block fits its mixes and tells each
+shard what they imply for its words; the shard fits those words' weights and sends them back. So
+even the most frequent word travels once per block, and no part of the model leaves the executors.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,8 +37,9 @@ _SWEEPS = 10
 # No weight falls to zero, so a text of words that no theme took up still has a mix: an even one.
 _LEAST_WEIGHT = 1e-30
 _LEAST_SHARE = 1e-6
-# Per word, mixes times texts. The negative indexes hold the rows of mixes times mixes.
-_ANSWER = "index BIGINT, sums ARRAY<DOUBLE>"
+# A message has one value per word and theme, and its sender's part of a matrix of themes by themes.
+_MESSAGE = "block INT, shard INT, indexes ARRAY<BIGINT>, values ARRAY<DOUBLE>, gram ARRAY<DOUBLE>"
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -70,73 +72,35 @@ def discover_themes(
         raise ValueError(f"need 1 to {_MAX_THEMES} themes and at least one iteration")
     with Scratch(texts.sparkSession) as scratch:
         vocabulary = _vocabulary(texts, text_col, stop_words, scratch)
-        entries = scratch.store(_entries(texts, id_col, text_col, vocabulary, seed))
-        routes = scratch.store(entries.select("index", "block").distinct())
-        answers = entries.groupBy("block").applyInArrow(
-            lambda block: _first_answer(n_themes, block), _ANSWER
-        )
-        sums = None
-        for _ in range(iterations):
-            earlier, sums = sums, scratch.store(_summed(answers, n_themes))
-            scratch.release(earlier)
-            model = _solve(sums, n_themes)
-            at_blocks = entries.groupBy("block").cogroup(
-                routes.join(sums.hint("merge"), "index").groupBy("block")
-            )
-            answers = at_blocks.applyInArrow(partial(_Model.answer, model), _ANSWER)
+        n_blocks, n_shards = _grid(vocabulary)
+        entries = scratch.store(_entries(texts, id_col, text_col, vocabulary, n_blocks, seed))
+        blocks = entries.repartition(n_blocks, "block").groupBy("block")
+
+        def at_shards(messages: DataFrame, handle: Callable, schema: str) -> DataFrame:
+            shards = messages.repartition(n_shards, "shard").groupBy("shard")
+            return shards.applyInArrow(handle, schema)
+
+        def round_trip(messages: DataFrame, handle: Callable, schema: str) -> DataFrame:
+            replies = at_shards(messages, _reply, _MESSAGE).repartition(n_blocks, "block")
+            return blocks.cogroup(replies.groupBy("block")).applyInArrow(handle, schema)
+
+        messages = blocks.applyInArrow(lambda block: _start(n_themes, n_shards, block), _MESSAGE)
+        stored = None
+        for remaining in reversed(range(iterations)):
+            if remaining % _ITERATIONS_PER_CHECKPOINT == 0:
+                messages = scratch.store(messages)
+                scratch.release(stored)
+                stored = messages
+            if remaining:
+                messages = round_trip(messages, partial(_refit, n_shards), _MESSAGE)
+
         schema = f"id {texts.schema[id_col].dataType.simpleString()}, theme INT, share DOUBLE"
-        mixes = at_blocks.applyInArrow(partial(_Model.shares, model), schema)
-        mixes = mixes.withColumnRenamed("id", id_col)
-        leading = _leading_words(model, sums.join(vocabulary, "index"), words_per_theme)
+        mixes = round_trip(messages, _shares, schema).withColumnRenamed("id", id_col)
+        weights = at_shards(messages, _word_weights, "theme INT, index BIGINT, weight DOUBLE")
+        leading = _leading_words(scratch.store(weights), vocabulary, words_per_theme)
         return Themes(materialize(leading, "theme-words"), materialize(mixes, "theme-mixes"))
 
 
-@dataclass(frozen=True)
-class _Model:
-    """The small matrices that turn a word's sums into its weights, and weights into mixes."""
-
-    mix_gram: np.ndarray
-    theme_gram: np.ndarray
-    theme_totals: np.ndarray
-
-    def answer(self, block: pa.Table, sums: pa.Table) -> pa.Table:
-        texts = _Texts(block)
-        return texts.answer(self._fit_mixes(texts, sums))
-
-    def shares(self, block: pa.Table, sums: pa.Table) -> pa.Table:
-        texts = _Texts(block)
-        mixes = self._fit_mixes(texts, sums)
-        mixes[mixes < _LEAST_SHARE * mixes.sum(axis=0)] = 0
-        theme, text = np.nonzero(mixes)
-        share = mixes[theme, text] / mixes.sum(axis=0)[text]
-        return pa.table({"id": texts.ids.take(text), "theme": np.int32(theme), "share": share})
-
-    def _fit_mixes(self, texts: "_Texts", sums: pa.Table) -> np.ndarray:
-        """Themes are scaled to length 1, so that their shares in a mix can be compared."""
-        lengths = np.sqrt(self.theme_gram.diagonal())
-        scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)[:, None]
-        themes = scale * np.maximum(_weights(self.mix_gram, sums.sort_by("index")), _LEAST_WEIGHT)
-        overlaps = [np.bincount(texts.text, theme[texts.word] * texts.weight) for theme in themes]
-        return _solve_non_negative(self.theme_gram * scale * scale.T, np.array(overlaps))
-
-
-class _Texts:
-    """A block as a sparse matrix. Texts are scaled to length 1, so long ones do not dominate."""
-
-    def __init__(self, block: pa.Table) -> None:
-        ids = block["id"].combine_chunks().dictionary_encode(null_encoding="encode")
-        self.ids, self.text = ids.dictionary, ids.indices.to_numpy()
-        self.indexes, self.word = np.unique(block["index"].to_numpy(), return_inverse=True)
-        weight = block["weight"].to_numpy()
-        self.weight = weight / np.sqrt(np.bincount(self.text, weight * weight))[self.text]
-
-    def answer(self, mixes: np.ndarray) -> pa.Table:
-        by_word = np.array([np.bincount(self.word, mix[self.text] * self.weight) for mix in mixes])
-        sums = np.hstack([mixes @ mixes.T, by_word]).T
-        indexes = np.append(np.arange(-len(mixes), 0), self.indexes)
-        return pa.table({"index": indexes, "sums": _list_column(sums)})
-
-
 def _vocabulary(
     texts: DataFrame, text_col: ColumnOrName, stop_words: DataFrame, scratch: Scratch
 ) -> DataFrame:
@@ -146,84 +110,133 @@ def _vocabulary(
     return scratch.store(without_terms(frequencies, stop_words).withColumns(numbered))
 
 
+def _grid(vocabulary: DataFrame) -> tuple[int, int]:
+    """How many blocks and shards keep tasks small. An entry takes a tenth of a word's memory."""
+    n_entries, n_words = vocabulary.agg(F.sum("n_documents"), F.count("*")).fillna(0).first()
+    per_task = setting(vocabulary, ROWS_PER_SHARD)
+    least = vocabulary.sparkSession.sparkContext.defaultParallelism
+    return max(least, n_entries // (10 * per_task) + 1), max(least, n_words // per_task + 1)
+
+
 def _entries(
-    texts: DataFrame, id_col: str, text_col: ColumnOrName, vocabulary: DataFrame, seed: int
+    texts: DataFrame,
+    id_col: str,
+    text_col: ColumnOrName,
+    vocabulary: DataFrame,
+    n_blocks: int,
+    seed: int,
 ) -> DataFrame:
-    n_entries = vocabulary.agg(F.sum("n_documents")).first()[0] or 0
-    n_blocks = n_entries // (10 * setting(texts, ROWS_PER_SHARD)) + 1
     counts = lookup_join(
         word_count_per_row(texts, text_col, [id_col]),
         vocabulary.select("word", "index", "rarity"),
         "word",
         key_counts=vocabulary.select("word", "n_documents"),
     )
-    draw = F.xxhash64(id_col, F.lit(seed))
     return counts.select(
         F.pmod(F.hash(id_col), F.lit(n_blocks)).alias("block"),
         F.col(id_col).alias("id"),
-        draw.alias("draw"),
+        F.xxhash64(id_col, F.lit(seed)).alias("draw"),
         "index",
         ((1 + F.log("n")) * F.col("rarity")).alias("weight"),
     )
 
 
-def _first_answer(n_themes: int, block: pa.Table) -> pa.Table:
-    """Start from a random mix for each text, which depends on its id alone."""
-    texts = _Texts(block)
-    draws = np.zeros(len(texts.ids), np.uint64)
-    draws[texts.text] = block["draw"].to_numpy().view(np.uint64)
+def _leading_words(weights: DataFrame, vocabulary: DataFrame, per_theme: int) -> DataFrame:
+    named = lookup_join(weights, vocabulary.select("index", "word"), "index")
+    best = top_k_per_group(named, ["theme"], [F.desc("weight"), "word"], per_theme)
+    # One row per theme.
+    totals = F.broadcast(weights.groupBy("theme").agg(F.sum("weight").alias("total")))
+    part = (F.col("weight") / F.col("total")).alias("weight")
+    return best.join(totals, "theme").select("theme", "place", "word", part)
+
+
+class _Block:
+    """Texts as a sparse matrix. Each is scaled to length 1, so long ones do not dominate."""
+
+    def __init__(self, entries: pa.Table) -> None:
+        ids = entries["id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        self.ids, self.text = ids.dictionary, ids.indices.to_numpy()
+        self._number = entries["block"][0]
+        self._indexes, self._word = np.unique(entries["index"].to_numpy(), return_inverse=True)
+        weight = entries["weight"].to_numpy()
+        self._weight = weight / np.sqrt(np.bincount(self.text, weight * weight))[self.text]
+
+    def fit_mixes(self, replies: pa.Table) -> np.ndarray:
+        """Themes by texts. Themes are scaled to length 1, so that their shares can be compared."""
+        indexes, weights, gram = _opened(replies)
+        lengths = np.sqrt(gram.diagonal())
+        scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)[:, None]
+        themes = scale * np.maximum(weights[:, np.argsort(indexes)], _LEAST_WEIGHT)
+        overlaps = [np.bincount(self.text, theme[self._word] * self._weight) for theme in themes]
+        return _solve_non_negative(gram * scale * scale.T, np.array(overlaps))
+
+    def messages(self, mixes: np.ndarray, n_shards: int) -> pa.Table:
+        """The block's part of each shard's normal equations."""
+        sums = np.array([np.bincount(self._word, mix[self.text] * self._weight) for mix in mixes])
+        order = np.argsort(self._indexes % n_shards)
+        counts = np.bincount(self._indexes % n_shards, minlength=n_shards)
+        addresses = {
+            "block": pa.repeat(self._number, n_shards),
+            "shard": np.arange(n_shards, dtype=np.int32),
+            "indexes": _lists(counts, self._indexes[order]),
+        }
+        return _filled(pa.table(addresses), sums[:, order], mixes @ mixes.T)
+
+
+def _start(n_themes: int, n_shards: int, entries: pa.Table) -> pa.Table:
+    """Each text starts with a random mix that depends on its id alone."""
+    block = _Block(entries)
+    draws = np.zeros(len(block.ids), np.uint64)
+    draws[block.text] = entries["draw"].to_numpy().view(np.uint64)
     mixes = [np.random.default_rng(draw).dirichlet(np.full(n_themes, 0.1)) for draw in draws]
-    return texts.answer(np.array(mixes).T)
+    return block.messages(np.array(mixes).T, n_shards)
+
+
+def _refit(n_shards: int, entries: pa.Table, replies: pa.Table) -> pa.Table:
+    block = _Block(entries)
+    return block.messages(block.fit_mixes(replies), n_shards)
 
 
-def _summed(answers: DataFrame, n_themes: int) -> DataFrame:
-    sums = (F.sum(F.col("sums")[theme]) for theme in range(n_themes))
-    return answers.groupBy("index").agg(F.array(*sums).alias("sums"))
+def _shares(entries: pa.Table, replies: pa.Table) -> pa.Table:
+    block = _Block(entries)
+    mixes = block.fit_mixes(replies)
+    mixes[mixes < _LEAST_SHARE * mixes.sum(axis=0)] = 0
+    theme, text = np.nonzero(mixes)
+    share = mixes[theme, text] / mixes.sum(axis=0)[text]
+    return pa.table({"id": block.ids.take(text), "theme": np.int32(theme), "share": share})
 
 
-def _solve(sums: DataFrame, n_themes: int) -> _Model:
-    def small_matrix(rows: DataFrame, height: int) -> np.ndarray:
-        matrix = np.zeros((height, n_themes))
-        for index, values in rows.collect():
-            matrix[index] = values
-        return matrix
+def _reply(messages: pa.Table) -> pa.Table:
+    _, asked, themes = _fit_words(messages)
+    return _filled(messages.drop_columns(["values", "gram"]), themes[:, asked], themes @ themes.T)
 
-    mix_gram = small_matrix(sums.where("index < 0"), n_themes)
-    products = sums.where("index >= 0").mapInArrow(partial(_emit_products, mix_gram), _ANSWER)
-    products = small_matrix(_summed(products, n_themes), n_themes + 1)
-    return _Model(mix_gram, products[:-1], products[-1])
 
+def _word_weights(messages: pa.Table) -> pa.Table:
+    indexes, _, themes = _fit_words(messages)
+    theme, word = np.nonzero(themes)
+    weight = themes[theme, word]
+    return pa.table({"theme": np.int32(theme), "index": indexes[word], "weight": weight})
 
-def _emit_products(
-    mix_gram: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A batch's part of themes times themes, and below it of each theme's total weight."""
-    for batch in batches:
-        themes = _weights(mix_gram, batch)
-        rows = np.vstack([themes @ themes.T, themes.sum(axis=1)])
-        yield pa.record_batch({"index": np.arange(len(rows)), "sums": _list_column(rows)})
 
+def _fit_words(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A shard's words, which of them each message entry names, and their weights by theme."""
+    indexes, values, gram = _opened(messages)
+    indexes, word = np.unique(indexes, return_inverse=True)
+    sums = np.array([np.bincount(word, theme) for theme in values], float)
+    return indexes, word, _solve_non_negative(gram, sums)
 
-def _leading_words(model: _Model, words: DataFrame, per_theme: int) -> DataFrame:
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            themes = _weights(model.mix_gram, batch)
-            last_leader = np.sort(themes, axis=1)[:, -min(per_theme, len(batch)), None]
-            theme, word = np.nonzero((themes >= last_leader) & (themes > 0))
-            weight = themes[theme, word] / model.theme_totals[theme]
-            yield pa.record_batch(
-                {"theme": np.int32(theme), "word": batch["word"].take(word), "weight": weight}
-            )
 
-    leaders = words.select("word", "sums").mapInArrow(emit, "theme INT, word STRING, weight DOUBLE")
-    best = top_k_per_group(leaders, ["theme"], [F.desc("weight"), "word"], per_theme)
-    return best.select("theme", "place", "word", "weight")
+def _opened(messages: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All the words named, their values by theme, and the sum of the senders' matrices."""
+    indexes, values, grams = (pc.list_flatten(column).to_numpy() for column in messages.columns[2:])
+    n_themes = math.isqrt(len(grams) // len(messages))
+    return indexes, values.reshape(-1, n_themes).T, grams.reshape(-1, n_themes, n_themes).sum(0)
 
 
-def _weights(mix_gram: np.ndarray, words: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Themes by words."""
-    sums = pc.list_flatten(words["sums"]).to_numpy().reshape(-1, len(mix_gram))
-    return _solve_non_negative(mix_gram, sums.T.copy())
+def _filled(addresses: pa.Table, values: np.ndarray, gram: np.ndarray) -> pa.Table:
+    counts, n = pc.list_value_length(addresses["indexes"]).to_numpy(), len(addresses)
+    filled = addresses.append_column("values", _lists(counts * len(gram), values.T.ravel()))
+    return filled.append_column("gram", _lists(np.full(n, gram.size), np.tile(gram.ravel(), n)))
 
 
 def _solve_non_negative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -235,6 +248,5 @@ def _solve_non_negative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     return x
 
 
-def _list_column(matrix: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+def _lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)

@@ -22,8 +22,8 @@ def test_helpers_travel_with_their_code():
         job._thin_out,
         similarity._multiply_tile,
         text_files._write_files,
-        themes._Model,
-        themes._emit_products,
+        themes._refit,
+        themes._reply,
     ]
     command = [sys.executable, "-c", LOAD_WITHOUT_PACKAGE]
     subprocess.run(command, input=cloudpickle.dumps(helpers), check=True, timeout=120)
