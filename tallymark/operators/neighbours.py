@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.text import words
 from tallymark.operators.terms import without_terms
-from tallymark.plans.joins import ROWS_PER_SHARD, lookup_join, setting
+from tallymark.plans.joins import ROWS_PER_SHARD, fits_broadcast, lookup_join, setting
 from tallymark.plans.workspace import Scratch, held, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -100,25 +100,38 @@ def _numbered_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
 def _iterate(
     edges: DataFrame, nodes: DataFrame, iterations: int, damping: float, scratch: Scratch
 ) -> DataFrame:
-    """The edges are partitioned and sorted once, and stay in place while the scores move.
+    """The edges are partitioned once, and stay in place while the scores move.
 
-    An iteration sums the scores by target and sends each sum to the shards of that node. Spark
-    leaves out this second, smaller shuffle when there are no hubs and the partitions line up.
+    Scores that may be broadcast go to edges grouped by target, and nothing is shuffled unless there
+    are hubs. Otherwise the edges are sorted by origin, and an iteration sums the scores by target
+    and sends each sum to the shards of that node.
     """
     n_edges, most_shards = nodes.agg(F.sum("degree"), F.max("shards")).fillna(0).first()
     has_hubs = most_shards > 1
     keys = ["node", "shard"] if has_hubs else ["node"]
     partitions = _edge_partitions(edges.sparkSession, n_edges)
-    edges = edges.repartition(partitions, *keys).sortWithinPartitions(*keys)
     scores = nodes.select("node", "shards", F.lit(1.0).alias("score"))
-    every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+    few_nodes = fits_broadcast(scores)
+    if few_nodes:
+        target_shard = [F.pmod(F.hash("node"), "target_shards")] if has_hubs else []
+        edges = edges.drop("shard").repartition(partitions, "target", *target_shard)
+    else:
+        edges = edges.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+    def beside_edges(scores: DataFrame) -> DataFrame:
+        if few_nodes:
+            return edges.join(F.broadcast(scores), "node")
+        every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+        sent = scores.withColumn("shard", every_shard) if has_hubs else scores
+        return edges.join(sent.repartition(partitions, *keys).hint("merge"), keys)
+
     new_score = (1 - damping) + damping * F.sum(F.col("score") * F.col("portion"))
     stored = None
     with held(edges):
         for iteration in range(1, iterations + 1):
             sent = scores.withColumn("shard", every_shard) if has_hubs else scores
             scores = (
-                edges.join(sent.repartition(partitions, *keys).hint("merge"), keys)
+                beside_edges(scores)
                 .groupBy("target")
                 .agg(F.max("target_shards"), new_score)
                 .toDF("node", "shards", "score")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import ColumnOrName
 from tallymark.functions.text import words
 from tallymark.operators.counting import word_count_per_row
-from tallymark.plans.joins import lookup_join
+from tallymark.plans.joins import fits_broadcast, frequent_part, lookup_join
 from tallymark.plans.workspace import materialize
 
 
@@ -26,13 +26,26 @@ def document_frequencies(documents: DataFrame, text_col: ColumnOrName) -> DataFr
 def word_weights(documents: DataFrame, id_col: str, text_col: ColumnOrName) -> DataFrame:
     """Per document and word: ``n``, ``n_documents`` and ``weight = n * ln(N / n_documents)``.
 
-    N is the number of documents with a word. The text is split twice, which costs less than
-    storing or shuffling a row per document and word.
+    N is the number of documents with a word. Most words occur in one document and need no lookup.
+    If the others are still too many to broadcast, the frequent ones are, and only the rows of the
+    rest are shuffled.
     """
-    frequencies = materialize(document_frequencies(documents, text_col), "document-frequencies")
-    lookup = frequencies.select("word", "n_documents")
+    is_shared = F.col("n_documents") > 1
+    frequencies = document_frequencies(documents, text_col)
+    frequencies = frequencies.where(is_shared | (F.col("n_first") > 0))
+    frequencies = materialize(frequencies, "document-frequencies")
+    shared = frequencies.where(is_shared).select("word", "n_documents")
     counts = word_count_per_row(documents, text_col, [id_col])
+    if fits_broadcast(shared):
+        counts = counts.join(F.broadcast(shared), "word", "left")
+    else:
+        frequent = frequent_part(shared, "word", F.col("n_documents"))
+        counts = materialize(counts.join(F.broadcast(frequent), "word", "left"), "word-counts")
+        is_rare = F.col("n_documents").isNull()
+        rare = counts.where(is_rare).drop("n_documents")
+        rare = lookup_join(rare, shared, "word", "left", key_counts=shared)
+        counts = counts.where(~is_rare).unionByName(rare)
     rarity = F.log(frequencies.agg(F.sum("n_first")).scalar() / F.col("n_documents"))
-    return lookup_join(counts, lookup, "word", "left", key_counts=lookup).select(
+    return counts.fillna(1, ["n_documents"]).select(
         id_col, "word", "n", "n_documents", (F.col("n") * rarity).alias("weight")
     )
