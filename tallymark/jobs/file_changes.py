@@ -68,7 +68,7 @@ class ChangingFileCounts:
         return corrections
 
     def compact_journal(self) -> None:
-        """Replace the journal by one entry with each file's last change. ``apply`` does so in time."""
+        """Reduce the journal to each file's last change. ``apply`` also does so now and then."""
         if len(self._entries) > 1:
             history, entry = self._read_journal(self._entries), OwnFolder(self._journal)
             with Scratch(self._spark) as scratch:

@@ -36,7 +36,7 @@ def publish_run_estimates(points: DataFrame, runs: DataFrame, output_path: str)
 
 
 def publish_point_spacing(points: DataFrame, runs: DataFrame, output_path: str) -> DataFrame:
-    """Publish and return the valid points' nearest ``neighbours``, and publish each run's ``spacing``.
+    """Publish and return the valid points' ``neighbours``, and publish each run's ``spacing``.
 
     That is its ``n`` points, their ``mean_distance`` and how many are ``coinciding`` with another.
     """

@@ -45,7 +45,7 @@ def classify_lines(
 
 
 def label_lines(lines: DataFrame, model_path: str, output_path: str) -> DataFrame:
-    """Publish ``line_id`` and ``predicted`` for new lines, by a model that ``classify_lines`` saved."""
+    """Publish ``line_id`` and ``predicted`` for new lines, by a model of ``classify_lines``."""
     model = NaiveBayesModel(lines.sparkSession, model_path)
     return publish(model.predict(lines, "line_id", "line"), output_path)
 

@@ -35,7 +35,7 @@ class WordIndex:
     def build(
         self, files: DataFrame, buckets: int | None = None, bucket_bytes: int = 1 << 30
     ) -> None:
-        """Index ``(file_id, content)`` into a new folder, by default a bucket per ``bucket_bytes``."""
+        """Index ``(file_id, content)`` in a new folder; by default ``bucket_bytes`` per bucket."""
         if buckets is None:
             buckets = (files.agg(F.sum(F.length("content"))).first()[0] or 0) // bucket_bytes + 1
         if buckets < 1:

@@ -18,7 +18,7 @@ def randomization_test(
     """Compare each kind's share of the rows between two equal arms of units, such as users.
 
     ``share_a`` and ``share_b`` belong to the actual assignment, that of ``seed``. ``as_large``
-    counts the seeds from that one on whose gap is at least as large, and ``p_value`` is their share.
+    counts the seeds from that one on whose gap is at least as large; ``p_value`` is their share.
     Rows without a unit or a kind are left out. An empty arm has no share, and gives a gap of 0.
 
     Rows are counted per unit first, so they are read once, and a very active unit costs no more

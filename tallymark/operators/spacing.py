@@ -2,7 +2,7 @@
 
 Points at one place are merged first. A place's neighbours along the Z-order curve then bound the
 distance to its nearest one, and it searches the grid whose cells are as large as that bound. So
-places in a crowd search fine cells and lonely ones coarse cells, and few places search any one cell.
+places in a crowd search fine cells and lonely ones coarse cells, and few search any one cell.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,9 +19,9 @@ _LAST_STEP = (1 << _BITS) - 1
 
 
 def nearest_neighbours(points: DataFrame) -> DataFrame:
-    """``point_id``, ``run_id``, and the ``neighbour_id`` and ``distance`` of the nearest other point.
+    """``point_id``, ``run_id``, and the ``neighbour_id`` and ``distance`` of the nearest other.
 
-    ``points`` also has ``x`` and ``y``, within its run's ``half_width``. Rows with one id are copies.
+    ``points`` also has ``x`` and ``y``, within its ``half_width``. Rows with one id are copies.
     Ties go to the lower id, and the only point of a run gets nulls.
     """
     # Adding zero makes the two zeros one number.
@@ -75,7 +75,8 @@ def _with_reach(places: DataFrame) -> DataFrame:
     """Add the ``reach``, in steps, within which another place lies, and the ``level`` to search."""
     ordered = places.withColumn("z", _spread(_step("x")) * 2 + _spread(_step("y")))
     # A long run is cut into slices. At their ends a place has one neighbour, which bounds it too.
-    sliced = ordered.repartitionByRange("at.run_id", "z").withColumn("slice", F.spark_partition_id())
+    ranged = ordered.repartitionByRange("at.run_id", "z")
+    sliced = ranged.withColumn("slice", F.spark_partition_id())
     curve = Window.partitionBy("at.run_id", "slice").orderBy("z", "first")
     bound = F.least(*(_squared_distance(shift("at").over(curve)) for shift in (F.lag, F.lead)))
     # The margins cover rounding, and squares so small that they underflow.

@@ -139,7 +139,8 @@ def file_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILE_SEARCH_SQL = f"""
 WITH postings AS (
-        SELECT *, sum(n) OVER (PARTITION BY file_id) AS size, count(*) OVER (PARTITION BY word) AS d,
+        SELECT *, sum(n) OVER (PARTITION BY file_id) AS size,
+               count(*) OVER (PARTITION BY word) AS d,
                count(DISTINCT file_id) OVER () AS files, sum(n) OVER () AS total
         FROM {sql.word_counts(sql.FILE_TEXTS, "text", by="file_id")}),
      searches AS (

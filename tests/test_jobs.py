@@ -147,7 +147,8 @@ def test_compacted_journal_still_knows_each_files_last_change(spark, tmp_path):
 @pytest.mark.parametrize("later_ids", [[1, 2], [2]])
 def test_new_lines_of_an_applied_day_are_not_lost_in_silence(spark, tmp_path, later_ids):
     def load(ids):
-        return spark.createDataFrame([(n, 1, None, SHORT_DAY, "a") for n in ids], SCHEMAS["feed_lines"])
+        lines = [(line_id, 1, None, SHORT_DAY, "a") for line_id in ids]
+        return spark.createDataFrame(lines, SCHEMAS["feed_lines"])
 
     totals = WordTotals(spark, str(tmp_path))
     totals.apply(load([1]))
@@ -195,13 +196,16 @@ def test_index_gets_more_buckets_for_more_text(spark, tmp_path):
 
 def test_search_ranks_by_bm25_from_the_index_alone(spark, tmp_path):
     files = [(4, b"a b"), (1, b"b a"), (2, b"a a c c"), (3, b"?")]
-    WordIndex(spark, str(tmp_path)).build(spark.createDataFrame(files, "file_id BIGINT, content BINARY"))
+    files = spark.createDataFrame(files, "file_id BIGINT, content BINARY")
+    WordIndex(spark, str(tmp_path)).build(files)
     terms = spark.createDataFrame([("b, b",), ("c a",), ("...",), ("absent",)], "term STRING")
     found = rows(WordIndex(spark, str(tmp_path)).search(terms, k=2))
-    assert [row[:3] for row in found] == [("b, b", 1, 1), ("b, b", 2, 4), ("c a", 1, 2), ("c a", 2, 1)]
+    places = [("b, b", 1, 1), ("b, b", 2, 4), ("c a", 1, 2), ("c a", 2, 1)]
+    assert [row[:3] for row in found] == places
     once, twice = 2.2 / (1 + 0.975), 4.4 / (2 + 1.65)
     a, b, c = math.log(8 / 7), math.log(1.6), math.log(8 / 3)
-    assert [row[3] for row in found] == pytest.approx([b * once, b * once, (a + c) * twice, a * once])
+    scores = [b * once, b * once, (a + c) * twice, a * once]
+    assert [row[3] for row in found] == pytest.approx(scores)
 
 
 def test_merged_totals_stay_exact_beyond_64_bits(spark, tmp_path):

@@ -116,7 +116,7 @@ def test_planted_themes_and_their_mixes_are_recovered(spark):
 
 
 def test_minority_theme_below_ten_thousand_wider_words_is_found(spark):
-    common, rare = (" ".join(f"{kind}{n}" for n in range(size)) for kind, size in [("a", 10_000), ("я", 50)])
+    common, rare = " ".join(f"a{n}" for n in range(10_000)), " ".join(f"я{n}" for n in range(50))
     df = spark.createDataFrame(list(enumerate([common] * 6 + [rare] * 5)), "id INT, text STRING")
     with settings(spark, {ROWS_PER_SHARD: 1500}):
         themes = discover_themes(df, "id", "text", spark.createDataFrame([], "term STRING"), 2)

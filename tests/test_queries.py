@@ -12,7 +12,7 @@ from tests.helpers import executed_plan, settings
 
 QUERIES = catalog()
 
-# Learned, random, approximate or recursive; each is checked against brute force in a file of its own.
+# Learned, random, approximate or recursive; each is checked against brute force elsewhere.
 WITHOUT_SQL = {
     "approx_frequent_words",
     "approx_vocabulary_size",

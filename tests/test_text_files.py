@@ -95,7 +95,8 @@ def test_count_names_the_files_that_it_skips(spark, tmp_path, caplog):
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_text("word")
     count_text_files(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    assert re.findall("Skipped .*/in/(.*),", caplog.text) == ["_index.md", "blog/_posts", "blog/c/.notes"]
+    skipped = re.findall("Skipped .*/in/(.*),", caplog.text)
+    assert skipped == ["_index.md", "blog/_posts", "blog/c/.notes"]
 
 
 @pytest.mark.parametrize("pair", [(None, 1), ("a\nb", 1), ("a\r", 1), ("a", None), ("a", -1)])

@@ -43,7 +43,8 @@ def test_word_pairs(run):
 
 
 def test_rollup_keeps_null_groups_apart_from_totals(run):
-    feed = [line(1, "a b", 1), line(2, "a", 2), line(3, None, 2), line(4, "c", None), line(5, "a", 9)]
+    feed = [line(1, "a b", 1), line(2, "a", 2), line(3, None, 2)]
+    feed += [line(4, "c", None), line(5, "a", 9)]
     sources = [(1, "one", "qaa", None, None), (2, "two", "qaa", None, None)]
     assert run("word_totals_rollup", feed_lines=feed, text_sources=sources) == [
         ("all", None, None, 5, 5, 3),
@@ -67,7 +68,7 @@ def test_vocabulary_growth_with_a_wordless_day(run):
 
 def test_frequency_spectrum(run):
     feed = [line(1, "a a"), line(1, "a a"), line(2, "a A b c"), line(3, None)]
-    assert run("frequency_spectrum", feed_lines=feed) == [(1, 3, 3 / 4, 3 / 8), (5, 1, 1 / 4, 5 / 8)]
+    assert run("frequency_spectrum", feed_lines=feed) == [(1, 3, 0.75, 3 / 8), (5, 1, 0.25, 5 / 8)]
 
 
 def test_watched_words_count_lines_once(run):
@@ -96,7 +97,8 @@ def test_stratified_share_weighs_lines_by_their_rate(run):
 
 def test_uniformity_needs_eighty_points_and_cuts_belong_to_the_higher_cell(run):
     one_cell = [(-0.0, 0.0), (0.25, 0.25)] * 40
-    recorded = points(1, even_places(0.75)) + points(2, one_cell, 100) + points(3, one_cell[1:], 200)
+    recorded = points(1, even_places(0.75)) + points(2, one_cell, 100)
+    recorded += points(3, one_cell[1:], 200)
     runs = [(run_id, NOON, None, None) for run_id in range(1, 5)]
     assert run("point_uniformity", trial_points=recorded, trial_runs=runs) == [
         (1, 80, 0.0, False),
@@ -112,8 +114,8 @@ def test_pi_is_pooled_only_from_runs_that_passed_the_test(run):
     recorded += points(4, fair, 300) + points(5, fair, 400)
     radii = {1: 1.0, 2: 1.0, 3: 1.0, 4: 0.5, 5: 1.5}
     runs = [(run_id, NOON, None, radius) for run_id, radius in radii.items()]
-    # Runs 1 and 4 have 60 and 20 hits, where each unit of pi gives 20 and 5. So a point of the first
-    # hits with probability 0.8, and one of the second with 0.2.
+    # Runs 1 and 4 have 60 and 20 hits, where each unit of pi gives 20 and 5. So a point of the
+    # first hits with probability 0.8, and one of the second with 0.2.
     std_error = math.sqrt(2 * 80 * 0.8 * 0.2) / 25
     (pooled,) = run("pooled_pi_estimate", trial_points=recorded, trial_runs=runs)
     assert pooled == pytest.approx((2, 160, 80, 3.2, std_error))
@@ -182,9 +184,11 @@ def test_drift_leaves_out_words_that_only_moved(run):
 
 def test_gap_between_two_users_recurs_whenever_they_are_split(run):
     in_a, in_b = (next(n for n in range(50) if (draw("arm", n) < 0.5) == a) for a in (True, False))
-    events = [(1, in_a, "buy"), (1, in_a, "view"), (2, in_b, "view"), (3, None, "x"), (4, in_b, None)]
+    events = [(1, in_a, "buy"), (1, in_a, "view"), (2, in_b, "view")]
+    events += [(3, None, "buy"), (4, in_b, None)]
     split = sum(
-        (draw("arm", in_a, seed) < 0.5) != (draw("arm", in_b, seed) < 0.5) for seed in range(42, 1042)
+        (draw("arm", in_a, seed) < 0.5) != (draw("arm", in_b, seed) < 0.5)
+        for seed in range(42, 1042)
     )
     assert run("randomization_test", events=events) == [
         ("buy", 0.5, 0.0, split, split / 1000),
