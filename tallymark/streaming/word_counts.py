@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymark.operators.counting import tokenize, word_count_per_row
+from tallymark.operators.counting import tokenize
 from tallymark.plans.joins import lookup_join
 from tallymark.plans.workspace import held
 from tallymark.sources.filesystem import Location
@@ -96,12 +96,13 @@ class WatchAlerts(StreamJob[KeyedTable]):
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         dated = stream.where(F.col("written_at").isNotNull())
-        counts = word_count_per_row(dated, "line", ["line_id", "written_at"])
-        found = lookup_join(counts.withColumnRenamed("word", "term"), self._terms, "term")
-        return drop_repeats(found, ["line_id", "term"])
+        words = tokenize(dated, "line", ["line_id", "written_at"])
+        found = lookup_join(words.withColumnRenamed("word", "term"), self._terms, "term")
+        return drop_repeats(found, ["line_id", "pos"])
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        windows = batch.select(self._window_start, "term", "n", F.lit(1).alias("n_lines"))
+        per_line = batch.groupBy("line_id", "written_at", "term").agg(F.count("*").alias("n"))
+        windows = per_line.select(self._window_start, "term", "n", F.lit(1).alias("n_lines"))
         self._table.upsert(windows, batch_id=batch_id)
 
 
