@@ -56,14 +56,14 @@ def encode_texts(
     short = texts.where(~is_long).mapInArrow(partial(_add_ids, encoder, ["doc_id"]), _ENCODED)
 
     text_key, leaf_columns = ["doc_id", "digest"], ["doc_id", "digest", "leaf", "text"]
+    encode_leaves = partial(_add_ids, encoder, [*leaf_columns, "copies"])
     long = (
         texts.where(is_long)
         .withColumn("digest", F.sha2("text", 256))
         .mapInArrow(partial(_cut_into_leaves, leaf_chars), _LEAVES)
-        .hint("rebalance", *text_key, "leaf")
-        .mapInArrow(partial(_add_ids, encoder, leaf_columns), f"{_LEAVES}, ids ARRAY<INT>")
-        .groupBy(*leaf_columns, "ids")
+        .groupBy(leaf_columns)
         .agg(F.count("*").alias("copies"))
+        .mapInArrow(encode_leaves, f"{_LEAVES}, copies BIGINT, ids ARRAY<INT>")
         .repartition(*text_key)
         .sortWithinPartitions(*text_key, "leaf")
         .mapInArrow(partial(_join_leaves, encoder), f"{_ENCODED}, copies BIGINT")
@@ -125,7 +125,8 @@ def concatenate(encode: Callable[[str], list[int]], leaves: list[Encoded]) -> En
             and head + tail <= len(window)
         ):
             fresh = np.array(window[head : len(window) - tail], np.int32)
-            return text, np.concatenate([left[: len(left) - stale_left], fresh, right[stale_right:]])
+            parts = [left[: len(left) - stale_left], fresh, right[stale_right:]]
+            return text, np.concatenate(parts)
         width *= 2
 
 
