@@ -39,20 +39,22 @@ def word_count_per_row(
     df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The counts within each row's own text, without a shuffle: ``keep``, ``word`` and ``n``."""
-    ordered = F.col("_ordered")
-
-    def count(start: Column, end: Column) -> Column:
-        return F.struct(ordered[start].alias("word"), (end - start).cast("bigint").alias("n"))
-
     rows = df.select(*keep, F.sort_array(words(text_col)).alias("_ordered"))
-    return _explode_runs(rows, keep, lambda word: word, count)
+    starts = F.slice(F.array_prepend("_ends", 0), 1, F.size("_ends"))
+    runs = F.arrays_zip(F.array_distinct("_ordered"), starts, "_ends")
+    return (
+        rows.withColumn("_ends", _run_ends(lambda word: word))
+        .select(*keep, F.inline(runs).alias("word", "_start", "_end"))
+        .select(*keep, "word", (F.col("_end") - F.col("_start")).cast("bigint").alias("n"))
+    )
 
 
 def word_positions(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``word_count_per_row``, with the word's ascending ``positions`` among ``n_words``."""
     ordered = F.col("_ordered")
 
-    def posting(start: Column, end: Column) -> Column:
+    def posting(end: Column, run: Column) -> Column:
+        start = or_zero(F.get("_ends", run - 1))
         return F.struct(
             ordered[start]["word"].alias("word"),
             (end - start).cast("bigint").alias("n"),
@@ -64,7 +66,8 @@ def word_positions(df: DataFrame, text_col: ColumnOrName, keep: Sequence[str] =
         words(text_col), lambda word, pos: F.struct(word.alias("word"), pos.alias("pos"))
     )
     rows = df.select(*keep, F.sort_array(numbered).alias("_ordered"))
-    return _explode_runs(rows, keep, lambda item: item["word"], posting)
+    rows = rows.withColumn("_ends", _run_ends(lambda item: item["word"]))
+    return rows.select(*keep, F.inline(F.transform("_ends", posting)))
 
 
 def count_drift(before: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -127,17 +130,10 @@ def file_stats(files: DataFrame, content_col: str, keep: Sequence[str] = ()) ->
     )
 
 
-def _explode_runs(
-    rows: DataFrame,
-    keep: Sequence[str],
-    word_of: Callable[[Column], Column],
-    describe: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """One row for each run of equal words in the array ``_ordered``: ``describe(start, end)``."""
+def _run_ends(word_of: Callable[[Column], Column]) -> Column:
+    """The position after each run of equal words in the array ``_ordered``."""
 
     def ends_run(i: Column) -> Column:
         return ~word_of(F.get("_ordered", i - 1)).eqNullSafe(word_of(F.get("_ordered", i)))
 
-    ends = F.filter(F.sequence(F.lit(1), F.size("_ordered")), ends_run)
-    runs = F.transform("_ends", lambda end, i: describe(or_zero(F.get("_ends", i - 1)), end))
-    return rows.withColumn("_ends", ends).select(*keep, F.inline(runs))
+    return F.filter(F.sequence(F.lit(1), F.size("_ordered")), ends_run)

@@ -43,17 +43,16 @@ def pair_lift(pairs: DataFrame) -> DataFrame:
 
 
 def word_links(pairs: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """The undirected graph of adjacent words, as ``(word, neighbour, weight)`` in both directions.
+    """The undirected graph of adjacent words, with one row ``(a, b, weight)`` per link.
 
     A word is not linked to itself, and stop words have no links.
     """
     linked = pairs.where(F.col("first_word") != F.col("second_word"))
     for side in pairs.columns:
         linked = without_terms(linked, stop_words, side)
-    links = linked.groupBy(
+    return linked.groupBy(
         F.least(*pairs.columns).alias("a"), F.greatest(*pairs.columns).alias("b")
     ).agg(F.count("*").alias("weight"))
-    return links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("word", "neighbour"), "weight")
 
 
 def graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -66,34 +65,42 @@ def graph_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
         raise ValueError("need at least one iteration and a damping factor from 0 to 1")
     with Scratch(links.sparkSession) as scratch:
         links = scratch.store(links)
-        nodes = scratch.store(_numbered_nodes(links))
+        nodes = materialize(_numbered_nodes(links), "nodes")
         # Stored, so that the cached edges of a lost executor come back without redoing the joins.
-        edges = scratch.store(_numbered_edges(links, nodes))
-        scores = _iterate(edges, nodes, iterations, damping, scratch).select("node", "score")
-        return materialize(nodes.join(scores, "node").select("word", "strength", "score"), "ranks")
+        edges = _both_ways(scratch.store(_numbered_links(links, nodes)))
+        scores = _iterate(edges, nodes, iterations, damping, scratch)
+    return nodes.join(scores.select("node", "score"), "node").select("word", "strength", "score")
 
 
 def _numbered_nodes(links: DataFrame) -> DataFrame:
     """Number the words, as the iterations shuffle numbers much faster than strings."""
-    nodes = links.groupBy("word").agg(
+    ends = links.select(F.explode(F.array("a", "b")).alias("word"), "weight")
+    nodes = ends.groupBy("word").agg(
         F.sum("weight").alias("strength"), F.count("*").alias("degree")
     )
     shards = F.ceil(F.col("degree") / setting(links, ROWS_PER_SHARD)).cast("int")
     return nodes.withColumns({"node": F.monotonically_increasing_id(), "shards": shards})
 
 
-def _numbered_edges(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The links between numbered nodes. Those of a hub are dealt out over its shards."""
+def _numbered_links(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Put each end's ``(node, strength, shards)`` in place of its word."""
+    described = nodes.select("word", F.struct("node", "strength", "shards"))
     degrees = nodes.select("word", "degree")
-    origins = nodes.select("word", "node", "strength", "shards")
-    targets = nodes.select("word", "node", "shards").toDF("neighbour", "target", "target_shards")
-    edges = lookup_join(links, origins, "word", key_counts=degrees)
-    return lookup_join(edges, targets, "neighbour", key_counts=degrees).select(
-        "node",
-        F.pmod(F.hash("target"), "shards").alias("shard"),
-        "target",
-        "target_shards",
-        (F.col("weight") / F.col("strength")).alias("portion"),
+    for end in "ab":
+        links = lookup_join(links, described.toDF(end, "described"), end, key_counts=degrees)
+        links = links.drop(end).withColumnRenamed("described", end)
+    return links
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Two directed edges per link. Those of a hub are dealt out over its shards."""
+    edges = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("origin", "end"), "weight")
+    return edges.select(
+        "origin.node",
+        F.pmod(F.hash("end.node"), "origin.shards").alias("shard"),
+        F.col("end.node").alias("target"),
+        F.col("end.shards").alias("target_shards"),
+        (F.col("weight") / F.col("origin.strength")).alias("portion"),
     )
 
 
@@ -129,18 +136,17 @@ def _iterate(
     stored = None
     with held(edges):
         for iteration in range(1, iterations + 1):
-            sent = scores.withColumn("shard", every_shard) if has_hubs else scores
             scores = (
                 beside_edges(scores)
                 .groupBy("target")
                 .agg(F.max("target_shards"), new_score)
                 .toDF("node", "shards", "score")
             )
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 and iteration < iterations:
                 scores = scratch.store(scores)
                 scratch.release(stored)
                 stored = scores
-    return scores
+        return materialize(scores, "scores")
 
 
 def _edge_partitions(spark: SparkSession, n_edges: int) -> int:

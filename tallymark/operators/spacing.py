@@ -51,7 +51,8 @@ def _with_nearest_place(places: DataFrame, scratch: Scratch) -> DataFrame:
     level, reach = F.col("level"), F.col("reach")
 
     def cell(x: Column, y: Column) -> Column:
-        return F.struct("at.run_id", level, x.alias("x"), y.alias("y")).alias("cell")
+        """Cells whose hashes clash only add candidates."""
+        return F.xxhash64("at.run_id", level, x, y).alias("cell")
 
     def coarse(step: Column) -> Column:
         return F.call_function("shiftright", step, level)
@@ -63,11 +64,12 @@ def _with_nearest_place(places: DataFrame, scratch: Scratch) -> DataFrame:
     residents = (
         lookup_join(places.withColumn("run_id", F.col("at.run_id")), levels, "run_id")
         .withColumn("level", F.explode("used"))
-        .select(cell(coarse(_step("x")), coarse(_step("y"))), F.struct("at.x", "at.y"), "first")
+        .select(cell(coarse(_step("x")), coarse(_step("y"))), "at", "first")
         .toDF("cell", "other", "id")
     )
     candidate = F.struct(_squared_distance(F.col("other")).alias("squared"), "id")
-    nearest = F.min(F.when(F.col("id") != F.col("first"), candidate)).alias("nearest")
+    is_rival = (F.col("id") != F.col("first")) & (F.col("other.run_id") == F.col("at.run_id"))
+    nearest = F.min(F.when(is_rival, candidate)).alias("nearest")
     return lookup_join(residents, searches, "cell").groupBy(places.columns).agg(nearest)
 
 

@@ -74,14 +74,14 @@ def discover_themes(
         vocabulary = _vocabulary(texts, text_col, stop_words, scratch)
         n_blocks, n_shards = _grid(vocabulary)
         entries = scratch.store(_entries(texts, id_col, text_col, vocabulary, n_blocks, seed))
-        blocks = entries.repartition(n_blocks, "block").groupBy("block")
+        blocks = entries.repartitionById(n_blocks, "block").groupBy("block")
 
         def at_shards(messages: DataFrame, handle: Callable, schema: str) -> DataFrame:
-            shards = messages.repartition(n_shards, "shard").groupBy("shard")
+            shards = messages.repartitionById(n_shards, "shard").groupBy("shard")
             return shards.applyInArrow(handle, schema)
 
         def round_trip(messages: DataFrame, handle: Callable, schema: str) -> DataFrame:
-            replies = at_shards(messages, _reply, _MESSAGE).repartition(n_blocks, "block")
+            replies = at_shards(messages, _reply, _MESSAGE).repartitionById(n_blocks, "block")
             return blocks.cogroup(replies.groupBy("block")).applyInArrow(handle, schema)
 
         messages = blocks.applyInArrow(lambda block: _start(n_themes, n_shards, block), _MESSAGE)

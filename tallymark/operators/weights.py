@@ -26,26 +26,22 @@ def document_frequencies(documents: DataFrame, text_col: ColumnOrName) -> DataFr
 def word_weights(documents: DataFrame, id_col: str, text_col: ColumnOrName) -> DataFrame:
     """Per document and word: ``n``, ``n_documents`` and ``weight = n * ln(N / n_documents)``.
 
-    N is the number of documents with a word. Most words occur in one document and need no lookup.
-    If the others are still too many to broadcast, the frequent ones are, and only the rows of the
-    rest are shuffled.
+    N is the number of documents with a word. The text is split once. Most words occur in a single
+    document and need no lookup. If the others are still too many to broadcast, the frequent ones
+    are, and only the rows of the rest are shuffled.
     """
-    is_shared = F.col("n_documents") > 1
-    frequencies = document_frequencies(documents, text_col)
-    frequencies = frequencies.where(is_shared | (F.col("n_first") > 0))
-    frequencies = materialize(frequencies, "document-frequencies")
-    shared = frequencies.where(is_shared).select("word", "n_documents")
-    counts = word_count_per_row(documents, text_col, [id_col])
+    counts = materialize(word_count_per_row(documents, text_col, [id_col]), "word-counts")
+    n_texts = counts.select(id_col).distinct().agg(F.count("*")).scalar()
+    frequencies = counts.groupBy("word").agg(F.count("*").alias("n_documents"))
+    shared = materialize(frequencies.where("n_documents > 1"), "shared-words")
     if fits_broadcast(shared):
         counts = counts.join(F.broadcast(shared), "word", "left")
     else:
         frequent = frequent_part(shared, "word", F.col("n_documents"))
-        counts = materialize(counts.join(F.broadcast(frequent), "word", "left"), "word-counts")
-        is_rare = F.col("n_documents").isNull()
-        rare = counts.where(is_rare).drop("n_documents")
+        rare = counts.join(F.broadcast(frequent), "word", "anti")
         rare = lookup_join(rare, shared, "word", "left", key_counts=shared)
-        counts = counts.where(~is_rare).unionByName(rare)
-    rarity = F.log(frequencies.agg(F.sum("n_first")).scalar() / F.col("n_documents"))
+        counts = counts.join(F.broadcast(frequent), "word").unionByName(rare)
+    rarity = F.log(n_texts / F.col("n_documents"))
     return counts.fillna(1, ["n_documents"]).select(
         id_col, "word", "n", "n_documents", (F.col("n") * rarity).alias("weight")
     )
