@@ -20,11 +20,11 @@ from tallymark.llm.arrays import mix, runs
 BUCKET_RECORDS = "spark.tallymark.bucketRecords"
 FAN_OUT = "spark.tallymark.fanOut"
 
-_PARCELS = "step INT, address BIGINT, n_columns INT, n_records BIGINT, payload BINARY"
+_PARCELS = "step INT, address INT, n_columns INT, n_records BIGINT, payload BINARY"
 _PARCEL_TYPES = pa.schema(
     {
         "step": pa.int32(),
-        "address": pa.int64(),
+        "address": pa.int32(),
         "n_columns": pa.int32(),
         "n_records": pa.int64(),
         "payload": pa.binary(),
@@ -69,7 +69,7 @@ def group_records(
             yield from _pack(records, buckets, spans[0]).to_batches()
 
     def at_each_address(parcels: DataFrame, handle: Callable, result: str) -> DataFrame:
-        grouped = parcels.repartition(buckets, "address").groupBy("address")
+        grouped = parcels.repartitionById(buckets, "address").groupBy("address")
         return grouped.applyInArrow(handle, result)
 
     parcels = rows.mapInArrow(send, _PARCELS)

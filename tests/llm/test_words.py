@@ -53,4 +53,4 @@ def test_records_of_one_route_meet_however_many_hops_they_take(spark, fan_out, h
         numbers = spark.range(2000, numPartitions=3)
         sums = group_records(numbers, emit, [total], "key BIGINT, value_sum BIGINT", 2000)
     assert helpers.rows(sums) == [(key, -4 * key - 3000) for key in range(500)]
-    assert helpers.executed_plan(sums).count("Exchange hashpartitioning") == hops
+    assert helpers.executed_plan(sums).count("Exchange ") == hops
