@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is worked on in blocks of this size, which bounds the memory of a task.
-BLOCK_BYTES = 3 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -98,3 +98,5 @@ def blocks(
     for batch in batches:
         weights = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in slices_by_weight(weights, size))
+        # Workers outlive their tasks, and Arrow would keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()

@@ -23,6 +23,8 @@ from tallymark.llm.words import Words, rabin_karp
 from tallymark.plans.workspace import materialize
 
 _BYTES_PER_WORD = 6
+# Larger than the usual block, since a block is shared out between many parcels.
+_HASHED_AT_ONCE = 2 << 20
 _COUNT, _MERGE = range(2)
 
 
@@ -76,7 +78,7 @@ def remove_repeated_passages(
 
 
 def _hash_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Records]:
-    for block in map(_without_repeated_rows, blocks(batches)):
+    for block in map(_without_repeated_rows, blocks(batches, size=_HASHED_AT_ONCE)):
         words = Words.split(block["text"])
         n_windows = np.maximum(words.counts - window + 1, 0)
         hashes, starts = words.hashes(), ranges(words.offsets[:-1], n_windows)

@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymark.sources.tables import read_parquet, table_path
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the columns and types of its files. Few documents are spread over tasks."""
+    """Read a table with the columns and types of its files. Few documents are spread over tasks.
+
+    Spark holds several copies of each batch that it passes to Python, all outside the heap. So
+    batches are limited to 8 MB from here on, unless the session has a limit of its own.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
     return read_parquet(spark, table_path(data_dir, name), spread=name == "documents")
