@@ -61,8 +61,9 @@ def labelled_sample(
     chosen = scratch.store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     examples = (
         lookup_join(texts, chosen, "doc_id")
-        .repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
         .groupBy("text")
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+        .withColumn("example", F.xxhash64("text"))
     )
-    return scratch.store(examples.withColumn("example", F.xxhash64("text")))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return scratch.store(examples.repartition(cores, "example"))
