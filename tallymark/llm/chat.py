@@ -96,8 +96,8 @@ def format_conversations(
     )
     whole_text = F.array_join(F.transform("turns", lambda turn: F.concat(turn.head, turn.body)), "")
     parts = parts.withColumns({"text": whole_text, "layout": layout}).drop("turns")
-    unmasked_tail = 0 if train_on_end else len(TURN_END)
-    return parts.mapInArrow(partial(_encode, Encoder(tokenizer_file), unmasked_tail), _FORMATTED)
+    encoder, unmasked_tail = Encoder(tokenizer_file, MARKERS), 0 if train_on_end else len(TURN_END)
+    return parts.mapInArrow(partial(_encode, encoder, unmasked_tail), _FORMATTED)
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
@@ -123,10 +123,10 @@ def _encode(
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     types = {"ids": pa.int32(), "loss_mask": pa.bool_(), "loss_spans": span}
     for block in blocks(batches):
-        encoder.tokenizer.add_special_tokens(list(MARKERS))
+        encodings = encoder.encode_with_offsets(block["text"])
         examples = [
-            _example(encoder, text, np.array(layout), unmasked_tail)
-            for text, layout in zip(block["text"].to_pylist(), block["layout"].to_pylist())
+            (ids, *_loss_mask(starts, ends, np.array(layout), unmasked_tail))
+            for (ids, starts, ends), layout in zip(encodings, block["layout"].to_pylist())
         ]
         result = block.drop_columns("layout")
         for (name, kind), values in zip(types.items(), zip(*examples)):
@@ -134,18 +134,15 @@ def _encode(
         yield result
 
 
-def _example(
-    encoder: Encoder, text: str, layout: np.ndarray, unmasked_tail: int
-) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
-    encoding = encoder.tokenizer.encode(text, add_special_tokens=False)
-    token_starts, token_ends = np.array(encoding.offsets).T
+def _loss_mask(
+    token_starts: np.ndarray, token_ends: np.ndarray, layout: np.ndarray, unmasked_tail: int
+) -> tuple[np.ndarray, list[tuple[int, int]]]:
     head, body, trained = layout.T
     turn_ends = np.cumsum(head + body)
     counted = (trained == 1) & (body > unmasked_tail)
     first = np.searchsorted(token_ends, (turn_ends - body)[counted], side="right")
     last = np.searchsorted(token_starts, (turn_ends - unmasked_tail)[counted], side="left")
     first, last = first[first < last], last[first < last]
-    mask = np.zeros(len(encoding), bool)
+    mask = np.zeros(len(token_ends), bool)
     mask[ranges(first, last - first)] = True
-    spans = list(zip(token_starts[first].tolist(), token_ends[last - 1].tolist()))
-    return np.array(encoding.ids, np.int32), mask, spans
+    return mask, list(zip(token_starts[first].tolist(), token_ends[last - 1].tolist()))

@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -31,6 +31,9 @@ _KEEPS_LOWER_CASE_WORDS = [
 # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
 _STARTS_NO_SPACE = np.array([byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# An added token must hold no place to cut, and must not depend on what stands beside it.
+_UNCUT = re.compile(r"[<>|/\[\]\w]+", re.ASCII)
+_CONTEXT_OPTIONS = ("lstrip", "rstrip", "single_word")
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿА-я]+")
 
 # Byte-level vocabularies spell the bytes that are blank in Latin-1 as characters from U+0100 on.
@@ -49,18 +52,21 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Encoder:
     """A tokenizer that travels to the executors inside their tasks, so they need not see its file.
 
-    It gives the library's ids without added special tokens, truncation or padding.
+    It gives the library's ids without added special tokens, truncation or padding. Any ``markers``
+    become special tokens, with the next free ids unless the tokenizer has them.
     """
 
-    def __init__(self, tokenizer_file: str) -> None:
+    def __init__(self, tokenizer_file: str, markers: Sequence[str] = ()) -> None:
+        self._markers = list(markers)
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
         setup = json.loads(self._definition)
         steps = [*_steps(setup["normalizer"]), *_steps(setup["pre_tokenizer"])]
         self._lower_case = steps == _KEEPS_LOWER_CASE_WORDS
-        self._by_word = steps in (_KEEPS_EVERY_BYTE, _KEEPS_LOWER_CASE_WORDS) and all(
-            re.fullmatch(r"[<>|/\[\]\w]+", token["content"], re.ASCII)
-            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-            for token in setup["added_tokens"]
+        added = setup["added_tokens"]
+        self._by_word = (
+            steps in (_KEEPS_EVERY_BYTE, _KEEPS_LOWER_CASE_WORDS)
+            and all(map(_UNCUT.fullmatch, [*markers, *(token["content"] for token in added)]))
+            and not any(token[name] for token in added for name in _CONTEXT_OPTIONS)
         )
         self._forget()
 
@@ -71,6 +77,7 @@ class Encoder:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        tokenizer.add_special_tokens(self._markers)
         return tokenizer
 
     def encode_one(self, text: str) -> list[int]:
@@ -88,6 +95,31 @@ class Encoder:
         offsets, ids = list_parts(self._ids_of(words.dictionary).take(words.indices))
         return list_array(offsets[np.searchsorted(cuts, text_offsets)], ids)
 
+    def encode_with_offsets(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """Per text: the ids, and the characters at which each token starts and ends."""
+        if self._by_word and not self._lower_case:
+            for row in self.encode(texts):
+                ids = row.values.to_numpy()
+                begun, touched = self._characters[ids].T
+                ends = np.cumsum(begun)
+                yield ids, ends - touched, ends
+        else:
+            for text in texts.to_pylist():
+                encoding = self.tokenizer.encode(text or "", add_special_tokens=False)
+                yield np.int32(encoding.ids), *np.int64(encoding.offsets).reshape(-1, 2).T
+
+    @cached_property
+    def _characters(self) -> np.ndarray:
+        """How many characters each byte-level token begins, and how many it holds a part of."""
+        inner_bytes = set("".join(map(chr, range(0x80, 0xC0))).translate(_BYTE_SYMBOLS))
+        without_inner = dict.fromkeys(map(ord, inner_bytes))
+        vocabulary = self.tokenizer.get_vocab()
+        counts = np.zeros((max(vocabulary.values()) + 1, 2), np.int64)
+        counts[list(vocabulary.values())] = [
+            (len(token.translate(without_inner)), token[0] in inner_bytes) for token in vocabulary
+        ]
+        return counts.cumsum(axis=1)
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 

@@ -52,9 +52,12 @@ def by_tree(encode, text, leaf_chars):
 
 @settings(deadline=None, max_examples=200)
 @given(texts=st.lists(runs_of_fragments, max_size=3))
-def test_encoding_by_word_changes_no_id(library, encoder, texts):
-    encoded = encoder.encode(pa.array(texts, pa.string()))
-    assert encoded.to_pylist() == [whole(library, text) for text in texts]
+def test_encoding_by_word_changes_no_id_or_offset(library, encoder, texts):
+    column = pa.array(texts, pa.string())
+    assert encoder.encode(column).to_pylist() == [whole(library, text) for text in texts]
+    for text, (ids, *spans) in zip(texts, encoder.encode_with_offsets(column), strict=True):
+        assert ids.tolist() == whole(library, text)
+        assert list(zip(*spans)) == library.encode(text).offsets
 
 
 @pytest.mark.parametrize("seed", range(4))
