@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import first_per_group, list_parts, offsets_of, owners, ranges
@@ -18,6 +18,7 @@ from tallymark.plans.ranking import top_k_per_group
 from tallymark.plans.workspace import materialize
 
 _MAX_COMPONENTS = 4 << 20
+_MAX_TASKS = 100_000
 _QUERIES_AT_ONCE = 256
 
 
@@ -73,12 +74,12 @@ def build_shards(vectors: DataFrame, shard_rows: int, prepare: Prepare, arrays:
     def build(key: tuple, rows: pa.Table) -> pa.Table:
         shard, added = prepare(Shard.of(rows))
         flat = {name: [values.ravel()] for name, values in (vars(shard) | added).items()}
-        return pa.table({"shard": [key[0].as_py()], **flat})
+        return pa.table({"shard": pa.repeat(key[0], 1), **flat})
 
     vector_type = vectors.schema["vector"].dataType.simpleString()
-    schema = f"shard BIGINT, vectors {vector_type}, id_offsets ARRAY<BIGINT>, ids ARRAY<BIGINT>"
-    dealt = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)))
-    by_shard = dealt.repartition(_n_tasks(n_shards), "shard").groupBy("shard")
+    schema = f"shard INT, vectors {vector_type}, id_offsets ARRAY<BIGINT>, ids ARRAY<BIGINT>"
+    dealt = vectors.withColumn("shard", _group_of_id(n_shards))
+    by_shard = dealt.repartitionById(min(n_shards, _MAX_TASKS), "shard").groupBy("shard")
     return materialize(by_shard.applyInArrow(build, f"{schema}, {arrays}"), "vector-index")
 
 
@@ -88,13 +89,15 @@ def search_shards(
     """``(query_id, rank, vec_id, score)``: the ``k`` best of all shards, without the query's id."""
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     n_blocks = _n_groups(queries, block_rows)
+    n_tasks = min(n_shards * n_blocks, _MAX_TASKS)
+    task = ((F.col("shard").cast("long") * n_blocks + F.col("block")) % n_tasks).cast("int")
 
-    def tiles(rows: DataFrame, across: str, n: int):
-        copies = rows.withColumn(across, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1))))
-        dealt = copies.repartition(_n_tasks(n_shards * n_blocks), "shard", "block")
-        return dealt.groupBy("shard", "block")
+    def tiles(rows: DataFrame, across: str, n: int) -> GroupedData:
+        copies = rows.withColumn(across, F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+        dealt = copies.withColumn("task", task).repartitionById(n_tasks, "task")
+        return dealt.groupBy("task", "shard", "block")
 
-    blocks = queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+    blocks = queries.withColumn("block", _group_of_id(n_blocks))
     score_type = index.schema["vectors"].dataType.elementType.simpleString()
     found = (
         tiles(index, "block", n_blocks)
@@ -122,9 +125,8 @@ def _n_groups(vectors: DataFrame, rows_each: int) -> int:
     return max(1, math.ceil(n_rows / rows_each), math.ceil(n_rows * (width or 0) / _MAX_COMPONENTS))
 
 
-def _n_tasks(n_groups: int) -> int:
-    """A few groups get spare partitions, so that hashing seldom puts two of them into one."""
-    return min(4 * n_groups - 3, max(n_groups, 200), 100_000)
+def _group_of_id(n_groups: int) -> Column:
+    return F.pmod(F.hash("vec_id"), F.lit(n_groups))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -139,7 +141,7 @@ def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
 def _search_tile(search: Search, k: int, stored: pa.Table, block: pa.Table) -> pa.Table:
     if not len(stored) or not len(block):
         return pa.table({})
-    flat = stored.drop_columns(["shard", "block"])
+    flat = stored.drop_columns(["task", "shard", "block"])
     arrays = {name: list_parts(flat[name])[1] for name in flat.column_names}
     vectors = arrays.pop("vectors").reshape(len(arrays["id_offsets"]) - 1, -1)
     shard = Shard(vectors, arrays.pop("id_offsets"), arrays.pop("ids"))
