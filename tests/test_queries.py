@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallymark.plans.joins import BROADCAST_ROWS
 from tallymark.queries import catalog
 from tests.comparison import assert_matches_sql, sql_beside
 from tests.helpers import executed_plan, settings
@@ -99,6 +100,11 @@ def test_result_when_no_lookup_can_be_broadcast(spark, awkward_dir, nothing_fits
     run_and_compare(spark, name, awkward_dir)
 
 
+def test_word_weights_when_only_frequent_words_can_be_broadcast(spark, awkward_dir):
+    with settings(spark, {BROADCAST_ROWS: 3}):
+        run_and_compare(spark, "document_word_weights", awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["approx_line_length_quantiles", "merge_count_files", "radius_sweep"]
 )

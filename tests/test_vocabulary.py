@@ -13,7 +13,10 @@ from tallymark.operators.neighbours import adjacent_pairs, graph_rank, word_link
 from tallymark.operators.similarity import cosine_similarity
 from tallymark.operators.terms import audit_terms, phrase_count, word_in_context
 from tallymark.operators.vocabulary import top_words, trending_words, zipf_fit
-from tests.helpers import rows
+from tallymark.plans.joins import BROADCAST_ROWS, ROWS_PER_SHARD
+from tallymark.plans.workspace import new_work_folder
+from tallymark.sources.filesystem import Location
+from tests.helpers import rows, settings
 
 
 def terms(spark, *values):
@@ -75,14 +78,23 @@ def test_similarity_over_more_words_than_one_product_holds(spark):
     assert rows(result) == [(1, 2, size, pytest.approx(1))]
 
 
-def test_hub_of_a_star_gathers_the_scores(spark, nothing_fits):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_hub_of_a_star_gathers_the_scores(spark, broadcast_rows):
     text = F.concat(F.lit("hub hub leaf"), F.col("id").cast("string"), F.lit(" stop alone"))
     pairs = adjacent_pairs(spark.range(50).select(text.alias("text")), "text")
-    ranked = graph_rank(word_links(pairs, terms(spark, "stop")), iterations=1, damping=0.5)
+    with settings(spark, {BROADCAST_ROWS: broadcast_rows, ROWS_PER_SHARD: 10}):
+        ranked = graph_rank(word_links(pairs, terms(spark, "stop")), iterations=1, damping=0.5)
     leaves = sorted((f"leaf{i}", 1, pytest.approx(0.51)) for i in range(50))
     assert rows(ranked) == [("hub", 50, pytest.approx(25.5)), *leaves]
 
 
+def test_graph_leaves_only_the_tables_that_its_result_reads(spark):
+    workspace = Location(spark, new_work_folder(spark, "any")).sibling("")
+    before = set(workspace.names())
+    ranked = graph_rank(spark.createDataFrame([("x", "y", 1)], ["a", "b", "weight"]), iterations=11)
+    assert set(workspace.names()) - before == {path.split("/")[-2] for path in ranked.inputFiles()}
+
+
 def test_phrases_overlap_and_count_in_every_copy_of_a_line(spark):
     lines = spark.createDataFrame([(1, "a a, a"), (1, "a a, a"), (2, "b a")], ["id", "text"])
     result = phrase_count(lines, "id", "text", terms(spark, "a", "a-a", "a a a a", "?"))
