@@ -84,8 +84,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Index a ``labelled_sample`` of ``max_examples``; a label above 0 means toxic.
 
-    The vocabulary is chosen on those examples by the Benjamini-Hochberg rule and has at most
-    ``max_terms`` terms, so the two bounds limit the model's size. IDF is counted over all ``docs``.
+    Near copies among the examples count once. The vocabulary is chosen on the examples by the
+    Benjamini-Hochberg rule and has at most ``max_terms`` terms, so the two bounds limit the model's
+    size. IDF is counted over all ``docs``.
+
     Votes are calibrated by logistic regression, on each example's neighbours other than itself.
     Without examples of both kinds, every text gets the smoothed share of toxic ones.
     """
