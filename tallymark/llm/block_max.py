@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallymark.llm.arrays import offsets_of, owners, ranges, slices_by_weight
+from tallymark.llm.arrays import find, offsets_of, owners, ranges, runs, slices_by_weight
 
 _TERMS_AT_ONCE = 4096
 
@@ -18,7 +18,10 @@ class SparseRows(NamedTuple):
 
 
 class BlockMaxIndex:
-    """Postings by term and block of consecutive rows, with the largest weight of each such list."""
+    """Postings by term and block of consecutive rows, with the largest weight of each such list.
+
+    Empty lists are not stored, so the size follows the postings, however many terms there are.
+    """
 
     def __init__(self, rows: SparseRows, n_terms: int, block_rows: int = 64) -> None:
         self._block_rows = block_rows
@@ -27,9 +30,10 @@ class BlockMaxIndex:
         lists = rows.terms.astype(np.int64) * self._n_blocks + block
         order = np.argsort(lists, kind="stable")
         self._places, self._weights = place[order].astype(np.int32), rows.weights[order]
-        self._list_offsets = offsets_of(np.bincount(lists, minlength=n_terms * self._n_blocks))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.ravel(), lists, rows.weights)
+        starts, lengths = runs(lists[order])
+        self._lists, self._list_offsets = lists[order[starts]], offsets_of(lengths)
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._term_offsets = np.searchsorted(self._lists, np.arange(n_terms + 1) * self._n_blocks)
 
     def top_k(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Exactly the ``k`` rows with the largest inner products per query, and those products.
@@ -46,9 +50,7 @@ class BlockMaxIndex:
     def _search(self, queries: SparseRows, asked: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Visit each query's blocks by descending bound, while one can still change its answer."""
         starts, counts = queries.offsets[asked], np.diff(queries.offsets)[asked]
-        entries = ranges(starts, counts)
-        at_most = queries.weights[entries, None] * self._maxima[queries.terms[entries]]
-        bounds = np.add.reduceat(at_most, offsets_of(counts)[:-1]) * (1 + 1e-12)
+        bounds = self._bounds(queries, starts, counts)
         rows, scores = np.full((len(asked), k), -1), np.zeros((len(asked), k))
         for block in np.argsort(-bounds, axis=1).T:
             bound = bounds[np.arange(len(asked)), block]
@@ -64,11 +66,24 @@ class BlockMaxIndex:
             scores[active] = np.take_along_axis(all_scores, best, axis=1)
         return rows, scores
 
+    def _bounds(self, queries: SparseRows, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The most that a row of each block can score for each query, with room for rounding."""
+        entries = ranges(starts, counts)
+        terms = queries.terms[entries]
+        n_lists = self._term_offsets[terms + 1] - self._term_offsets[terms]
+        lists = ranges(self._term_offsets[terms], n_lists)
+        cells = ((owners(counts) - terms) * self._n_blocks).repeat(n_lists) + self._lists[lists]
+        at_most = queries.weights[entries].repeat(n_lists) * self._maxima[lists]
+        bounds = np.bincount(cells, at_most, len(starts) * self._n_blocks)
+        return bounds.reshape(len(starts), -1) * (1 + 1e-12)
+
     def _score_blocks(
         self, queries: SparseRows, starts: np.ndarray, counts: np.ndarray, block: np.ndarray
     ) -> np.ndarray:
         entries, query = ranges(starts, counts), owners(counts)
-        lists = queries.terms[entries].astype(np.int64) * self._n_blocks + block[query]
+        wanted = queries.terms[entries].astype(np.int64) * self._n_blocks + block[query]
+        found, lists = find(self._lists, wanted)
+        entries, query = entries[found], query[found]
         lengths = self._list_offsets[lists + 1] - self._list_offsets[lists]
         postings = ranges(self._list_offsets[lists], lengths)
         cells = query.repeat(lengths) * self._block_rows + self._places[postings]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import ColumnOrName
 from tallymark.llm.words import WHITE_SPACE
 from tallymark.plans.joins import lookup_join
+from tallymark.plans.ranking import running_totals
 from tallymark.plans.workspace import Scratch
 
 
@@ -67,3 +68,15 @@ def labelled_sample(
     )
     cores = texts.sparkSession.sparkContext.defaultParallelism
     return scratch.store(examples.repartition(cores, "example"))
+
+
+def examples_that_fit(examples: DataFrame, array_col: str, max_entries: int) -> DataFrame:
+    """Of a stored sample, as many whole examples as hold ``max_entries`` array entries in all.
+
+    Examples are taken in the order of their hashes, so those that stay are again a fair sample.
+    """
+    sizes = examples.select("example", F.size(array_col).alias("size"))
+    if (sizes.agg(F.sum("size")).first()[0] or 0) <= max_entries:
+        return examples
+    fitting = running_totals(sizes, ["example"], {"sum": "size"}).where(F.col("sum") <= max_entries)
+    return examples.where(F.col("example") <= fitting.agg(F.max("example")).scalar())

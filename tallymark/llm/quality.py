@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from tallymark.functions.columns import ColumnOrName
 from tallymark.llm.arrays import blocks, list_array, list_parts, mix, owners, runs
-from tallymark.llm.corpus import id_and_text, labelled_sample, unwrapped
+from tallymark.llm.corpus import examples_that_fit, id_and_text, labelled_sample, unwrapped
 from tallymark.llm.ordinal import fit_cumulative_link
 from tallymark.llm.words import Words
-from tallymark.plans.ranking import running_totals
 from tallymark.plans.workspace import Scratch
 
 _FEATURE_BITS = 18
@@ -95,7 +94,7 @@ def fit_quality(
         sample = labelled_sample(id_and_text(docs, id_col, text_col), labels, max_examples, scratch)
         schema = "example BIGINT, label DOUBLE, features ARRAY<INT>, values ARRAY<FLOAT>"
         vectors = scratch.store(sample.mapInArrow(_emit_features, schema))
-        examples = _within_budget(vectors, max_entries).toArrow().sort_by("example")
+        examples = examples_that_fit(vectors, "features", max_entries).toArrow().sort_by("example")
     grades, levels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(tuple(grades.tolist()), (), np.zeros(1 << _FEATURE_BITS, np.float32))
@@ -165,12 +164,3 @@ def _emit_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         vectors = vectors.append_column("features", list_array(offsets, np.int32(feature)))
         vectors = vectors.append_column("values", list_array(offsets, np.float32(value)))
         yield vectors.filter(np.diff(offsets) > 0)
-
-
-def _within_budget(vectors: DataFrame, max_entries: int) -> DataFrame:
-    if (vectors.agg(F.sum(F.size("features"))).first()[0] or 0) <= max_entries:
-        return vectors
-    sizes = vectors.select("example", F.size("features").alias("size"))
-    fitting = running_totals(sizes, ["example"], {"sum": "size"}).where(F.col("sum") <= max_entries)
-    # At most max_examples ids.
-    return vectors.join(F.broadcast(fitting.select("example")), "example", "semi")

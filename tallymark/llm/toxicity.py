@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallymark.llm.arrays import blocks, find, list_array, list_parts, mix, offsets_of, owners, runs
 from tallymark.llm.block_max import BlockMaxIndex, SparseRows
-from tallymark.llm.corpus import id_and_text, labelled_sample, unwrapped
+from tallymark.llm.corpus import examples_that_fit, id_and_text, labelled_sample, unwrapped
 from tallymark.llm.minhash import sketch
 from tallymark.llm.ordinal import fit_cumulative_link, sigmoid
 from tallymark.llm.words import WHITE_SPACE, Words
@@ -77,16 +77,17 @@ def fit_toxicity(
     label_col: str = "toxic",
     k: int = 15,
     max_examples: int = 20_000,
-    max_terms: int = 2048,
+    max_postings: int = 1_000_000,
     false_discovery_rate: float = 0.1,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
     """Index a ``labelled_sample`` of ``max_examples``; a label above 0 means toxic.
 
-    Near copies among the examples count once. The vocabulary is chosen on the examples by the
-    Benjamini-Hochberg rule and has at most ``max_terms`` terms, so the two bounds limit the model's
-    size. IDF is counted over all ``docs``.
+    Near copies among the examples count once. The vocabulary is every term of theirs that passes
+    the Benjamini-Hochberg rule, and IDF is counted over all ``docs``. The index takes as many whole
+    examples as have ``max_postings`` terms in all, at 36 bytes or less each. So both bounds limit
+    the labelled examples alone, and never the terms.
 
     Votes are calibrated by logistic regression, on each example's neighbours other than itself.
     Without examples of both kinds, every text gets the smoothed share of toxic ones.
@@ -102,9 +103,10 @@ def fit_toxicity(
         sample = labelled_sample(texts, known, max_examples, scratch)
         sample = scratch.store(_without_near_copies(sample))
         base_rate = sample.agg((F.count_if("label") + 0.5) / (F.count("*") + 1)).first()[0]
-        vocabulary = _telling_terms(sample, base_rate, max_terms, false_discovery_rate, scratch)
+        vocabulary = _telling_terms(sample, base_rate, false_discovery_rate, scratch)
         schema = "example BIGINT, doc_id BIGINT, label BOOLEAN, terms ARRAY<INT>, counts ARRAY<INT>"
-        examples = sample.mapInArrow(partial(_emit_vectors, vocabulary), schema).toArrow()
+        counted = scratch.store(sample.mapInArrow(partial(_emit_vectors, vocabulary), schema))
+        examples = examples_that_fit(counted, "terms", max_postings).toArrow()
     idf = _idf(texts, vocabulary)
     examples = _alike_together(examples, idf)
     vectors, is_toxic = _vectors_of(examples, idf), examples["label"].to_numpy()
@@ -146,7 +148,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
 
 
 def _telling_terms(
-    sample: DataFrame, base_rate: float, max_terms: int, error_rate: float, scratch: Scratch
+    sample: DataFrame, base_rate: float, error_rate: float, scratch: Scratch
 ) -> np.ndarray:
     """By Chernoff's bound, chance gives a term its surplus with probability exp(-surprise)."""
     counts = scratch.store(
@@ -160,15 +162,13 @@ def _telling_terms(
         F.when(seen > 0, seen * F.log(seen / (n * expected))).otherwise(0)
         for seen, expected in ((toxic, base_rate), (n - toxic, 1 - base_rate))
     )
-    ranked = counts.where(toxic > n * base_rate).select("term", surprise.alias("surprise"))
-    best = ranked.orderBy(F.desc("surprise"), "term").limit(max_terms).collect()
-    n_tested = counts.count()
-    passing = [
-        place
-        for place, row in enumerate(best, 1)
-        if row.surprise >= math.log(n_tested / (place * error_rate))
-    ]
-    return np.sort(np.array([row.term for row in best[: max(passing, default=0)]], np.int64))
+    leaning = counts.where(toxic > n * base_rate).select("term", surprise.alias("surprise"))
+    # Terms with the same two counts are equally surprising, so there are few levels.
+    levels = leaning.groupBy("surprise").count().toArrow().sort_by([("surprise", "descending")])
+    level, place = levels["surprise"].to_numpy(), np.cumsum(levels["count"].to_numpy())
+    passing = level[level >= np.log(counts.count() / (place * error_rate))]
+    telling = leaning.where(F.col("surprise") >= float(passing.min(initial=math.inf)))
+    return np.sort(telling.select("term").toArrow()["term"].to_numpy())
 
 
 def _idf(texts: DataFrame, vocabulary: np.ndarray) -> np.ndarray:

@@ -84,6 +84,24 @@ def test_similarity_is_the_cosine_with_idf_from_all_documents(spark):
     assert [example.similarity for example in evidence] == pytest.approx([cosine] * 3)
 
 
+def test_rare_insult_is_learned_beside_thousands_of_commoner_ones(spark):
+    rng, common = random.Random(2), [f"{n:04}" for n in range(3000)]
+    tirades = [" ".join(rng.sample(common, len(common))) for _ in range(30)]
+    texts = dict(enumerate([*tirades, *(f"n{n} {'zog' * (n < 12)}" for n in range(300))]))
+    known = labels(spark, ((n, int(n < 42)) for n in texts))
+    model = fit_toxicity(documents(spark, texts), known)
+    assert len(model.vocabulary) == len(common) + 1
+    assert score_toxicity(documents(spark, {1: "you zog"}), model).first().score >= 0.7
+
+
+def test_bound_on_postings_leaves_out_examples_and_keeps_all_terms(spark, texts, model):
+    docs, known = documents(spark, texts), labels(spark, ((n, int(n % 5 == 0)) for n in range(600)))
+    small = fit_toxicity(docs, known, max_postings=60)
+    assert small.vocabulary.tolist() == model.vocabulary.tolist()
+    postings = sum(len(set(texts[n].split()) & set(INSULTS)) for n in small.example_ids)
+    assert 30 < postings <= 60 and len(small.example_ids) < len(model.example_ids)
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     long = "harmless " * 300_000 + "«QUÜ», zog!"
     odd = documents(spark, [*enumerate(ODD_TEXTS), (None, long), (None, long)])
