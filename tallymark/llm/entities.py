@@ -32,13 +32,23 @@ GIVEN_NAMES = {
 # Common Chinese family names, and the titles that follow a Chinese name or precede another.
 HAN_SURNAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗郑"
 _HAN_TITLES = "先生|女士|小姐"
-_TITLES = r"(?:Mrs?|Ms|Dr|Prof|Mme|Sra?)\.?|Miss|Herrn?|Frau|Monsieur|Madame|Señora?"
-
-_GIVEN = "|".join(name for names in GIVEN_NAMES.values() for name in names)
-_SURNAME = r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+_TITLES_BY_GENDER = {
+    "female": r"(?:Mrs|Ms|Mme|Sra)\.?|Miss|Frau|Madame|Señora",
+    "male": r"(?:Mr|Sr)\.?|Herrn?|Monsieur|Señor",
+    None: r"(?:Dr|Prof)\.?",
+}
+# The small words that may stand before a surname, and the words that end an English street name.
+_PARTICLES = "da|de|del|den|der|di|la|le|van|von"
+_STREET_TYPES = "Ave|Avenue|Blvd|Boulevard|Drive|Lane|Rd|Road|St|Street"
+
+_TITLES = "|".join(_TITLES_BY_GENDER.values())
+_GENDER_OF = {name: gender for (_, gender), names in GIVEN_NAMES.items() for name in names}
+_GIVEN = "|".join(_GENDER_OF)
+_NAME_WORD = rf"(?!(?:{_TITLES}) )" r"(?:Mc|Mac|O')?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 _SECRET_NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key"
 _SECRET_PREFIXES = "AKIA|ASIA|AIza|gh[opsur]_|sk-|[sp]k_live_|xox[abprs]-"
+_CREDENTIAL_HINT = "PRIVATE KEY|eyJ|[Bb]earer "
 
 
 class Mention(NamedTuple):
@@ -80,6 +90,11 @@ def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
 
+def _password(text: str) -> str | None:
+    """A row of asterisks or the like is masked already."""
+    return text if any(map(str.isalnum, text)) else None
+
+
 def _card(text: str) -> str | None:
     """Sixteen digits are a card even if mistyped; other lengths need the right check digit."""
     digits = _digits(text)
@@ -116,8 +131,22 @@ _RULES = [
         rf"(?i)(?:{_SECRET_NAMES})[\"']? ?[=:]",
         rf"(?i)(?:{_SECRET_NAMES})[\"']? ?(?:[=:] ?([\"'])(?P<value>[^\s\"']{{4,}})\1"
         r"|(?:=|[=:] ?(?=\S{0,99}[0-9]))(?P<value>[^\s\"']{3,}[^\s\"'.,;)]))",
-        lambda text: text if any(map(str.isalnum, text)) else None,
+        _password,
     ),
+    _Rule(
+        "secret",
+        _CREDENTIAL_HINT,
+        r"PRIVATE KEY-----\s++(?P<value>[A-Za-z0-9+/=\s]{15,}[A-Za-z0-9+/=])\s++-----END",
+        _password,
+    ),
+    _Rule("secret", _CREDENTIAL_HINT, r"\beyJ(?P<value>[\w-]{8,999}(?:\.[\w-]{8,}+){2})", str),
+    _Rule(
+        "secret",
+        _CREDENTIAL_HINT,
+        r"\b[Bb]earer (?=\S{0,99}[0-9])(?P<value>[A-Za-z0-9_.~+/-]{15,}[A-Za-z0-9])",
+        str,
+    ),
+    _Rule("secret", "@", r"://[^\s/:@]{0,99}:(?P<value>[^\s/@\x00]{1,255})@", _password),
     _Rule(
         "secret",
         _SECRET_PREFIXES,
@@ -167,14 +196,21 @@ _RULES = [
     _Rule(
         "han_name",
         _HAN_TITLES,
-        rf"(?P<value>[{HAN_SURNAMES}]\p{{Han}}{{1,2}})(?={_HAN_TITLES})",
+        rf"(?P<value>[{HAN_SURNAMES}]\p{{Han}}{{1,2}}(?:{_HAN_TITLES}))",
+        lambda text: text.replace("小姐", "女士"),
+    ),
+    _Rule(
+        "street",
+        rf" (?:{_STREET_TYPES})\b",
+        rf"(?<!\w|[0-9][.,])(?P<value>[0-9]{{1,5}}(?: [A-Z][a-z]+){{1,3}}) (?:{_STREET_TYPES})\b",
         str,
     ),
 ]
-_NAME_HINT = rf"(?:{_GIVEN}|{_TITLES}) \p{{Lu}}"
+_NAME_HINT = rf"(?:{_GIVEN}|{_TITLES}) (?:(?:{_PARTICLES}) )*\p{{Lu}}"
 _NAME = (
-    rf"\b(?:(?:(?:{_TITLES}) ){{1,3}}(?:(?P<given>{_GIVEN}) ){{0,3}}"
-    rf"|(?:(?P<given>{_GIVEN}) ){{1,3}})(?:\p{{Lu}}\. )?(?P<surname>{_SURNAME})\b"
+    rf"\b(?:(?:(?P<title>{_TITLES}) ){{1,3}}|(?P<given>{_GIVEN}) )"
+    rf"(?:(?:(?P<given>{_NAME_WORD})|\p{{Lu}}\.) ){{0,4}}"
+    rf"(?:(?:{_PARTICLES}) ){{0,2}}(?P<surname>{_NAME_WORD})\b"
 )
 
 
@@ -216,14 +252,32 @@ def _apply(rule: _Rule, text: str) -> Iterator[Mention]:
 
 
 def _names(text: str) -> Iterator[Mention]:
-    """A title or given name reveals a name; each of its parts then counts wherever it stands."""
+    """A title or given name reveals a name; each of its parts then counts wherever it stands.
+
+    A word that ends any name in the text is a surname throughout.
+    """
     values = {}
     for match in regex.finditer(_NAME, text):
         for name in (*match.captures("given"), match["surname"]):
-            is_given = regex.fullmatch(_GIVEN, name)
-            value = ("given_name", name) if is_given else ("surname", family_name(name))
-            values[family_name(name)] = value
+            if name in _GENDER_OF:
+                values[family_name(name)] = ("given_name", name)
+            elif name == match["surname"]:
+                values[family_name(name)] = ("surname", family_name(name))
+            else:
+                gender = _gender(match.captures("title"), match.captures("given"))
+                values.setdefault(family_name(name), (f"{gender}_name", name.lower()))
     if values:
         for word in regex.finditer(r"\b(?:O')?\p{Lu}\p{L}+(?:-\p{Lu}\p{L}+)?", text):
             if value := values.get(family_name(word[0])):
                 yield Mention(*word.span(), *value)
+
+
+def _gender(titles: list[str], given: list[str]) -> str:
+    """What a title tells, or else a listed given name, or else the ending of the first one."""
+    by_title = (
+        gender
+        for gender, pattern in _TITLES_BY_GENDER.items()
+        if any(regex.fullmatch(pattern, title) for title in titles)
+    )
+    by_ending = "female" if given[0][-1] in "aeая" else "male"
+    return next(filter(None, (*by_title, *map(_GENDER_OF.get, given))), by_ending)

@@ -28,11 +28,12 @@ _REWRITTEN = "text STRING, replaced ARRAY<STRUCT<start: BIGINT, end: BIGINT, kin
 def replace_personal_data(docs: DataFrame, key: bytes | str, text_col: str = "text") -> DataFrame:
     """Every row of ``docs``, with stand-ins for the entities in its text.
 
-    Covered are e-mail and IP addresses, phone, card, IBAN and social security numbers, passwords
-    and API keys, and names that follow a title or a common given name. A stand-in keeps the type,
-    script, gender, case and separators of what it replaces, and has valid check digits. Equal
-    entities get equal stand-ins and different ones different stand-ins. No stand-in is a value
-    found in the corpus, except that given names are swapped among themselves.
+    Covered are e-mail, IP and English street addresses, phone, card, IBAN and social security
+    numbers, passwords, tokens and keys, and whole names that start with a title or a common given
+    name. A stand-in keeps the type, script, gender, case and separators of what it replaces, and
+    has valid check digits. Equal entities get equal stand-ins and different ones different
+    stand-ins. No stand-in is a value of its kind found in the corpus, except that the common given
+    names are swapped among themselves.
 
     Adds ``replaced``, the ``(start, end, kind)`` of each mention in characters of the original
     text, in place of any column of that name. Texts are read whole and ids are not used, so

@@ -38,9 +38,22 @@ _CHOICES = {alphabet[0]: alphabet for _, alphabet in _ALPHABETS} | {
     "f": "0123456789abcdef",
     "F": "0123456789ABCDEF",
 }
-# The consonants, vowels and endings of invented surnames.
-_LATIN_SOUNDS = ("bdfghklmnprstvw", "aeiou", ("ford", "ley", "man", "ner", "rez", "son", "ton"))
-_CYRILLIC_SOUNDS = ("бвгдзклмнпрст", "аеиоу", ("ков", "лев", "мин", "нов", "рин", "тов"))
+# Per script, under its first letter: the consonants, vowels and endings of invented names.
+_SOUNDS = {"a": ("bdfghklmnprstvw", "aeiou"), _CYRILLIC[0]: ("бвгдзклмнпрст", "аеиоу")}
+_ENDINGS = {
+    "a": {
+        "surname": ("ford", "ley", "man", "ner", "rez", "son", "ton"),
+        "female_name": ("bella", "dora", "lina", "mira"),
+        "male_name": ("bert", "mund", "rico", "vin"),
+    },
+    _CYRILLIC[0]: {
+        "surname": ("ков", "лев", "мин", "нов", "рин", "тов"),
+        "female_name": ("лана", "мила", "слава"),
+        "male_name": ("дим", "мир", "слав"),
+    },
+}
+# Characters of Chinese given names, by the title of a man and of a woman.
+_HAN_GIVEN = {"先生": "伟强军勇涛刚磊斌鹏辉峰杰", "女士": "芳娜丽娟敏燕玲婷霞莉秀梅"}
 
 # After this many collisions a format counts as crowded, and stand-ins grow by a character.
 _ATTEMPTS_PER_LENGTH = 6
@@ -56,6 +69,8 @@ def shape_of(kind: str, value: str) -> str:
     if kind == "email":
         rest, _, top_level = value.rpartition(".")
         return f"{_classes(rest)}.{top_level}"
+    if kind == "han_name":
+        return _classes(value[:-2]) + value[-2:]
     if kind == "ipv6" or kind == "secret" and re.fullmatch("[0-9a-f]{12,}|[0-9A-F]{12,}", value):
         return re.sub("[^:]", "F" if value.isupper() else "f", value)
     kept = {"card": 1, "iban": 2}.get(kind, 0)
@@ -73,6 +88,11 @@ def invent(kind: str, shape: str, entity: bytes, attempt: int) -> str:
     def fill(pattern: str) -> str:
         return "".join(pick(_CHOICES.get(character, character)) for character in pattern)
 
+    def name(script: str, part: str) -> str:
+        consonants, vowels = _SOUNDS[script]
+        syllables = (pick(consonants) + pick(vowels) for _ in range(2 + extra))
+        return "".join(syllables) + pick(_ENDINGS[script][part])
+
     match kind:
         case "card":
             digits = shape[0] + fill(shape[2:] + "0" * extra)
@@ -89,11 +109,14 @@ def invent(kind: str, shape: str, entity: bytes, attempt: int) -> str:
         case "ipv6":
             return str(ipaddress.IPv6Address(fill(":".join(["ffff"] * 8) if extra else shape)))
         case "han_name":
-            return pick(HAN_SURNAMES) + fill(shape[1:] + _HAN[0] * extra)
-        case "surname" if shape[0] in ("a", _CYRILLIC[0]):
-            consonants, vowels, endings = _LATIN_SOUNDS if shape[0] == "a" else _CYRILLIC_SOUNDS
-            syllables = (pick(consonants) + pick(vowels) for _ in range(2 + extra))
-            return "".join(syllables) + pick(endings)
+            given, title = shape[1:-2] + _HAN[0] * extra, shape[-2:]
+            return pick(HAN_SURNAMES) + "".join(pick(_HAN_GIVEN[title]) for _ in given) + title
+        case "surname" | "female_name" | "male_name" if shape[0] in _SOUNDS:
+            return name(shape[0], kind)
+        case "street":
+            number, *words = shape.split()
+            street = (name("a", "surname").capitalize() for _ in words)
+            return " ".join([pick("123456789") + fill(number[1:]), *street])
         case _:
             return fill("a" * extra + shape)
 
@@ -112,7 +135,9 @@ def written_like(kind: str, value: str, original: str) -> str:
     if kind in ("card", "iban", "phone", "ssn"):
         characters = iter(value)
         return re.sub("[0-9A-Z]", lambda _: next(characters), original) + "".join(characters)
-    if kind in ("given_name", "surname"):
+    if kind == "han_name":
+        return value[:-2] + original[-2:]
+    if kind in ("given_name", "female_name", "male_name", "surname"):
         is_feminine = kind == "surname" and family_name(original) != original.lower()
         name = f"{value}а" if is_feminine else value
         return name.upper() if original.isupper() else name.capitalize()
