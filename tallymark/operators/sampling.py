@@ -15,7 +15,7 @@ from tallymark.functions.columns import ColumnOrName, as_column
 from tallymark.functions.draws import DEFAULT_SEED, sample_draw, unit_draw
 from tallymark.operators.counting import without_repeats, word_count_per_row
 from tallymark.plans.joins import lookup_join
-from tallymark.plans.ranking import top_k, top_k_per_group
+from tallymark.plans.ranking import top_k_distinct, top_k_per_group
 from tallymark.plans.workspace import materialize
 
 _MAX_BROADCAST_KEYS = 500_000
@@ -88,11 +88,11 @@ def fixed_size_sample(
     """The ``size`` keys with the smallest draw ``u``: a uniform sample without replacement.
 
     The sample of a union is the sample of its parts' samples, so it can be kept up batch by batch.
-    Only keys are shuffled; the chosen ones are then broadcast to fetch their rows.
+    The choice is made on keys alone; the chosen ones are then broadcast to fetch their rows.
     """
     check_key(df, key_col)
-    keys = without_repeats(df.where(F.col(key_col).isNotNull()), key_col)
-    chosen = top_k(keys.withColumn("u", sample_draw(key_col, seed)), ["u", key_col], size)
+    keys = df.where(F.col(key_col).isNotNull()).select(key_col)
+    chosen = top_k_distinct(keys.withColumn("u", sample_draw(key_col, seed)), ["u", key_col], size)
     chosen = F.broadcast(chosen) if size <= _MAX_BROADCAST_KEYS else chosen
     return df.join(chosen, key_col).select(*df.columns, "u").distinct()
 
@@ -130,17 +130,18 @@ def weighted_sample(
     check_key(df, key_col)
     weight = F.col(weight_col)
     priority = F.when(weight > 0, sample_draw(key_col, seed) / weight)
-    candidates = without_repeats(df, key_col, weight_col).withColumn("priority", priority)
+    candidates = df.select(key_col, weight_col, priority.alias("priority"))
     # Filtering last keeps Spark from working out a costly weight twice.
-    chosen = top_k(candidates, [F.asc_nulls_last("priority"), key_col], size)
+    chosen = top_k_distinct(candidates, [F.asc_nulls_last("priority"), key_col], size)
     return chosen.where(F.col("priority").isNotNull())
 
 
 def vocabulary_sample(counts: DataFrame, rate: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep each row of ``(word, n)`` with probability ``rate``, and add the word's draw ``u``."""
-    # Naming the count keeps Spark from moving the filter below it and hashing every occurrence.
-    draw = F.when(F.col("n") > 0, sample_draw("word", seed))
-    return counts.select("word", draw.alias("u"), "n").where(F.col("u") < rate)
+    """Keep each row of ``(word, n)`` with probability ``rate``, and add the word's draw ``u``.
+
+    If the words are yet to be counted, Spark draws first and shuffles only the chosen ones.
+    """
+    return counts.select("word", sample_draw("word", seed).alias("u"), "n").where(F.col("u") < rate)
 
 
 def sampled_word_count(

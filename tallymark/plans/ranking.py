@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tallymark.functions.columns import ColumnOrName, or_zero
 from tallymark.plans.workspace import materialize
 
+# For k different rows, this many times k rows are fetched.
+_ROOM_FOR_COPIES = 2
+
 
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     """The first ``k`` rows, with their ``place`` from 1. Each task passes on only its own best."""
@@ -16,6 +19,21 @@ def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
     return first.withColumn("place", F.row_number().over(Window.orderBy(*order_by)))
 
 
+def top_k_distinct(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """``top_k`` of the different rows of ``df``, which ``order_by`` must tell apart.
+
+    Each task passes on only its first rows, copies and all, so the table is not shuffled. Only if
+    copies crowd out the others is it read again, to drop them first.
+    """
+    _check_size(k)
+    n_fetched = _ROOM_FOR_COPIES * k
+    first = df.orderBy(*order_by).limit(n_fetched).groupBy(*df.columns)
+    first = materialize(first.agg(F.count("*").alias("_copies")), "first-rows")
+    n_different, n_rows = first.coalesce(1).agg(F.count("*"), or_zero(F.sum("_copies"))).first()
+    is_crowded = n_different < k and n_rows == n_fetched
+    return top_k(df.distinct() if is_crowded else first.drop("_copies"), order_by, k)
+
+
 def top_k_per_group(
     df: DataFrame, group_by: Sequence[str], order_by: Sequence[ColumnOrName], k: int
 ) -> DataFrame:

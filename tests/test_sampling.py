@@ -3,16 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallymark import uniform_draws
+from tallymark import uniform_draws, word_count
 from tallymark.operators.sampling import (
     assign_arms,
     bernoulli_sample,
     fixed_size_sample,
     sampled_word_count,
     stratified_sample,
+    vocabulary_sample,
     weighted_sample,
 )
-from tests.helpers import draw, rows
+from tests.helpers import draw, executed_plan, rows
 
 
 @pytest.fixture
@@ -76,6 +77,30 @@ def test_weighted_sample_never_draws_a_key_without_weight(spark):
     assert rows(sample.select("place", "id")) == [(1, 5), (2, 4)]
 
 
+def test_samples_of_fixed_size_choose_their_keys_without_a_shuffle(twice, written_plans):
+    sample = weighted_sample(twice.withColumn("w", F.col("id") % 7), "id", "w", 20)
+    fixed_size_sample(twice, "id", 20)
+    assert len(written_plans) == 2
+    assert not any("Exchange" in plan for plan in [*written_plans, executed_plan(sample)])
+    priorities = {key: draw("sample", key) / (key % 7) for key in range(500) if key % 7}
+    first = sorted(priorities, key=priorities.get)[:20]
+    assert rows(sample.select("place", "id")) == list(enumerate(first, 1))
+
+
+def test_a_much_repeated_key_crowds_no_other_out_of_a_sample(spark, twice):
+    smallest = sorted(range(500), key=lambda key: draw("sample", key))[:20]
+    crowded = twice.union(spark.range(500).select(F.lit(smallest[0]))).withColumn("w", F.lit(1))
+    for sample in (fixed_size_sample(crowded, "id", 20), weighted_sample(crowded, "id", "w", 20)):
+        assert rows(sample.select("id")) == [(key,) for key in sorted(smallest)]
+
+
+def test_vocabulary_is_sampled_before_its_counts_are_shuffled(twice):
+    sample = vocabulary_sample(word_count(twice, F.col("id").cast("string")), 0.1)
+    assert "md5" in executed_plan(sample).partition("Exchange")[2]
+    drawn = ((str(key), draw("sample", key), 2) for key in range(500))
+    assert rows(sample) == sorted(row for row in drawn if row[1] < 0.1)
+
+
 def test_arms_are_filled_in_proportion_to_their_sizes(twice):
     def arm(key):
         return "a" if draw("arm", key) < 0.25 else "b" if draw("arm", key) < 0.5 else "c"
