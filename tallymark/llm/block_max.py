@@ -16,6 +16,13 @@ class SparseRows(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def first_equal(self) -> np.ndarray:
+        """For each row, the first row with the same terms and weights."""
+        firsts = {}
+        parts = map(slice, self.offsets[:-1], self.offsets[1:])
+        keys = ((self.terms[part].tobytes(), self.weights[part].tobytes()) for part in parts)
+        return np.array([firsts.setdefault(key, row) for row, key in enumerate(keys)], int)
+
 
 class BlockMaxIndex:
     """Postings by term and block of consecutive rows, with the largest weight of each such list.
@@ -39,13 +46,15 @@ class BlockMaxIndex:
         """Exactly the ``k`` rows with the largest inner products per query, and those products.
 
         Ties go to the earlier row. Rows that share no term are left out, as -1 with a score of 0.
+        Equal queries are searched once.
         """
         counts = np.diff(queries.offsets)
         rows, scores = np.full((len(counts), k), -1), np.zeros((len(counts), k))
-        asked = np.flatnonzero(counts)
+        first = queries.first_equal()
+        asked = np.unique(first[counts > 0])
         for some in slices_by_weight(counts[asked], _TERMS_AT_ONCE):
             rows[asked[some]], scores[asked[some]] = self._search(queries, asked[some], k)
-        return rows, scores
+        return rows[first], scores[first]
 
     def _search(self, queries: SparseRows, asked: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         """Visit each query's blocks by descending bound, while one can still change its answer."""
@@ -58,6 +67,10 @@ class BlockMaxIndex:
             if not len(active):
                 break
             new_scores = self._score_blocks(queries, starts[active], counts[active], block[active])
+            may_enter = new_scores.max(axis=1) >= scores[active, -1]
+            if not may_enter.any():
+                continue
+            active, new_scores = active[may_enter], new_scores[may_enter]
             new_rows = block[active, None] * self._block_rows + np.arange(self._block_rows)
             all_rows = np.hstack([rows[active], new_rows])
             all_scores = np.hstack([scores[active], new_scores])

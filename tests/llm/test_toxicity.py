@@ -47,7 +47,7 @@ def model(spark, texts):
 def test_index_returns_exactly_the_best_rows(k):
     rng = np.random.default_rng(k)
     weights = rng.integers(1, 4, (390, 40)) * (rng.random((390, 40)) < 0.06)
-    indexed, queries = weights[:300], weights[300:]
+    indexed, queries = weights[:300], np.vstack([weights[300:], weights[350:], 2 * weights[350:]])
     found, scores = BlockMaxIndex(sparse(indexed / 4), 40, block_rows=16).top_k(sparse(queries), k)
     for query, own, own_scores in zip(queries, found, scores):
         products = indexed / 4 @ query
