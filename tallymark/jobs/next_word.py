Count each context length apart in next_word_prediction

Symptom: Training tasks of next_word_prediction hold up to three counts per word of their text, which pushes them to disk on large feeds.
Evidence: On 0.06 GB one aggregation took the 11.0 million counts of all context lengths and sorted its result, with 218 MB in a task; counting the one-word contexts to predict from also ran the two-word join a second time.
Fix: Each context length is counted straight from the words in stages of its own, in training and in prediction. Partial aggregation still spreads frequent contexts, and the stored model is the same.
Effect: at 1 GB of input CPU 1578 -> 1304 s, shuffle 8.69 -> 7.88 GB, spill 1.99 -> 0.00 GB, read 2.92 -> 2.54 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 953 -> 570 MB; at 6 GB of input CPU 7799 -> 5404 s, shuffle 48.63 -> 45.61 GB, spill 11.78 -> 0.00 GB, read 16.64 -> 14.64 GB, longest task 83 -> 21 s, peak JVM execution memory of a task 1678 -> 872 MB; with hot keys, at 1 GB of input CPU 1693 -> 1013 s, shuffle 8.69 -> 7.88 GB, spill 1.99 -> 0.00 GB, read 2.92 -> 2.54 GB, longest task 59 -> 11 s, peak JVM execution memory of a task 953 -> 570 MB.

@@ -1,6 +1,7 @@
 """Predict the next word from the longest run of preceding words that was seen in training."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,18 +27,12 @@ class NextWordModel:
     def train(self, texts: DataFrame, text_col: str, longest_context: int = 2) -> None:
         """Learn from every row, and replace the stored model.
 
-        Both steps are partial aggregations, so even the empty context is spread over all tasks.
+        Each context length is counted in stages of its own, so a task holds at most one count per
+        word that it is given, however long the contexts are.
         """
-        sizes = F.sequence(F.lit(0), F.least("pos", F.lit(longest_context)))
-        followers = (
-            _occurrences(texts, text_col, [])
-            .select(F.explode(sizes).alias("context_words"), "*")
-            .groupBy("context_words", _context(F.col("context_words")).alias("context"), "word")
-            .agg(F.count("*").alias("n"))
-        )
-        model = followers.groupBy("context_words", "context").agg(
-            F.min(F.struct(-F.col("n"), "word"))["word"].alias("predicted"), F.max("n").alias("n")
-        )
+        occurrences = _occurrences(texts, text_col, [])
+        sizes = range(longest_context + 1)
+        model = reduce(DataFrame.union, (_best_followers(occurrences, size) for size in sizes))
         self._table.replace(model, longest_context=longest_context)
 
     def predict(self, texts: DataFrame, text_col: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -60,14 +55,32 @@ class NextWordModel:
             return known.select(F.col("context").alias(f"_context_{size}"), answer)
 
         sizes = range(longest, 0, -1)
-        rows = places.select(*keep, *(_context(F.lit(n)).alias(f"_context_{n}") for n in sizes))
+        rows = places.select(*keep, *(_context(size).alias(f"_context_{size}") for size in sizes))
         for size in sizes:
-            rows = lookup_join(rows, answers(size), f"_context_{size}", "left")
+            # Counting the contexts in ``rows`` would run the earlier joins a second time.
+            asked = places.select(_context(size), F.lit(1))
+            rows = lookup_join(rows, answers(size), f"_context_{size}", "left", key_counts=asked)
         fallback = answers(0).drop("_context_0").scalar()
         best = F.coalesce(*(f"_answer_{size}" for size in sizes), fallback)
         return rows.select(*keep, best.alias("_best")).select(*keep, "_best.*")
 
 
+def _best_followers(occurrences: DataFrame, size: int) -> DataFrame:
+    """The model's rows for the contexts of ``size`` words.
+
+    Both steps are partial aggregations, so even the empty context is spread over all tasks.
+    """
+    predicted = F.min(F.struct(-F.col("n"), "word"))["word"]
+    return (
+        occurrences.where(F.col("pos") >= size)
+        .groupBy(_context(size).alias("context"), "word")
+        .agg(F.count("*").alias("n"))
+        .groupBy("context")
+        .agg(predicted.alias("predicted"), F.max("n").alias("n"))
+        .select(F.lit(size).alias("context_words"), "*")
+    )
+
+
 def _occurrences(texts: DataFrame, text_col: str, keep: Sequence[str]) -> DataFrame:
     split = texts.select(*keep, words(text_col).alias("_words"))
     # From a plain explode Spark would derive a filter that splits the text two more times.
@@ -75,7 +88,7 @@ def _occurrences(texts: DataFrame, text_col: str, keep: Sequence[str]) -> DataFr
     return found.where(F.col("pos").isNotNull())
 
 
-def _context(size: Column) -> Column:
+def _context(size: int) -> Column:
     """The ``size`` words before ``pos``, or null if there are fewer."""
-    before = F.slice("_words", F.col("pos") - size + 1, size)
-    return F.when(size <= F.col("pos"), F.array_join(before, " "))
+    before = (F.get("_words", F.col("pos") - back) for back in range(size, 0, -1))
+    return F.when(F.col("pos") >= size, F.concat_ws(" ", *before))

@@ -9,7 +9,7 @@ from tallymark.plans.joins import BROADCAST_BYTES, ROWS_PER_SHARD
 from tallymark.session import session_builder
 from tallymark.sources.filesystem import Location
 from tests.awkward_tables import awkward_tables, write_data_dir
-from tests.helpers import executed_plan, settings
+from tests.helpers import executed_plan, settings, shuffled_rows
 
 
 @pytest.fixture(scope="session")
@@ -68,6 +68,19 @@ def written_plans(spark, monkeypatch):
         yield plans
 
 
+@pytest.fixture
+def written_shuffles(monkeypatch):
+    """The rows in each shuffle behind the Parquet tables that are written from now on."""
+    counts, parquet = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        counts.extend(shuffled_rows(writer._df))
+        parquet(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return counts
+
+
 @pytest.fixture
 def crash_at_commit(monkeypatch):
     """Call with n to stop the job at its nth commit from now, just before it or just after it."""

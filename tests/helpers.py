@@ -58,6 +58,23 @@ def executed_plan(df: DataFrame) -> str:
     return "\n".join(kept)
 
 
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run a query and return the number of rows in each of its shuffles."""
+    df.collect()
+    counts, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+    return counts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
