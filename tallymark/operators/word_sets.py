Tally frequent_word_sets a few branches per task

Symptom: Every task of frequent_word_sets keeps a count for nearly every pair of frequent words it meets, which pushes it to disk on large feeds.
Evidence: The lines of a branch, a word set being extended, were scattered over all tasks. On 0.06 GB the tally stage held 436 MB in a task and shuffled 44.6 million partial counts.
Fix: Lines are range-partitioned by branch, after equal ones have merged. A task counts only the pairs of its own branches, and the branch of a very common word is still cut between tasks.
Effect: at 1 GB of input CPU 1779 -> 1191 s, shuffle 4.06 -> 2.84 GB, spill 2.36 -> 0.00 GB, read 4.28 -> 4.25 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 1242 -> 168 MB; at 6 GB of input CPU 8700 -> 5109 s, shuffle 27.54 -> 15.64 GB, spill 25.83 -> 0.00 GB, read 24.71 -> 24.09 GB, longest task 64 -> 29 s, peak JVM execution memory of a task 1611 -> 436 MB; with hot keys, at 1 GB of input CPU 1797 -> 1248 s, shuffle 4.06 -> 2.84 GB, spill 2.36 -> 0.00 GB, read 4.28 -> 4.24 GB, longest task 70 -> 29 s, peak JVM execution memory of a task 1242 -> 168 MB.

@@ -91,15 +91,20 @@ def _grow(held: DataFrame, needed: int, scratch: Scratch) -> DataFrame:
 def _branch_out(in_lines: DataFrame) -> DataFrame:
     """Give each line to the branches of those of its items that come after the newest one.
 
-    An item stays in its own branch's ``rest``, where it counts the lines of the branch.
+    An item stays in its own branch's ``rest``, where it counts the lines of the branch. Equal lines
+    merge before they are copied. The copies are laid out by branch, so that a task tallies a few
+    branches instead of every pair of items. Ranges cut a large branch between tasks, and the hash
+    keeps the many small ones from sharing a task.
     """
     return (
         in_lines.groupBy("line", "items", "newest", "weight")
         .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .groupBy("items", "newest", "rest")
+        .agg(F.sum("weight").alias("weight"))
         .withColumn("item", F.explode("rest"))
         .where(F.col("item") > F.col("newest"))
-        .groupBy(F.array_prepend("items", F.col("item")).alias("branch"), "rest")
-        .agg(F.sum("weight").alias("weight"))
+        .select(F.array_prepend("items", F.col("item")).alias("branch"), "rest", "weight")
+        .repartitionByRange(F.xxhash64("branch"), F.xxhash64("rest"))
         .withColumn("line", F.monotonically_increasing_id())
     )
 

@@ -3,7 +3,7 @@
 import random
 
 from tallymark.operators.word_sets import closed_word_sets
-from tests.helpers import rows, split_words
+from tests.helpers import rows, settings, split_words
 
 
 def brute_force(lines, needed):
@@ -40,3 +40,31 @@ def test_sets_equal_the_frequent_intersections_of_lines(spark):
 def test_share_of_lines_is_inclusive_and_ignores_lines_of_stop_words(spark, nothing_fits):
     texts = ["a b"] * 3 + ["c d"] * 2 + ["e"] * 7 + ["the"] * 5
     assert word_sets(spark, texts, 1, 4) == [("a b", 2, 3, 1.0)]
+
+
+def test_tasks_share_out_the_pairs_of_words(spark, written_shuffles):
+    rng = random.Random(2)
+    vocabulary = [f"w{n}" for n in range(100)]
+    texts = [" ".join(rng.sample(vocabulary, 20)) for _ in range(200)] + ["a b"] * 25
+    eight_tasks = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.files.minPartitionNum": 8,
+    }
+    with settings(spark, eight_tasks):
+        assert word_sets(spark, texts, 25, 5000) == [("a b", 2, 25, 1.0)]
+    assert max(written_shuffles) < 1.2 * len(vocabulary) ** 2
+
+
+def test_branch_that_is_cut_between_tasks_is_counted_whole(spark):
+    texts = [f"hot {'warm' * (n % 2)} w{n % 15} v{n % 4}" for n in range(120)] + ["warm"]
+    expected = brute_force([frozenset(split_words(text)) for text in texts], 3)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert word_sets(spark, texts, 3, 5000) == expected
+
+
+def test_null_and_repeated_keys_each_make_one_line(spark):
+    texts = [(None, "a"), (None, "b"), (1, "a"), (1, "b c"), (2, "b a"), (2, "b a"), (3, "a")]
+    lines = spark.createDataFrame([*texts, (4, None), (5, ""), (6, "the")], "id INT, text STRING")
+    stop_words = spark.createDataFrame([("the",)], "term STRING")
+    assert rows(closed_word_sets(lines, "id", "text", stop_words, 2, 5000)) == [("a b", 2, 3, 0.75)]
+    assert rows(closed_word_sets(lines.limit(0), "id", "text", stop_words, 2, 5000)) == []
