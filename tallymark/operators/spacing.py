@@ -1,8 +1,10 @@
 """Exact nearest neighbours in the plane, at a cost that does not depend on how points crowd.
 
 Points at one place are merged first. A place's neighbours along the Z-order curve then bound the
-distance to its nearest one, and it searches the grid whose cells are as large as that bound. So
-places in a crowd search fine cells and lonely ones coarse cells, and few search any one cell.
+distance to its nearest one, and often prove that no other is as near. The remaining places search
+a grid whose cells are at least as large as their bound. They share one grid as far as they can,
+since each grid takes a copy of the run; only places in a crowd need finer cells, so that few search
+any one cell.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +19,14 @@ from tallymark.plans.workspace import Scratch, materialize
 _BITS = 31
 _LAST_STEP = (1 << _BITS) - 1
 
+# A place is compared with this many on either side of it along the curve.
+_CURVE_NEIGHBOURS = 8
+# A place's cell is crowded if it holds this many more on one side along the curve.
+_CROWD = 64
+
+_PLACE = ["at", "first", "second"]
+_SLICE = ["run_id", "slice"]
+
 
 def nearest_neighbours(points: DataFrame) -> DataFrame:
     """``point_id``, ``run_id``, and the ``neighbour_id`` and ``distance`` of the nearest other.
@@ -28,15 +38,15 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
     place = F.struct("run_id", *((F.col(axis) + 0.0).alias(axis) for axis in "xy"), "half_width")
     points = materialize(without_repeats(points, "point_id", place.alias("at")), "points")
     with Scratch(points.sparkSession) as scratch:
-        lowest_two = top_k_per_group(points, ["at"], ["point_id"], 2).groupBy("at")
-        places = scratch.store(
-            lowest_two.agg(F.min("point_id").alias("first"), F.max("point_id").alias("second"))
-        )
+        places = scratch.store(_places(points))
         answers = materialize(_with_nearest_place(places, scratch), "nearest-places")
+    is_shared = F.col("second").isNotNull()
+    alone = answers.where(~is_shared).withColumn("point_id", F.col("first"))
+    together = lookup_join(points, answers.where(is_shared), "at")
     twin = F.when(F.col("point_id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     at_same_place = F.struct(F.lit(0.0).alias("squared"), twin.alias("id"))
     best = F.least(F.when(twin != F.col("point_id"), at_same_place), "nearest")
-    return lookup_join(points, answers, "at").select(
+    return alone.unionByName(together).select(
         "point_id",
         "at.run_id",
         best["id"].alias("neighbour_id"),
@@ -44,11 +54,21 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
     )
 
 
+def _places(points: DataFrame) -> DataFrame:
+    """Each place ``at`` with its ``first`` id, and its ``second`` if it has several points."""
+    # Grouping by coordinates would shuffle again; a window stays in the ranking's partitions.
+    second = F.lead("point_id").over(Window.partitionBy("at").orderBy("point_id"))
+    lowest_two = top_k_per_group(points, ["at"], ["point_id"], 2).withColumn("second", second)
+    first = F.coalesce("point_id", "second")
+    return lowest_two.where(F.col("place") == 1).withColumn("first", first).select(_PLACE)
+
+
 def _with_nearest_place(places: DataFrame, scratch: Scratch) -> DataFrame:
     """Add ``nearest``: the squared distance to the nearest other place, and that one's first id."""
-    searches = scratch.store(_with_reach(places))
+    places = scratch.store(_with_level(_with_reach(places)))
+    searches = places.where(~F.col("settled"))
     levels = scratch.store(searches.groupBy("at.run_id").agg(F.collect_set("level").alias("used")))
-    level, reach = F.col("level"), F.col("reach")
+    level, bound = F.col("level"), F.col("bound")
 
     def cell(x: Column, y: Column) -> Column:
         """Cells whose hashes clash only add candidates."""
@@ -58,34 +78,68 @@ def _with_nearest_place(places: DataFrame, scratch: Scratch) -> DataFrame:
         return F.call_function("shiftright", step, level)
 
     for axis in "xy":
-        in_reach = F.sequence(coarse(_step(axis) - reach), coarse(_step(axis) + reach))
-        searches = searches.withColumn(axis, F.explode(in_reach))
-    searches = searches.select(cell(F.col("x"), F.col("y")), *places.columns)
+        searches = searches.withColumn(axis, F.explode(F.sequence(*map(coarse, _in_reach(axis)))))
+    searches = searches.select(
+        cell(F.col("x"), F.col("y")), *_PLACE, F.col("nearest.squared").alias("bound")
+    )
     residents = (
-        lookup_join(places.withColumn("run_id", F.col("at.run_id")), levels, "run_id")
+        lookup_join(places.select("at.run_id", "at", "first"), levels, "run_id")
         .withColumn("level", F.explode("used"))
-        .select(cell(coarse(_step("x")), coarse(_step("y"))), "at", "first")
-        .toDF("cell", "other", "id")
+        .select(cell(coarse(_step("x")), coarse(_step("y"))), "run_id", "at.x", "at.y", "first")
+        .withColumnRenamed("first", "id")
     )
-    candidate = F.struct(_squared_distance(F.col("other")).alias("squared"), "id")
-    is_rival = (F.col("id") != F.col("first")) & (F.col("other.run_id") == F.col("at.run_id"))
-    nearest = F.min(F.when(is_rival, candidate)).alias("nearest")
-    return lookup_join(residents, searches, "cell").groupBy(places.columns).agg(nearest)
+    candidate = _candidate(F.struct("x", "y", "id"))
+    # A place without a bound meets at least itself, and so keeps its row.
+    is_in_bound = bound.isNull() | (candidate["squared"] <= bound)
+    found = (
+        lookup_join(residents, searches, "cell")
+        .where((F.col("run_id") == F.col("at.run_id")) & is_in_bound)
+        .groupBy(_PLACE)
+        .agg(F.min(candidate).alias("nearest"))
+    )
+    return places.where("settled").select(found.columns).union(found)
 
 
 def _with_reach(places: DataFrame) -> DataFrame:
-    """Add the ``reach``, in steps, within which another place lies, and the ``level`` to search."""
-    ordered = places.withColumn("z", _spread(_step("x")) * 2 + _spread(_step("y")))
-    # A long run is cut into slices. At their ends a place has one neighbour, which bounds it too.
-    ranged = ordered.repartitionByRange("at.run_id", "z")
-    sliced = ranged.withColumn("slice", F.spark_partition_id())
-    curve = Window.partitionBy("at.run_id", "slice").orderBy("z", "first")
-    bound = F.least(*(_squared_distance(shift("at").over(curve)) for shift in (F.lag, F.lead)))
+    """Add the ``nearest`` neighbour along the curve, and the ``reach``, in steps, that holds it.
+
+    The curve passes through a square between its lowest and its highest corner. So a place is
+    ``settled`` if it was compared with all those between the corners of its reach.
+    """
+    z = _z_order(_step("x"), _step("y"))
+    # A long run is cut into slices. Working z out afterwards keeps it out of both shuffles.
+    sliced = (
+        places.repartitionByRange("at.run_id", z)
+        .withColumns({"run_id": F.col("at.run_id"), "slice": F.spark_partition_id()})
+        .repartition(*_SLICE)
+        .withColumn("z", z)
+    )
+    curve = Window.partitionBy(_SLICE).orderBy("z", "first")
+    stretch = curve.rowsBetween(-_CURVE_NEIGHBOURS, _CURVE_NEIGHBOURS)
+    around = F.collect_list(F.struct("at.x", "at.y", "z", F.col("first").alias("id"))).over(stretch)
     # The margins cover rounding, and squares so small that they underflow.
-    steps = (F.sqrt(bound) + 1e-150) / F.col("at.half_width") * 2 ** (_BITS - 1)
-    reach = F.least(steps, F.lit(_LAST_STEP)).cast("long") + 2
-    searches = sliced.select(*places.columns, reach.alias("reach"))
-    return searches.withColumn("level", F.ceil(F.log2("reach")).cast("int"))
+    steps = (F.sqrt("nearest.squared") + 1e-150) / F.col("at.half_width") * 2 ** (_BITS - 1)
+    lowest, highest = map(_z_order, _in_reach("x"), _in_reach("y"))
+    settled = (F.array_min("around.z") < lowest) & (highest < F.array_max("around.z"))
+    return (
+        sliced.withColumn("around", around)
+        .withColumn("nearest", F.array_min(F.transform("around", _candidate)))
+        .withColumn("reach", F.least(steps, F.lit(_LAST_STEP)).cast("long") + 2)
+        .withColumn("settled", settled)
+    )
+
+
+def _with_level(places: DataFrame) -> DataFrame:
+    """Add the ``level`` to search: the coarsest that its slice needs, unless that is crowded."""
+    in_slice = Window.partitionBy(_SLICE)
+    far = (F.lead("z", n).over(in_slice.orderBy("z", "first")) for n in (-_CROWD, _CROWD))
+    # Two places share a cell if their z differ only in the lowest 2 * level bits.
+    differing = F.least(*(F.col("z").bitwiseXOR(z) for z in far))
+    uncrowded = F.floor(F.log2(differing + 1) / 2)
+    # In cells twice as wide as its reach, a place searches four at most.
+    needed = F.ceil(F.log2(2 * F.col("reach")))
+    level = F.greatest(needed, F.least(F.max(needed).over(in_slice), uncrowded))
+    return places.select(*_PLACE, "nearest", "reach", "settled", level.cast("int").alias("level"))
 
 
 def _step(axis: str) -> Column:
@@ -93,11 +147,27 @@ def _step(axis: str) -> Column:
     return F.least(F.floor(share * 2 ** (_BITS - 1)), F.lit(_LAST_STEP))
 
 
+def _in_reach(axis: str) -> tuple[Column, Column]:
+    """The first and the last step of the square that lie within a place's ``reach``."""
+    step, reach = _step(axis), F.col("reach")
+    return F.greatest(step - reach, F.lit(0)), F.least(step + reach, F.lit(_LAST_STEP))
+
+
+def _z_order(x: Column, y: Column) -> Column:
+    return _spread(x) * 2 + _spread(y)
+
+
 def _spread(step: Column) -> Column:
     """Move bit i to bit 2 * i, by reading the binary digits in base four."""
     return F.conv(F.bin(step), 4, 10).cast("long")
 
 
+def _candidate(other: Column) -> Column:
+    """The ``squared`` distance to another place and its ``id``; null for the place itself."""
+    candidate = F.struct(_squared_distance(other).alias("squared"), other["id"].alias("id"))
+    return F.when(other["id"] != F.col("first"), candidate)
+
+
 def _squared_distance(other: Column) -> Column:
     dx, dy = (F.col("at")[axis] - other[axis] for axis in "xy")
     return dx * dx + dy * dy
