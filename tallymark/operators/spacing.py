Answer nearest_points within slices of a run

Symptom: nearest_points shuffles about six times as much as it reads.
Evidence: On 0.02 GB every point crossed four shuffles (58 MB) before any search, and half of the places then went on to the grid join (42 MB).
Fix: Each place finds its nearest one in a slice of at most 512 places. A run that fits into one slice is deduplicated, merged and searched behind a single shuffle. Longer runs are still spread over tasks, and only places near a slice's edge join the grid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 932 -> 491 s, shuffle 5.59 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 0.94 GB, longest task 8 -> 14 s, peak JVM execution memory of a task 319 -> 201 MB; at 6 GB of input CPU 4383 -> 1355 s, shuffle 33.97 -> 2.01 GB, spill 4.20 -> 0.00 GB, read 10.13 -> 5.49 GB, longest task 35 -> 52 s, peak JVM execution memory of a task 730 -> 872 MB; with hot keys, at 1 GB of input CPU 926 -> 638 s, shuffle 5.69 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.14 GB, longest task 7 -> 13 s, peak JVM execution memory of a task 319 -> 134 MB.

@@ -1,10 +1,10 @@
 """Exact nearest neighbours in the plane, at a cost that does not depend on how points crowd.
 
-Points at one place are merged first. A place's neighbours along the Z-order curve then bound the
-distance to its nearest one, and often prove that no other is as near. The remaining places search
-a grid whose cells are at least as large as their bound. They share one grid as far as they can,
-since each grid takes a copy of the run; only places in a crowd need finer cells, so that few search
-any one cell.
+Points at one place are merged, and each place finds its nearest one within a slice of its run. A
+short run is one slice, so a single shuffle answers it. A long run is cut along the Z-order curve,
+and only places near a slice's edge go on to search a grid, whose cells are at least as large as the
+distance found so far. They share one grid as far as they can, since each grid takes a copy of the
+run; only places in a crowd need finer cells, so that few search any one cell.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +19,10 @@ from tallymark.plans.workspace import Scratch, materialize
 _BITS = 31
 _LAST_STEP = (1 << _BITS) - 1
 
-# A place is compared with this many on either side of it along the curve.
-_CURVE_NEIGHBOURS = 8
+# The most places in a slice. Work per place grows with it, while the share near an edge falls.
+_SLICE_SIZE = 512
+# This many places on either side along the curve bound the distance to the nearest.
+_CURVE_NEIGHBOURS = 4
 # A place's cell is crowded if it holds this many more on one side along the curve.
 _CROWD = 64
 
@@ -36,13 +38,18 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
     """
     # Adding zero makes the two zeros one number.
     place = F.struct("run_id", *((F.col(axis) + 0.0).alias(axis) for axis in "xy"), "half_width")
-    points = materialize(without_repeats(points, "point_id", place.alias("at")), "points")
+    points = points.select("point_id", "run_id", place.alias("at"))
     with Scratch(points.sparkSession) as scratch:
-        places = scratch.store(_places(points))
-        answers = materialize(_with_nearest_place(places, scratch), "nearest-places")
+        short, long = _split_by_run_length(points, scratch)
+        long = materialize(without_repeats(long, "point_id", "at"), "long-runs")
+        in_short = materialize(_search_short_runs(short), "nearest-places")
+        in_long = materialize(_search_long_runs(long, scratch), "nearest-places")
     is_shared = F.col("second").isNotNull()
+    answers = in_short.drop("sharing").union(in_long)
     alone = answers.where(~is_shared).withColumn("point_id", F.col("first"))
-    together = lookup_join(points, answers.where(is_shared), "at")
+    together = lookup_join(long, in_long.where(is_shared), "at").unionByName(
+        in_short.select(*answers.columns, F.inline("sharing"))
+    )
     twin = F.when(F.col("point_id") == F.col("first"), F.col("second")).otherwise(F.col("first"))
     at_same_place = F.struct(F.lit(0.0).alias("squared"), twin.alias("id"))
     best = F.least(F.when(twin != F.col("point_id"), at_same_place), "nearest")
@@ -54,17 +61,61 @@ def nearest_neighbours(points: DataFrame) -> DataFrame:
     )
 
 
-def _places(points: DataFrame) -> DataFrame:
-    """Each place ``at`` with its ``first`` id, and its ``second`` if it has several points."""
+def _split_by_run_length(points: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows ``(point_id, at)`` of the runs that fit into one slice, and those of the others."""
+    is_long = F.col("count") > _SLICE_SIZE
+    long_runs = scratch.store(points.groupBy("run_id").count().where(is_long))
+    counted = lookup_join(points, long_runs, "run_id", "left", key_counts=long_runs)
+    stored = materialize(counted.drop("run_id").fillna(0, "count"), "points")
+    return stored.where(~is_long).drop("count"), stored.where(is_long).drop("count")
+
+
+def _search_short_runs(points: DataFrame) -> DataFrame:
+    """Each place with its ``nearest``, and the points ``sharing`` it if there are several.
+
+    Dropping copies, merging places and walking the curve all share one shuffle and one sort.
+    """
+    by_run = (
+        points.withColumn("run_id", F.col("at.run_id"))
+        .repartition("run_id")
+        .withColumn("z", _z_order(_step("x"), _step("y")))
+    )
+    place = ["run_id", "z", "at"]
+    different = top_k_per_group(by_run, [*place, "point_id"], ["point_id"], 1)
+    ids = F.collect_list(F.struct("point_id")).over(Window.partitionBy(place))
+    places = _places(different.withColumn("sharing", ids), place)
+    places = places.withColumn("sharing", F.when(F.col("second").isNotNull(), F.col("sharing")))
+    return _with_nearest_in_slice(places, ["run_id"]).select(*_PLACE, "nearest", "sharing")
+
+
+def _search_long_runs(points: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each place with its ``nearest``. Neither a whole run nor a whole place goes to one task."""
+    places = scratch.store(_places(points, ["at"]))
+    z = _z_order(_step("x"), _step("y"))
+    # The order is total, so a retried task cuts the same slices. Working z out again afterwards
+    # keeps it out of both shuffles.
+    sliced = (
+        places.repartitionByRange("at.run_id", z)
+        .withColumns({"run_id": F.col("at.run_id"), "z": z})
+        .sortWithinPartitions("run_id", "z", "at")
+        .withColumn("slice", F.expr(f"monotonically_increasing_id() div {_SLICE_SIZE}"))
+        .repartition(*_SLICE)
+        .withColumn("z", z)
+    )
+    return _with_nearest_place(_with_nearest_in_slice(sliced, _SLICE), scratch)
+
+
+def _places(points: DataFrame, place: list[str]) -> DataFrame:
+    """Each ``place`` with its ``first`` id, and its ``second`` if it has several points."""
     # Grouping by coordinates would shuffle again; a window stays in the ranking's partitions.
-    second = F.lead("point_id").over(Window.partitionBy("at").orderBy("point_id"))
-    lowest_two = top_k_per_group(points, ["at"], ["point_id"], 2).withColumn("second", second)
-    first = F.coalesce("point_id", "second")
-    return lowest_two.where(F.col("place") == 1).withColumn("first", first).select(_PLACE)
+    second = F.lead("point_id").over(Window.partitionBy(place).orderBy("point_id"))
+    lowest_two = top_k_per_group(points, place, ["point_id"], 2).withColumn("second", second)
+    places = lowest_two.where(F.col("place") == 1)
+    return places.withColumn("first", F.coalesce("point_id", "second")).drop("point_id", "place")
 
 
 def _with_nearest_place(places: DataFrame, scratch: Scratch) -> DataFrame:
-    """Add ``nearest``: the squared distance to the nearest other place, and that one's first id."""
+    """Make ``nearest`` hold for the whole run, by a grid search from the unsettled places."""
     places = scratch.store(_with_level(_with_reach(places)))
     searches = places.where(~F.col("settled"))
     levels = scratch.store(searches.groupBy("at.run_id").agg(F.collect_set("level").alias("used")))
@@ -100,39 +151,51 @@ def _with_nearest_place(places: DataFrame, scratch: Scratch) -> DataFrame:
     return places.where("settled").select(found.columns).union(found)
 
 
+def _with_nearest_in_slice(places: DataFrame, slice_by: list[str]) -> DataFrame:
+    """Add ``nearest``: the squared distance to the slice's nearest other place, and its first id.
+
+    A window pairs the places, as a join would shuffle them again. Of these pairs only the few that
+    are as near as a neighbour along the curve are held and ranked.
+    """
+    curve = Window.partitionBy(slice_by).orderBy("z")
+    whole_slice = curve.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = range(-_CURVE_NEIGHBOURS, _CURVE_NEIGHBOURS + 1)
+    along_curve = {f"offset_{n}": F.lead("own", n).over(curve) for n in offsets if n}
+    bound = F.least(*(_candidate(F.col(name))["squared"] for name in along_curve))
+    other = F.col("other")
+    squared = F.when(other["id"] != F.col("first"), _squared_distance(other))
+    pairs = (
+        places.withColumn("own", F.struct("at.x", "at.y", F.col("first").alias("id")))
+        .withColumns({**along_curve, "others": F.collect_list("own").over(whole_slice)})
+        .withColumn("bound", bound)
+        .withColumn("other", F.explode("others"))
+        # A place without a bound meets at least itself, and so keeps its row.
+        .where(F.col("bound").isNull() | (squared <= F.col("bound")))
+        .select(*places.columns, squared.alias("squared"), "other.id")
+    )
+    best = top_k_per_group(pairs, [*slice_by, "z", "at"], [F.asc_nulls_last("squared"), "id"], 1)
+    nearest = F.when(F.col("squared").isNotNull(), F.struct("squared", "id"))
+    return best.select(*places.columns, nearest.alias("nearest"))
+
+
 def _with_reach(places: DataFrame) -> DataFrame:
-    """Add the ``nearest`` neighbour along the curve, and the ``reach``, in steps, that holds it.
+    """Add the ``reach``, in steps, that holds the ``nearest`` place so far.
 
     The curve passes through a square between its lowest and its highest corner. So a place is
-    ``settled`` if it was compared with all those between the corners of its reach.
+    ``settled`` if its slice holds the curve between the corners of its reach.
     """
-    z = _z_order(_step("x"), _step("y"))
-    # A long run is cut into slices. Working z out afterwards keeps it out of both shuffles.
-    sliced = (
-        places.repartitionByRange("at.run_id", z)
-        .withColumns({"run_id": F.col("at.run_id"), "slice": F.spark_partition_id()})
-        .repartition(*_SLICE)
-        .withColumn("z", z)
-    )
-    curve = Window.partitionBy(_SLICE).orderBy("z", "first")
-    stretch = curve.rowsBetween(-_CURVE_NEIGHBOURS, _CURVE_NEIGHBOURS)
-    around = F.collect_list(F.struct("at.x", "at.y", "z", F.col("first").alias("id"))).over(stretch)
-    # The margins cover rounding, and squares so small that they underflow.
-    steps = (F.sqrt("nearest.squared") + 1e-150) / F.col("at.half_width") * 2 ** (_BITS - 1)
+    in_slice = Window.partitionBy(_SLICE)
+    steps = _radius(F.col("nearest.squared")) / F.col("at.half_width") * 2 ** (_BITS - 1)
+    reach = F.least(steps, F.lit(_LAST_STEP)).cast("long") + 2
     lowest, highest = map(_z_order, _in_reach("x"), _in_reach("y"))
-    settled = (F.array_min("around.z") < lowest) & (highest < F.array_max("around.z"))
-    return (
-        sliced.withColumn("around", around)
-        .withColumn("nearest", F.array_min(F.transform("around", _candidate)))
-        .withColumn("reach", F.least(steps, F.lit(_LAST_STEP)).cast("long") + 2)
-        .withColumn("settled", settled)
-    )
+    settled = (F.min("z").over(in_slice) < lowest) & (highest < F.max("z").over(in_slice))
+    return places.withColumn("reach", reach).withColumn("settled", settled)
 
 
 def _with_level(places: DataFrame) -> DataFrame:
     """Add the ``level`` to search: the coarsest that its slice needs, unless that is crowded."""
     in_slice = Window.partitionBy(_SLICE)
-    far = (F.lead("z", n).over(in_slice.orderBy("z", "first")) for n in (-_CROWD, _CROWD))
+    far = (F.lead("z", n).over(in_slice.orderBy("z")) for n in (-_CROWD, _CROWD))
     # Two places share a cell if their z differ only in the lowest 2 * level bits.
     differing = F.least(*(F.col("z").bitwiseXOR(z) for z in far))
     uncrowded = F.floor(F.log2(differing + 1) / 2)
@@ -142,6 +205,11 @@ def _with_level(places: DataFrame) -> DataFrame:
     return places.select(*_PLACE, "nearest", "reach", "settled", level.cast("int").alias("level"))
 
 
+def _radius(squared: Column) -> Column:
+    """The most that such a distance can span on one axis, even if its square underflowed."""
+    return F.sqrt(squared) + 1e-150
+
+
 def _step(axis: str) -> Column:
     share = F.col(f"at.{axis}") / F.col("at.half_width") + 1
     return F.least(F.floor(share * 2 ** (_BITS - 1)), F.lit(_LAST_STEP))

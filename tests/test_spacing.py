@@ -36,12 +36,20 @@ def neighbours(spark, points):
     return rows(nearest_neighbours(spark.createDataFrame(points, POINTS).coalesce(2)))
 
 
-def test_evenly_spread_points_are_shuffled_a_few_times_only(spark, written_shuffles):
+def test_points_of_short_runs_are_shuffled_once(spark, written_shuffles):
     rng = random.Random(1)
     points = numbered(rng, [(1.0, scattered(rng, 400)) for _ in range(3)])
     with settings(spark, {BROADCAST_BYTES: 1000}):
         assert neighbours(spark, points) == brute_force(points)
-    assert sum(written_shuffles) < 9 * len(points)
+    assert sum(written_shuffles) < 1.1 * len(points)
+
+
+def test_few_points_of_a_long_run_search_the_grid(spark, written_shuffles):
+    rng = random.Random(3)
+    points = numbered(rng, [(1.0, scattered(rng, 2000))])
+    with settings(spark, {BROADCAST_BYTES: 1000}):
+        assert neighbours(spark, points) == brute_force(points)
+    assert sum(written_shuffles) < 7 * len(points)
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -57,6 +65,10 @@ def test_crowds_ties_and_extreme_scales_in_runs_that_are_sliced(spark, request,
         (1.0, scattered(rng, 30, 1e-170) * 2),
         (1e200, scattered(rng, 40, 1e200)),
         (1.0, [(0.5, 0.5)] * 200),
+        (1.0, [(0.5, 0.5)] * 600 + scattered(rng, 5)),
+        (1.0, scattered(rng, 600, 1e-170)),
+        (1e200, scattered(rng, 600, 1e200)),
+        (2.0, [(x / 8, y / 8) for x in range(-16, 16) for y in range(-16, 16)]),
         (1.0, [(-1.0, -1.0), (math.nextafter(1, 0), math.nextafter(1, 0))]),
         (1.0, [(0.0, 0.0)]),
     ]
@@ -65,9 +77,10 @@ def test_crowds_ties_and_extreme_scales_in_runs_that_are_sliced(spark, request,
         assert neighbours(spark, points * 2) == brute_force(points)
 
 
-def test_points_with_null_or_reused_ids_keep_their_rows(spark):
+@pytest.mark.parametrize("copies", [1, 2, 600])
+def test_points_with_null_or_reused_ids_keep_their_rows(spark, copies):
     on_axis = [(None, 1, 0.0), (1, 1, 0.0), (2, 1, 0.5), (None, 2, 0.0), (3, 3, 0.0), (3, 3, 0.5)]
-    assert neighbours(spark, [(*point, 0.0, 1.0) for point in on_axis]) == [
+    assert neighbours(spark, [(*point, 0.0, 1.0) for point in on_axis] * copies) == [
         (None, 1, 2, 0.5),
         (None, 2, None, None),
         (1, 1, 2, 0.5),
@@ -76,3 +89,8 @@ def test_points_with_null_or_reused_ids_keep_their_rows(spark):
         (3, 3, None, None),
     ]
     assert neighbours(spark, []) == []
+
+
+def test_id_reused_along_the_curve_finds_a_different_one(spark):
+    points = [(1, 1, x / 100, 0.0, 1.0) for x in range(20)] + [(2, 1, 0.5, 0.0, 1.0)]
+    assert neighbours(spark, points) == brute_force(points)
